@@ -1,0 +1,23 @@
+"""Counting rows as they pass through a job, without a second pass over them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class RowCounter:
+    """Counts for run reports. Rows that Spark recomputes after losing an executor may be counted again."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._observation = Observation()
+        self._unobserved = rows
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+
+    def total(self, rows_written: int) -> int:
+        """The count, once the write that consumed ``rows`` has ended.
+
+        Spark drops the steps before an empty result from the plan, observations included, so after a
+        write of nothing the rows are counted anew.
+        """
+        return self._observation.get["rows"] if rows_written else self._unobserved.count()

@@ -1,0 +1,63 @@
+"""Publishing what Spark has written, all at once or not at all.
+
+Overwriting a folder destroys the old data before the new data is complete. Here every write goes to a new
+folder instead, and becomes visible when a small numbered JSON file names it. A job that stops earlier
+leaves a folder that no reader looks at. No data is moved or deleted, so this is safe on object stores too.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer published first. Nothing of this write is visible, and it can be run again."""
+
+
+class CommitLog:
+    """The numbered commit files of one location, reached through Spark's own file-system settings."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, folder: str = "") -> list[str]:
+        """The entries of a folder below the location; none if it is missing."""
+        path = self._path(f"{self.location}/{folder}")
+        if not self._files.exists(path):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(path)]
+
+    def latest(self) -> int:
+        """The number of the last commit, or 0 before the first."""
+        return max((int(name[:-5]) for name in self.names("_commits") if name.endswith(".json")), default=0)
+
+    def read(self, version: int) -> dict:
+        stream = self._files.open(self._commit(version))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def publish(self, version: int, content: dict) -> None:
+        draft = self._path(f"{self.location}/_commits/{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        commit = self._commit(version)
+        if self._files.exists(commit) or not self._files.rename(draft, commit):
+            raise ConcurrentWriteError(f"Version {version} of {self.location} was published by another writer.")
+
+    def _commit(self, version: int):
+        return self._path(f"{self.location}/_commits/{version:08d}.json")
+
+
+def new_write_folder(version: int) -> str:
+    """A folder name that no other attempt at this version uses."""
+    return f"_write={version:08d}_{uuid.uuid4().hex[:12]}"
