@@ -70,3 +70,14 @@ def paired_span(offsets: Column) -> Column:
 def double_punches(offsets: Column) -> Column:
     """How many punches come at most one minute after the punch before them."""
     return F.size(F.filter(offsets, lambda offset, index: offset - F.get(offsets, index - 1) <= 1))
+
+
+def shortest_turn(minutes: Column) -> Column:
+    """A difference between two times of day, taken the short way around the clock: -720 to 719."""
+    half_day = MINUTES_PER_DAY // 2
+    return F.pmod(minutes + half_day, MINUTES_PER_DAY) - half_day
+
+
+def punch_move(old: Column, new: Column) -> Column:
+    """By how many minutes an edit moved a punch; negative if it became earlier."""
+    return shortest_turn(minute_of_day(new) - minute_of_day(old))
