@@ -71,7 +71,7 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("employee_id")
         .agg(F.count("*").alias("path_count"), F.bool_or(has_text(F.col("lm_path"))).alias("has_path"))
     )
-    unpadded = F.regexp_replace(F.trim("employee_id"), r"(?s)\A0+(?=.)", "")
+    unpadded = F.ltrim(F.trim("employee_id"), F.lit("0"))
     similar = data.manager_paths.select(unpadded.alias("employee_id"), F.lit(True).alias("has_similar")).distinct()
     problem = (
         F.when(F.col("path_count") > 1, "several_paths")

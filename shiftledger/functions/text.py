@@ -70,3 +70,8 @@ def has_text(text: Column) -> Column:
 def comparable_name(name: Column) -> Column:
     """A name without the differences of case and spacing that do not make it another name."""
     return F.lower(F.regexp_replace(F.trim(name), " {2,}", " "))
+
+
+def words(text: Column) -> Column:
+    """The distinct lower-case words of a text, in any script. Numbers and single letters are left out."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
