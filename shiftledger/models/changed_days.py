@@ -97,8 +97,9 @@ def predict_changed_days(spark: SparkSession, data_dir: str, first_scored_day: d
     days = materialize(mark_changed_days(first_reports(data.clockings), data.audits))
     is_training = F.col("work_date") < F.lit(first_scored_day)
 
-    model = ChangeModel.fit(days.where(is_training))
-    model.save(f"{store.location}/models/changed_days")
+    location = f"{store.location}/models/changed_days"
+    ChangeModel.fit(days.where(is_training)).save(location)
+    model = ChangeModel.load(spark, location)
     scored = materialize(model.score(days.where(~is_training)).select(*STAFF_DAY, "changed", "score"))
     record_quality(store, "changed_days", ranking_quality(scored, "changed", "score"))
     return scored

@@ -19,7 +19,7 @@ from shiftledger.operators.ordering import number_rows
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Table
+from shiftledger.sources.table import Table, on_days
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def settle_history(store: Store, feed: Feed) -> int:
     """Bring a history that is not known to be distinct into stored form. Returns the repeats removed."""
     history = store.history(feed)
     snapshot = history.snapshot()
-    if snapshot.notes.get("distinct") or not (snapshot.folders or snapshot.adopted):
+    if snapshot.notes.get("distinct") or not (snapshot.parts or snapshot.adopted):
         return 0
     return dedup_table(history, feed.derive).rows_removed
 
@@ -84,7 +84,7 @@ def archive_before(store: Store, feed: Feed, cutoff: date) -> int:
     if snapshot.adopted:
         closed = snapshot.read().where(~live.eqNullSafe(True))
     else:
-        days = [day for day in snapshot.partitions() if day is None or day < cutoff.isoformat()]
+        days = [day for day in snapshot.days() if day is None or day < cutoff]
         if not days:
             return 0
         closed = snapshot.read(days)
@@ -93,7 +93,7 @@ def archive_before(store: Store, feed: Feed, cutoff: date) -> int:
     if snapshot.adopted:
         history.replace(snapshot.read().where(live), snapshot.notes)
     else:
-        history.replace_partitions(snapshot.read([]), days, snapshot.notes)
+        history.replace_days(snapshot.read([]), days, snapshot.notes)
     log.info("Archived %d rows of %s", moved, history.name)
     return moved
 
@@ -132,7 +132,8 @@ def scan_batch_days(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     by_action_day = data.new_store().table("audits_by_action_day", partition_by="action_time")
     by_action_day.replace(data.audits)
-    return by_action_day.read(distinct_days(clean_export(AUDITS, data.export(AUDITS)), "action_time"))
+    days = distinct_days(clean_export(AUDITS, data.export(AUDITS)), "action_time")
+    return by_action_day.read().where(on_days("action_time", days))
 
 
 def keep_latest_audits(spark: SparkSession, data_dir: str) -> DataFrame:

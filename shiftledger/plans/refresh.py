@@ -2,7 +2,7 @@
 
 A derived table notes which version of each source it was built from. Catching up compares that with the
 current version, so it does not matter how many loads have happened since or where an earlier job stopped.
-Sources and target must be partitioned by the same day, and no target row may depend on another day's rows.
+Sources and target must be kept by the same day, and no target row may depend on another day's rows.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def refresh_days(target: Table, sources: Sequence[Table], build: Callable[..., D
     if not days:
         return 0
     rows = build(*(snapshot.read(days) for snapshot in current))
-    written = target.replace_partitions(rows, days, _built_from(current))
+    written = target.replace_days(rows, days, _built_from(current))
     log.info("Refreshed %d days of %s with %d rows", len(days), target.name, written)
     return written
 
@@ -60,7 +60,7 @@ def upsert_groups(target: Table, source: Table, keys: Sequence[str], merge: Tran
     merged = merge(join_on_values(now.read(days).fillna(SENTINEL, list(keys)), touched, keys, "left_semi"))
     untouched = join_on_values(target.read(days - now.rewritten_since(then)), touched, keys, "left_anti")
     rows = untouched.unionByName(merged, allowMissingColumns=True)
-    written = target.replace_partitions(rows, days, _built_from([now]))
+    written = target.replace_days(rows, days, _built_from([now]))
     log.info("Upserted into %d days of %s, which now hold %d rows", len(days), target.name, written)
     return written
 

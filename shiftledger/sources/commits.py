@@ -47,7 +47,7 @@ class CommitLog:
         draft = self._path(f"{self.location}/_commits/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
         commit = self._commit(version)

@@ -14,7 +14,7 @@ from shiftledger.sources.table import Table
 
 
 class Store:
-    """Two histories, their merged forms and the report, each partitioned by work day, plus side tables."""
+    """Two histories, their merged forms and the report, each kept by work day, plus side tables."""
 
     def __init__(
         self, spark: SparkSession, location: str, before_commit: Callable[[Table, str], None] | None = None
@@ -23,8 +23,10 @@ class Store:
         self.location = location.rstrip("/")
         self._before_commit = before_commit
 
-    def table(self, name: str, schema: StructType | None = None, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", schema, partition_by, self._before_commit)
+    def table(
+        self, name: str, schema: StructType | None = None, day: str | None = None, partition_by: str | None = None
+    ) -> Table:
+        return Table(self.spark, f"{self.location}/{name}", schema, day, partition_by, self._before_commit)
 
     def history(self, feed: Feed) -> Table:
         """Every distinct row that the feed has delivered."""

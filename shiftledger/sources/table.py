@@ -1,22 +1,28 @@
-"""A partitioned Parquet table that can be appended to or replaced, even from itself, without risk."""
+"""A Parquet table that can be appended to or replaced, even from itself, without risk to its readers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
-from urllib.parse import unquote
+from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger.functions.columns import quoted
 from shiftledger.sources.commits import CommitLog, new_write_folder
 
-Partition = date | str | None
+Days = Collection[date | None]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+class Part(NamedTuple):
+    """The rows that one write holds for one day. The day is None for undated rows and tables without days."""
+
+    write: str
+    day: date | None
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -25,7 +31,8 @@ class Snapshot:
 
     Attributes:
         version: 0 for a table that does not exist yet.
-        folders: The folders that hold the rows, relative to the table's location.
+        parts: What the table consists of.
+        replaced: Outdated parts that still share their files with current ones.
         adopted: A Parquet path elsewhere that holds the rows instead, until the first write.
         notes: What the writer of this version wants the next job to know.
     """
@@ -33,42 +40,50 @@ class Snapshot:
     table: Table
     version: int
     schema: StructType
-    folders: tuple[str, ...] = ()
+    parts: frozenset[Part] = frozenset()
+    replaced: frozenset[Part] = frozenset()
     adopted: str | None = None
     notes: Mapping = field(default_factory=dict)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions. Other partitions are not even listed."""
+    def read(self, days: Days | None = None) -> DataFrame:
+        """All rows, or those of the given days."""
         if self.adopted:
             rows = self.table.spark.read.schema(self.schema).parquet(self.adopted)
-            return rows if partitions is None else rows.where(self.table.in_partitions(partitions))
-        return self._scan(self.folders if partitions is None else self.folders_of(partitions))
+        else:
+            rows = self._scan(self.parts if days is None else self.parts_on(days))
+        return rows if days is None else rows.where(on_days(self.table.day, days))
 
-    def added_since(self, earlier: Snapshot) -> DataFrame:
-        """The rows written after ``earlier``."""
-        return self._scan(sorted(set(self.folders) - set(earlier.folders)))
+    def count(self) -> int:
+        return self.read().count() if self.adopted else sum(part.rows for part in self.parts)
 
-    def partitions(self) -> set[str | None]:
-        return set(map(_partition_of, self.folders))
+    def days(self) -> set[date | None]:
+        return {part.day for part in self.parts}
 
-    def changed_since(self, earlier: Snapshot) -> set[str | None]:
-        """The partitions that were appended to, rewritten or dropped after ``earlier``."""
-        return set(map(_partition_of, set(self.folders) ^ set(earlier.folders)))
+    def parts_on(self, days: Days) -> frozenset[Part]:
+        days = set(days)
+        return frozenset(part for part in self.parts if part.day in days)
 
-    def rewritten_since(self, earlier: Snapshot) -> set[str | None]:
-        """The partitions that may have lost rows after ``earlier``."""
-        return set(map(_partition_of, set(earlier.folders) - set(self.folders)))
+    def added_since(self, earlier: Snapshot) -> DataFrame:
+        """The rows written after ``earlier``."""
+        return self._scan(self.parts - earlier.parts)
 
-    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        wanted = {None if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+    def changed_since(self, earlier: Snapshot) -> set[date | None]:
+        """The days that were appended to, rewritten or dropped after ``earlier``."""
+        return {part.day for part in self.parts ^ earlier.parts}
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        spark, location = self.table.spark, self.table.location
+    def rewritten_since(self, earlier: Snapshot) -> set[date | None]:
+        """The days that may have lost rows after ``earlier``."""
+        return {part.day for part in earlier.parts - self.parts}
+
+    def _scan(self, parts: Collection[Part]) -> DataFrame:
+        table = self.table
+        folders = set(map(table.folder_of, parts))
         if not folders:
-            return spark.createDataFrame([], self.schema).limit(0)
-        reader = spark.read.schema(self.schema).option("basePath", location)
-        rows = reader.parquet(*(f"{location}/{folder}" for folder in folders))
+            return table.spark.read.schema(self.schema).parquet().limit(0)
+        rows = table.spark.read.schema(self.schema).option("basePath", table.location).parquet(*sorted(folders))
+        outdated = [f"'{part.write}{part.day or ''}'" for part in self.replaced if table.folder_of(part) in folders]
+        if outdated:
+            rows = rows.where(f"concat_ws('', '_write=', _write, {table.day}) not in ({', '.join(sorted(outdated))})")
         return rows.select(*map(quoted, self.schema.names))
 
 
@@ -76,8 +91,14 @@ class Table:
     """Parquet folders under one location, for one writer at a time.
 
     A missing table reads as empty under its declared ``schema``. Columns beyond the declared ones are added
-    as they appear and are null in older rows. ``before_commit`` is called with the table and the kind of
-    write once the data is written; if it raises, the write stays invisible.
+    as they appear and are null in older rows.
+
+    Args:
+        day: The date column by which the table can be read and replaced. Its files are sorted by day and
+            kept in one folder per week, which prunes a large table well and spares a small one tiny files.
+        partition_by: For a table without ``day``, a column to give one folder per value.
+        before_commit: Called with the table and the kind of write once the data is written. If it raises,
+            the write stays invisible.
     """
 
     def __init__(
@@ -85,13 +106,15 @@ class Table:
         spark: SparkSession,
         location: str,
         schema: StructType | None = None,
+        day: str | None = None,
         partition_by: str | None = None,
         before_commit: Callable[[Table, str], None] | None = None,
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.name = self.location.rpartition("/")[2]
-        self.partition_by = partition_by
+        self.day = day
+        self._partition_by = partition_by
         self._declared = schema or StructType()
         self._before_commit = before_commit
         self._log = CommitLog(spark, location)
@@ -102,14 +125,18 @@ class Table:
         if not version:
             return Snapshot(self, 0, self._declared)
         commit = self._log.read(version)
+        parts, replaced = (
+            frozenset(Part(write, day and date.fromisoformat(day), rows) for write, day, rows in commit[key])
+            for key in ("parts", "replaced")
+        )
         schema = StructType.fromJson(commit["schema"])
-        return Snapshot(self, version, schema, tuple(commit["folders"]), commit["adopted"], commit["notes"])
+        return Snapshot(self, version, schema, parts, replaced, commit["adopted"], commit["notes"])
 
     def exists(self) -> bool:
         return self._log.latest() > 0
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        return self.snapshot().read(partitions)
+    def read(self, days: Days | None = None) -> DataFrame:
+        return self.snapshot().read(days)
 
     def ensure(self, notes: Mapping | None = None) -> Table:
         """Create the table, empty and with its declared schema, unless it exists."""
@@ -128,33 +155,29 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Add ``rows`` and return how many they were."""
-        current = self._own_snapshot()
-        return self._write("append", rows, current.version + 1, current.schema, current.folders, notes)
+        return self._write("append", self._own_snapshot(), rows, (), notes)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Put ``rows``, which may be computed from this table, in place of all rows; return their number."""
-        return self._write("replace", rows, self._log.latest() + 1, StructType(), (), notes)
+        return self._write("replace", Snapshot(self, self._log.latest(), StructType()), rows, (), notes)
+
+    def replace_days(self, rows: DataFrame, days: Days, notes: Mapping | None = None) -> int:
+        """Put ``rows`` in place of the given days. The rows of other days are neither read nor written."""
+        return self._write("replace_days", self._own_snapshot(), rows, days, notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], notes: Mapping | None = None
-    ) -> int:
-        """Put ``rows`` in place of the given partitions. The files of all others stay as they are."""
-        current = self._own_snapshot()
-        kept = set(current.folders) - set(current.folders_of(partitions))
-        return self._write("replace_partitions", rows, current.version + 1, current.schema, kept, notes)
+    def folder_of(self, part: Part) -> str:
+        folder = f"{self.location}/{part.write}"
+        if not self.day:
+            return folder
+        return f"{folder}/_week={part.day - timedelta(days=part.day.weekday()) if part.day else 'undated'}"
 
     def unused_folders(self) -> list[str]:
         """What earlier versions and stopped writes left behind, for the storage's retention job to expire."""
-        used = set(self.snapshot().folders)
-        writes = [name for name in self._log.names() if name.startswith("_write=")]
-        written = [folder for write in writes for folder in self._folders_in(write) or [write]]
-        return [f"{self.location}/{folder}" for folder in sorted(written) if folder not in used]
-
-    def in_partitions(self, partitions: Collection[Partition]):
-        """The condition that a row belongs to one of the given partitions."""
-        column = F.col(self.partition_by)
-        named = column.cast("string").isin([str(value) for value in partitions if value is not None])
-        return named | column.isNull() if None in partitions else named
+        parts = self.snapshot().parts
+        writes, folders = {part.write for part in parts}, set(map(self.folder_of, parts))
+        unused = [name for name in self._log.names() if name.startswith("_write=") and name not in writes]
+        weeks = [f"{write}/{name}" for write in writes for name in self._log.names(write) if name.startswith("_week=")]
+        return sorted({f"{self.location}/{name}" for name in unused + weeks} - folders)
 
     def _own_snapshot(self) -> Snapshot:
         current = self.snapshot()
@@ -163,30 +186,34 @@ class Table:
         self.replace(current.read(), current.notes)
         return self.snapshot()
 
-    def _write(
-        self,
-        kind: str,
-        rows: DataFrame,
-        version: int,
-        kept_schema: StructType,
-        kept_folders: Collection[str],
-        notes: Mapping | None,
-    ) -> int:
-        schema = self._widened(kept_schema, rows.schema)
-        rows = rows.to(StructType([column for column in schema if column.name in rows.columns]))
-        partition_columns = [self.partition_by] if self.partition_by else []
-        if partition_columns:
-            # Gives a small partition one file, and splits a large one over as many tasks as it needs.
-            rows = rows.hint("rebalance", *partition_columns)
-
-        folder = new_write_folder(version)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_columns)
-        writer.parquet(f"{self.location}/{folder}")
-
-        folders = tuple(sorted([*kept_folders, *self._folders_in(folder)]))
-        self._commit(kind, Snapshot(self, version, schema, folders, notes=notes or {}))
-        return written.get["rows"]
+    def _write(self, kind: str, base: Snapshot, rows: DataFrame, replacing: Days, notes: Mapping | None) -> int:
+        schema = self._widened(base.schema, rows.schema)
+        write = new_write_folder(base.version + 1)
+        written = self._write_files(rows.to(StructType([c for c in schema if c.name in rows.columns])), write)
+
+        outdated = base.parts_on(replacing)
+        kept = base.parts - outdated
+        shared = set(map(self.folder_of, kept))
+        replaced = frozenset(part for part in base.replaced | outdated if self.folder_of(part) in shared)
+        self._commit(kind, Snapshot(self, base.version + 1, schema, kept | written, replaced, notes=notes or {}))
+        return sum(part.rows for part in written)
+
+    def _write_files(self, rows: DataFrame, write: str) -> set[Part]:
+        """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
+        path = f"{self.location}/{write}"
+        if self.day:
+            week = F.coalesce(F.trunc(self.day, "week").cast("string"), F.lit("undated"))
+            by_week = rows.withColumn("_week", week).hint("rebalance", "_week")
+            by_week.sortWithinPartitions("_week", self.day).write.parquet(path, partitionBy="_week")
+        elif self._partition_by:
+            rows.hint("rebalance", self._partition_by).write.parquet(path, partitionBy=self._partition_by)
+        else:
+            rows.write.parquet(path)
+
+        # Counting what was stored is exact, where counting on the way would include retried tasks.
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        counts = stored.groupBy(self.day).count().collect() if self.day else [(None, stored.count())]
+        return {Part(write, day, count) for day, count in counts if count}
 
     def _widened(self, kept: StructType, arriving: StructType) -> StructType:
         """The columns of both schemas: the declared ones first, and each with the type it had before."""
@@ -196,24 +223,24 @@ class Table:
             columns.setdefault(column.name, column)
         return StructType([column for name, column in columns.items() if name in present])
 
-    def _folders_in(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._log.names(write) if name.startswith(f"{self.partition_by}=")]
-
     def _commit(self, kind: str, snapshot: Snapshot) -> None:
         if self._before_commit:
             self._before_commit(self, kind)
         content = {
             "kind": kind,
             "schema": snapshot.schema.jsonValue(),
-            "folders": snapshot.folders,
+            "parts": sorted(snapshot.parts, key=str),
+            "replaced": sorted(snapshot.replaced, key=str),
             "adopted": snapshot.adopted,
             "notes": dict(snapshot.notes),
         }
         self._log.publish(snapshot.version, content)
 
 
-def _partition_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+def on_days(column: str, days: Days) -> Column:
+    """Whether ``column`` is one of ``days``, in a form that prunes folders, row groups and pages."""
+    dates = ", ".join(sorted(f"date'{day}'" for day in days if day))
+    conditions = [f"{quoted(column)} in ({dates})" if dates else "false"]
+    if None in days:
+        conditions.append(f"{quoted(column)} is null")
+    return F.expr(" or ".join(conditions))
