@@ -69,7 +69,7 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         data.manager_paths.select("employee_id", "lm_path")
         .distinct()
         .groupBy("employee_id")
-        .agg(F.count("*").alias("path_count"), F.bool_or(has_text(F.col("lm_path"))).alias("has_path"))
+        .agg(F.count("*").alias("path_count"), F.bool_or(has_text("lm_path")).alias("has_path"))
     )
     unpadded = F.ltrim(F.trim("employee_id"), F.lit("0"))
     similar = data.manager_paths.select(unpadded.alias("employee_id"), F.lit(True).alias("has_similar")).distinct()

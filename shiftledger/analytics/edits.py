@@ -26,7 +26,7 @@ def actor_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     action = F.col("action_name")
     return (
         distinct_rows(Dataset(spark, data_dir).audits.dropna(subset="item_date"))
-        .withColumns(fiscal_columns(F.col("item_date")))
+        .withColumns(fiscal_columns("item_date"))
         .groupBy("actor", *FISCAL_WEEK)
         .agg(
             *(F.count_if(action == name).alias(column) for column, name in _COUNTED_ACTIONS.items()),

@@ -37,10 +37,10 @@ def daily_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time worked per person and fiscal week, with overtime and the days whose punches do not pair up."""
-    worked = F.sum(worked_minutes(F.col("offsets")))
+    worked = F.sum(worked_minutes("offsets"))
     return (
         worked_days(Dataset(spark, data_dir).clockings)
-        .withColumns(fiscal_columns(F.col("work_date")))
+        .withColumns(fiscal_columns("work_date"))
         .groupBy("staff_no", *FISCAL_WEEK)
         .agg(
             worked.alias("worked_minutes"),
@@ -59,7 +59,7 @@ def rolling_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = (
         worked_days(Dataset(spark, data_dir).clockings)
         .groupBy("staff_no", F.trunc("work_date", "week").alias("week_start"))
-        .agg(F.sum(worked_minutes(F.col("offsets"))).alias("worked_minutes"))
+        .agg(F.sum(worked_minutes("offsets")).alias("worked_minutes"))
     )
     so_far = Window.partitionBy("staff_no").orderBy(F.unix_date("week_start"))
     weeks_employed = F.floor(F.datediff("week_start", F.min("week_start").over(so_far)) / 7) + 1
@@ -85,7 +85,7 @@ def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     stints = (
         worked_days(Dataset(spark, data_dir).clockings)
-        .select(*STAFF_DAY, "organisation_group", F.inline(punch_pairs(F.col("offsets"))))
+        .select(*STAFF_DAY, "organisation_group", F.inline(punch_pairs("offsets")))
         .where(end > start)
         .withColumns({"start": midnight + start, "end": midnight + end})
     )

@@ -18,9 +18,9 @@ SUSPICIOUS_MATCHING_DAYS = 5
 def punch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff days whose latest punches are still invalid, unpaired or doubled, once per problem."""
     faults = {
-        "invalid_piece": piece_count(F.col("clockings")) - F.col("punch_count"),
+        "invalid_piece": piece_count("clockings") - F.col("punch_count"),
         "unpaired": F.col("punch_count") % 2,
-        "double_punch": double_punches(F.col("offsets")),
+        "double_punch": double_punches("offsets"),
     }
     by_problem = F.explode(F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values())))
     return (
@@ -38,7 +38,7 @@ def unaudited_punch_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     # A version without any valid punch stays, with a null one, because it can be the current version.
     listed = punched_versions(data.clockings).select(
-        *STAFF_DAY, F.explode_outer(valid_punches(F.col("clockings"))).alias("punch"), "seq"
+        *STAFF_DAY, F.explode_outer(valid_punches("clockings")).alias("punch"), "seq"
     )
     logged = (
         as_staff_days(data.audits)

@@ -22,7 +22,7 @@ def staff_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = named.groupBy("staff_no", "name").count()
     staff = spellings.groupBy("staff_no").agg(
         F.count("*").alias("spellings"),
-        F.count_distinct(comparable_name(F.col("name"))).alias("distinct_names"),
+        F.count_distinct(comparable_name("name")).alias("distinct_names"),
         F.min(F.struct(-F.col("count"), "name"))["name"].alias("preferred_name"),
         F.max("count").alias("preferred_rows"),
     )
@@ -32,7 +32,7 @@ def staff_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_missing_staff_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each named clocking without an id: the id with the nearest name in the same organisation group."""
     person = ["organisation_group", "name"]
-    name = comparable_name(F.col("staff_name")).alias("name")
+    name = comparable_name("staff_name").alias("name")
     named = Dataset(spark, data_dir).clockings.where(F.trim("staff_name") != "")
     spellings = named.select("organisation_group", "staff_name", "staff_no").dropna(subset="organisation_group")
     people = materialize(spellings.distinct().select("organisation_group", name, "staff_no"))
@@ -57,7 +57,7 @@ def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff ids linked through shared names, across rehires and name changes, into probable persons."""
     data = Dataset(spark, data_dir)
     spellings = recorded_names(data.clockings, data.audits).distinct()
-    names = materialize(spellings.withColumn("name", comparable_name(F.col("name"))))
+    names = materialize(spellings.withColumn("name", comparable_name("name")))
 
     # Linking each holder of a name to its lowest holder connects them all without pairing them up.
     holders = names.where(F.col("name") != "")

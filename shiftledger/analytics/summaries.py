@@ -55,7 +55,7 @@ def approx_staff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme minutes worked on complete days, per payroll group."""
     fractions = [percent / 100 for percent in SHIFT_PERCENTILES]
-    estimates = F.percentile_approx(worked_minutes(F.col("offsets")), fractions, _PERCENTILE_ACCURACY)
+    estimates = F.percentile_approx(worked_minutes("offsets"), fractions, _PERCENTILE_ACCURACY)
     percents = F.lit(list(SHIFT_PERCENTILES)).cast("array<bigint>")
     return (
         worked_days(Dataset(spark, data_dir).clockings)
@@ -86,14 +86,12 @@ def summarize_seen_rows(summary: Table, clockings: DataFrame, room_for: int | No
 
 def add_seen_rows(summary: Table, clockings: DataFrame) -> None:
     """Add newly loaded rows to a stored filter, without reading the history."""
-    stored = summary.snapshot()
-    summary.replace(BloomFilter(**stored.notes).words(clockings, stored.read()), stored.notes)
+    summary.replace(BloomFilter(**summary.notes).words(clockings, summary.read()), summary.notes)
 
 
 def screen_rows(summary: Table, clockings: DataFrame) -> DataFrame:
     """Add ``maybe_stored``. A row for which it is false can be appended without any comparison."""
-    stored = summary.snapshot()
-    return BloomFilter(**stored.notes).screen(clockings, stored.read(), "maybe_stored")
+    return BloomFilter(**summary.notes).screen(clockings, summary.read(), "maybe_stored")
 
 
 def screen_seen_clockings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ class FragileCell(NamedTuple):
 
     reason: str
     cell: str
-    read: Callable[[Column], Column]
+    read: Callable[[str], Column]
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,17 +63,17 @@ class Feed:
 
 def _typed_audits(raw: DataFrame) -> DataFrame:
     cells = {
-        "item_date": parse_short_date(F.col("item_date")),
-        "action_time": parse_action_day(F.col("action_time")),
-        **split_subject(F.col("subject")),
+        "item_date": parse_short_date("item_date"),
+        "action_time": parse_action_day("action_time"),
+        **split_subject("subject"),
     }
     return raw.withColumns(cells).drop("subject")
 
 
 def _typed_clockings(raw: DataFrame) -> DataFrame:
     cells = {
-        "work_date": parse_short_date(F.col("work_date")),
-        "staff_no": coerce_id(F.col("staff_no")),
+        "work_date": parse_short_date("work_date"),
+        "staff_no": coerce_id("staff_no"),
         "clockings": normalize_punches(strip_mojibake(F.col("clockings"))),
     }
     return raw.withColumns(cells)
@@ -98,7 +98,7 @@ AUDITS = Feed(
         FragileCell("no_action_time", "action_time", parse_action_day),
         FragileCell("no_staff_id", "subject", lambda subject: split_subject(subject)["cascade_id"]),
     ),
-    derive=lambda audits: audits.withColumns(fiscal_columns(F.col("item_date"))),
+    derive=lambda audits: audits.withColumns(fiscal_columns("item_date")),
     table="audits",
     history_schema=schemas.AUDIT_HISTORY,
     group=schemas.AUDIT_GROUP,

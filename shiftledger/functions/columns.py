@@ -1,12 +1,17 @@
-"""Helpers for tables whose column names are not known in advance."""
+"""Helpers for naming columns, also in tables whose column names are not known in advance."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 # Spark's defaults leave nulls out and cut times to milliseconds, which would give distinct rows one text.
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -15,6 +20,26 @@ _LOSSLESS_JSON = {
 }
 
 
+def or_by_name(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Let a function of a column take the column's name too, and build each name's expression only once.
+
+    Every node of an expression is a call into the JVM, so building a long one anew for each micro-batch would
+    take longer than running it.
+    """
+
+    @lru_cache
+    def for_name(context: SparkContext, name: str, *args, **options) -> Built:
+        return build(F.col(name), *args, **options)
+
+    @wraps(build)
+    def for_column(column: Column | str, *args, **options) -> Built:
+        if isinstance(column, str):
+            return for_name(SparkContext.getOrCreate(), column, *args, **options)
+        return build(column, *args, **options)
+
+    return for_column
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier that may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import or_by_name
 from shiftledger.schemas import FISCAL_YEAR_START
 
 # Work days look like "Mon 12/05/25", where years from 69 on mean 19xx.
@@ -27,6 +28,7 @@ def strip_date_prefix(text: Column) -> Column:
     return F.regexp_replace(text, r"\A[^0-9]+", "")
 
 
+@or_by_name
 def parse_short_date(text: Column) -> Column:
     """The day written as day/month/two-digit year after any non-digits; null unless it is a real date."""
     century = F.when(F.substring(text, -2, 2) >= _FIRST_YEAR_OF_LAST_CENTURY, "19").otherwise("20")
@@ -34,11 +36,13 @@ def parse_short_date(text: Column) -> Column:
     return F.when(text.rlike(_SHORT_DATE), year_first).try_cast("date")
 
 
+@or_by_name
 def parse_action_day(text: Column) -> Column:
     """The day of an action time; null unless the whole text, time of day included, is valid."""
     return F.when(text.rlike(_ACTION_TIME), F.try_to_date(F.substring_index(text, ",", 1), _ACTION_DAY_FORMAT))
 
 
+@or_by_name
 def parse_action_time(text: Column) -> Column:
     """An action time with its time of day, as a timestamp without zone."""
     time_of_day = F.substring_index(text, ",", -1)
@@ -65,28 +69,33 @@ def fiscal_year_start(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START)
     return F.make_date(_opening_year(day, starts), *map(F.lit, starts))
 
 
+@or_by_name
 def fiscal_year_end(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
     """The last day of the fiscal year that holds ``day``."""
     return F.date_sub(F.add_months(fiscal_year_start(day, starts), 12), 1)
 
 
+@or_by_name
 def fiscal_year(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
     """The label of the fiscal year that holds ``day``, such as ``2024-2025``."""
     year = _opening_year(day, starts)
     return F.concat(year.cast("string"), F.lit("-"), (year + 1).cast("string"))
 
 
+@or_by_name
 def week_one_start(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
     """The Monday from which the weeks of ``day``'s fiscal year are counted."""
     first_friday = F.next_day(F.date_sub(fiscal_year_start(day, starts), 1), "Friday")
     return F.date_sub(first_friday, _DAYS_BEFORE_FIRST_FRIDAY)
 
 
+@or_by_name
 def fiscal_week(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
     """The fiscal week of ``day``. Unlike ISO weeks these run up to 54, and a year may open in week 2."""
     return F.floor(F.datediff(day, week_one_start(day, starts)) / 7) + 1
 
 
+@or_by_name
 def fiscal_columns(day: Column) -> dict[str, Column]:
     """``financial_year`` and ``week_number`` of ``day``, ready for ``withColumns``."""
     return {"financial_year": fiscal_year(day), "week_number": fiscal_week(day)}

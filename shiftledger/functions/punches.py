@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import or_by_name
+
 MINUTES_PER_DAY = 1440
 
 _HHMM = "(?:[01][0-9]|2[0-3])[0-5][0-9]"
@@ -19,11 +21,13 @@ def is_punch(text: Column) -> Column:
     return text.rlike(rf"\A{_HHMM}\z")
 
 
+@or_by_name
 def piece_count(clockings: Column) -> Column:
     """How many space-separated pieces the list has, valid times or not."""
     return F.regexp_count(clockings, F.lit("[^ ]+"))
 
 
+@or_by_name
 def valid_punches(clockings: Column) -> Column:
     """The pieces that are valid times, as an array of text in listed order."""
     return F.regexp_extract_all(clockings, F.lit(f"(?<![^ ]){_HHMM}(?![^ ])"), 0)
@@ -34,6 +38,7 @@ def minute_of_day(punch: Column) -> Column:
     return F.substring(punch, 1, 2).try_cast("bigint") * 60 + F.substring(punch, 3, 2).try_cast("bigint")
 
 
+@or_by_name
 def punch_offsets(clockings: Column) -> Column:
     """Each valid punch as minutes since the start of the work day, passing 1440 after midnight."""
 
@@ -44,6 +49,7 @@ def punch_offsets(clockings: Column) -> Column:
     return F.aggregate(valid_punches(clockings), F.array().cast("array<bigint>"), add_punch)
 
 
+@or_by_name
 def punch_pairs(offsets: Column) -> Column:
     """The ``(start, end)`` offsets of each in and out pair. An unpaired last punch forms none."""
     ending_here = F.transform(
@@ -55,18 +61,21 @@ def punch_pairs(offsets: Column) -> Column:
     return F.array_compact(ending_here)
 
 
+@or_by_name
 def worked_minutes(offsets: Column) -> Column:
     """The total length of the in and out pairs."""
     zero = F.lit(0).cast("bigint")
     return F.aggregate(punch_pairs(offsets), zero, lambda total, pair: total + pair["end"] - pair["start"])
 
 
+@or_by_name
 def paired_span(offsets: Column) -> Column:
     """Minutes from the first in to the last out, breaks included; 0 without a pair."""
     last_out = F.get(offsets, F.size(offsets) - F.size(offsets) % 2 - 1)
     return F.coalesce(last_out - F.get(offsets, 0), F.lit(0))
 
 
+@or_by_name
 def double_punches(offsets: Column) -> Column:
     """How many punches come at most one minute after the punch before them."""
     return F.size(F.filter(offsets, lambda offset, index: offset - F.get(offsets, index - 1) <= 1))

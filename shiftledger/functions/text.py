@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import or_by_name
+
 # A subject is a name followed by the staff id in brackets, on one line.
 _SUBJECT = r"\A([^\n]*) \[([0-9]+)\]\z"
 
@@ -19,6 +21,7 @@ _DECIMAL_ID = r"\A *([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]
 _MAX_TRAILING_ZEROS = 18
 
 
+@or_by_name
 def split_subject(subject: Column) -> dict[str, Column]:
     """``subject_name`` and ``cascade_id`` of ``name [id]``. The last bracket wins; no match gives nulls."""
     matches = subject.rlike(_SUBJECT)
@@ -38,6 +41,7 @@ def normalize_punches(text: Column) -> Column:
     return F.replace(F.trim(F.regexp_replace(text, _WHITE_SPACE, " ")), F.lit(":"))
 
 
+@or_by_name
 def coerce_id(text: Column) -> Column:
     """A staff id from any decimal spelling (``007``, ``12.0``, ``1e3``); null unless whole and in 64 bits.
 
@@ -62,11 +66,13 @@ def as_text(value: Column) -> Column:
     return value.cast("string")
 
 
+@or_by_name
 def has_text(text: Column) -> Column:
     """Whether text is neither null nor empty. Never null itself."""
     return text.isNotNull() & (text != "")
 
 
+@or_by_name
 def comparable_name(name: Column) -> Column:
     """A name without the differences of case and spacing that do not make it another name."""
     return F.lower(F.regexp_replace(F.trim(name), " {2,}", " "))

@@ -67,7 +67,7 @@ def first_reports(clockings: DataFrame) -> DataFrame:
     """Each staff day as it was first reported, with the minute of its first punch as ``start``."""
     reported = F.struct("organisation_group", "payroll_group", "clockings", "comment_text")
     days = clockings.dropna(subset=STAFF_DAY).groupBy(*STAFF_DAY).agg(F.min_by(reported, "seq").alias("first"))
-    start = minute_of_day(F.get(valid_punches(F.col("first.clockings")), 0))
+    start = minute_of_day(F.get(valid_punches("first.clockings"), 0))
     return days.select(*STAFF_DAY, "first.*", start.alias("start"))
 
 
@@ -97,7 +97,7 @@ def predict_changed_days(spark: SparkSession, data_dir: str, first_scored_day: d
     days = materialize(mark_changed_days(first_reports(data.clockings), data.audits))
     is_training = F.col("work_date") < F.lit(first_scored_day)
 
-    location = f"{store.location}/models/changed_days"
+    location = store.path("models/changed_days")
     ChangeModel.fit(days.where(is_training)).save(location)
     model = ChangeModel.load(spark, location)
     scored = materialize(model.score(days.where(~is_training)).select(*STAFF_DAY, "changed", "score"))

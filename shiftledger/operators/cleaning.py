@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from shiftledger.feeds import Feed
-from shiftledger.functions.columns import quoted
+from shiftledger.functions.columns import or_by_name, quoted
 from shiftledger.functions.dates import parse_short_date, strip_date_prefix
 from shiftledger.functions.text import has_text
 from shiftledger.schemas import CUTOFF
@@ -32,6 +32,7 @@ def since(rows: DataFrame, day: str, cutoff: date = CUTOFF) -> DataFrame:
     return rows.where(F.col(day) >= F.lit(cutoff))
 
 
+@or_by_name
 def date_problem(text: Column, cutoff: date = CUTOFF) -> Column:
     """Why cleaning drops a row with this work date, or null if it keeps the row."""
     return (
@@ -41,6 +42,7 @@ def date_problem(text: Column, cutoff: date = CUTOFF) -> Column:
     )
 
 
+@or_by_name
 def is_malformed(text: Column) -> Column:
     """Whether a work date has a digit, unlike a footer or a blank, and still is no date."""
     return parse_short_date(text).isNull() & has_text(strip_date_prefix(text))
@@ -48,7 +50,7 @@ def is_malformed(text: Column) -> Column:
 
 def malformed_rows(feed: Feed, raw: DataFrame) -> DataFrame:
     """The raw rows whose work date is malformed, with that ``reason``."""
-    return raw.where(is_malformed(F.col(feed.day))).withColumn("reason", F.lit("malformed_date"))
+    return raw.where(is_malformed(feed.day)).withColumn("reason", F.lit("malformed_date"))
 
 
 def faulty_rows(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -61,14 +63,14 @@ def faulty_rows(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
         return F.struct(reason.alias("reason"), F.lit(dropped).alias("dropped"), F.col(cell).alias("raw_value"))
 
     lost_values = [
-        F.when(read(F.col(cell)).isNull(), fault(F.lit(reason), cell, False))
+        F.when(read(cell).isNull(), fault(F.lit(reason), cell, False))
         for reason, cell, read in feed.fragile_cells
     ]
     problem = F.col("_date_problem")
     faults = F.when(problem.isNotNull(), F.array(fault(problem, feed.day, True))).otherwise(
         F.array_compact(F.array(*lost_values))
     )
-    judged = raw.withColumn("_date_problem", date_problem(F.col(feed.day), cutoff))
+    judged = raw.withColumn("_date_problem", date_problem(feed.day, cutoff))
     return judged.select(*map(quoted, raw.columns), F.inline(faults))
 
 

@@ -36,7 +36,7 @@ def merge_clock_days(history: DataFrame) -> DataFrame:
     """
     person = F.struct("staff_name", "organisation_group", "payroll_group")
     # A named row without a comment adds nothing to an earlier one with the same punches, whatever its name.
-    stands_alone = has_text(F.col("comment_text")) | ~has_text(F.col("staff_name"))
+    stands_alone = has_text("comment_text") | ~has_text("staff_name")
     entries = history.groupBy(*STAFF_DAY, "clockings", "comment_text", F.when(stands_alone, person)).agg(
         F.min("seq").alias("seq"), F.min_by(person, "seq").alias("person")
     )
@@ -56,7 +56,7 @@ def merge_audit_groups(history: DataFrame) -> DataFrame:
     """
     merged = merge_by_available_keys(history.drop(*FISCAL_WEEK)).drop("first_seq")
     extras = [quoted(name) for name in merged.columns if name not in AUDIT_GROUPS.names]
-    return merged.withColumns(fiscal_columns(F.col("item_date"))).select(*AUDIT_GROUPS.names, *extras)
+    return merged.withColumns(fiscal_columns("item_date")).select(*AUDIT_GROUPS.names, *extras)
 
 
 def latest_actions(audits: DataFrame) -> DataFrame:

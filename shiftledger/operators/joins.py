@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import quoted
+from shiftledger.schemas import SENTINEL
+
+# This many eight-byte codes make a hash table of about 100 MB.
+BROADCAST_CODES = 2_000_000
 
 
 def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +25,33 @@ def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def key_code(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns, in which null counts as the sentinel, as it does in merged audits."""
+    return F.xxhash64(*(F.expr(f"coalesce(string({quoted(key)}), '{SENTINEL}')") for key in keys))
+
+
+class KeySet:
+    """The ``key_code`` values of a batch, for picking its keys out of a much larger table.
+
+    ``codes`` has one column and at most ``size`` rows. Up to ``BROADCAST_CODES`` they are broadcast and the
+    large table is not shuffled; beyond, it is an ordinary join. A key that only shares its code with one of
+    the batch is picked too, so what is done with the picked rows must be right for any key.
+    """
+
+    def __init__(self, codes: DataFrame, size: int) -> None:
+        codes = codes.toDF("_code")
+        self._codes = F.broadcast(codes) if size <= BROADCAST_CODES else codes.distinct()
+
+    def keep(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self._join(rows, keys, "left_semi")
+
+    def drop(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self._join(rows, keys, "left_anti")
+
+    def _join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return join_on_values(rows.withColumn("_code", key_code(keys)), self._codes, ["_code"], how).drop("_code")
+
+
 def neighbouring_days(asked: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:
     """An as-of lookup in both directions, with one row for each distinct key and day of ``asked``.
 

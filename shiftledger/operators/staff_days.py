@@ -18,18 +18,18 @@ def is_punch_change() -> Column:
 
 def punched_versions(clockings: DataFrame) -> DataFrame:
     """The clock rows that belong to a staff day and list something as punches."""
-    return clockings.dropna(subset=STAFF_DAY).where(has_text(F.col("clockings")))
+    return clockings.dropna(subset=STAFF_DAY).where(has_text("clockings"))
 
 
 def current_versions(clockings: DataFrame) -> DataFrame:
     """Each staff day's last punched version, with its ``punch_count`` and ``offsets`` in minutes."""
     latest = [F.max_by(name, "seq").alias(name) for name in ("clockings", "organisation_group", "payroll_group")]
-    text = F.col("clockings")
+    punch_count = F.size(valid_punches("clockings")).cast("bigint")
     return (
         punched_versions(clockings)
         .groupBy(*STAFF_DAY)
         .agg(F.max("seq").alias("seq"), *latest)
-        .withColumns({"punch_count": F.size(valid_punches(text)).cast("bigint"), "offsets": punch_offsets(text)})
+        .withColumns({"punch_count": punch_count, "offsets": punch_offsets("clockings")})
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def stopping_at(store: Store, table_name: str, write: str) -> Store:
         if (table.name, kind) == (table_name, write):
             raise RunStopped(f"Stopped during the {write} of {table_name}.")
 
-    return Store(store.spark, store.location, before_commit=stop)
+    return replace(store, before_publish=stop)
 
 
 def describe_tables(store: Store) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, FEEDS, Feed, Transform
 from shiftledger.functions.dates import fiscal_year
-from shiftledger.operators.cleaning import clean_export
+from shiftledger.operators.cleaning import clean_export, since
 from shiftledger.operators.dedup import distinct_rows, fingerprint_rows, keep_latest, unseen_rows
 from shiftledger.operators.ordering import number_rows
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Table, on_days
+from shiftledger.sources.table import History, Layout, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ OPEN_YEAR_START = date(2025, 4, 6)
 
 @dataclass(frozen=True)
 class DedupReport:
+    """The counts of one deduplication."""
+
     table_name: str
     rows_before: int
     rows_after: int
@@ -38,13 +40,14 @@ class DedupReport:
 def dedup_table(table: Table, derive: Transform | None = None) -> DedupReport:
     """Replace a table of any schema by its distinct rows, without a leftover ``row_num`` column.
 
-    The new version notes that it is distinct, and its highest ``seq``, which spares later loads a full scan.
+    The table then notes that it is distinct, and its highest ``seq``, which spares later loads a full scan.
+    For a history this also gathers the files of many small loads into few large ones.
     """
     rows = table.read()
-    last_seq = F.max("seq" if "seq" in rows.columns else F.lit(None))
-    before, last_seq = rows.agg(F.count("*"), last_seq).first()
+    before, last_seq = rows.agg(F.count("*"), F.max("seq" if "seq" in rows.columns else F.lit(None))).first()
     distinct = distinct_rows(rows.drop("row_num"))
-    after = table.replace(derive(distinct) if derive else distinct, {"distinct": True, "last_seq": last_seq})
+    table.replace(derive(distinct) if derive else distinct, {"last_seq": last_seq, **table.notes, "distinct": True})
+    after = table.count()
     report = DedupReport(table.name, before, after, before - after, "row_num" in rows.columns)
     log.info("%s", report)
     return report
@@ -53,13 +56,11 @@ def dedup_table(table: Table, derive: Transform | None = None) -> DedupReport:
 def settle_history(store: Store, feed: Feed) -> int:
     """Bring a history that is not known to be distinct into stored form. Returns the repeats removed."""
     history = store.history(feed)
-    snapshot = history.snapshot()
-    if snapshot.notes.get("distinct") or not (snapshot.parts or snapshot.adopted):
-        return 0
-    return dedup_table(history, feed.derive).rows_removed
+    is_new = not history.exists() or (history.loads() and not history.count())
+    return 0 if is_new or history.notes.get("distinct") else dedup_table(history, feed.derive).rows_removed
 
 
-def append_once(table: Table, rows: DataFrame, identity: Sequence[str] | None = None) -> int:
+def append_once(table: History, rows: DataFrame, identity: Sequence[str] | None = None) -> int:
     """Append the rows that a side table lacks, so that a rerun does not list them twice."""
     if table.exists():
         stored = table.read()
@@ -75,32 +76,23 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
 def archive_before(store: Store, feed: Feed, cutoff: date) -> int:
     """Move the rows dated before ``cutoff``, and undated ones, to the archive. Returns how many moved.
 
-    The archive is written first. If the job stops before the history lets go of those days, the next run
-    finds their rows archived and only finishes the move. Live days are not rewritten.
+    The archive is written first. If the job stops before the history lets go of the rows, the next run finds
+    them archived and only finishes the move.
     """
-    history, archive = store.history(feed), store.archive(feed)
-    snapshot = history.snapshot()
-    live = F.col(feed.day) >= F.lit(cutoff)
-    if snapshot.adopted:
-        closed = snapshot.read().where(~live.eqNullSafe(True))
-    else:
-        days = [day for day in snapshot.days() if day is None or day < cutoff]
-        if not days:
-            return 0
-        closed = snapshot.read(days)
-
-    moved = append_once(archive, closed.withColumn("financial_year", fiscal_year(F.col(feed.day))))
-    if snapshot.adopted:
-        history.replace(snapshot.read().where(live), snapshot.notes)
-    else:
-        history.replace_days(snapshot.read([]), days, snapshot.notes)
+    history, day = store.history(feed), F.col(feed.day)
+    rows = history.read()
+    closed = rows.where(day.isNull() | (day < F.lit(cutoff)))
+    if closed.isEmpty():
+        return 0
+    moved = append_once(store.archive(feed), closed.withColumn("financial_year", fiscal_year(feed.day)))
+    history.replace(since(rows, feed.day, cutoff), history.notes)
     log.info("Archived %d rows of %s", moved, history.name)
     return moved
 
 
 def dedup_history_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeats and ``row_num`` from stored copies of both histories, and return the counts."""
-    store = Dataset(spark, data_dir).new_store(*FEEDS)
+    store = _copied_histories(Dataset(spark, data_dir))
 
     def dedup(feed: Feed) -> dict:
         return asdict(dedup_table(store.history(feed))) | {"table_name": f"{feed.kind}_history"}
@@ -110,7 +102,7 @@ def dedup_history_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_closed_years(spark: SparkSession, data_dir: str, cutoff: date = OPEN_YEAR_START) -> DataFrame:
     """Archive everything before a new fiscal year, and show what each history then holds where."""
-    store = Dataset(spark, data_dir).new_store(*FEEDS)
+    store = _copied_histories(Dataset(spark, data_dir))
     side_by_side(spark, lambda feed: archive_before(store, feed, cutoff), FEEDS)
 
     def stored_days(feed: Feed) -> DataFrame:
@@ -122,28 +114,34 @@ def archive_closed_years(spark: SparkSession, data_dir: str, cutoff: date = OPEN
     audits, clockings = map(stored_days, FEEDS)
     return (
         audits.union(clockings)
-        .groupBy("table_name", fiscal_year(F.col("day")).alias("financial_year"), "destination")
+        .groupBy("table_name", fiscal_year("day").alias("financial_year"), "destination")
         .agg(F.count("*").alias("row_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
 
 
+def _copied_histories(data: Dataset) -> Store:
+    """A new store with both histories at their own locations, as plain Parquet that another tool could have left."""
+    store = data.new_store()
+    side_by_side(data.spark, lambda feed: data.history(feed).write.parquet(store.path(feed.table)), FEEDS)
+    return store
+
+
 def scan_batch_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audits whose action day occurs in the new export, read from those days' folders alone."""
     data = Dataset(spark, data_dir)
-    by_action_day = data.new_store().table("audits_by_action_day", partition_by="action_time")
-    by_action_day.replace(data.audits)
-    days = distinct_days(clean_export(AUDITS, data.export(AUDITS)), "action_time")
-    return by_action_day.read().where(on_days("action_time", days))
+    by_action_day = data.new_store().table("audits_by_action_day", layout=Layout("action_time"))
+    by_action_day.replace(data.history(AUDITS))
+    return by_action_day.read(distinct_days(clean_export(AUDITS, data.export(AUDITS)), "action_time"))
 
 
 def keep_latest_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest logging of each audit action, and how many older loggings it supersedes."""
-    return keep_latest(Dataset(spark, data_dir).audits)
+    return keep_latest(Dataset(spark, data_dir).history(AUDITS))
 
 
 def dedup_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct audit row as JSON, with its first arrival and its number of copies."""
-    return fingerprint_rows(Dataset(spark, data_dir).audits)
+    return fingerprint_rows(Dataset(spark, data_dir).history(AUDITS))
 
 
 def audits_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

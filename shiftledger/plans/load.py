@@ -7,7 +7,7 @@ a history that came from elsewhere, which removes the repeats that it may hold.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,18 +18,21 @@ from shiftledger.feeds import AUDITS, CLOCKINGS, Feed
 from shiftledger.functions.dates import parse_short_date
 from shiftledger.operators.cleaning import clean_export, is_malformed, malformed_rows
 from shiftledger.operators.dedup import distinct_rows, first_arrivals, unseen_rows, value_columns
-from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.joins import BROADCAST_CODES, KeySet, join_on_values, key_code
 from shiftledger.operators.ordering import number_rows
 from shiftledger.plans.history import append_once, settle_history
 from shiftledger.schemas import CLOCK_HISTORY, CUTOFF, STAFF_DAY
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
+from shiftledger.sources.table import History
 
 log = logging.getLogger(__name__)
 
 # A batch whose ``seq`` values lie further apart is renumbered, so that it does not use up the 64 bits.
 _WIDEST_SEQ_SPAN = 2**48
+# A batch counts as small if the history has this many rows for each of its own.
+_SMALL_BATCH_ONE_IN = 20
 
 
 class MalformedDateError(ValueError):
@@ -70,15 +73,14 @@ class LoadReport:
 
 def inspect_batch(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> Batch:
     """Count a batch and list its work days. Each spelling of a date is parsed once, not once per row."""
-    text = F.col(feed.day)
-    day = parse_short_date(text)
+    day = parse_short_date(feed.day)
     kept = day >= F.lit(cutoff)
     spellings = raw.groupBy(feed.day).agg(
         F.count("*").alias("rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     *numbers, days = spellings.agg(
         F.sum("rows"),
-        F.sum(F.when(is_malformed(text), F.col("rows"))),
+        F.sum(F.when(is_malformed(feed.day), F.col("rows"))),
         F.sum(F.when(kept, F.col("rows"))),
         F.min("first_seq"),
         F.max("last_seq"),
@@ -101,20 +103,31 @@ def quarantine_malformed(store: Store, batch: Batch, *, stable_seq: bool = False
 
 def next_seq(store: Store, feed: Feed) -> int:
     """The first ``seq`` that comes after every row of a settled history."""
-    last_seq = store.history(feed).snapshot().notes.get("last_seq")
+    last_seq = store.history(feed).notes.get("last_seq")
     return 0 if last_seq is None else last_seq + 1
 
 
-def new_rows(
-    store: Store, feed: Feed, rows: DataFrame, days: Collection[date], *, overtaking: bool = False
-) -> DataFrame:
-    """The distinct cleaned ``rows`` that the history lacks, in stored form. ``days`` are their work days.
+def stored_candidates(history: History, batch: Batch, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stored rows among which are all that equal one of the batch's cleaned ``rows`` in ``columns``.
+
+    A few late rows are enough to make a small batch touch most days. Its hashes then sift those days as
+    they are scanned, so that the load shuffles about twice the batch and not the history.
+    """
+    stored = history.read(batch.days)
+    if batch.rows_kept > min(BROADCAST_CODES, history.count() // _SMALL_BATCH_ONE_IN):
+        return stored
+    return KeySet(rows.select(key_code(columns)), batch.rows_kept).keep(stored, columns)
+
+
+def new_rows(history: History, batch: Batch, rows: DataFrame, *, overtaking: bool = False) -> DataFrame:
+    """The distinct ones of the batch's cleaned ``rows`` that the history lacks, in stored form.
 
     Only the declared columns decide whether a row is stored already. Were further columns compared too,
     every old row would load again on the day that the export gains one.
     """
-    stored = store.history(feed).read(days)
+    feed = batch.feed
     declared = [name for name in value_columns(rows) if name in feed.history_schema.names]
+    stored = stored_candidates(history, batch, rows, declared)
     if declared == value_columns(rows):
         return feed.derive(first_arrivals(rows, stored, overtaking=overtaking))
     return feed.derive(unseen_rows(distinct_rows(rows), stored, declared))
@@ -134,7 +147,7 @@ def load_batch(store: Store, batch: Batch) -> LoadReport:
         rows, span = numbered.withColumn("seq", F.col("_arrival")).drop("_arrival"), batch.rows_kept
 
     history = store.history(feed)
-    appended = history.append(new_rows(store, feed, rows, batch.days), {"distinct": True, "last_seq": start + span})
+    appended = history.append(new_rows(history, batch, rows), {"distinct": True, "last_seq": start + span})
     report = LoadReport(history.name, batch.rows_read, batch.rows_malformed, batch.rows_kept, appended, removed, start)
     log.info("%s", report)
     return report

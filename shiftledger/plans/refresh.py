@@ -1,84 +1,94 @@
 """Keeping a derived table in step with its sources, at the cost of what changed and not of what is stored.
 
-A derived table notes which version of each source it was built from. Catching up compares that with the
-current version, so it does not matter how many loads have happened since or where an earlier job stopped.
-Sources and target must be kept by the same day, and no target row may depend on another day's rows.
+A derived table notes the last load of each source that it reflects. Catching up reads the loads after that, so
+it does not matter how many there have been or where an earlier job stopped.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shiftledger.feeds import Transform
-from shiftledger.operators.joins import join_on_values
-from shiftledger.schemas import SENTINEL
-from shiftledger.sources.table import Snapshot, Table
+from shiftledger.operators.joins import KeySet, join_on_values, key_code
+from shiftledger.session import materialize
+from shiftledger.sources.table import History, Table
 
 log = logging.getLogger(__name__)
 
+Announce = Callable[[DataFrame, DataFrame], object]
 
-def rebuild(target: Table, sources: Sequence[Table], build: Callable[..., DataFrame]) -> int:
-    """Replace ``target`` by ``build`` over all rows of the sources. Returns the number of rows written."""
-    current = [source.snapshot() for source in sources]
-    written = target.replace(build(*(snapshot.read() for snapshot in current)), _built_from(current))
-    log.info("Rebuilt %s with %d rows", target.name, written)
-    return written
 
+def built_from(sources: Iterable[History]) -> dict[str, int]:
+    """The notes of a table that reflects its sources as they are now."""
+    return {source.name: source.last_load for source in sources}
 
-def refresh_days(target: Table, sources: Sequence[Table], build: Callable[..., DataFrame]) -> int:
-    """Rebuild only the days on which a source has changed. Returns the number of rows written."""
-    seen = _last_seen(target, sources)
-    if seen is None:
-        return rebuild(target, sources, build)
-    current = [source.snapshot() for source in sources]
-    days = set().union(*(now.changed_since(then) for now, then in zip(current, seen)))
-    if not days:
-        return 0
-    rows = build(*(snapshot.read(days) for snapshot in current))
-    written = target.replace_days(rows, days, _built_from(current))
-    log.info("Refreshed %d days of %s with %d rows", len(days), target.name, written)
-    return written
 
+@dataclass(frozen=True)
+class Derivation:
+    """A table in which the rows of each key follow from the source rows of that key alone.
 
-def upsert_groups(target: Table, source: Table, keys: Sequence[str], merge: Transform) -> int:
-    """Merge anew only the groups that gained source rows. Returns the number of rows written.
-
-    The other groups of a touched day are copied over as they are. A touched group for which ``merge`` gives
-    no row is withdrawn. Null text in a key counts as the sentinel, as it does in merged audits.
+    Attributes:
+        keys: The key columns in ``target``. The day by which it is laid out is one of them.
+        sources: Each source, with its own names for the same columns.
+        build: Computes target rows from some or all rows of each source.
     """
-    seen = _last_seen(target, [source])
-    if seen is None:
-        return rebuild(target, [source], merge)
-    then, now = seen[0], source.snapshot()
-    days = now.changed_since(then)
-    if not days:
-        return 0
-    touched = now.added_since(then).select(*keys).fillna(SENTINEL).distinct()
-    merged = merge(join_on_values(now.read(days).fillna(SENTINEL, list(keys)), touched, keys, "left_semi"))
-    untouched = join_on_values(target.read(days - now.rewritten_since(then)), touched, keys, "left_anti")
-    rows = untouched.unionByName(merged, allowMissingColumns=True)
-    written = target.replace_days(rows, days, _built_from([now]))
-    log.info("Upserted into %d days of %s, which now hold %d rows", len(days), target.name, written)
-    return written
-
-
-def differing_days(before: Snapshot, after: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """The old and the new rows of the days in which two versions of a table can differ."""
-    days = after.changed_since(before)
-    return before.read(days), after.read(days)
-
-
-def _built_from(sources: Sequence[Snapshot]) -> dict[str, int]:
-    return {snapshot.table.name: snapshot.version for snapshot in sources}
-
-
-def _last_seen(target: Table, sources: Sequence[Table]) -> list[Snapshot] | None:
-    """The source versions that ``target`` reflects; None if they are unknown or cannot be compared by day."""
-    notes = target.snapshot().notes
-    if any(source.name not in notes for source in sources):
-        return None
-    seen = [source.snapshot(notes[source.name]) for source in sources]
-    return None if any(snapshot.adopted for snapshot in seen) else seen
+
+    target: Table
+    keys: Sequence[str]
+    sources: Mapping[History, Sequence[str]]
+    build: Callable[..., DataFrame]
+
+    def catch_up(self, announce: Announce | None = None) -> bool:
+        """Rebuild the keys that loads have touched, and rewrite only their days. False if there was no load.
+
+        ``announce`` is shown the old and the new rows of those keys before the table changes. A table that was
+        never built, or whose source has been replaced since, is rebuilt in full.
+        """
+        seen, now = self.target.notes, built_from(self.sources)
+        if seen == now:
+            return False
+        if all(seen.get(source.name) in source.loads() for source in self.sources):
+            self._rebuild_touched(seen, now, announce)
+        else:
+            rows = self.build(*(source.read() for source in self.sources))
+            self.target.replace(_announced(announce, self.target.read, rows), now)
+            log.info("Rebuilt %s in full", self.target.name)
+        return True
+
+    def _rebuild_touched(self, seen: Mapping[str, int], now: Mapping[str, int], announce: Announce | None) -> None:
+        arrivals = [
+            source.since(seen[source.name]).select(source.layout.column, key_code(keys)).toDF("day", "code")
+            for source, keys in self.sources.items()
+        ]
+        arrived = reduce(DataFrame.union, arrivals)
+        rows_per_day = dict(arrived.groupBy("day").count().collect())
+        days, touched = rows_per_day.keys(), KeySet(arrived.select("code"), sum(rows_per_day.values()))
+
+        rows = self.build(*(touched.keep(source.read(days), keys) for source, keys in self.sources.items()))
+        rows = _announced(announce, lambda: touched.keep(self.target.read(days), self.keys), rows)
+        self.target.rewrite_days(
+            days, lambda stored: touched.drop(stored, self.keys).unionByName(rows, allowMissingColumns=True), now
+        )
+        log.info("Brought %d days of %s up to date", len(days), self.target.name)
+
+
+def _announced(announce: Announce | None, old: Callable[[], DataFrame], new: DataFrame) -> DataFrame:
+    """The ``new`` rows, computed only once if they are also to be announced."""
+    if announce:
+        new = materialize(new)
+        announce(old(), new)
+    return new
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Put ``rows``, which are computed once, in place of the stored rows with their keys. A key has one day."""
+    rows = materialize(rows)
+    days = [day for (day,) in rows.select(table.layout.column).distinct().collect()]
+    if days:
+        table.rewrite_days(
+            days, lambda stored: join_on_values(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
+        )

@@ -20,7 +20,7 @@ from shiftledger.schemas import CUTOFF, NUMBER, TEXT, schema
 from shiftledger.session import materialize, side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Table
+from shiftledger.sources.table import History
 
 LEDGER = schema(
     kind=TEXT,
@@ -33,9 +33,9 @@ LEDGER = schema(
 )
 
 
-def load_ledger(store: Store, feed: Feed) -> Table:
+def load_ledger(store: Store, feed: Feed) -> History:
     """What became of each replayed export of a feed when it was first loaded or refused."""
-    return store.table(f"{feed.table}_ledger", LEDGER)
+    return store.growing_table(f"{feed.table}_ledger", LEDGER)
 
 
 def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> int:
@@ -44,15 +44,14 @@ def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
     An export with a malformed date is refused whole. A new row is credited to the first loaded export that
     has it. The ledger is written before the rows, so its counts are right even if the job has to be rerun.
     """
-    text = F.col(feed.day)
     verdicts = materialize(
         raw.groupBy("export_id", feed.day)
         .count()
         .groupBy("export_id")
         .agg(
             F.sum("count").alias("rows_read"),
-            F.sum(F.when(is_malformed(text), F.col("count")).otherwise(0)).alias("malformed_rows"),
-            F.sum(F.when(parse_short_date(text) >= F.lit(cutoff), F.col("count")).otherwise(0)).alias("dated"),
+            F.sum(F.when(is_malformed(feed.day), F.col("count")).otherwise(0)).alias("malformed_rows"),
+            F.sum(F.when(parse_short_date(feed.day) >= F.lit(cutoff), F.col("count")).otherwise(0)).alias("dated"),
         )
     )
     loaded = F.col("malformed_rows") == 0

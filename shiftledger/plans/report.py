@@ -7,10 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.feeds import FEEDS
 from shiftledger.functions.dates import fiscal_columns
 from shiftledger.operators.report import report_from_histories
-from shiftledger.plans.refresh import rebuild
 from shiftledger.schemas import FISCAL_WEEK, SENTINEL, STAFF_DAY
 from shiftledger.session import materialize, new_workspace
 from shiftledger.sources.dataset import Dataset
@@ -28,18 +26,17 @@ def attendance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The report replaces the store's reporting table and is returned as read back from it.
     """
     data = Dataset(spark, data_dir)
-    store = data.new_store(*FEEDS)
-    histories = [store.history(feed) for feed in FEEDS]
-    rebuild(store.report, histories, lambda *rows: report_from_histories(*rows, data.manager_paths))
-    return store.report.read()
+    table = data.new_store().report
+    table.replace(report_from_histories(data.audits, data.clockings, data.manager_paths), flat=True)
+    return table.read()
 
 
 def publish_report_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report as JSON lines per fiscal week, and return what a reader gets from those files."""
     data = Dataset(spark, data_dir)
     location = new_workspace(spark, "extracts")
-    folder = publish_extracts(report_from_histories(data.audits, data.clockings, data.manager_paths), location)
-    log.info("Published the report to %s", folder)
+    publish_extracts(report_from_histories(data.audits, data.clockings, data.manager_paths), location)
+    log.info("Published the report to %s", location)
     return read_extracts(spark, location)
 
 
@@ -49,7 +46,7 @@ def report_rollup(report: DataFrame) -> DataFrame:
     Three distinct counts under one rollup would copy every row sixteen times. Staff and actors are instead
     each reduced to one row per week and group, and only those rows are rolled up.
     """
-    rows = report.withColumns(fiscal_columns(F.col("work_date")))
+    rows = report.withColumns(fiscal_columns("work_date"))
     # A staff day lies in one group and one week, and a week's days fit in seven bits.
     weekdays = F.bit_or(F.expr("shiftleft(1, weekday(work_date))"))
     staff = rows.groupBy(*_ROLLUP, "staff_no").agg(

@@ -64,8 +64,9 @@ def list_refused_files(store: Store, checked: DataFrame) -> None:
 
 def rows_with_extra_columns(store: Store, feed: Feed, sheets: DataFrame) -> DataFrame:
     """The feed's raw rows with one more text column for each further header that its workbooks have."""
-    stored = store.history(feed).snapshot().schema
-    return export_rows(feed, sheets, discover_extra_columns(feed, sheets, stored))
+    history = store.history(feed)
+    folders = ("load_no", history.layout.folder)
+    return export_rows(feed, sheets, discover_extra_columns(feed, sheets, history.read().schema, folders))
 
 
 def select_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +114,11 @@ def ingest_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = rows_with_extra_columns(store, CLOCKINGS, _downloaded_sheets(data, store, CLOCKINGS))
     (report,) = load_exports(store, {CLOCKINGS: raw})
 
-    history = store.history(CLOCKINGS).snapshot()
+    history = store.history(CLOCKINGS).read()
     lines = [
         F.concat(F.lit(f"{header}="), quoted(name)) for header, name in sorted(extra_columns(history.schema).items())
     ]
-    appended = history.read().where(F.col("seq") >= report.first_new_seq)
+    appended = history.where(F.col("seq") >= report.first_new_seq)
     return appended.select(*CLOCK_DAYS.names, F.concat_ws(SEPARATOR, *lines).alias("extras"))
 
 

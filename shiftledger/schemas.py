@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
     DataType,
     DateType,
     LongType,
@@ -59,6 +61,12 @@ CLOCK_DAYS = schema(**_CLOCKING)
 AUDIT_GROUPS = schema(item_date=DAY, action_time=TIME, **_ACTION, **_SUBJECT)
 REPORT = schema(**_CLOCKING, action_time=TIME, **_ACTION, lm_path=TEXT)
 
+# The tables that other systems keep: the line-manager lookup and the file store.
+MANAGER_PATHS = schema(employee_id=TEXT, lm_path=TEXT)
+LANDING_FILES = schema(
+    file_id=NUMBER, folder_name=TEXT, file_name=TEXT, trashed=BooleanType(), uploaded_at=TIME, file_bytes=BinaryType()
+)
+
 STAFF_DAY = ("staff_no", "work_date")
 AUDITED_DAY = ("cascade_id", "item_date")
 AUDIT_GROUP = ("item_date", "actor", "subject_name", "cascade_id")

@@ -19,6 +19,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load still writes to hundreds of days, which one task would do one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Stream state that never expires belongs on disk, with only its changes uploaded after each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_DEFAULTS = {
@@ -38,8 +43,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Tune the settings that the session's owner left unset. None of them changes a result."""
-    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 8))
-    defaults = {**RUNTIME_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    context, defaults = spark.sparkContext, dict(RUNTIME_DEFAULTS)
+    if _is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(4 * context.defaultParallelism)
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(context.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -55,12 +62,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shiftledger-"))
     return context.getCheckpointDir()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

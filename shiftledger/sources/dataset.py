@@ -5,14 +5,19 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shiftledger.feeds import AUDITS, CLOCKINGS, Feed
+from shiftledger.feeds import Feed
+from shiftledger.schemas import AUDIT_HISTORY, CLOCK_HISTORY, FISCAL_WEEK, LANDING_FILES, MANAGER_PATHS
 from shiftledger.session import apply_defaults, new_workspace
 from shiftledger.sources.store import Store
 
 
 class Dataset:
-    """The Parquet tables ``<name>.parquet`` of one folder. They are only read."""
+    """The Parquet tables ``<name>.parquet`` of one folder. They are only read.
+
+    The properties read a table's declared columns. ``history`` and ``export`` read whatever it has.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = apply_defaults(spark)
@@ -34,23 +39,25 @@ class Dataset:
 
     @cached_property
     def audits(self) -> DataFrame:
-        return self.history(AUDITS)
+        logged = StructType([column for column in AUDIT_HISTORY if column.name not in FISCAL_WEEK])
+        return self._read("audit_history", logged)
 
     @cached_property
     def clockings(self) -> DataFrame:
-        return self.history(CLOCKINGS)
+        return self._read("clock_history", CLOCK_HISTORY)
 
     @cached_property
     def manager_paths(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("manager_paths"))
+        return self._read("manager_paths", MANAGER_PATHS)
 
     @cached_property
     def landing_files(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("landing_files"))
+        return self._read("landing_files", LANDING_FILES)
 
-    def new_store(self, *feeds: Feed) -> Store:
+    def new_store(self, *feeds: Feed, period: str | None = None) -> Store:
         """A store of its own in the shared folder, which starts with the histories of the given feeds."""
-        store = Store(self.spark, new_workspace(self.spark, "store"))
-        for feed in feeds:
-            store.history(feed).adopt(self.history_path(feed))
-        return store
+        origins = {feed: self.history_path(feed) for feed in feeds}
+        return Store(self.spark, new_workspace(self.spark, "store"), period, origins)
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))

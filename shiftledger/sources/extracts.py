@@ -7,30 +7,22 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import iso_date
 from shiftledger.schemas import FISCAL_WEEK, REPORT, TEXT, schema
-from shiftledger.sources.commits import CommitLog, new_write_folder
+from shiftledger.sources.staging import Staging
 
 _ISO_DATES = ("work_date", "action_time")
 
 EXTRACT = schema(**{column.name: TEXT if column.name in _ISO_DATES else column.dataType for column in REPORT})
 
 
-def publish_extracts(report: DataFrame, location: str) -> str:
-    """Write a complete extract, put it in place of the earlier one, and return its folder."""
-    log = CommitLog(report.sparkSession, location)
-    version = log.latest() + 1
-    folder = new_write_folder(version)
+def publish_extracts(report: DataFrame, location: str) -> None:
+    """Write a complete extract, and only then put it in place of the earlier one."""
+    staging = Staging(report.sparkSession, location)
+    draft = staging.new_draft()
     lines = report.withColumns({name: iso_date(F.col(name)) for name in _ISO_DATES})
-    writer = lines.hint("rebalance", *FISCAL_WEEK).write.partitionBy(*FISCAL_WEEK)
-    writer.json(f"{log.location}/{folder}", ignoreNullFields=False)
-    log.publish(version, {"folders": [folder]})
-    return f"{log.location}/{folder}"
+    lines.hint("rebalance", *FISCAL_WEEK).write.partitionBy(*FISCAL_WEEK).json(draft, ignoreNullFields=False)
+    staging.swap_whole(draft)
 
 
 def read_extracts(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of the extract that was published last, under the declared schema."""
-    log = CommitLog(spark, location)
-    version = log.latest()
-    if not version:
-        raise FileNotFoundError(f"No extract has been published at {location}.")
-    (folder,) = log.read(version)["folders"]
-    return spark.read.schema(EXTRACT).json(f"{log.location}/{folder}", mode="FAILFAST").select(*EXTRACT.names)
+    """The rows of a published extract, under the declared schema."""
+    return spark.read.schema(EXTRACT).json(location, mode="FAILFAST").select(*EXTRACT.names)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -10,47 +11,68 @@ from pyspark.sql.types import StructType
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.schemas import REPORT
 from shiftledger.session import apply_defaults
-from shiftledger.sources.table import Table
+from shiftledger.sources.table import History, Layout, Table
 
 
+@dataclass(frozen=True)
 class Store:
-    """Two histories, their merged forms and the report, each kept by work day, plus side tables."""
+    """Two histories, their merged forms and the report, plus side tables, under one location.
 
-    def __init__(
-        self, spark: SparkSession, location: str, before_commit: Callable[[Table, str], None] | None = None
-    ) -> None:
-        self.spark = apply_defaults(spark)
-        self.location = location.rstrip("/")
-        self._before_commit = before_commit
+    Attributes:
+        period: How much of a merged table or the report an update rewrites at least: a ``"week"``, a
+            ``"month"`` or, by default, a day. Longer periods spare a small store many tiny files.
+        origins: For each feed, Parquet data elsewhere that its history starts as.
+        before_publish: Handed to every table.
+    """
 
-    def table(
-        self, name: str, schema: StructType | None = None, day: str | None = None, partition_by: str | None = None
-    ) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", schema, day, partition_by, self._before_commit)
+    spark: SparkSession
+    location: str
+    period: str | None = None
+    origins: Mapping[Feed, str] = field(default_factory=dict)
+    before_publish: Callable[[Table, str], None] | None = None
 
-    def history(self, feed: Feed) -> Table:
-        """Every distinct row that the feed has delivered."""
-        return self.table(feed.table, feed.history_schema, feed.day)
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
+    def path(self, name: str) -> str:
+        return f"{self.location.rstrip('/')}/{name}"
+
+    def table(self, name: str, schema: StructType | None = None, layout: Layout | None = None) -> Table:
+        """A table whose rows get replaced."""
+        return Table(self.spark, self.path(name), schema, layout, before_publish=self.before_publish)
+
+    def growing_table(
+        self, name: str, schema: StructType | None = None, layout: Layout | None = None, origin: str | None = None
+    ) -> History:
+        """A table that gets appended to."""
+        return History(self.spark, self.path(name), schema, layout, origin=origin, before_publish=self.before_publish)
+
+    def history(self, feed: Feed) -> History:
+        """Every distinct row that the feed has delivered.
+
+        A load brings a few late rows for each of hundreds of days, so its folders are months and not days.
+        """
+        return self.growing_table(feed.table, feed.history_schema, Layout(feed.day, "month"), self.origins.get(feed))
 
     def merged(self, feed: Feed) -> Table:
         """The history with one row per staff day or audit group."""
-        return self.table(f"{feed.table}_cleaned", feed.merged_schema, feed.day)
+        return self.table(f"{feed.table}_cleaned", feed.merged_schema, Layout(feed.day, self.period))
 
-    def quarantine(self, feed: Feed) -> Table:
+    def quarantine(self, feed: Feed) -> History:
         """Raw rows that could not be loaded as they are, with the reason."""
-        return self.table(f"{feed.table}_quarantine")
+        return self.growing_table(f"{feed.table}_quarantine")
 
-    def archive(self, feed: Feed) -> Table:
+    def archive(self, feed: Feed) -> History:
         """The history rows of closed fiscal years."""
-        return self.table(f"archive/{feed.table}", partition_by="financial_year")
+        return self.growing_table(f"archive/{feed.table}", feed.history_schema, Layout("financial_year"))
 
     @property
     def report(self) -> Table:
-        return self.table("joined", REPORT, "work_date")
+        return self.table("joined", REPORT, Layout("work_date", self.period))
 
     @property
-    def refused_files(self) -> Table:
-        return self.table("refused_files")
+    def refused_files(self) -> History:
+        return self.growing_table("refused_files")
 
     def core_tables(self) -> list[Table]:
         return [*map(self.history, FEEDS), *map(self.merged, FEEDS), self.report]

@@ -1,103 +1,78 @@
-"""A Parquet table that can be appended to or replaced, even from itself, without risk to its readers."""
+"""Plain Parquet tables that can be appended to or replaced, even from themselves, without risking their rows.
+
+Any Parquet reader can read a table's location as it is. Beside the data lies a small ``_table.json`` with the
+schema and with the notes that one job leaves for the next.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger.functions.columns import quoted
-from shiftledger.sources.commits import CommitLog, new_write_folder
+from shiftledger.schemas import DAY, NUMBER
+from shiftledger.sources.staging import Staging
 
 Days = Collection[date | None]
 
-
-class Part(NamedTuple):
-    """The rows that one write holds for one day. The day is None for undated rows and tables without days."""
-
-    write: str
-    day: date | None
-    rows: int
+_DESCRIPTION = "_table.json"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FIRST_DAY_OF = {
+    None: lambda day: day,
+    "week": lambda day: day - timedelta(days=day.weekday()),
+    "month": lambda day: day.replace(day=1),
+}
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. It stays readable whatever is written later.
-
-    Attributes:
-        version: 0 for a table that does not exist yet.
-        parts: What the table consists of.
-        replaced: Outdated parts that still share their files with current ones.
-        adopted: A Parquet path elsewhere that holds the rows instead, until the first write.
-        notes: What the writer of this version wants the next job to know.
-    """
+class Layout:
+    """One folder per value of ``column`` or, for a date, per ``period``: ``"week"`` or ``"month"``.
 
-    table: Table
-    version: int
-    schema: StructType
-    parts: frozenset[Part] = frozenset()
-    replaced: frozenset[Part] = frozenset()
-    adopted: str | None = None
-    notes: Mapping = field(default_factory=dict)
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of the given days."""
-        if self.adopted:
-            rows = self.table.spark.read.schema(self.schema).parquet(self.adopted)
-        else:
-            rows = self._scan(self.parts if days is None else self.parts_on(days))
-        return rows if days is None else rows.where(on_days(self.table.day, days))
+    Files are sorted by the column, so that a reader of single days still skips the rest of a period.
+    """
 
-    def count(self) -> int:
-        return self.read().count() if self.adopted else sum(part.rows for part in self.parts)
+    column: str
+    period: str | None = None
 
-    def days(self) -> set[date | None]:
-        return {part.day for part in self.parts}
+    @property
+    def folder(self) -> str:
+        return f"{self.column}_{self.period}" if self.period else self.column
 
-    def parts_on(self, days: Days) -> frozenset[Part]:
-        days = set(days)
-        return frozenset(part for part in self.parts if part.day in days)
+    def folders_of(self, days: Days) -> set[date | None]:
+        return {day and _FIRST_DAY_OF[self.period](day) for day in days}
 
-    def added_since(self, earlier: Snapshot) -> DataFrame:
-        """The rows written after ``earlier``."""
-        return self._scan(self.parts - earlier.parts)
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
+        if self.period:
+            rows = rows.withColumn(self.folder, F.trunc(self.column, self.period))
+        arranged = rows.hint("rebalance", self.folder).sortWithinPartitions(self.folder, self.column)
+        arranged.write.parquet(path, partitionBy=self.folder)
 
-    def changed_since(self, earlier: Snapshot) -> set[date | None]:
-        """The days that were appended to, rewritten or dropped after ``earlier``."""
-        return {part.day for part in self.parts ^ earlier.parts}
 
-    def rewritten_since(self, earlier: Snapshot) -> set[date | None]:
-        """The days that may have lost rows after ``earlier``."""
-        return {part.day for part in earlier.parts - self.parts}
+@dataclass(frozen=True)
+class Description:
+    """What is known about a table without reading its rows."""
 
-    def _scan(self, parts: Collection[Part]) -> DataFrame:
-        table = self.table
-        folders = set(map(table.folder_of, parts))
-        if not folders:
-            return table.spark.read.schema(self.schema).parquet().limit(0)
-        rows = table.spark.read.schema(self.schema).option("basePath", table.location).parquet(*sorted(folders))
-        outdated = [f"'{part.write}{part.day or ''}'" for part in self.replaced if table.folder_of(part) in folders]
-        if outdated:
-            rows = rows.where(f"concat_ws('', '_write=', _write, {table.day}) not in ({', '.join(sorted(outdated))})")
-        return rows.select(*map(quoted, self.schema.names))
+    schema: StructType
+    notes: Mapping = field(default_factory=dict)
+    folder: str | None = None
+    rows: int | None = None
 
 
 class Table:
-    """Parquet folders under one location, for one writer at a time.
-
-    A missing table reads as empty under its declared ``schema``. Columns beyond the declared ones are added
-    as they appear and are null in older rows.
+    """A table that is replaced in full or day by day. While it is missing it reads as empty.
 
     Args:
-        day: The date column by which the table can be read and replaced. Its files are sorted by day and
-            kept in one folder per week, which prunes a large table well and spares a small one tiny files.
-        partition_by: For a table without ``day``, a column to give one folder per value.
-        before_commit: Called with the table and the kind of write once the data is written. If it raises,
+        schema: The declared columns. Further ones are kept as they come.
+        layout: How the rows are spread over folders.
+        origin: Parquet data that the table starts as. It is read in the table's place until the first write,
+            and is never changed.
+        before_publish: Called with the table and the kind of write once the data is written. If it raises,
             the write stays invisible.
     """
 
@@ -106,135 +81,175 @@ class Table:
         spark: SparkSession,
         location: str,
         schema: StructType | None = None,
-        day: str | None = None,
-        partition_by: str | None = None,
-        before_commit: Callable[[Table, str], None] | None = None,
+        layout: Layout | None = None,
+        *,
+        origin: str | None = None,
+        before_publish: Callable[[Table, str], None] | None = None,
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.name = self.location.rpartition("/")[2]
-        self.day = day
-        self._partition_by = partition_by
+        self.layout = layout
         self._declared = schema or StructType()
-        self._before_commit = before_commit
-        self._log = CommitLog(spark, location)
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The given version, by default the current one."""
-        version = self._log.latest() if version is None else version
-        if not version:
-            return Snapshot(self, 0, self._declared)
-        commit = self._log.read(version)
-        parts, replaced = (
-            frozenset(Part(write, day and date.fromisoformat(day), rows) for write, day, rows in commit[key])
-            for key in ("parts", "replaced")
-        )
-        schema = StructType.fromJson(commit["schema"])
-        return Snapshot(self, version, schema, parts, replaced, commit["adopted"], commit["notes"])
+        self._origin = origin
+        self._before_publish = before_publish or (lambda table, kind: None)
+        self._staging = Staging(spark, self.location)
+        self._files = self._staging.files
 
     def exists(self) -> bool:
-        return self._log.latest() > 0
+        return self._source() is not None
+
+    @property
+    def notes(self) -> Mapping:
+        """What the last write wanted the next job to know."""
+        description = self._description()
+        return description.notes if description else {}
 
     def read(self, days: Days | None = None) -> DataFrame:
-        return self.snapshot().read(days)
+        """All rows, or those of the given days, for which no other folders are read."""
+        return self._scan() if days is None else self._scan(days).where(on_days(self.layout.column, days))
+
+    def count(self) -> int:
+        description = self._description()
+        return description.rows if description and description.rows is not None else self.read().count()
 
-    def ensure(self, notes: Mapping | None = None) -> Table:
+    def ensure(self) -> Table:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
-            self._commit("create", Snapshot(self, 1, self._declared, notes=notes or {}))
+            self._replace("create", self.read(), None, None)
         return self
 
-    def adopt(self, path: str) -> Table:
-        """Start as a copy of the Parquet data at ``path``, unless the table exists.
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, *, flat: bool = False) -> None:
+        """Put ``rows``, which may be computed from this table, in place of all its rows.
 
-        The rows are copied by the first write. ``path`` itself is only ever read.
+        ``flat`` writes them as they come, in one folder. That saves a table which is always rebuilt a shuffle.
         """
-        if not self.exists():
-            self._commit("adopt", Snapshot(self, 1, self.spark.read.parquet(path).schema, adopted=path))
-        return self
+        self._replace("replace", rows, notes, None if flat else self.layout)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
-        """Add ``rows`` and return how many they were."""
-        return self._write("append", self._own_snapshot(), rows, (), notes)
-
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
-        """Put ``rows``, which may be computed from this table, in place of all rows; return their number."""
-        return self._write("replace", Snapshot(self, self._log.latest(), StructType()), rows, (), notes)
-
-    def replace_days(self, rows: DataFrame, days: Days, notes: Mapping | None = None) -> int:
-        """Put ``rows`` in place of the given days. The rows of other days are neither read nor written."""
-        return self._write("replace_days", self._own_snapshot(), rows, days, notes)
-
-    def folder_of(self, part: Part) -> str:
-        folder = f"{self.location}/{part.write}"
-        if not self.day:
-            return folder
-        return f"{folder}/_week={part.day - timedelta(days=part.day.weekday()) if part.day else 'undated'}"
-
-    def unused_folders(self) -> list[str]:
-        """What earlier versions and stopped writes left behind, for the storage's retention job to expire."""
-        parts = self.snapshot().parts
-        writes, folders = {part.write for part in parts}, set(map(self.folder_of, parts))
-        unused = [name for name in self._log.names() if name.startswith("_write=") and name not in writes]
-        weeks = [f"{write}/{name}" for write in writes for name in self._log.names(write) if name.startswith("_week=")]
-        return sorted({f"{self.location}/{name}" for name in unused + weeks} - folders)
-
-    def _own_snapshot(self) -> Snapshot:
-        current = self.snapshot()
-        if not current.adopted:
-            return current
-        self.replace(current.read(), current.notes)
-        return self.snapshot()
-
-    def _write(self, kind: str, base: Snapshot, rows: DataFrame, replacing: Days, notes: Mapping | None) -> int:
-        schema = self._widened(base.schema, rows.schema)
-        write = new_write_folder(base.version + 1)
-        written = self._write_files(rows.to(StructType([c for c in schema if c.name in rows.columns])), write)
-
-        outdated = base.parts_on(replacing)
-        kept = base.parts - outdated
-        shared = set(map(self.folder_of, kept))
-        replaced = frozenset(part for part in base.replaced | outdated if self.folder_of(part) in shared)
-        self._commit(kind, Snapshot(self, base.version + 1, schema, kept | written, replaced, notes=notes or {}))
-        return sum(part.rows for part in written)
-
-    def _write_files(self, rows: DataFrame, write: str) -> set[Part]:
-        """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
-        path = f"{self.location}/{write}"
-        if self.day:
-            week = F.coalesce(F.trunc(self.day, "week").cast("string"), F.lit("undated"))
-            by_week = rows.withColumn("_week", week).hint("rebalance", "_week")
-            by_week.sortWithinPartitions("_week", self.day).write.parquet(path, partitionBy="_week")
-        elif self._partition_by:
-            rows.hint("rebalance", self._partition_by).write.parquet(path, partitionBy=self._partition_by)
+    def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame], notes: Mapping | None = None) -> None:
+        """Replace the folders that hold ``days`` by ``change`` of their rows, which must not leave those folders.
+
+        No other folder is read or written, except that a flat table is first given its folders.
+        """
+        layout, description = self.layout, self._description()
+        if not description or description.folder != layout.folder:
+            self.replace(change(self.read()), notes)
+            return
+        draft = self._staging.new_draft()
+        self._write(change(self._scan(days)), draft, layout, notes, description)
+        # A folder that has lost all its rows is replaced by an empty one.
+        rewritten = {f"{layout.folder}={value or _NULL_FOLDER}" for value in layout.folders_of(days)}
+        for name in rewritten.difference(self._files.names(draft)):
+            self._files.make_folder(f"{draft}/{name}")
+        self._before_publish(self, "rewrite_days")
+        self._staging.swap_entries(draft)
+
+    def _replace(self, kind: str, rows: DataFrame, notes: Mapping | None, layout: Layout | None) -> None:
+        draft = self._staging.new_draft()
+        self._write(rows, draft, layout, notes)
+        self._before_publish(self, kind)
+        self._staging.swap_whole(draft)
+
+    def _write(
+        self, rows: DataFrame, path: str, layout: Layout | None, notes: Mapping | None, kept: Description | None = None
+    ) -> None:
+        """Write ``rows`` and the description that the table has with them and the ``kept`` rows."""
+        columns = _widened(self._declared, kept.schema if kept else StructType(), rows.schema)
+        rows = rows.to(StructType([column for column in columns if column.name in rows.columns]))
+        if layout:
+            layout.write(rows, path)
         else:
             rows.write.parquet(path)
-
-        # Counting what was stored is exact, where counting on the way would include retried tasks.
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        counts = stored.groupBy(self.day).count().collect() if self.day else [(None, stored.count())]
-        return {Part(write, day, count) for day, count in counts if count}
-
-    def _widened(self, kept: StructType, arriving: StructType) -> StructType:
-        """The columns of both schemas: the declared ones first, and each with the type it had before."""
-        present = {*kept.names, *arriving.names}
-        columns = {}
-        for column in [*self._declared, *kept, *arriving.toNullable()]:
-            columns.setdefault(column.name, column)
-        return StructType([column for name, column in columns.items() if name in present])
-
-    def _commit(self, kind: str, snapshot: Snapshot) -> None:
-        if self._before_commit:
-            self._before_commit(self, kind)
-        content = {
-            "kind": kind,
-            "schema": snapshot.schema.jsonValue(),
-            "parts": sorted(snapshot.parts, key=str),
-            "replaced": sorted(snapshot.replaced, key=str),
-            "adopted": snapshot.adopted,
-            "notes": dict(snapshot.notes),
+        description = {
+            "schema": columns.jsonValue(),
+            "notes": dict(notes or {}),
+            "folder": layout and layout.folder,
+            "rows": self._rows_with(path, rows.schema, kept),
         }
-        self._log.publish(snapshot.version, content)
+        self._files.write_json(f"{path}/{_DESCRIPTION}", description)
+
+    def _rows_with(self, path: str, columns: StructType, kept: Description | None) -> int | None:
+        """The row count to record with a write, for a kind of table that keeps one."""
+        return None
+
+    def _described_folder(self) -> str:
+        return self.location
+
+    def _description(self) -> Description | None:
+        """None for a table that is missing, or that something else has written."""
+        path = f"{self._described_folder()}/{_DESCRIPTION}"
+        if not self._files.exists(path):
+            return None
+        stored = self._files.read_json(path)
+        return Description(**stored | {"schema": StructType.fromJson(stored["schema"])})
+
+    def _with_folders(self, description: Description) -> StructType:
+        """The table's columns, and those that only name its folders."""
+        columns = StructType([*description.schema])
+        return columns if description.folder in (None, *columns.names) else columns.add(description.folder, DAY)
+
+    def _source(self) -> str | None:
+        return self.location if self._files.exists(self.location) else self._origin
+
+    def _scan(self, days: Days | None = None, folders: Column | None = None) -> DataFrame:
+        """The rows in the folders that hold ``days`` and meet the condition ``folders``."""
+        description = self._description()
+        if not description:
+            source = self._source()
+            return self.spark.read.parquet(source) if source else no_rows(self.spark, self._declared)
+        rows = self.spark.read.schema(self._with_folders(description)).parquet(self.location)
+        if days is not None and description.folder == self.layout.folder:
+            rows = rows.where(on_days(description.folder, self.layout.folders_of(days)))
+        if folders is not None:
+            rows = rows.where(folders)
+        return rows.select(*map(quoted, description.schema.names))
+
+
+class History(Table):
+    """A table that grows by numbered loads, each a folder ``load_no=<n>`` that appears whole or not at all.
+
+    A column that a later load brings is null in the older rows.
+    """
+
+    def loads(self) -> range:
+        """The numbers of the loads that the table consists of. Replacing it leaves one, with a new number."""
+        folders = [name.partition("load_no=") for name in self._files.names(self.location)]
+        numbers = [int(number) for _, found, number in folders if found]
+        return range(min(numbers, default=1), max(numbers, default=0) + 1)
+
+    @property
+    def last_load(self) -> int:
+        return self.loads().stop - 1
+
+    def since(self, load_no: int) -> DataFrame:
+        """The rows of the loads after ``load_no``."""
+        return self._scan(folders=F.col("load_no") > load_no)
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
+        """Add ``rows`` as a new load and return how many they were."""
+        if self.exists() and not self.loads():
+            self.replace(self.read())
+        before, draft = self._description(), self._staging.new_draft()
+        self._write(rows, draft, self.layout, notes, before)
+        self._before_publish(self, "append")
+        self._staging.add(draft, f"load_no={self.last_load + 1}")
+        return self.count() - (before.rows if before else 0)
+
+    def _replace(self, kind: str, rows: DataFrame, notes: Mapping | None, layout: Layout | None) -> None:
+        draft = self._staging.new_draft()
+        self._write(rows, f"{draft}/load_no={self.last_load + 1}", self.layout, notes)
+        self._before_publish(self, kind)
+        self._staging.swap_whole(draft)
+
+    def _rows_with(self, path: str, columns: StructType, kept: Description | None) -> int:
+        """Counting from the written files' footers is exact, where counting on the way includes retried tasks."""
+        return self.spark.read.schema(columns).parquet(path).count() + (kept.rows if kept else 0)
+
+    def _described_folder(self) -> str:
+        return f"{self.location}/load_no={self.last_load}"
+
+    def _with_folders(self, description: Description) -> StructType:
+        return super()._with_folders(description).add("load_no", NUMBER)
 
 
 def on_days(column: str, days: Days) -> Column:
@@ -244,3 +259,17 @@ def on_days(column: str, days: Days) -> Column:
     if None in days:
         conditions.append(f"{quoted(column)} is null")
     return F.expr(" or ".join(conditions))
+
+
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.read.schema(columns).parquet().limit(0)
+
+
+def _widened(declared: StructType, kept: StructType, arriving: StructType) -> StructType:
+    """The kept and the arriving columns: the declared ones first, and each with the type that it had before."""
+    present = {*kept.names, *arriving.names}
+    columns = {}
+    for column in [*declared, *kept, *arriving.toNullable()]:
+        columns.setdefault(column.name, column)
+    return StructType([column for name, column in columns.items() if name in present])

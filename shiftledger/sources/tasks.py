@@ -73,6 +73,13 @@ def read_sheets(
             yield _as_batch(files, records)
 
 
+def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one of each set of equal rows within every Arrow batch."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _records(sheet: dict[int, list[str | None]] | None, null_markers: Collection[str]) -> Iterator[tuple]:
     if sheet is None:
         yield None, 0, None, None

@@ -95,7 +95,9 @@ def extra_columns(stored: StructType) -> dict[str, str]:
     return {column.metadata["header"]: column.name for column in stored if "header" in column.metadata}
 
 
-def discover_extra_columns(feed: Feed, sheets: DataFrame, stored: StructType) -> dict[str, str]:
+def discover_extra_columns(
+    feed: Feed, sheets: DataFrame, stored: StructType, reserved: Iterable[str] = ()
+) -> dict[str, str]:
     """A column name for every further header of the feed's valid workbooks.
 
     It is the header itself unless Spark, which ignores case, would take that for another column.
@@ -107,7 +109,8 @@ def discover_extra_columns(feed: Feed, sheets: DataFrame, stored: StructType) ->
         raise ValueError(f"The {feed.kind} workbooks have more different headers than a table can have columns.")
 
     names = extra_columns(stored)
-    reserved = [*stored.names, *feed.headers.values(), *PROVENANCE, "seq", "row_num", "reason"]
+    own = [*feed.history_schema.names, *feed.headers.values(), *PROVENANCE, "row_num", "reason", "first_seq"]
+    reserved = [*reserved, *stored.names, *own]
     for header in headers:
         if header not in names:
             names[header] = _free_name(header, [*reserved, *names.values()])

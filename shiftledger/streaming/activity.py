@@ -1,79 +1,73 @@
-"""When the audit trail's actions happen: counts per clock hour, and each actor's sittings."""
+"""When the audit trail's actions happen: counts per clock hour, and each actor's sittings.
+
+The histories do not keep the time of day, so these streams remember what they have seen in Spark's state
+store: one digest per distinct action, and one running total per window.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.feeds import AUDITS, Transform
+from shiftledger.feeds import AUDITS
+from shiftledger.functions.columns import row_fingerprint
 from shiftledger.functions.dates import parse_action_time
-from shiftledger.operators.dedup import first_arrivals
-from shiftledger.plans.history import distinct_days
-from shiftledger.plans.refresh import refresh_days
-from shiftledger.schemas import DAY, NUMBER, PUNCH_CHANGES, TEXT, TIME, schema
+from shiftledger.operators.staff_days import is_punch_change
+from shiftledger.plans.refresh import upsert
+from shiftledger.schemas import DAY, NUMBER, TEXT, TIME, schema
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Table
+from shiftledger.sources.table import Layout, Table
+from shiftledger.sources.tasks import drop_nearby_copies
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 SESSION_GAP_MINUTES = 30
 
-ACTIONS = schema(seq=NUMBER, **dict.fromkeys(AUDITS.headers.values(), TEXT), acted_at=TIME, action_day=DAY)
 HOURLY_ACTIONS = schema(
     hour_start=TIME, action_name=TEXT, actions=NUMBER, first_action=TIME, last_action=TIME, action_day=DAY
 )
-SITTINGS = schema(actor=TEXT, session_start=TIME, session_end=TIME, actions=NUMBER, changes=NUMBER, action_day=DAY)
+ACTOR_SLOTS = schema(
+    slot_start=TIME, actor=TEXT, actions=NUMBER, changes=NUMBER, first_action=TIME, last_action=TIME, action_day=DAY
+)
 
 
 def hourly_actions(store: Store) -> Table:
-    return store.table("hourly_actions", HOURLY_ACTIONS, "action_day")
-
-
-def daily_sittings(store: Store) -> Table:
-    """Sessions cut at midnight, so that a late action only ever alters its own day."""
-    return store.table("daily_sittings", SITTINGS, "action_day")
+    """The number of actions, and the first and last one's time, per clock hour and kind of action."""
+    return store.table("hourly_actions", HOURLY_ACTIONS, Layout("action_day", "month"))
 
 
-def count_by_hour(actions: DataFrame) -> DataFrame:
-    """The number of actions, and the first and last one's time, per clock hour and kind of action."""
-    hour_start = F.col("action_day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("acted_at"))
-    return actions.groupBy("action_day", hour_start.alias("hour_start"), "action_name").agg(
-        F.count("*").alias("actions"), F.min("acted_at").alias("first_action"), F.max("acted_at").alias("last_action")
-    )
+def actor_slots(store: Store) -> Table:
+    """Each actor's actions per slot of the session gap's length. The actions of a slot always share a session."""
+    return store.table("actor_slots", ACTOR_SLOTS, Layout("action_day", store.period))
 
 
-def sittings_by_day(actions: DataFrame) -> DataFrame:
-    """Each actor's sessions within each day.
+def distinct_actions(raw: DataFrame) -> DataFrame:
+    """Each raw audit row with a valid action time, at its first arrival, with that time as ``acted_at``.
 
-    Actions in one slot of the gap's length always share a session. They are counted per slot first, so that
-    even an automatic actor brings only a few dozen rows per day to the window.
+    Streaming deduplication shuffles every copy to one task, so most copies are dropped before it.
     """
-    slot = F.floor((F.hour("acted_at") * 60 + F.minute("acted_at")) / SESSION_GAP_MINUTES)
-    slots = (
-        actions.where(F.col("actor") != "")
-        .groupBy("actor", "action_day", slot)
-        .agg(
-            F.min("acted_at").alias("session_start"),
-            F.max("acted_at").alias("session_end"),
-            F.count("*").alias("actions"),
-            F.count_if(F.col("action_name").isin(*PUNCH_CHANGES)).alias("changes"),
-        )
-    )
-    return join_sittings(slots, "actor", "action_day")
+    digest = F.unhex(F.sha2(row_fingerprint(AUDITS.headers.values()), 256))
+    timed = raw.select("actor", "action_name", parse_action_time("action_time").alias("acted_at"), digest.alias("digest"))
+    return timed.mapInArrow(drop_nearby_copies, timed.schema).dropna(subset="acted_at").dropDuplicates(["digest"])
 
 
-def join_sittings(sittings: DataFrame, *keys: str) -> DataFrame:
-    """Join the sittings of one key that lie no more than the session gap apart. They must not overlap."""
-    in_order = Window.partitionBy(*keys).orderBy("session_start")
-    pause = F.col("session_start") - F.lag("session_end").over(in_order)
-    breaks = sittings.withColumn("is_new", pause > F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES)))
+def actor_sessions(slots: DataFrame) -> DataFrame:
+    """Join an actor's slots into sessions wherever they lie no more than the gap apart.
+
+    Even an automatic actor brings only a few dozen slots per day to the window.
+    """
+    in_order = Window.partitionBy("actor").orderBy("slot_start")
+    pause = F.col("first_action") - F.lag("last_action").over(in_order)
     return (
-        breaks.withColumn("session_no", F.count_if("is_new").over(in_order))
-        .groupBy(*keys, "session_no")
+        slots.withColumn("is_new", pause > F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES)))
+        .withColumn("session_no", F.count_if("is_new").over(in_order))
+        .groupBy("actor", "session_no")
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
+            F.min("first_action").alias("session_start"),
+            F.max("last_action").alias("session_end"),
             F.sum("actions").alias("actions"),
             F.sum("changes").alias("changes"),
         )
@@ -81,34 +75,34 @@ def join_sittings(sittings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def actor_sessions(store: Store) -> DataFrame:
-    """The sessions so far, with those that run past midnight joined up."""
-    return join_sittings(daily_sittings(store).read(), "actor")
-
-
 def start_hourly_actions(store: Store, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the hourly counts of the audit stream ``raw`` up to date."""
-    return _start_summarizing(store, raw, hourly_actions(store), count_by_hour, every)
+    return _start_counting(store, raw, hourly_actions(store), ("hour_start", "action_name"), 60, every)
 
 
-def start_actor_sessions(store: Store, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Keep the sittings of the audit stream ``raw`` up to date."""
-    return _start_summarizing(store, raw, daily_sittings(store), sittings_by_day, every)
+def start_actor_slots(store: Store, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    """Keep the slots of the audit stream ``raw`` up to date, from which ``actor_sessions`` reads the sittings."""
+    named = raw.where(F.col("actor") != "")
+    return _start_counting(store, named, actor_slots(store), ("slot_start", "actor"), SESSION_GAP_MINUTES, every)
 
 
-def _start_summarizing(
-    store: Store, raw: DataFrame, summary: Table, summarize: Transform, every: str | None
+def _start_counting(
+    store: Store, raw: DataFrame, table: Table, keys: Sequence[str], minutes: int, every: str | None
 ) -> StreamingQuery:
-    """Remember each distinct timed action once, and summarize anew the days that gained some."""
-    seen = store.table(f"{summary.name}_seen", ACTIONS, "action_day")
-
-    def update(batch: DataFrame) -> None:
-        timed = batch.withColumn("acted_at", parse_action_time(F.col("action_time"))).dropna(subset="acted_at")
-        actions = timed.withColumn("action_day", F.col("acted_at").cast("date")).select(*ACTIONS.names)
-        seen.append(first_arrivals(actions, seen.read(distinct_days(actions, "action_day"))))
-        refresh_days(summary, [seen], summarize)
-
-    return start_stream(store, summary.name, raw, update, every)
+    start, group = keys
+    totals = (
+        distinct_actions(raw)
+        .groupBy(F.window("acted_at", f"{minutes} minutes"), group)
+        .agg(
+            F.count("*").alias("actions"),
+            F.count_if(is_punch_change()).alias("changes"),
+            F.min("acted_at").alias("first_action"),
+            F.max("acted_at").alias("last_action"),
+        )
+        .withColumns({start: F.col("window.start"), "action_day": F.col("window.start").cast("date")})
+        .select(*table.read().columns)
+    )
+    return start_stream(store, table.name, totals, lambda updated: upsert(table, updated, keys), every)
 
 
 def stream_hourly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +116,6 @@ def stream_hourly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the audit export, and return each actor's sittings, which expose bulk editing."""
     data = Dataset(spark, data_dir)
-    store = data.new_store()
-    replay_as_streams([data.export(AUDITS)], lambda raw: start_actor_sessions(store, raw))
-    return actor_sessions(store)
+    store = data.new_store(period="week")
+    replay_as_streams([data.export(AUDITS)], lambda raw: start_actor_slots(store, raw))
+    return actor_sessions(actor_slots(store).read())

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.feeds import CLOCKINGS
 from shiftledger.functions.punches import piece_count
-from shiftledger.functions.text import has_text
-from shiftledger.operators.dedup import distinct_rows, first_arrivals
-from shiftledger.plans.load import inspect_batch
-from shiftledger.plans.refresh import refresh_days
+from shiftledger.operators.dedup import distinct_rows, first_arrivals, value_columns
+from shiftledger.operators.staff_days import punched_versions
+from shiftledger.plans.load import inspect_batch, stored_candidates
+from shiftledger.plans.refresh import Derivation
 from shiftledger.schemas import DAY, NUMBER, STAFF_DAY, TEXT, schema
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Table
+from shiftledger.sources.table import Layout, Table
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 VERSIONS = schema(seq=NUMBER, staff_no=NUMBER, work_date=DAY, clockings=TEXT)
@@ -24,7 +24,7 @@ ALERTS = schema(staff_no=NUMBER, work_date=DAY, clockings=TEXT, seq=NUMBER, vers
 
 def open_alerts(store: Store) -> Table:
     """The staff days that are waiting for a missing punch."""
-    return store.table("missing_punch_alerts", ALERTS, "work_date")
+    return store.table("missing_punch_alerts", ALERTS, Layout("work_date", store.period))
 
 
 def unpaired_days(versions: DataFrame) -> DataFrame:
@@ -38,18 +38,20 @@ def unpaired_days(versions: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
         )
     )
-    return current.where(piece_count(F.col("clockings")) % 2 == 1)
+    return current.where(piece_count("clockings") % 2 == 1)
 
 
 def start_punch_alerts(store: Store, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Raise and withdraw alerts after each batch of the clock stream ``raw``."""
-    versions = store.table("punch_versions", VERSIONS, "work_date")
+    versions = store.growing_table("punch_versions", VERSIONS, Layout("work_date", "month"))
+    alerts = Derivation(open_alerts(store), STAFF_DAY, {versions: STAFF_DAY}, unpaired_days)
 
     def update(raw_batch: DataFrame) -> None:
         batch = inspect_batch(CLOCKINGS, raw_batch)
-        punched = batch.cleaned.where(F.col("staff_no").isNotNull() & has_text(F.col("clockings")))
-        versions.append(first_arrivals(punched.select(*VERSIONS.names), versions.read(batch.days), overtaking=True))
-        refresh_days(open_alerts(store), [versions], unpaired_days)
+        punched = punched_versions(batch.cleaned).select(*VERSIONS.names)
+        known = stored_candidates(versions, batch, punched, value_columns(punched))
+        versions.append(first_arrivals(punched, known, overtaking=True))
+        alerts.catch_up()
 
     return start_stream(store, "punch_alerts", raw, update, every)
 
@@ -57,6 +59,6 @@ def start_punch_alerts(store: Store, raw: DataFrame, *, every: str | None = None
 def stream_missing_punch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clock export, and return the alerts that are still open at its end."""
     data = Dataset(spark, data_dir)
-    store = data.new_store()
+    store = data.new_store(period="week")
     replay_as_streams([data.export(CLOCKINGS)], lambda raw: start_punch_alerts(store, raw))
     return open_alerts(store).read()

@@ -28,14 +28,14 @@ def load_micro_batch(store: Store, feed: Feed, raw: DataFrame, first_seq: int, *
     if not batch.rows_kept:
         return 0
 
-    if "stream_start" not in history.snapshot().notes:
+    if "stream_start" not in history.notes:
         settle_history(store, feed)
-    notes, unused_seq = history.snapshot().notes, next_seq(store, feed)
+    notes, unused_seq = history.notes, next_seq(store, feed)
     start = notes.get("stream_start", unused_seq)
     overtaking = exact_order and batch.first_seq - first_seq + start < unused_seq
     rows = batch.cleaned.withColumn("seq", F.col("seq") - first_seq + start)
     return history.append(
-        new_rows(store, feed, rows, batch.days, overtaking=overtaking),
+        new_rows(history, batch, rows, overtaking=overtaking),
         {
             "distinct": notes.get("distinct", True) and not overtaking,
             "last_seq": max(unused_seq - 1, batch.last_seq - first_seq + start),

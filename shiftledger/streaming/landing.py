@@ -16,7 +16,7 @@ from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.landing import delivered_files, export_files
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Table
+from shiftledger.sources.table import History
 from shiftledger.sources.workbooks import check_files, export_rows, sheet_rows
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
@@ -25,16 +25,16 @@ FILE_LEDGER = schema(
 )
 
 
-def file_ledger(store: Store) -> Table:
+def file_ledger(store: Store) -> History:
     """One row for each export that has arrived, whether it was loaded or refused."""
-    return store.table("file_ledger", FILE_LEDGER)
+    return store.growing_table("file_ledger", FILE_LEDGER)
 
 
 def ledger_entries(sheets: DataFrame) -> DataFrame:
     """Each file's status and, for valid files, its row counts and the range of its work days."""
     audits, clockings = (
         export_rows(feed, sheets).select(
-            "file_id", F.lit(feed.kind).alias("kind"), parse_short_date(F.col(feed.day)).alias("day")
+            "file_id", F.lit(feed.kind).alias("kind"), parse_short_date(feed.day).alias("day")
         )
         for feed in FEEDS
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.feeds import AUDITS, CLOCKINGS, FEEDS, Feed
-from shiftledger.plans.incremental import refresh_report, upsert_merged
+from shiftledger.plans.incremental import merged_groups, reported_days
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
@@ -22,7 +22,7 @@ def start_merging(
 
     def load_and_merge(batch: DataFrame) -> None:
         load_micro_batch(store, feed, batch, first_seq, exact_order=True)
-        upsert_merged(store, feed)
+        merged_groups(store, feed).catch_up()
 
     return start_stream(store, f"merge_{feed.table}", raw, load_and_merge, every)
 
@@ -47,7 +47,7 @@ def start_reporting(
             return load_micro_batch(store, feed, raw, first_seq, exact_order=True)
 
         side_by_side(store.spark, load, FEEDS)
-        refresh_report(store, lookup)
+        reported_days(store, lookup).catch_up()
 
     both = audits.select(F.struct("*").alias(AUDITS.kind)).unionByName(
         clockings.select(F.struct("*").alias(CLOCKINGS.kind)), allowMissingColumns=True
@@ -66,7 +66,7 @@ def stream_audit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_groups(data: Dataset, feed: Feed) -> DataFrame:
-    store, export = data.new_store(), data.export(feed)
+    store, export = data.new_store(period="week"), data.export(feed)
     first_seq = lowest_seq(export)
     replay_as_streams([export], lambda raw: start_merging(store, feed, raw, first_seq=first_seq))
     return store.merged(feed).read()
@@ -75,7 +75,7 @@ def _streamed_groups(data: Dataset, feed: Feed) -> DataFrame:
 def stream_attendance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both exports into copies of the histories, and return the report that this keeps current."""
     data = Dataset(spark, data_dir)
-    store, exports = data.new_store(*FEEDS), [data.export(feed) for feed in FEEDS]
+    store, exports = data.new_store(*FEEDS, period="week"), [data.export(feed) for feed in FEEDS]
     first_seq = lowest_seq(*exports)
     replay_as_streams(exports, lambda *raw: start_reporting(store, *raw, data.manager_paths, first_seq=first_seq))
     return store.report.read()

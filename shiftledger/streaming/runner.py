@@ -1,20 +1,20 @@
 """Starting a stream on a store, and feeding it from a table.
 
-Exports resend rows that are months old, and none may be dropped, so no watermark could ever expire state.
-The streams therefore keep theirs in tables partitioned by day, of which a micro-batch reads only the days
-that it touches. Every batch handler can be repeated without effect, which together with Spark's offset log
-makes each row count exactly once across stops and restarts.
+Every batch handler can be repeated without effect, which together with Spark's offset log makes each row count
+exactly once across stops and restarts. Exports resend rows that are months old and none may be dropped, so no
+stream sets a watermark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.session import new_workspace
+from shiftledger.session import new_workspace, side_by_side
+from shiftledger.sources.staging import Files
 from shiftledger.sources.store import Store
 
 DELIVERIES = 3
@@ -23,14 +23,15 @@ DELIVERIES = 3
 def start_stream(
     store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume the store's stream of this name, calling ``handle`` with each micro-batch.
+    """Start or resume the store's stream of this name, calling ``handle`` with each batch's new or updated rows.
 
     With an interval such as ``"5 minutes"`` it keeps running; without, it ends once it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .option("checkpointLocation", f"{store.location}/streams/{name}")
+        rows.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: handle(batch))
+        .option("checkpointLocation", store.path(f"_streams/{name}"))
         .trigger(**trigger)
         .start()
     )
@@ -47,19 +48,26 @@ def replay_as_streams(
     ``start`` is given one streaming DataFrame per table.
     """
     spark = tables[0].sparkSession
-    inboxes = [new_workspace(spark, "inbox") for _ in tables]
-    for parts in zip(*(_consecutive_parts(table, order, deliveries) for table in tables)):
-        streams = []
-        for part, inbox in zip(parts, inboxes):
-            part.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
+    folders = {new_workspace(spark, "replay"): table for table in tables}
+    files = Files(spark, next(iter(folders)))
+
+    def prepare(folder: str) -> DataFrame:
+        table = folders[folder]
+        table.withColumn("part", _part_no(table, order, deliveries)).write.parquet(folder, partitionBy="part")
+        files.make_folder(f"{folder}/inbox")
+        return spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+
+    streams = side_by_side(spark, prepare, folders)
+    for part in range(deliveries):
+        for folder in folders:
+            if files.exists(f"{folder}/part={part}"):
+                files.move(f"{folder}/part={part}", f"{folder}/inbox/{part}")
         start(*streams).awaitTermination()
 
 
-def _consecutive_parts(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Parts of about equal size that together hold every row once. ``order`` must not be null."""
-    fractions = [index / count for index in range(count)]
-    borders = rows.agg(F.percentile_approx(order, fractions).cast("array<string>")).first()[0] or []
+def _part_no(rows: DataFrame, order: str, parts: int) -> Column:
+    """Numbers consecutive parts of about equal size from 0. ``order`` must not be null."""
+    fractions = [index / parts for index in range(parts)]
+    borders = rows.agg(F.percentile_approx(order, fractions, 100).cast("array<string>")).first()[0] or []
     passed = [F.col(order) > F.lit(border).cast(rows.schema[order].dataType) for border in borders[1:]]
-    part = sum((condition.cast("int") for condition in passed), F.lit(0))
-    return [rows.where(part == index) for index in range(count)]
+    return sum((condition.cast("int") for condition in passed), F.lit(0))
