@@ -43,8 +43,9 @@ def edit_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     The percentiles are exact. They are read off a count per delay, so no week's rows are ever sorted.
     """
     changes = Dataset(spark, data_dir).audits.where(is_punch_change()).dropna(subset=["item_date", "action_time"])
-    week_start, delay = F.trunc("item_date", "week"), F.datediff("action_time", "item_date").cast("bigint")
-    histogram = distinct_rows(changes).groupBy(week_start.alias("week_start"), "action_name", delay.alias("delay")).count()
+    week_start = F.trunc("item_date", "week").alias("week_start")
+    days_later = F.datediff("action_time", "item_date").cast("bigint").alias("delay")
+    histogram = distinct_rows(changes).groupBy(week_start, "action_name", days_later).count()
 
     week = Window.partitionBy("week_start", "action_name")
     delay, count = F.col("delay"), F.col("count")

@@ -6,12 +6,13 @@ worth of rows even for a badge that thousands share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import at_minute, fiscal_columns
-from shiftledger.functions.punches import MINUTES_PER_DAY, paired_span, punch_pairs, worked_minutes
-from shiftledger.operators.staff_days import punched_versions, worked_days
+from shiftledger.functions.dates import at_minute, fiscal_columns, fiscal_year
+from shiftledger.functions.punches import MINUTES_PER_DAY, breaks, total_minutes, worked_minutes
+from shiftledger.functions.text import has_text
+from shiftledger.operators.staff_days import punched_versions, stints, worked_days
 from shiftledger.schemas import FISCAL_WEEK, STAFF_DAY
 from shiftledger.sources.dataset import Dataset
 
@@ -19,25 +20,32 @@ STANDARD_WEEK_MINUTES = 40 * 60
 WEEKLY_LIMIT_MINUTES = 48 * 60
 AVERAGING_WEEKS = 17
 MINIMUM_REST_MINUTES = 11 * 60
+BREAK_DUE_AFTER_MINUTES = 6 * 60
+MINIMUM_BREAK_MINUTES = 20
+
+# The premium periods in minutes: when the first one of 1970 began, how long each lasts and how often it recurs.
+PREMIUM_PERIODS = {
+    "night_minutes": (23 * 60, 7 * 60, MINUTES_PER_DAY),
+    "weekend_minutes": (2 * MINUTES_PER_DAY, 2 * MINUTES_PER_DAY, 7 * MINUTES_PER_DAY),
+}
 
 
 def daily_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staff day's first and last punch, the minutes worked, and the minutes of break in between."""
-    day, offsets = F.col("work_date"), F.col("offsets")
-    days = worked_days(Dataset(spark, data_dir).clockings).withColumn("worked_minutes", worked_minutes(offsets))
-    return days.select(
+    day = F.col("work_date")
+    return worked_days(Dataset(spark, data_dir).clockings).select(
         *STAFF_DAY,
         "punch_count",
         at_minute(day, F.col("first_offset")).alias("first_punch"),
         at_minute(day, F.col("last_offset")).alias("last_punch"),
-        "worked_minutes",
-        (paired_span(offsets) - F.col("worked_minutes")).alias("break_minutes"),
+        worked_minutes("steps").alias("worked_minutes"),
+        total_minutes(breaks("steps")).alias("break_minutes"),
     )
 
 
 def weekly_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time worked per person and fiscal week, with overtime and the days whose punches do not pair up."""
-    worked = F.sum(worked_minutes("offsets"))
+    worked = F.sum(worked_minutes("steps"))
     return (
         worked_days(Dataset(spark, data_dir).clockings)
         .withColumns(fiscal_columns("work_date"))
@@ -59,7 +67,7 @@ def rolling_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = (
         worked_days(Dataset(spark, data_dir).clockings)
         .groupBy("staff_no", F.trunc("work_date", "week").alias("week_start"))
-        .agg(F.sum(worked_minutes("offsets")).alias("worked_minutes"))
+        .agg(F.sum(worked_minutes("steps")).alias("worked_minutes"))
     )
     so_far = Window.partitionBy("staff_no").orderBy(F.unix_date("week_start"))
     weeks_employed = F.floor(F.datediff("week_start", F.min("week_start").over(so_far)) / 7) + 1
@@ -81,20 +89,14 @@ def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     Each stint first learns up to which hour the person's earlier stints have counted them. The hourly rows
     then need only sums, which are combined before the shuffle, where a distinct count would ship them all.
     """
-    midnight = F.unix_date("work_date").cast("bigint") * MINUTES_PER_DAY
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
-    stints = (
-        worked_days(Dataset(spark, data_dir).clockings)
-        .select(*STAFF_DAY, "organisation_group", F.inline(punch_pairs("offsets")))
-        .where(end > start)
-        .withColumns({"start": midnight + start, "end": midnight + end})
-    )
     last_hour = F.floor((end - 1) / 60)
     earlier = Window.partitionBy("staff_no", "organisation_group").orderBy(start)
-    hours = stints.withColumn(
-        "counted_until", F.max(last_hour).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("hour", F.explode(F.sequence(F.floor(start / 60), last_hour)))
-
+    hours = (
+        stints(Dataset(spark, data_dir).clockings)
+        .withColumn("counted_until", F.max(last_hour).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("hour", F.explode(F.sequence(F.floor(start / 60), last_hour)))
+    )
     totals = hours.groupBy("organisation_group", "hour").agg(
         F.count_if(F.col("counted_until").isNull() | (hour > F.col("counted_until"))).alias("staff_count"),
         F.sum(F.least(end, hour * 60 + 60) - F.greatest(start, hour * 60)).alias("staff_minutes"),
@@ -103,6 +105,50 @@ def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("organisation_group", hour_start.alias("hour_start"), "staff_count", "staff_minutes")
 
 
+def unsocial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that earn a premium, per person and fiscal week: from 23:00 to 06:00, and at weekends.
+
+    A weekend night counts as both. Weeks with neither are left out.
+    """
+
+    def minutes_within(first: int, length: int, every: int) -> Column:
+        def passed_by(time: str) -> Column:
+            elapsed = F.col(time) - first
+            return F.floor(elapsed / every) * length + F.least(F.pmod(elapsed, every), F.lit(length))
+
+        return F.sum(passed_by("end") - passed_by("start"))
+
+    return (
+        stints(Dataset(spark, data_dir).clockings)
+        .withColumns(fiscal_columns("work_date"))
+        .groupBy("staff_no", *FISCAL_WEEK)
+        .agg(
+            F.sum(F.col("end") - F.col("start")).alias("worked_minutes"),
+            *(minutes_within(*period).alias(name) for name, period in PREMIUM_PERIODS.items()),
+        )
+        .where(F.greatest(*PREMIUM_PERIODS) > 0)
+    )
+
+
+def missed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of over six hours' work without a break of twenty minutes, among days whose punches pair up.
+
+    Many people never clock their breaks, so only those who do on most of their long days are listed.
+    """
+    days = (
+        worked_days(Dataset(spark, data_dir).clockings)
+        .where("complete")
+        .select(
+            *STAFF_DAY,
+            worked_minutes("steps").alias("worked_minutes"),
+            F.coalesce(F.array_max(breaks("steps")), F.lit(0)).alias("longest_break"),
+        )
+    )
+    missed = F.when(F.col("worked_minutes") > BREAK_DUE_AFTER_MINUTES, F.col("longest_break") < MINIMUM_BREAK_MINUTES)
+    share_missed = F.avg(missed.cast("int")).over(Window.partitionBy("staff_no"))
+    return days.withColumn("is_listed", missed & (share_missed < 0.5)).where("is_listed").drop("is_listed")
+
+
 def short_rest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shifts that began less than eleven hours after the person's previous shift is known to have ended."""
     by_day = Window.partitionBy("staff_no").orderBy("work_date")
@@ -135,3 +181,28 @@ def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("days_off", "work_date").alias("days_off_before"),
     )
     return runs.drop("run")
+
+
+def absence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's absences per fiscal year, with the Bradford factor: spells squared times days.
+
+    An absence is a recorded staff day of which no version has any clockings. A spell runs on, over days without
+    a record, until the person attends again or the year ends. Many short spells score far above one long one.
+    """
+    days = (
+        Dataset(spark, data_dir)
+        .clockings.dropna(subset=STAFF_DAY)
+        .groupBy(*STAFF_DAY)
+        .agg(F.bool_and(~has_text("clockings")).alias("absent"))
+        .withColumn("financial_year", fiscal_year("work_date"))
+    )
+    absent_before = F.lag("absent", default=False).over(
+        Window.partitionBy("staff_no", "financial_year").orderBy("work_date")
+    )
+    spells, absent_days = F.count_if("opens_spell"), F.count("*")
+    return (
+        days.withColumn("opens_spell", ~absent_before)
+        .where("absent")
+        .groupBy("staff_no", "financial_year")
+        .agg(spells.alias("spells"), absent_days.alias("absent_days"), (spells * spells * absent_days).alias("score"))
+    )

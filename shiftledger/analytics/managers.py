@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import as_text
+from shiftledger.functions.text import as_text, comparable_name
+from shiftledger.operators.dedup import distinct_rows
 from shiftledger.operators.graphs import climb_to_top, shortest_paths
-from shiftledger.operators.staff_days import mark_changed_days
-from shiftledger.schemas import STAFF_DAY
+from shiftledger.operators.staff_days import is_punch_change, mark_changed_days, recorded_names
+from shiftledger.schemas import SENTINEL, STAFF_DAY
 from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 
@@ -18,6 +19,12 @@ def direct_manager(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def line_managers(paths: DataFrame) -> DataFrame:
+    """Each ``employee_id`` once with every ``manager_id`` that any of their stored paths names."""
+    above = paths.select("employee_id", F.explode(F.split("lm_path", "/")).alias("manager_id"))
+    return above.where(F.col("manager_id") != "").distinct()
+
+
 def edit_rate_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every manager at any level: the share of their people's clocked days on which punches were changed."""
     data = Dataset(spark, data_dir)
@@ -25,10 +32,8 @@ def edit_rate_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = days.groupBy(as_text(F.col("staff_no")).alias("employee_id")).agg(
         F.count("*").alias("clocked_days"), F.count_if("changed").alias("changed_days")
     )
-    above = data.manager_paths.select("employee_id", F.explode(F.split("lm_path", "/")).alias("manager_id"))
     return (
-        above.where(F.col("manager_id") != "")
-        .distinct()
+        line_managers(data.manager_paths)
         .join(staff, "employee_id")
         .groupBy("manager_id")
         .agg(
@@ -40,6 +45,32 @@ def edit_rate_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def changes_outside_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who changed the punches of someone whom they do not manage at any level, and how often.
+
+    The trail only names its actors, so an actor counts as every staff id that was ever recorded under that
+    name. People without a line manager in the lookup cannot be judged and are left out.
+    """
+    data = Dataset(spark, data_dir)
+    changes = data.audits.where(is_punch_change() & ~F.col("actor").isin("", SENTINEL))
+    pairs = (
+        distinct_rows(changes)
+        .groupBy("actor", "cascade_id")
+        .agg(F.count("*").alias("changes"), F.min("item_date").alias("first_day"), F.max("item_date").alias("last_day"))
+    )
+    spellings = recorded_names(data.clockings, data.audits).distinct()
+    names = spellings.select(as_text(F.col("staff_no")).alias("manager_id"), comparable_name("name").alias("name"))
+    asked = pairs.withColumns({"employee_id": as_text(F.col("cascade_id")), "name": comparable_name("actor")})
+    return (
+        asked.join(line_managers(data.manager_paths), "employee_id")
+        .join(names.distinct().withColumn("is_actor", F.lit(True)), ["manager_id", "name"], "left")
+        .groupBy(*pairs.columns)
+        .agg(F.count("is_actor").alias("matches"))
+        .where("matches = 0")
+        .drop("matches")
+    )
+
+
 def stale_manager_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored paths that disagree with the chain of direct managers, or whose chain runs in a loop."""
     stored = (
@@ -68,7 +99,7 @@ def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     links = paths.select(F.col("employee_id").alias("source"), direct_manager("lm_path").alias("target"))
     links = links.where("target != '' and source != target").distinct()
     degrees = links.select(F.explode(F.array("source", "target")).alias("source")).groupBy("source").count()
-    links = materialize(links.join(degrees, "source").select("source", "target", (F.col("count") == 1).alias("in_team")))
+    links = materialize(links.join(degrees, "source").withColumn("in_team", F.col("count") == 1))
 
     managers = links.groupBy(F.col("target").alias("manager_id")).agg(
         F.count("*").alias("direct_reports"), F.count_if("in_team").alias("team")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.punches import double_punches, is_punch, piece_count, valid_punches
 from shiftledger.operators.report import as_staff_days
 from shiftledger.operators.similarity import frequent_matches
-from shiftledger.operators.staff_days import current_versions, punched_versions
+from shiftledger.operators.staff_days import current_versions, is_punch_change, punched_versions
 from shiftledger.schemas import STAFF_DAY
 from shiftledger.sources.dataset import Dataset
 
@@ -20,7 +20,7 @@ def punch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     faults = {
         "invalid_piece": piece_count("clockings") - F.col("punch_count"),
         "unpaired": F.col("punch_count") % 2,
-        "double_punch": double_punches("offsets"),
+        "double_punch": double_punches("steps"),
     }
     by_problem = F.explode(F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values())))
     return (
@@ -63,6 +63,32 @@ def unaudited_punch_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The punches on which the audit trail and a staff day's current version disagree, so that pay may be wrong.
+
+    The last change that names a punch decides, by action day with nulls first and then by ``seq``. ``problem``
+    is ``not_added`` if it set the punch and the version lacks it, and ``not_removed`` the other way round.
+    """
+    data = Dataset(spark, data_dir)
+    action, moment = F.col("action_name"), F.struct("action_time", "seq", "sets")
+    named = {False: F.when(action != "Add", F.col("from_value")), True: F.when(action != "Delete", F.col("to_value"))}
+    effects = [F.struct(F.lit(sets).alias("sets"), punch.alias("punch")) for sets, punch in named.items()]
+    last_changes = (
+        as_staff_days(data.audits.where(is_punch_change()))
+        .select(*STAFF_DAY, "action_time", "seq", F.inline(F.array(*effects)))
+        .where(is_punch(F.col("punch")))
+        .groupBy(*STAFF_DAY, "punch")
+        .agg(F.max_by("sets", moment).alias("sets"), F.max_by("seq", moment).alias("change_seq"))
+    )
+    is_listed = F.array_contains(F.split("clockings", " "), F.col("punch"))
+    problem = F.when(F.col("sets"), "not_added").otherwise("not_removed")
+    return (
+        last_changes.join(current_versions(data.clockings), list(STAFF_DAY))
+        .where(F.col("sets") != is_listed)
+        .select(*STAFF_DAY, "punch", problem.alias("problem"), "change_seq")
+    )
+
+
 def matching_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of colleagues with identical punches on five days or more, a sign that one clocks for the other."""
     versions = Dataset(spark, data_dir).clockings.dropna(subset=[*STAFF_DAY, "organisation_group"])

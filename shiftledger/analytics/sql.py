@@ -51,17 +51,53 @@ SELECT *, period_minutes / period_weeks AS average_minutes, period_minutes > 288
 FROM periods
 """
 
-HOURLY_STAFFING = f"""
-SELECT organisation_group, hour_start, count(DISTINCT staff_no) AS staff_count,
-       sum(date_diff('minute', greatest(previous_at, hour_start),
-                     least(punched_at, hour_start + INTERVAL 1 HOUR)))::BIGINT AS staff_minutes
+_WORKED_HOURS = f"""
+SELECT *, date_diff('minute', greatest(previous_at, hour_start), least(punched_at, hour_start + INTERVAL 1 HOUR))
+          AS overlap
 FROM (
     SELECT *, unnest(range(date_trunc('hour', previous_at), punched_at, INTERVAL 1 HOUR)) AS hour_start
     FROM ({PUNCH_TIMES}) WHERE place % 2 = 0 AND punched_at > previous_at
 )
+"""
+
+HOURLY_STAFFING = f"""
+SELECT organisation_group, hour_start, count(DISTINCT staff_no) AS staff_count, sum(overlap)::BIGINT AS staff_minutes
+FROM ({_WORKED_HOURS})
 GROUP BY ALL
 """
 
+UNSOCIAL_HOURS = f"""
+SELECT staff_no, {fiscal_columns("work_date")}, sum(overlap)::BIGINT AS worked_minutes,
+       sum(if(hour(hour_start) BETWEEN 6 AND 22, 0, overlap))::BIGINT AS night_minutes,
+       sum(if(isodow(hour_start) >= 6, overlap, 0))::BIGINT AS weekend_minutes
+FROM ({_WORKED_HOURS})
+GROUP BY ALL
+HAVING night_minutes + weekend_minutes > 0
+"""
+
+MISSED_BREAKS = f"""
+SELECT staff_no, work_date, sum(if(place % 2 = 0, step, 0))::BIGINT AS worked_minutes,
+       coalesce(max(step) FILTER (place % 2 = 1), 0) AS longest_break
+FROM (SELECT *, date_diff('minute', previous_at, punched_at) AS step FROM ({PUNCH_TIMES}) WHERE punch_count % 2 = 0)
+GROUP BY staff_no, work_date
+HAVING worked_minutes > 360
+QUALIFY longest_break < 20 AND sum(if(longest_break < 20, -1, 1)) OVER (PARTITION BY staff_no) > 0
+"""
+
+ABSENCE_SCORES = f"""
+WITH days AS (
+    SELECT staff_no, work_date, {fiscal_year("work_date")} AS financial_year, max(nullif(clockings, '')) AS punched
+    FROM clock_history WHERE {_HAS_STAFF_DAY} GROUP BY ALL
+), absences AS (
+    SELECT *, count(punched) OVER (PARTITION BY staff_no ORDER BY work_date) AS days_attended_before
+    FROM days QUALIFY punched IS NULL
+)
+SELECT staff_no, financial_year, count(DISTINCT days_attended_before) AS spells, count(*) AS absent_days,
+       spells * spells * absent_days AS score
+FROM absences
+GROUP BY staff_no, financial_year
+"""
+
 SHORT_REST_GAPS = f"""
 SELECT staff_no, work_date, lag(work_date) OVER person AS previous_work_date,
        date_diff('minute', lag(last_punch) OVER person, first_punch) AS rest_minutes
@@ -114,6 +150,21 @@ GROUP BY ALL
 HAVING bool_or(unaudited)
 """
 
+UNAPPLIED_CHANGES = f"""
+WITH effects AS (
+    SELECT *, from_value AS punch, 'not_removed' AS problem FROM audit_history WHERE action_name IN ('Edit', 'Delete')
+    UNION ALL
+    SELECT *, to_value, 'not_added' FROM audit_history WHERE action_name IN ('Edit', 'Add')
+), latest AS (
+    SELECT * FROM effects WHERE regexp_full_match(punch, {PUNCH_PATTERN})
+    QUALIFY row_number() OVER (
+        PARTITION BY cascade_id, item_date, punch ORDER BY action_time DESC NULLS LAST, seq DESC, problem) = 1
+)
+SELECT staff_no, work_date, punch, problem, latest.seq AS change_seq
+FROM latest JOIN ({CURRENT_VERSIONS}) ON staff_no = cascade_id AND work_date = item_date
+WHERE list_contains(punches, punch) = (problem = 'not_removed')
+"""
+
 MATCHING_PUNCH_PAIRS = """
 SELECT a.staff_no AS staff_a, b.staff_no AS staff_b, count(DISTINCT work_date) AS matching_days,
        min(work_date) AS first_day, max(work_date) AS last_day
@@ -377,6 +428,21 @@ WHERE manager_id <> '' AND work_date IS NOT NULL
 GROUP BY manager_id
 """
 
+CHANGES_OUTSIDE_LINE = f"""
+WITH above AS (
+    SELECT * FROM (SELECT employee_id, unnest(string_split(lm_path, '/')) AS manager_id FROM manager_paths)
+    WHERE manager_id <> ''
+), entitled AS (
+    SELECT employee_id, {comparable_name("name")} AS name
+    FROM above JOIN (SELECT DISTINCT * FROM ({_RECORDED_NAMES})) ON manager_id = staff_no::VARCHAR
+)
+SELECT actor, cascade_id, count(*) AS changes, min(item_date) AS first_day, max(item_date) AS last_day
+FROM ({_DISTINCT_AUDITS})
+ANTI JOIN entitled ON employee_id = cascade_id::VARCHAR AND name = {comparable_name("actor")}
+WHERE {IS_CHANGE} AND actor NOT IN ('', 'null') AND cascade_id::VARCHAR IN (SELECT employee_id FROM above)
+GROUP BY ALL
+"""
+
 STALE_MANAGER_PATHS = """
 WITH RECURSIVE filed AS (
     SELECT employee_id, min(lm_path) AS stored_path, string_split(min(lm_path), '/')[-1] AS manager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.text import comparable_name
 from shiftledger.operators.graphs import connected_components
-from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.joins import join_on_values, neighbouring_days
 from shiftledger.operators.similarity import near_names
 from shiftledger.operators.staff_days import recorded_names
 from shiftledger.schemas import STAFF_DAY
@@ -71,13 +71,15 @@ def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_values(clustered, sizes, ["cluster_id"]).fillna({"cluster_size": 1})
 
 
+def daily_attributes(clockings: DataFrame, *attributes: str) -> DataFrame:
+    """Each staff day with the ``attributes`` of its last row that has them all, as the struct ``held``."""
+    complete = clockings.dropna(subset=[*STAFF_DAY, *attributes])
+    return complete.groupBy(*STAFF_DAY).agg(F.max_by(F.struct(*attributes), "seq").alias("held"))
+
+
 def spells(clockings: DataFrame, *attributes: str) -> DataFrame:
-    """Each person's runs of clocked days with the same ``attributes``; a day's last complete row decides."""
-    days = (
-        clockings.dropna(subset=[*STAFF_DAY, *attributes])
-        .groupBy(*STAFF_DAY)
-        .agg(F.max_by(F.struct(*attributes), "seq").alias("held"))
-    )
+    """Each person's runs of clocked days with the same ``attributes``."""
+    days = daily_attributes(clockings, *attributes)
     by_day = Window.partitionBy("staff_no").orderBy("work_date")
     runs = (
         days.withColumn("moved", F.col("held") != F.lag("held").over(by_day))
@@ -95,24 +97,15 @@ def staff_group_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audits_with_group_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each audit with the organisation group its subject was in on the work day and on the day of the action.
-
-    A person moves once a day at most, so their moves fit in one short array, and one join answers both days.
-    """
+    """Each audit with the organisation group its subject was in on the work day and on the day of the action."""
     data = Dataset(spark, data_dir)
-    moves = (
-        spells(data.clockings, "organisation_group")
-        .groupBy(F.col("staff_no").alias("cascade_id"))
-        .agg(F.collect_list(F.struct("valid_from", "organisation_group")).alias("moves"))
-    )
-
-    def group_as_of(day: str):
-        return F.array_max(F.filter("moves", lambda move: move["valid_from"] <= F.col(day)))["organisation_group"]
-
-    placed = join_on_values(data.audits, moves, ["cascade_id"]).select(
-        "seq",
-        "cascade_id",
-        group_as_of("item_date").alias("group_on_work_day"),
-        group_as_of("action_time").alias("group_on_action_day"),
-    )
-    return placed.withColumn("moved", F.expr("group_on_work_day != group_on_action_day").eqNullSafe(True))
+    groups = {"item_date": "group_on_work_day", "action_time": "group_on_action_day"}
+    asked = data.audits.select("cascade_id", F.explode(F.array(*groups))).toDF(*STAFF_DAY)
+    around = neighbouring_days(asked, daily_attributes(data.clockings, "organisation_group"), *STAFF_DAY)
+    answers = materialize(around.select(*STAFF_DAY, "before.held.organisation_group"))
+
+    placed = data.audits
+    for day, group in groups.items():
+        placed = placed.join(answers.toDF("cascade_id", day, group), ["cascade_id", day], "left")
+    moved = F.expr("group_on_work_day != group_on_action_day").eqNullSafe(True)
+    return placed.select("seq", "cascade_id", *groups.values(), moved.alias("moved"))

@@ -55,7 +55,7 @@ def approx_staff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme minutes worked on complete days, per payroll group."""
     fractions = [percent / 100 for percent in SHIFT_PERCENTILES]
-    estimates = F.percentile_approx(worked_minutes("offsets"), fractions, _PERCENTILE_ACCURACY)
+    estimates = F.percentile_approx(worked_minutes("steps"), fractions, _PERCENTILE_ACCURACY)
     percents = F.lit(list(SHIFT_PERCENTILES)).cast("array<bigint>")
     return (
         worked_days(Dataset(spark, data_dir).clockings)

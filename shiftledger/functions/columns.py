@@ -48,3 +48,9 @@ def quoted(name: str) -> str:
 def row_fingerprint(columns: Iterable[str]) -> Column:
     """The named columns as one JSON object. Two rows share it exactly when they are equal."""
     return F.to_json(F.struct(*map(quoted, columns)), _LOSSLESS_JSON)
+
+
+def row_hash(columns: Iterable[str], purpose: str = "") -> Column:
+    """A 64-bit hash of the named columns. Spark's passes over nulls, so which columns are null is hashed too."""
+    names = [quoted(name) for name in columns]
+    return F.xxhash64(F.lit(purpose), *names, *map(F.isnull, names))

@@ -1,7 +1,7 @@
 """Arithmetic on a stored punch list such as ``0800 1200 1230 1700``.
 
 Punches alternate between in and out. A time of day below the one before it falls on the next calendar day,
-so the time from one punch to the next is always their difference modulo 24 hours.
+so the step from one punch to the next is always their difference modulo 24 hours.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from shiftledger.functions.columns import or_by_name
 MINUTES_PER_DAY = 1440
 
 _HHMM = "(?:[01][0-9]|2[0-3])[0-5][0-9]"
+_LISTED_PUNCH = f"(?<![^ ]){_HHMM}(?![^ ])"
 
 
 def is_punch(text: Column) -> Column:
@@ -21,6 +22,12 @@ def is_punch(text: Column) -> Column:
     return text.rlike(rf"\A{_HHMM}\z")
 
 
+@or_by_name
+def has_punch(clockings: Column) -> Column:
+    """Whether some piece of the list is a valid time."""
+    return clockings.rlike(_LISTED_PUNCH)
+
+
 @or_by_name
 def piece_count(clockings: Column) -> Column:
     """How many space-separated pieces the list has, valid times or not."""
@@ -30,55 +37,48 @@ def piece_count(clockings: Column) -> Column:
 @or_by_name
 def valid_punches(clockings: Column) -> Column:
     """The pieces that are valid times, as an array of text in listed order."""
-    return F.regexp_extract_all(clockings, F.lit(f"(?<![^ ]){_HHMM}(?![^ ])"), 0)
+    return F.regexp_extract_all(clockings, F.lit(_LISTED_PUNCH), 0)
 
 
 def minute_of_day(punch: Column) -> Column:
-    """Minutes since midnight of a valid ``HHMM`` time."""
-    return F.substring(punch, 1, 2).try_cast("bigint") * 60 + F.substring(punch, 3, 2).try_cast("bigint")
+    """Minutes since midnight of a valid ``HHMM`` time, given as text or as a number."""
+    number = punch.try_cast("bigint")
+    return number - 40 * F.floor(number / 100)
 
 
 @or_by_name
-def punch_offsets(clockings: Column) -> Column:
-    """Each valid punch as minutes since the start of the work day, passing 1440 after midnight."""
+def punch_steps(punches: Column) -> Column:
+    """For each of an array of ``HHMM`` numbers, the minutes since the one before it or, for the first, midnight."""
 
-    def add_punch(offsets: Column, punch: Column) -> Column:
-        previous = F.coalesce(F.try_element_at(offsets, F.lit(-1)), F.lit(0))
-        return F.concat(offsets, F.array(previous + F.pmod(minute_of_day(punch) - previous, MINUTES_PER_DAY)))
+    def step(punch: Column, previous: Column) -> Column:
+        return F.pmod(minute_of_day(punch) - minute_of_day(previous), MINUTES_PER_DAY)
 
-    return F.aggregate(valid_punches(clockings), F.array().cast("array<bigint>"), add_punch)
+    return F.zip_with(punches, F.slice(F.array_prepend(punches, F.lit(0)), 1, F.size(punches)), step)
 
 
 @or_by_name
-def punch_pairs(offsets: Column) -> Column:
-    """The ``(start, end)`` offsets of each in and out pair. An unpaired last punch forms none."""
-    ending_here = F.transform(
-        offsets,
-        lambda end, index: F.when(
-            index % 2 == 1, F.struct(F.get(offsets, index - 1).alias("start"), end.alias("end"))
-        ),
-    )
-    return F.array_compact(ending_here)
+def total_minutes(steps: Column) -> Column:
+    """The sum of the steps. For all of a day's, that is the last punch's distance from the start of the day."""
+    return F.aggregate(steps, F.lit(0).cast("bigint"), lambda total, step: total + step)
 
 
 @or_by_name
-def worked_minutes(offsets: Column) -> Column:
-    """The total length of the in and out pairs."""
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(punch_pairs(offsets), zero, lambda total, pair: total + pair["end"] - pair["start"])
+def worked_minutes(steps: Column) -> Column:
+    """The total length of the in and out pairs. An unpaired last punch forms none."""
+    return total_minutes(F.filter(steps, lambda _, index: index % 2 == 1))
 
 
 @or_by_name
-def paired_span(offsets: Column) -> Column:
-    """Minutes from the first in to the last out, breaks included; 0 without a pair."""
-    last_out = F.get(offsets, F.size(offsets) - F.size(offsets) % 2 - 1)
-    return F.coalesce(last_out - F.get(offsets, 0), F.lit(0))
+def breaks(steps: Column) -> Column:
+    """The length of each gap between two pairs."""
+    inner = F.slice(steps, 2, F.greatest(F.size(steps) - 2, F.lit(0)))
+    return F.filter(inner, lambda _, index: index % 2 == 1)
 
 
 @or_by_name
-def double_punches(offsets: Column) -> Column:
+def double_punches(steps: Column) -> Column:
     """How many punches come at most one minute after the punch before them."""
-    return F.size(F.filter(offsets, lambda offset, index: offset - F.get(offsets, index - 1) <= 1))
+    return F.size(F.filter(steps, lambda step, index: (index > 0) & (step <= 1)))
 
 
 def shortest_turn(minutes: Column) -> Column:

@@ -46,7 +46,8 @@ class ChangeModel:
         prior = days.sparkSession.range(2).select(F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(1))
         hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
         regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=20)
-        return cls(PipelineModel([hashing, regression.fit(hashing.transform(examples.union(prior)))]), habits)
+        classifier = regression.fit(hashing.transform(materialize(examples.union(prior))))
+        return cls(PipelineModel([hashing, classifier]), habits)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ChangeModel:

@@ -15,9 +15,11 @@ _MAX_PASSES = 40
 def with_clusters(points: DataFrame, clusters: int, name: str, **options) -> DataFrame:
     """Add the column ``name`` with each ``features`` vector's cluster in the tightest of several fits.
 
-    ``points`` is read once per pass and should be materialized. ``options`` go to ``KMeans``.
+    ``points`` is read once per pass and should be materialized. Fewer distinct points than ``clusters`` get one
+    cluster each. ``options`` go to ``KMeans``.
     """
-    if points.isEmpty():
+    clusters = points.select("features").distinct().limit(clusters).count()
+    if clusters < 2:
         return points.withColumn(name, F.lit(0))
 
     def fit(seed: int):

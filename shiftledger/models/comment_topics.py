@@ -37,14 +37,16 @@ def tag_comments(clockings: DataFrame, topics: int = TOPICS) -> DataFrame:
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     content = F.sort_array(F.array_except(words(F.regexp_replace("comment_text", _CASE_NUMBER, " ")), stop_words))
-    commented = clockings.where(F.trim("comment_text") != "").withColumn("wording", F.array_join(content, " "))
-    wordings = commented.where("wording != ''").groupBy("wording").count()
+    commented = clockings.where(F.trim("comment_text") != "")
+    comments = materialize(commented.groupBy("comment_text").count().withColumn("wording", F.array_join(content, " ")))
+    wordings = comments.where("wording != ''").groupBy("wording").agg(F.sum("count").alias("count"))
     wordings = materialize(wordings.withColumn("words", F.split("wording", " ")))
 
     clustered = materialize(_cluster_wordings(wordings, topics).select(*wordings.columns, "topic_id"))
     # There is one label per topic.
-    tags = clustered.select("wording", "topic_id").join(F.broadcast(_topic_labels(clustered)), "topic_id")
-    return join_on_values(commented, tags, ["wording"]).drop("wording").fillna(NO_TOPIC)
+    labelled = clustered.select("wording", "topic_id").join(F.broadcast(_topic_labels(clustered)), "topic_id")
+    tags = comments.join(labelled, "wording").select("comment_text", *NO_TOPIC)
+    return join_on_values(commented, tags, ["comment_text"]).fillna(NO_TOPIC)
 
 
 def _cluster_wordings(wordings: DataFrame, topics: int) -> DataFrame:

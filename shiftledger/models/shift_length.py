@@ -49,7 +49,9 @@ def estimate_spans(known: DataFrame, asked: DataFrame) -> DataFrame:
         estimated = join_on_values(estimated, known.groupBy(*keys).agg(usual_end.alias(end)), keys)
         spans.append(F.col(end) - start)
     predicted = F.greatest(F.coalesce(*spans, F.lit(baseline)), F.lit(0.0))
-    return estimated.select(*asked.columns, predicted.alias("predicted_minutes"), F.lit(baseline).alias("baseline_minutes"))
+    return estimated.select(
+        *asked.columns, predicted.alias("predicted_minutes"), F.lit(baseline).alias("baseline_minutes")
+    )
 
 
 def estimate_missing_out_punch(spark: SparkSession, data_dir: str, first_day: date = FIRST_ESTIMATED_DAY) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.punches import MINUTES_PER_DAY
 from shiftledger.models.clustering import with_clusters
-from shiftledger.models.shift_length import STANDARD_SHIFT_MINUTES, shifts
+from shiftledger.models.shift_length import STANDARD_SHIFT_MINUTES
+from shiftledger.operators.staff_days import worked_days
 from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 
@@ -21,13 +22,13 @@ def working_habits(clockings: DataFrame) -> DataFrame:
     """Each person's mean start, as a point on the clock face so that 23:50 lies next to 00:10, and mean span."""
     angle = F.col("first_offset") * (math.tau / MINUTES_PER_DAY)
     return (
-        shifts(clockings)
-        .dropna(subset="span_minutes")
+        worked_days(clockings)
+        .where("complete")
         .groupBy("staff_no")
         .agg(
             F.round(F.avg(F.cos(angle)), 6).alias("start_cos"),
             F.round(F.avg(F.sin(angle)), 6).alias("start_sin"),
-            (F.avg("span_minutes") / STANDARD_SHIFT_MINUTES).alias("span_ratio"),
+            (F.avg(F.col("last_offset") - F.col("first_offset")) / STANDARD_SHIFT_MINUTES).alias("span_ratio"),
         )
     )
 
@@ -35,5 +36,6 @@ def working_habits(clockings: DataFrame) -> DataFrame:
 def shift_pattern_clusters(spark: SparkSession, data_dir: str, patterns: int = PATTERNS) -> DataFrame:
     """Put everyone with a complete day into a pattern, by when they start and how long they stay."""
     habits = working_habits(Dataset(spark, data_dir).clockings)
-    points = materialize(habits.withColumn("features", array_to_vector(F.array("start_cos", "start_sin", "span_ratio"))))
+    features = array_to_vector(F.array("start_cos", "start_sin", "span_ratio"))
+    points = materialize(habits.withColumn("features", features))
     return with_clusters(points, patterns, "cluster_id").drop("features")

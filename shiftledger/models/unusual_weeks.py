@@ -72,7 +72,9 @@ def score_weeks(weeks: DataFrame) -> DataFrame:
     score = F.round(F.sqrt(F.aggregate("excess", F.lit(0.0), lambda total, part: total + part * part)), 6)
     largest = F.array_position("excess", F.array_max("excess")).cast("int")
     reason = F.when(score > 0, F.element_at(F.lit(list(SIGNALS)), largest))
-    return compared.withColumn("excess", excess).select(*weeks.columns, score.alias("anomaly_score"), reason.alias("main_reason"))
+    return compared.withColumn("excess", excess).select(
+        *weeks.columns, score.alias("anomaly_score"), reason.alias("main_reason")
+    )
 
 
 def unusual_actor_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

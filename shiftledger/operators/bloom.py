@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import row_hash
+
 # Sixteen bits per row, five of them set, let through about 0.5% of the rows that were never added.
 _ROWS_PER_WORD = 4
 _BITS_SET_PER_ROW = 5
@@ -42,16 +44,12 @@ class BloomFilter:
         return probes.join(stored, "_word_no", "left").select(*rows.columns, present.alias(name))
 
     def _word_no(self) -> Column:
-        return F.pmod(self._hash("word"), F.lit(self.size))
+        return F.pmod(row_hash(self.columns, "word"), F.lit(self.size))
 
     def _bits(self) -> Column:
         """Each six bits of the hash choose one bit of the word."""
-        code, bits = self._hash("bits"), F.lit(0).cast("bigint")
+        code, bits = row_hash(self.columns, "bits"), F.lit(0).cast("bigint")
         for index in range(_BITS_SET_PER_ROW):
             chosen = F.shiftright(code, 6 * index).bitwiseAND(63).cast("int")
             bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), chosen))
         return bits
-
-    def _hash(self, purpose: str) -> Column:
-        """Spark's hash passes over nulls, so which columns are null is hashed as well."""
-        return F.xxhash64(F.lit(purpose), *self.columns, *map(F.isnull, self.columns))

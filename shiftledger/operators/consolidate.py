@@ -26,6 +26,8 @@ from shiftledger.schemas import AUDIT_GROUP, AUDIT_GROUPS, CLOCK_DAYS, FISCAL_WE
 
 # The audit columns whose values are listed. Every other column comes from the group's newest row.
 CHANGE_COLUMNS = ("action_name", "from_value", "to_value")
+# An export's own row number. It is no part of the data, so it is neither a key nor merged.
+SOURCE_ID = "ID"
 
 
 def merge_clock_days(history: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def merge_by_available_keys(audits: DataFrame) -> DataFrame:
     Null text is a key value, spelt as the sentinel. A row with any other null key is dropped. A table that
     offers no key at all is left unmerged.
     """
+    audits = audits.drop(SOURCE_ID)
     keys = available_keys(audits)
     columns = value_columns(audits)
     rows = fill_sentinel(audits)

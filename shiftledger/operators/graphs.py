@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import join_on_values
+from shiftledger.operators.tasks import edges_on_cycles
 from shiftledger.session import materialize
 
+# One task searches this many edges in about a second.
+SMALL_PIECE_EDGES = 200_000
+
 
 def climb_to_top(links: DataFrame, extend: Callable[[Column, Column], Column]) -> DataFrame:
     """Follow each ``node``'s one ``parent`` upward until an id that has no parent, by pointer doubling.
@@ -44,7 +48,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, known = materialize(edges.select("source", "target", F.lit(1).cast("bigint").alias("steps"))), 1
     # A shortest path of up to twice the known length is one of exactly that length and then a known one.
     while not (longest := paths.where(F.col("steps") == known)).isEmpty():
-        onward = longest.select("source", F.col("target").alias("via")).join(paths.toDF("via", "target", "steps"), "via")
+        onward = longest.selectExpr("source", "target as via").join(paths.toDF("via", "target", "steps"), "via")
         longer = onward.where("source != target").select("source", "target", F.col("steps") + known)
         paths = materialize(paths.union(longer).groupBy("source", "target").agg(F.min("steps").alias("steps")))
         known *= 2
@@ -78,23 +82,30 @@ def _is_star_forest(downward: DataFrame) -> bool:
     return neighbours.agg(F.expr("count(*) > 1 and min(other) < node").alias("inner")).where("inner").isEmpty()
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE_EDGES) -> DataFrame:
     """The edges that lie on a directed cycle, each with a ``component`` id that is one of its ring's nodes.
 
     Every node learns the lowest-ranked node that reaches it and the lowest-ranked one that it reaches. Where
     the two are the same, they name its component. The others can only share a component with nodes that learnt
-    the same two, so all other edges are dropped and the search repeats on every remaining piece at once.
-    ``edges`` has distinct ``source`` and ``target`` pairs and no loops on a single node.
+    the same two, which cuts the graph into pieces. Tasks finish those of up to ``small_piece`` edges, and the
+    search repeats on all larger ones at once. ``edges`` has distinct pairs and no loops on a single node.
     """
-    found = [edges.select("source", "target", F.col("source").alias("component")).limit(0)]
-    while not (edges := materialize(_without_dead_ends(edges))).isEmpty():
-        labels = _lowest_both_ways(edges)
-        inside = edges.join(labels.toDF("source", "label"), "source").join(labels.toDF("target", "label"), ["target", "label"])
-        inside = materialize(inside)
-        settled = F.col("label.upstream") == F.col("label.downstream")
-        found.append(inside.where(settled).select("source", "target", "label.upstream"))
-        edges = inside.where(~settled).select("source", "target")
-    return reduce(DataFrame.union, found)
+    ends = ["source", "target"]
+    found = [edges.select(*ends, F.col("source").alias("component")).limit(0)]
+    while not edges.isEmpty():
+        edges = materialize(_without_dead_ends(edges))
+        pieces = materialize(_lowest_both_ways(edges).toDF("node", "piece"))
+        starting = edges.join(pieces.toDF("source", "piece"), "source")
+        inside = materialize(starting.join(pieces.toDF("target", "piece"), ["target", "piece"]))
+
+        settled = F.col("piece.upstream") == F.col("piece.downstream")
+        unsettled = inside.where(~settled)
+        sized = materialize(join_on_values(unsettled, unsettled.groupBy("piece").count(), ["piece"], "inner"))
+        small = sized.where(F.col("count") <= small_piece).groupBy("piece")
+        found.append(inside.where(settled).select(*ends, "piece.upstream"))
+        found.append(small.applyInArrow(edges_on_cycles, found[0].schema))
+        edges = sized.where(F.col("count") > small_piece).select(*ends)
+    return materialize(reduce(DataFrame.union, found))
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
@@ -109,12 +120,13 @@ def _lowest_both_ways(edges: DataFrame) -> DataFrame:
     rank = F.struct(F.xxhash64("node").alias("hash"), "node")
     nodes = flows.select("node").distinct()
     labels = materialize(nodes.select(F.explode(F.lit([True, False])).alias("forward"), "node", rank.alias("lowest")))
+    lowest, fell = F.min("lowest").alias("lowest"), (F.min("lowest") < F.min("before")).alias("fell")
     while True:
         shortcuts = labels.select("forward", "lowest.node", "node")
-        offers = flows.union(shortcuts).join(labels.selectExpr("forward", "node as giver", "lowest"), ["forward", "giver"])
-        own = labels.select("forward", "node", "lowest", F.col("lowest").alias("before"))
-        best = own.unionByName(offers.drop("giver"), allowMissingColumns=True).groupBy("forward", "node")
-        labels = materialize(best.agg(F.min("lowest").alias("lowest"), (F.min("lowest") < F.min("before")).alias("fell")))
+        givers = labels.selectExpr("forward", "node as giver", "lowest")
+        offers = flows.union(shortcuts).join(givers, ["forward", "giver"]).drop("giver")
+        known = labels.withColumn("before", F.col("lowest")).unionByName(offers, allowMissingColumns=True)
+        labels = materialize(known.groupBy("forward", "node").agg(lowest, fell))
         if labels.where("fell").isEmpty():
             break
     upstream, downstream = (F.min(F.when(F.col("forward") == way, F.col("lowest.node"))) for way in (True, False))

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import join_on_values
 from shiftledger.session import materialize
 
+_OFFSETS = pa.schema({"_slice": pa.int32(), "_offset": pa.int64()})
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, *, within: Sequence[str] = (), start: int = 1
@@ -24,15 +27,24 @@ def number_rows(
     """
     sliced = _ordered_slices(rows, [*within, *order])
     piece = ["_slice", *within]
-    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    offsets = (
-        sliced.groupBy(*piece)
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .select(*piece, (rows_before - F.col("_first") + start).alias("_offset"))
-    )
+    pieces = sliced.groupBy(*piece).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    if within:
+        earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+        offsets = pieces.select(*piece, (rows_before - F.col("_first")).alias("_offset"))
+    else:
+        offsets = F.broadcast(_slice_offsets(pieces))
     numbered = join_on_values(sliced, offsets, piece, "inner")
-    return numbered.withColumn(name, F.col("_place") + F.col("_offset")).drop("_slice", "_place", "_offset")
+    return numbered.withColumn(name, F.col("_place") + F.col("_offset") + start).drop("_slice", "_place", "_offset")
+
+
+def _slice_offsets(slices: DataFrame) -> DataFrame:
+    """What turns each slice's places into row numbers from 0. There is one row per shuffle partition."""
+    offsets, rows_before = [], 0
+    for number, rows, first in sorted(slices.collect()):
+        offsets.append({"_slice": number, "_offset": rows_before - first})
+        rows_before += rows
+    return slices.sparkSession.createDataFrame(pa.Table.from_pylist(offsets, _OFFSETS))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

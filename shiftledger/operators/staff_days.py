@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.punches import punch_offsets, valid_punches
+from shiftledger.functions.punches import (
+    MINUTES_PER_DAY,
+    has_punch,
+    minute_of_day,
+    punch_steps,
+    total_minutes,
+    valid_punches,
+)
 from shiftledger.functions.text import has_text
 from shiftledger.operators.report import as_staff_days
 from shiftledger.schemas import PUNCH_CHANGES, STAFF_DAY
@@ -22,28 +29,41 @@ def punched_versions(clockings: DataFrame) -> DataFrame:
 
 
 def current_versions(clockings: DataFrame) -> DataFrame:
-    """Each staff day's last punched version, with its ``punch_count`` and ``offsets`` in minutes."""
+    """Each staff day's last punched version, with its ``punch_count`` and the ``steps`` between its punches."""
     latest = [F.max_by(name, "seq").alias(name) for name in ("clockings", "organisation_group", "payroll_group")]
-    punch_count = F.size(valid_punches("clockings")).cast("bigint")
     return (
         punched_versions(clockings)
         .groupBy(*STAFF_DAY)
         .agg(F.max("seq").alias("seq"), *latest)
-        .withColumns({"punch_count": punch_count, "offsets": punch_offsets("clockings")})
+        .withColumn("punches", valid_punches("clockings").cast("array<bigint>"))
+        .withColumns({"punch_count": F.size("punches").cast("bigint"), "steps": punch_steps("punches")})
     )
 
 
 def worked_days(clockings: DataFrame) -> DataFrame:
-    """The current versions that have a valid punch, with the offsets of the first and the last one.
+    """The current versions that have a valid punch. A day is ``complete`` if its punches pair up.
 
-    A day is ``complete`` if its punches pair up.
+    ``first_offset`` and ``last_offset`` are minutes since the start of the work day, passing 1440 after midnight.
     """
     ends = {
-        "first_offset": F.get("offsets", 0),
-        "last_offset": F.try_element_at("offsets", F.lit(-1)),
+        "first_offset": minute_of_day(F.get("punches", 0)),
+        "last_offset": total_minutes("steps"),
         "complete": F.col("punch_count") % 2 == 0,
     }
-    return current_versions(clockings).where("punch_count > 0").withColumns(ends)
+    return current_versions(clockings).where(has_punch("clockings")).withColumns(ends)
+
+
+def stints(clockings: DataFrame) -> DataFrame:
+    """Each in and out pair of a current version that lasts a while, from ``start`` to ``end`` in minutes since 1970."""
+    so_far = Window.partitionBy(*STAFF_DAY).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    midnight = F.unix_date("work_date").cast("bigint") * MINUTES_PER_DAY
+    return (
+        current_versions(clockings)
+        .select(*STAFF_DAY, "organisation_group", F.posexplode_outer("steps").alias("place", "step"))
+        .withColumn("end", midnight + F.sum("step").over(so_far))
+        .where("place % 2 = 1 and step > 0")
+        .select(*STAFF_DAY, "organisation_group", (F.col("end") - F.col("step")).alias("start"), "end")
+    )
 
 
 def mark_changed_days(days: DataFrame, audits: DataFrame) -> DataFrame:

@@ -1,0 +1,51 @@
+"""The Python that operators run inside tasks, on Arrow data of bounded size."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Send these functions along with each task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one of each set of equal rows within every Arrow batch."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def edges_on_cycles(edges: pa.Table) -> pa.Table:
+    """The edges within the strong components of a small graph, found by Kosaraju's two searches."""
+    pairs = list(zip(edges["source"].to_pylist(), edges["target"].to_pylist()))
+    onward, backward = defaultdict(list), defaultdict(list)
+    for source, target in pairs:
+        onward[source].append(target)
+        backward[target].append(source)
+
+    # The first search starts from a stand-in node that leads to all others.
+    onward[None] = list(onward)
+    path, seen, finished = [None], set(), []
+    while path:
+        if not onward[path[-1]]:
+            finished.append(path.pop())
+        elif (node := onward[path[-1]].pop()) not in seen:
+            seen.add(node)
+            path.append(node)
+
+    component = {}
+    for root in reversed(finished):
+        waiting = [root]
+        while waiting:
+            if (node := waiting.pop()) not in component:
+                component[node] = root
+                waiting += backward[node]
+
+    names = pa.array([component[source] for source, _ in pairs], edges["source"].type)
+    inside = [component[source] == component[target] for source, target in pairs]
+    return edges.select(["source", "target"]).append_column("component", names).filter(inside)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 import pyarrow as pa
@@ -26,6 +26,35 @@ log = logging.getLogger(__name__)
 OPEN_YEAR_START = date(2025, 4, 6)
 
 
+@dataclass(frozen=True)
+class HistoryNotes:
+    """What the jobs that write a history tell each other, so that none has to scan it to find out.
+
+    Attributes:
+        distinct: No row is stored twice.
+        next_seq: The first ``seq`` after all that were ever stored. It is known once the history was distinct.
+        archived_before: The ISO day before which rows have gone to the archive, and must not load again.
+        stream_start: The ``seq`` at which the rows of the running stream begin.
+    """
+
+    distinct: bool = False
+    next_seq: int = 0
+    archived_before: str = date.min.isoformat()
+    stream_start: int | None = None
+
+    @classmethod
+    def of(cls, table: Table) -> HistoryNotes:
+        return cls(**table.notes.get("history", {}))
+
+    def changed(self, **changes) -> dict:
+        """The notes to write with the table."""
+        return {"history": asdict(replace(self, **changes))}
+
+    def cutoff(self, wanted: date) -> date:
+        """The earliest work day that a load may add."""
+        return max(wanted, date.fromisoformat(self.archived_before))
+
+
 @dataclass(frozen=True)
 class DedupReport:
     """The counts of one deduplication."""
@@ -40,13 +69,13 @@ class DedupReport:
 def dedup_table(table: Table, derive: Transform | None = None) -> DedupReport:
     """Replace a table of any schema by its distinct rows, without a leftover ``row_num`` column.
 
-    The table then notes that it is distinct, and its highest ``seq``, which spares later loads a full scan.
     For a history this also gathers the files of many small loads into few large ones.
     """
-    rows = table.read()
+    rows, notes = table.read(), HistoryNotes.of(table)
     before, last_seq = rows.agg(F.count("*"), F.max("seq" if "seq" in rows.columns else F.lit(None))).first()
+    next_seq = notes.next_seq if last_seq is None else max(notes.next_seq, last_seq + 1)
     distinct = distinct_rows(rows.drop("row_num"))
-    table.replace(derive(distinct) if derive else distinct, {"last_seq": last_seq, **table.notes, "distinct": True})
+    table.replace(derive(distinct) if derive else distinct, notes.changed(distinct=True, next_seq=next_seq))
     after = table.count()
     report = DedupReport(table.name, before, after, before - after, "row_num" in rows.columns)
     log.info("%s", report)
@@ -57,7 +86,7 @@ def settle_history(store: Store, feed: Feed) -> int:
     """Bring a history that is not known to be distinct into stored form. Returns the repeats removed."""
     history = store.history(feed)
     is_new = not history.exists() or (history.loads() and not history.count())
-    return 0 if is_new or history.notes.get("distinct") else dedup_table(history, feed.derive).rows_removed
+    return 0 if is_new or HistoryNotes.of(history).distinct else dedup_table(history, feed.derive).rows_removed
 
 
 def append_once(table: History, rows: DataFrame, identity: Sequence[str] | None = None) -> int:
@@ -77,15 +106,15 @@ def archive_before(store: Store, feed: Feed, cutoff: date) -> int:
     """Move the rows dated before ``cutoff``, and undated ones, to the archive. Returns how many moved.
 
     The archive is written first. If the job stops before the history lets go of the rows, the next run finds
-    them archived and only finishes the move.
+    them archived and only finishes the move. Later loads leave out the archived days, should exports resend them.
     """
     history, day = store.history(feed), F.col(feed.day)
-    rows = history.read()
+    rows, notes = history.read(), HistoryNotes.of(history)
     closed = rows.where(day.isNull() | (day < F.lit(cutoff)))
     if closed.isEmpty():
         return 0
     moved = append_once(store.archive(feed), closed.withColumn("financial_year", fiscal_year(feed.day)))
-    history.replace(since(rows, feed.day, cutoff), history.notes)
+    history.replace(since(rows, feed.day, cutoff), notes.changed(archived_before=notes.cutoff(cutoff).isoformat()))
     log.info("Archived %d rows of %s", moved, history.name)
     return moved
 

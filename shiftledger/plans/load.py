@@ -20,7 +20,7 @@ from shiftledger.operators.cleaning import clean_export, is_malformed, malformed
 from shiftledger.operators.dedup import distinct_rows, first_arrivals, unseen_rows, value_columns
 from shiftledger.operators.joins import BROADCAST_CODES, KeySet, join_on_values, key_code
 from shiftledger.operators.ordering import number_rows
-from shiftledger.plans.history import append_once, settle_history
+from shiftledger.plans.history import HistoryNotes, append_once, settle_history
 from shiftledger.schemas import CLOCK_HISTORY, CUTOFF, STAFF_DAY
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
@@ -101,10 +101,9 @@ def quarantine_malformed(store: Store, batch: Batch, *, stable_seq: bool = False
         append_once(store.quarantine(batch.feed), rows, None if stable_seq else value_columns(rows))
 
 
-def next_seq(store: Store, feed: Feed) -> int:
-    """The first ``seq`` that comes after every row of a settled history."""
-    last_seq = store.history(feed).notes.get("last_seq")
-    return 0 if last_seq is None else last_seq + 1
+def live_cutoff(store: Store, feed: Feed, cutoff: date = CUTOFF) -> date:
+    """The given cutoff, or the later day up to which the feed's history has been archived."""
+    return HistoryNotes.of(store.history(feed)).cutoff(cutoff)
 
 
 def stored_candidates(history: History, batch: Batch, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -135,19 +134,19 @@ def new_rows(history: History, batch: Batch, rows: DataFrame, *, overtaking: boo
 
 def load_batch(store: Store, batch: Batch) -> LoadReport:
     """Append the batch's unseen rows after all stored rows, keeping their order."""
-    feed = batch.feed
-    quarantine_malformed(store, batch)
-    removed = settle_history(store, feed)
+    removed = settle_history(store, batch.feed)
+    history = store.history(batch.feed)
+    notes = HistoryNotes.of(history)
 
-    start, span = next_seq(store, feed), batch.last_seq - batch.first_seq
+    start, span = notes.next_seq, batch.last_seq - batch.first_seq + 1
     if span <= _WIDEST_SEQ_SPAN:
         rows = batch.cleaned.withColumn("seq", F.col("seq") - batch.first_seq + start)
     else:
         numbered = number_rows(batch.cleaned, ["seq"], "_arrival", start=start)
         rows, span = numbered.withColumn("seq", F.col("_arrival")).drop("_arrival"), batch.rows_kept
 
-    history = store.history(feed)
-    appended = history.append(new_rows(history, batch, rows), {"distinct": True, "last_seq": start + span})
+    loaded = notes.changed(distinct=True, next_seq=start + span, stream_start=None)
+    appended = history.append(new_rows(history, batch, rows), loaded)
     report = LoadReport(history.name, batch.rows_read, batch.rows_malformed, batch.rows_kept, appended, removed, start)
     log.info("%s", report)
     return report
@@ -161,11 +160,18 @@ def load_exports(
     Rows with a malformed work date are quarantined. With ``strict`` they fail the load instead, before
     any feed has written anything.
     """
-    batches = side_by_side(store.spark, lambda feed: inspect_batch(feed, exports[feed], cutoff), exports)
-    for batch in batches:
+
+    def inspect(feed: Feed) -> Batch:
+        batch = inspect_batch(feed, exports[feed], live_cutoff(store, feed, cutoff))
         if strict and batch.rows_malformed:
             raise malformed_date_error(batch)
-    return side_by_side(store.spark, lambda batch: load_batch(store, batch), batches)
+        return batch
+
+    def load(batch: Batch) -> LoadReport:
+        report, _ = side_by_side(store.spark, lambda step: step(store, batch), [load_batch, quarantine_malformed])
+        return report
+
+    return side_by_side(store.spark, load, side_by_side(store.spark, inspect, exports))
 
 
 def malformed_date_error(batch: Batch) -> MalformedDateError:

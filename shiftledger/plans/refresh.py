@@ -42,6 +42,10 @@ class Derivation:
     sources: Mapping[History, Sequence[str]]
     build: Callable[..., DataFrame]
 
+    def all_rows(self) -> DataFrame:
+        """What the table should hold, computed from the whole sources."""
+        return self.build(*(source.read() for source in self.sources))
+
     def catch_up(self, announce: Announce | None = None) -> bool:
         """Rebuild the keys that loads have touched, and rewrite only their days. False if there was no load.
 
@@ -54,8 +58,7 @@ class Derivation:
         if all(seen.get(source.name) in source.loads() for source in self.sources):
             self._rebuild_touched(seen, now, announce)
         else:
-            rows = self.build(*(source.read() for source in self.sources))
-            self.target.replace(_announced(announce, self.target.read, rows), now)
+            self.target.replace(_announced(announce, self.target.read, self.all_rows()), now)
             log.info("Rebuilt %s in full", self.target.name)
         return True
 

@@ -14,8 +14,8 @@ from shiftledger.operators.cleaning import is_malformed, since
 from shiftledger.operators.dedup import unseen_rows
 from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.ordering import number_rows
-from shiftledger.plans.history import append_once, settle_history
-from shiftledger.plans.load import inspect_batch, next_seq
+from shiftledger.plans.history import HistoryNotes, append_once, settle_history
+from shiftledger.plans.load import inspect_batch, live_cutoff
 from shiftledger.schemas import CUTOFF, NUMBER, TEXT, schema
 from shiftledger.session import materialize, side_by_side
 from shiftledger.sources.dataset import Dataset
@@ -44,6 +44,7 @@ def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
     An export with a malformed date is refused whole. A new row is credited to the first loaded export that
     has it. The ledger is written before the rows, so its counts are right even if the job has to be rerun.
     """
+    cutoff = live_cutoff(store, feed, cutoff)
     verdicts = materialize(
         raw.groupBy("export_id", feed.day)
         .count()
@@ -63,8 +64,8 @@ def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
     values = [quoted(name) for name in cleaned.columns if name not in ("export_id", "seq")]
     first_seen = cleaned.groupBy(*values).agg(F.min(F.struct("export_id", "seq")).alias("_arrival"))
     unseen = unseen_rows(first_seen, history.read(batch.days))
-    start = next_seq(store, feed)
-    appended = number_rows(unseen, ["_arrival"], "seq", start=start)
+    notes = HistoryNotes.of(history)
+    appended = number_rows(unseen, ["_arrival"], "seq", start=notes.next_seq)
 
     credits = appended.groupBy("_arrival.export_id").agg(F.count("*").alias("rows_appended"))
     ledger = verdicts.join(credits, "export_id", "left").withColumns(
@@ -76,8 +77,8 @@ def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
         }
     )
     append_once(load_ledger(store, feed), ledger.select(*LEDGER.names), ["export_id", "status"])
-    notes = {"distinct": True, "last_seq": start + batch.rows_kept}
-    return history.append(feed.derive(appended.drop("_arrival")), notes)
+    replayed = notes.changed(distinct=True, next_seq=notes.next_seq + batch.rows_kept, stream_start=None)
+    return history.append(feed.derive(appended.drop("_arrival")), replayed)
 
 
 def replay_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,3 +216,21 @@ SELECT *, 'removed' AS change_type FROM (FROM earlier EXCEPT FROM later)
 UNION ALL
 SELECT *, 'added' FROM (FROM later EXCEPT FROM earlier)
 """
+
+
+def _outdated(table: str, day: str, stored: str, expected: str) -> str:
+    return f"""
+    WITH kept AS ({stored}), wanted AS ({expected})
+    SELECT DISTINCT '{table}' AS table_name, changed.{day} AS work_date,
+           (SELECT count(*) FROM kept WHERE kept.{day} = changed.{day}) AS stored_rows,
+           (SELECT count(*) FROM wanted WHERE wanted.{day} = changed.{day}) AS expected_rows
+    FROM ((FROM kept EXCEPT FROM wanted) UNION ALL (FROM wanted EXCEPT FROM kept)) changed"""
+
+
+DAYS_OUTDATED_BY_LOAD = f"""
+({_outdated("audits_cleaned", "item_date", CONSOLIDATE_AUDITS, merged_audits(GROWN_AUDITS))})
+UNION ALL
+({_outdated("clockings_cleaned", "work_date", CONSOLIDATE_CLOCKINGS, merged_clockings(GROWN_CLOCKINGS))})
+UNION ALL
+({_outdated("joined", "work_date", ATTENDANCE_REPORT, REPORT_AFTER_LOAD)})
+"""

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,13 +12,10 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.ordering import number_rows
-from shiftledger.sources.tasks import open_folder, save_files
+from shiftledger.sources.tasks import list_files, open_folder, save_files
 
 EXPORT_FOLDER = "exports"
 
-_DOWNLOADED = re.compile(r"file_id=(-?[0-9]+)/([^/]+)")
-_LISTING = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
-
 
 def delivered_files(file_store: DataFrame, folder_name: str = EXPORT_FOLDER) -> DataFrame:
     """The rows of a file store that lie in the delivery folder and not in the bin."""
@@ -30,18 +25,15 @@ def delivered_files(file_store: DataFrame, folder_name: str = EXPORT_FOLDER) ->
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``file_name`` and relative ``path`` of the files in a folder. Fails if it is missing.
 
-    A file lies either in the folder itself, and is identified by a hash of its name, or in a subfolder
-    ``file_id=<id>``, which lets names repeat. Other subfolders are not looked at.
+    A file lies either in the folder itself, and is identified by a hash of its name, or where
+    ``download_exports`` put it, which lets names repeat. Tasks list those parts; other subfolders are ignored.
     """
     system, root = open_folder(folder)
-    files = []
-    for entry in system.get_file_info(fs.FileSelector(root, recursive=True)):
-        path = entry.path.removeprefix(f"{root}/")
-        if entry.is_file and (downloaded := _DOWNLOADED.fullmatch(path)):
-            files.append({"file_id": int(downloaded[1]), "file_name": unquote(downloaded[2]), "path": path})
-        elif entry.is_file and "/" not in path:
-            files.append({"file_id": None, "file_name": path, "path": path})
-    listing = spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))
+    entries = system.get_file_info(fs.FileSelector(root))
+    parts = [entry.base_name for entry in entries if entry.base_name.startswith("part=") and not entry.is_file]
+    listing = spark.createDataFrame(pa.table({"part": ["", *parts]})).mapInArrow(
+        partial(list_files, folder=folder), "file_id bigint, file_name string, path string"
+    )
     return listing.withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
 
 
@@ -50,7 +42,7 @@ def download_exports(file_store: DataFrame, folder: str, feeds: Sequence[Feed] =
     system, root = open_folder(folder)
     system.create_dir(root)
     exports = delivered_files(file_store).where(is_export(feeds))
-    saved = exports.select("file_id", "file_name", "file_bytes").mapInArrow(
+    saved = exports.select("file_id", "file_name", "file_bytes", F.spark_partition_id().alias("part")).mapInArrow(
         partial(save_files, folder=folder), "file_id bigint"
     )
     saved.write.format("noop").mode("append").save()

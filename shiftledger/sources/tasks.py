@@ -6,9 +6,11 @@ underscore, as those of most exports do.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections.abc import Collection, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,22 +24,24 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
 _UNSAFE_IN_NAMES = str.maketrans({"%": "%25", "/": "%2F", "\0": "%00"})
+_SAVED_FILE = re.compile(r"part=[^/]+/file_id=(-?[0-9]+)/([^/]+)\Z")
+_LISTING = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
 _TEXTS = pa.list_(pa.string())
 
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it of a location as Spark spells it."""
     if "://" not in location or location.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location).rstrip("/")
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", location))
     return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", location).rstrip("/"))
 
 
 def save_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's bytes to ``file_id=<id>/<name>``. A retried task writes the same files again."""
+    """Write each row's bytes to ``part=<n>/file_id=<id>/<name>``. A retried task writes the same files again."""
     system, root = open_folder(folder)
     for batch in batches:
         for file in batch.to_pylist():
-            parent = f"{root}/file_id={file['file_id']}"
+            parent = f"{root}/part={file['part']}/file_id={file['file_id']}"
             system.create_dir(parent)
             path = f"{parent}/{file['file_name'].translate(_UNSAFE_IN_NAMES)}"
             with system.open_output_stream(path, compression=None) as stream:
@@ -45,6 +49,19 @@ def save_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Re
         yield batch.select(["file_id"])
 
 
+def list_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """List the saved files in each ``part`` of a folder and, for the empty name, the files in the folder itself."""
+    system, root = open_folder(folder)
+    for part in (name for batch in batches for name in batch["part"].to_pylist()):
+        files = []
+        for entry in system.get_file_info(fs.FileSelector(f"{root}/{part}".rstrip("/"), recursive=bool(part))):
+            if entry.is_file and not part:
+                files.append({"file_name": entry.base_name, "path": entry.base_name})
+            elif entry.is_file and (saved := _SAVED_FILE.search(entry.path)):
+                files.append({"file_id": int(saved[1]), "file_name": unquote(saved[2]), "path": saved[0]})
+        yield pa.RecordBatch.from_pylist(files, _LISTING)
+
+
 def read_sheets(
     batches: Iterator[pa.RecordBatch], folder: str | None, null_markers: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -73,13 +90,6 @@ def read_sheets(
             yield _as_batch(files, records)
 
 
-def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one of each set of equal rows within every Arrow batch."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def _records(sheet: dict[int, list[str | None]] | None, null_markers: Collection[str]) -> Iterator[tuple]:
     if sheet is None:
         yield None, 0, None, None

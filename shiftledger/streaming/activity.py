@@ -16,12 +16,12 @@ from shiftledger.feeds import AUDITS
 from shiftledger.functions.columns import row_fingerprint
 from shiftledger.functions.dates import parse_action_time
 from shiftledger.operators.staff_days import is_punch_change
+from shiftledger.operators.tasks import drop_nearby_copies
 from shiftledger.plans.refresh import upsert
 from shiftledger.schemas import DAY, NUMBER, TEXT, TIME, schema
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
 from shiftledger.sources.table import Layout, Table
-from shiftledger.sources.tasks import drop_nearby_copies
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 SESSION_GAP_MINUTES = 30
@@ -49,8 +49,8 @@ def distinct_actions(raw: DataFrame) -> DataFrame:
 
     Streaming deduplication shuffles every copy to one task, so most copies are dropped before it.
     """
-    digest = F.unhex(F.sha2(row_fingerprint(AUDITS.headers.values()), 256))
-    timed = raw.select("actor", "action_name", parse_action_time("action_time").alias("acted_at"), digest.alias("digest"))
+    digest = F.unhex(F.sha2(row_fingerprint(AUDITS.headers.values()), 256)).alias("digest")
+    timed = raw.select("actor", "action_name", parse_action_time("action_time").alias("acted_at"), digest)
     return timed.mapInArrow(drop_nearby_copies, timed.schema).dropna(subset="acted_at").dropDuplicates(["digest"])
 
 

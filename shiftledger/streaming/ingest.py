@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.feeds import AUDITS, CLOCKINGS, Feed
-from shiftledger.plans.history import settle_history
-from shiftledger.plans.load import inspect_batch, new_rows, next_seq, quarantine_malformed
+from shiftledger.plans.history import HistoryNotes, settle_history
+from shiftledger.plans.load import Batch, inspect_batch, live_cutoff, new_rows, quarantine_malformed
+from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
 from shiftledger.streaming.runner import replay_as_streams, start_stream
@@ -21,27 +24,35 @@ def load_micro_batch(store: Store, feed: Feed, raw: DataFrame, first_seq: int, *
     ``seq``, of which ``first_seq`` is the lowest that the stream can deliver. With ``exact_order`` a known
     row is appended again if it turns up with a lower ``seq``, so that merges see it at its true first place.
     """
-    batch, history = inspect_batch(feed, raw), store.history(feed)
+    batch = inspect_batch(feed, raw, live_cutoff(store, feed))
     if batch.rows_read and batch.first_seq < first_seq:
         raise ValueError(f"The {feed.kind} stream delivered seq {batch.first_seq}, below first_seq {first_seq}.")
-    quarantine_malformed(store, batch, stable_seq=True)
+    steps = [
+        partial(_append_in_stream_order, first_seq=first_seq, exact_order=exact_order),
+        partial(quarantine_malformed, stable_seq=True),
+    ]
+    appended, _ = side_by_side(store.spark, lambda step: step(store, batch), steps)
+    return appended
+
+
+def _append_in_stream_order(store: Store, batch: Batch, first_seq: int, exact_order: bool) -> int:
     if not batch.rows_kept:
         return 0
-
-    if "stream_start" not in history.notes:
-        settle_history(store, feed)
-    notes, unused_seq = history.notes, next_seq(store, feed)
-    start = notes.get("stream_start", unused_seq)
-    overtaking = exact_order and batch.first_seq - first_seq + start < unused_seq
+    history = store.history(batch.feed)
+    if HistoryNotes.of(history).stream_start is None:
+        settle_history(store, batch.feed)
+
+    notes = HistoryNotes.of(history)
+    is_first = notes.stream_start is None
+    start = notes.next_seq if is_first else notes.stream_start
+    overtaking = exact_order and batch.first_seq - first_seq + start < notes.next_seq
     rows = batch.cleaned.withColumn("seq", F.col("seq") - first_seq + start)
-    return history.append(
-        new_rows(history, batch, rows, overtaking=overtaking),
-        {
-            "distinct": notes.get("distinct", True) and not overtaking,
-            "last_seq": max(unused_seq - 1, batch.last_seq - first_seq + start),
-            "stream_start": start,
-        },
+    streamed = notes.changed(
+        distinct=(is_first or notes.distinct) and not overtaking,
+        next_seq=max(notes.next_seq, batch.last_seq - first_seq + start + 1),
+        stream_start=start,
     )
+    return history.append(new_rows(history, batch, rows, overtaking=overtaking), streamed)
 
 
 def start_ingest(
@@ -73,6 +84,7 @@ def stream_ingest_clockings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed_rows(data: Dataset, feed: Feed) -> DataFrame:
     store, export = data.new_store(feed), data.export(feed)
     settle_history(store, feed)
-    start, first_seq = next_seq(store, feed), lowest_seq(export)
+    history, first_seq = store.history(feed), lowest_seq(export)
+    stored_before = history.last_load
     replay_as_streams([export], lambda raw: start_ingest(store, feed, raw, first_seq=first_seq))
-    return store.history(feed).read().where(F.col("seq") >= start).drop("seq")
+    return history.since(stored_before).drop("seq")

@@ -47,3 +47,22 @@ def sql_differences(actual: pa.Table, sql: str, folder: str | Path) -> str:
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     differences = sql_differences(actual.toArrow(), sql, folder)
     assert not differences, differences
+
+
+def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, in an order that does not depend on Spark."""
+    return sorted(bag(rows.select(*columns) if columns else rows).elements(), key=_nulls_first)
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints. Capturing that would not be safe across threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files below a folder, by relative path."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
