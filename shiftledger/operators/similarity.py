@@ -3,38 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import join_on_values
-from shiftledger.session import materialize
+from shiftledger.session import materialize, task_count
 
 MAX_EDITS = 2
+CROWDED_SIGNATURE = 500
 
-_SEGMENTS = 6
+_SEGMENTS = (6, 12, 24, 48)
 _HOLDERS_PER_TILE = 500
 
 
-def near_names(asked: DataFrame, known: DataFrame, block: str) -> DataFrame:
+def near_names(asked: DataFrame, known: DataFrame, block: str, crowd: int = CROWDED_SIGNATURE) -> DataFrame:
     """Each ``name`` of ``asked`` with every ``known_name`` of the same block within two edits, and the ``distance``.
 
     A known name is cut into six segments, of which two edits can damage only two. Names are therefore joined
-    on what is left after leaving out any two segments, which misses no match, takes the same number of keys
-    for a name of any length, and brings together only names that already share two thirds of their text.
+    on what is left after leaving out any two segments, which misses no match and takes the same number of keys
+    for a name of any length. Where more than ``crowd`` known names share such a signature, as numbered names
+    do, the names that have it are cut twice as finely instead.
     """
-    probes = _signatures(asked.select(block, "name").distinct(), block, MAX_EDITS)
-    index = _signatures(known.select(block, "name").distinct(), block, 0).withColumnRenamed("name", "known_name")
-    distance = F.levenshtein("name", "known_name", MAX_EDITS)
-    candidates = probes.join(index, [block, "signature"]).where(distance >= 0)
-    return candidates.select(block, "name", "known_name").distinct().withColumn("distance", distance)
-
-
-def _signatures(names: DataFrame, block: str, slack: int) -> DataFrame:
+    bucket, distance = [block, "signature"], F.levenshtein("name", "known_name", MAX_EDITS)
+    matches = []
+    for segments in _SEGMENTS:
+        probes, index = _signatures(asked, block, segments, MAX_EDITS), _signatures(known, block, segments, 0)
+        is_crowded = (F.col("count") > crowd) & F.lit(segments < _SEGMENTS[-1])
+        crowded = materialize(index.groupBy(*bucket).count().where(is_crowded))
+        roomy = probes.join(crowded, bucket, "left_anti")
+        matches.append(roomy.join(index.withColumnRenamed("name", "known_name"), bucket).where(distance >= 0))
+        if crowded.isEmpty():
+            break
+        asked, known = (materialize(side.join(crowded, bucket, "left_semi")) for side in (probes, index))
+    pairs = reduce(DataFrame.union, matches).select(block, "name", "known_name")
+    return pairs.distinct().withColumn("distance", distance)
+
+
+def _signatures(names: DataFrame, block: str, segments: int, slack: int) -> DataFrame:
     """One key per choice of two segments, and per way in which those can have grown by ``slack`` in all."""
+    distinct = names.select(block, "name").distinct().repartition(task_count(names.sparkSession))
     choices = (
-        names.selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) as first")
-        .selectExpr("*", f"explode(sequence(first + 1, {_SEGMENTS - 1})) as second")
+        distinct.selectExpr("*", f"explode(sequence(0, {segments - 2})) as first")
+        .selectExpr("*", f"explode(sequence(first + 1, {segments - 1})) as second")
         .selectExpr("*", f"explode(sequence(-{slack}, {slack})) as shift")
         .selectExpr("*", f"explode(sequence(abs(shift) - {slack}, {slack} - abs(shift))) as second_shift")
     )
@@ -42,14 +54,14 @@ def _signatures(names: DataFrame, block: str, slack: int) -> DataFrame:
     growth = shift + F.col("second_shift")
     known_length = F.length("name") - growth
 
-    def segments(start: Column, stop: Column, moved: Column) -> Column:
-        begin, end = ((known_length * number / _SEGMENTS).cast("int") for number in (start, stop))
+    def stretch(start: Column, stop: Column, moved: Column) -> Column:
+        begin, end = ((known_length * number / segments).cast("int") for number in (start, stop))
         return F.substr(F.col("name"), begin + moved + 1, end - begin)
 
     kept = (
-        segments(F.lit(0), first, F.lit(0)),
-        segments(first + 1, second, shift),
-        segments(second + 1, F.lit(_SEGMENTS), growth),
+        stretch(F.lit(0), first, F.lit(0)),
+        stretch(first + 1, second, shift),
+        stretch(second + 1, F.lit(segments), growth),
     )
     return choices.select(block, "name", F.xxhash64(known_length, first, second, *kept).alias("signature"))
 
@@ -100,7 +112,7 @@ def _pairs_by_token(holders: DataFrame) -> DataFrame:
     """A token with many holders is cut into tiles, so that no task has to produce all of its pairs."""
     tiles = F.ceil(F.col("token.holders") / _HOLDERS_PER_TILE)
     person = F.struct("limit", "owner")
-    tasks = holders.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(holders.sparkSession)
     once = holders.select("token", F.pmod(F.xxhash64("owner"), tiles).alias("tile"), person.alias("one"))
     per_tile = holders.select("token", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), person.alias("other"))
     pairs = once.repartition(tasks, "token", "tile").join(per_tile, ["token", "tile"]).where("one < other")

@@ -89,7 +89,7 @@ def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work day that a stored or exported audit names, with its fiscal year and week."""
     data = Dataset(spark, data_dir)
-    exported = data.export(AUDITS).select(parse_short_date("item_date"))
+    exported = data.export(AUDITS).select("item_date").distinct().select(parse_short_date("item_date"))
     days = data.audits.select("item_date").union(exported).distinct().dropna()
     day = F.col("item_date")
     return days.select(

@@ -30,6 +30,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -46,6 +48,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     context, defaults = spark.sparkContext, dict(RUNTIME_DEFAULTS)
     if _is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(4 * context.defaultParallelism)
+        defaults["spark.sql.files.openCostInBytes"] = "512k"
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(context.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -89,10 +92,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where rows cost more than their size tells Spark. The cluster may yet grow."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give a scan of few files enough partitions to use every core. A large scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    spark = rows.sparkSession
+    is_large = len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism
+    return rows if is_large else rows.repartition(task_count(spark))
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.cleaning import PROVENANCE
 from shiftledger.schemas import NUMBER, TEXT, schema
-from shiftledger.session import spread
+from shiftledger.session import spread, task_count
 from shiftledger.sources.tasks import read_sheets
 from shiftledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS
 
@@ -35,7 +35,7 @@ def sheet_rows(
     """
     carried = files.drop("path" if folder else "file_bytes").schema
     # Rows that only name a file look tiny to Spark, so their number of tasks has to be asked for.
-    tasks = files.repartition(files.sparkSession.sparkContext.defaultParallelism) if folder else spread(files)
+    tasks = files.repartition(task_count(files.sparkSession)) if folder else spread(files)
     decode = partial(read_sheets, folder=folder, null_markers=null_markers)
     return tasks.mapInArrow(decode, StructType([*carried, *_SHEET_COLUMNS]))
 

@@ -172,7 +172,8 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-def test_near_names_miss_no_match_of_any_length(table, chance):
+@pytest.mark.parametrize("crowd", [1, 500])
+def test_near_names_miss_no_match_of_any_length(table, chance, crowd):
     def misspelt(name):
         for _ in range(chance.randrange(4)):
             at = chance.randrange(len(name) + 1)
@@ -180,8 +181,10 @@ def test_near_names_miss_no_match_of_any_length(table, chance):
         return name or "a"
 
     known = sorted({"".join(chance.choices("abé🦊", k=chance.randrange(1, 20))) for _ in range(90)})
+    known += [f"agency worker {number}" for number in range(100, 400, 17)]
     asked = {misspelt(name) for name in known * 4}
-    found = near_names(*(table("block name", [(1, name) for name in names]) for names in (asked, known)), "block")
+    sides = [table("block name", [(1, name) for name in names]) for names in (asked, known)]
+    found = near_names(*sides, "block", crowd)
     pairs = [(one, other, edit_distance(one, other)) for one in asked for other in known]
     assert rows_of(found, "name", "known_name", "distance") == sorted(pair for pair in pairs if pair[2] <= 2)
 
