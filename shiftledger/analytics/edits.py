@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.aggregates import concat_all, newest_first
+from shiftledger.functions.aggregates import concat_all, in_order, newest_first
 from shiftledger.functions.dates import fiscal_columns, fiscal_year, fiscal_year_end
 from shiftledger.functions.punches import is_punch, punch_move
 from shiftledger.operators.dedup import distinct_rows
@@ -117,7 +117,7 @@ def contested_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = actors.groupBy(*AUDITED_DAY).agg(
         F.count("*").alias("actor_count"),
-        concat_all(F.col("actor"), F.col("position")).alias("actors"),
+        concat_all(in_order("position", "actor")["actor"]).alias("actors"),
         F.datediff(F.max("closed"), F.min("opened")).cast("bigint").alias("days_open"),
     )
     return days.where("actor_count > 1")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger import schemas
-from shiftledger.functions.dates import fiscal_columns, parse_action_day, parse_short_date
+from shiftledger.functions.dates import fiscal_columns, parse_action_day
 from shiftledger.functions.text import coerce_id, normalize_punches, split_subject, strip_mojibake
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
-
-Transform = Callable[[DataFrame], DataFrame]
+from shiftledger.operators.skew import Transform
 
 
 class FragileCell(NamedTuple):
@@ -36,7 +35,7 @@ class Feed:
         header_space: What a space in a header is read as.
         headers: The required headers, normalized, and the column that each one fills.
         day: The column with the work day, by which the feed's tables are partitioned.
-        typed: Reads the text cells of raw rows.
+        typed: Reads the text cells of raw rows, other than the work day.
         fragile_cells: The cells that ``typed`` may lose.
         derive: Adds the stored columns that follow from the others.
         table: The name of the history in the store.
@@ -62,21 +61,12 @@ class Feed:
 
 
 def _typed_audits(raw: DataFrame) -> DataFrame:
-    cells = {
-        "item_date": parse_short_date("item_date"),
-        "action_time": parse_action_day("action_time"),
-        **split_subject("subject"),
-    }
-    return raw.withColumns(cells).drop("subject")
+    return raw.withColumns({"action_time": parse_action_day("action_time"), **split_subject("subject")}).drop("subject")
 
 
 def _typed_clockings(raw: DataFrame) -> DataFrame:
-    cells = {
-        "work_date": parse_short_date("work_date"),
-        "staff_no": coerce_id("staff_no"),
-        "clockings": normalize_punches(strip_mojibake(F.col("clockings"))),
-    }
-    return raw.withColumns(cells)
+    punches = normalize_punches(strip_mojibake(F.col("clockings")))
+    return raw.withColumns({"staff_no": coerce_id("staff_no"), "clockings": punches})
 
 
 AUDITS = Feed(

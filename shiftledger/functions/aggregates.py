@@ -1,7 +1,7 @@
-"""Aggregates whose outcome depends on the order of a group's rows.
+"""Merging a group's rows where the outcome depends on their order.
 
-Each takes that order as an explicit ``position``, so no result depends on how rows are partitioned. Those
-that join text keep one entry per row with a value: reduce a group to the values that it will show first.
+``in_order`` gathers the rows by an explicit order, so no result depends on how they were partitioned. The other
+functions make one cell of such a list.
 """
 
 from __future__ import annotations
@@ -11,49 +11,55 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import has_text
+from shiftledger.functions.columns import or_by_name
 from shiftledger.schemas import SENTINEL, SEPARATOR
 
-_AFTER_EVERY_DAY = 2**31 - 1
+_OLDER_THAN_EVERY_DAY = 2**31 - 1
 _WIDER_THAN_ANY_SEQ = Decimal(10**20)
 
 
+def age(day: Column) -> Column:
+    """A number that rises as ``day`` falls, and is highest for a null day."""
+    return F.coalesce(-F.unix_date(day), F.lit(_OLDER_THAN_EVERY_DAY))
+
+
 def newest_first(day: Column, seq: Column) -> Column:
-    """A position that rises as ``day`` falls, with null days last and ties in ``seq`` order.
+    """A position by the ``age`` of ``day``, with ties in ``seq`` order.
 
     It is one number and not a struct, so that ``min`` over it stays a hash aggregate.
     """
-    age = F.coalesce(-F.unix_date(day), F.lit(_AFTER_EVERY_DAY))
-    return age.cast("decimal(10,0)") * F.lit(_WIDER_THAN_ANY_SEQ) + seq
+    return age(day).cast("decimal(10,0)") * F.lit(_WIDER_THAN_ANY_SEQ) + seq
+
 
+def in_order(*columns: Column | str) -> Column:
+    """Aggregate a group of bounded size into an array of structs, ordered by the leading ``columns``."""
+    return F.sort_array(F.collect_list(F.struct(*columns)))
 
-def first_named(attributes: Column, name: Column, seq: Column) -> Column:
-    """``attributes`` of the first row that has a name, or of the last row if none has."""
-    named = has_text(name)
-    return F.min_by(attributes, F.struct(~named, F.when(named, seq).otherwise(F.bitwise_not(seq))))
 
+@or_by_name
+def first_named(rows: Column) -> Column:
+    """The first of an array of structs whose ``is_named`` is true or, if there is none, the last."""
+    place = F.array_position(rows["is_named"], True).cast("int")
+    return F.element_at(rows, F.when(place > 0, place).otherwise(-1))
 
-def concat_all(text: Column, position: Column, separator: str = SEPARATOR) -> Column:
+
+@or_by_name
+def concat_all(texts: Column, separator: str = SEPARATOR) -> Column:
     """Every non-empty text in order, repeats included; the empty string if there is none."""
-    return F.array_join(_in_order(text, position, text != ""), separator)
+    return F.array_join(F.array_remove(texts, ""), separator)
 
 
-def concat_distinct(text: Column, position: Column, separator: str = SEPARATOR) -> Column:
+@or_by_name
+def concat_distinct(texts: Column, separator: str = SEPARATOR) -> Column:
     """Each non-empty text once, in order of first appearance; the empty string if there is none."""
-    return F.array_join(F.array_distinct(_in_order(text, position, text != "")), separator)
+    return concat_all(F.array_distinct(texts), separator)
 
 
-def concat_changes(
-    text: Column, position: Column, separator: str = SEPARATOR, sentinel: str = SENTINEL
-) -> Column:
+@or_by_name
+def concat_changes(texts: Column, separator: str = SEPARATOR, sentinel: str = SENTINEL) -> Column:
     """Each text but the sentinel once, in order of first appearance.
 
     The empty string counts as a value here, but an empty result becomes the sentinel.
     """
-    joined = F.array_join(F.array_distinct(_in_order(text, position, text != sentinel)), separator)
+    joined = F.array_join(F.array_distinct(F.array_remove(texts, sentinel)), separator)
     return F.coalesce(F.nullif(joined, F.lit("")), F.lit(sentinel))
-
-
-def _in_order(text: Column, position: Column, wanted: Column) -> Column:
-    entry = F.struct(position.alias("position"), text.alias("text"))
-    return F.sort_array(F.collect_list(F.when(wanted, entry)))["text"]

@@ -40,6 +40,11 @@ def or_by_name(build: Callable[..., Built]) -> Callable[..., Built]:
     return for_column
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for ``withColumn``, where the optimizer would copy it into every later filter on that column."""
+    return F.explode(F.array(value))
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier that may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.columns import or_by_name
 
 # A subject is a name followed by the staff id in brackets, on one line.
-_SUBJECT = r"\A([^\n]*) \[([0-9]+)\]\z"
+_SUBJECT = r"\A[^\n]* \[[0-9]+\]\z"
 
 # What is left of a no-break space after UTF-8 has been read as Latin-1.
 MOJIBAKE = "Â"
@@ -24,10 +24,10 @@ _MAX_TRAILING_ZEROS = 18
 @or_by_name
 def split_subject(subject: Column) -> dict[str, Column]:
     """``subject_name`` and ``cascade_id`` of ``name [id]``. The last bracket wins; no match gives nulls."""
-    matches = subject.rlike(_SUBJECT)
+    matches, ending = subject.rlike(_SUBJECT), F.substring_index(subject, " [", -1)
     return {
-        "subject_name": F.when(matches, F.regexp_extract(subject, _SUBJECT, 1)),
-        "cascade_id": F.when(matches, F.regexp_extract(subject, _SUBJECT, 2).try_cast("bigint")),
+        "subject_name": F.when(matches, F.left(subject, F.length(subject) - F.length(ending) - len(" ["))),
+        "cascade_id": F.when(matches, F.substring_index(ending, "]", 1).try_cast("bigint")),
     }
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.aggregates import concat_all
+from shiftledger.functions.aggregates import concat_all, in_order
 from shiftledger.functions.text import words
 from shiftledger.models.clustering import with_clusters
 from shiftledger.operators.joins import join_on_values
@@ -79,7 +79,7 @@ def _topic_labels(clustered: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= _WORDS_PER_LABEL)
         .groupBy("topic_id")
-        .agg(concat_all(F.col("word"), F.col("place"), " ").alias("topic_words"))
+        .agg(concat_all(in_order("place", "word")["word"], " ").alias("topic_words"))
     )
 
 

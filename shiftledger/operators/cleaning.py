@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from shiftledger.feeds import Feed
-from shiftledger.functions.columns import or_by_name, quoted
+from shiftledger.functions.columns import computed_once, or_by_name, quoted
 from shiftledger.functions.dates import parse_short_date, strip_date_prefix
 from shiftledger.functions.text import has_text
 from shiftledger.schemas import CUTOFF
@@ -24,7 +24,8 @@ def clean_export(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame
 
     Repeats stay, and columns that the feed does not know pass through.
     """
-    return since(feed.typed(raw.drop(*PROVENANCE)), feed.day, cutoff)
+    dated = raw.drop(*PROVENANCE).withColumn(feed.day, computed_once(parse_short_date(feed.day)))
+    return feed.typed(since(dated, feed.day, cutoff))
 
 
 def since(rows: DataFrame, day: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -32,13 +33,12 @@ def since(rows: DataFrame, day: str, cutoff: date = CUTOFF) -> DataFrame:
     return rows.where(F.col(day) >= F.lit(cutoff))
 
 
-@or_by_name
-def date_problem(text: Column, cutoff: date = CUTOFF) -> Column:
-    """Why cleaning drops a row with this work date, or null if it keeps the row."""
+def date_problem(text: Column, day: Column, cutoff: date = CUTOFF) -> Column:
+    """Why cleaning drops a row whose work date ``text`` was read as ``day``, or null if it keeps the row."""
     return (
-        F.when(~has_text(strip_date_prefix(text)), "missing_date")
-        .when(parse_short_date(text).isNull(), "malformed_date")
-        .when(parse_short_date(text) < F.lit(cutoff), "before_cutoff")
+        F.when(day.isNotNull(), F.when(day < F.lit(cutoff), "before_cutoff"))
+        .when(has_text(strip_date_prefix(text)), "malformed_date")
+        .otherwise("missing_date")
     )
 
 
@@ -62,16 +62,14 @@ def faulty_rows(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     def fault(reason: Column, cell: str, dropped: bool) -> Column:
         return F.struct(reason.alias("reason"), F.lit(dropped).alias("dropped"), F.col(cell).alias("raw_value"))
 
+    day = F.col("_day")
     lost_values = [
-        F.when(read(cell).isNull(), fault(F.lit(reason), cell, False))
+        fault(F.when((day >= F.lit(cutoff)) & read(cell).isNull(), reason), cell, False)
         for reason, cell, read in feed.fragile_cells
     ]
-    problem = F.col("_date_problem")
-    faults = F.when(problem.isNotNull(), F.array(fault(problem, feed.day, True))).otherwise(
-        F.array_compact(F.array(*lost_values))
-    )
-    judged = raw.withColumn("_date_problem", date_problem(feed.day, cutoff))
-    return judged.select(*map(quoted, raw.columns), F.inline(faults))
+    faults = F.array(fault(date_problem(F.col(feed.day), day, cutoff), feed.day, True), *lost_values)
+    dated = raw.withColumn("_day", computed_once(parse_short_date(feed.day)))
+    return dated.select(*map(quoted, raw.columns), F.inline(faults)).dropna(subset="reason")
 
 
 def normalize_headers(rows: DataFrame, space: str) -> DataFrame:

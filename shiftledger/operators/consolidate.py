@@ -1,34 +1,48 @@
 """Merging the many stored versions of a staff day, or of an audited action, into one row.
 
-A merged cell lists values from all over its group, and a shared badge or an automatic actor makes some
-groups very large. Both merges therefore aggregate twice. The first step is keyed by the values themselves,
-which spreads a hot group over the cluster and leaves one entry per line of the merged cells. Only those
-entries are gathered, so a task holds no more of a group than the row that it has to write.
+Both merges shuffle once, by staff day, so the report can join them where they lie. A shared badge or an automatic
+actor makes some staff days very large. Those are first condensed to one row per line of their merged cells, so
+that a task holds no more of such a day than the row that it has to write.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.aggregates import (
+    age,
     concat_all,
     concat_changes,
     concat_distinct,
     first_named,
+    in_order,
     newest_first,
 )
 from shiftledger.functions.columns import quoted
 from shiftledger.functions.dates import at_midnight, fiscal_columns
 from shiftledger.functions.text import has_text
 from shiftledger.operators.dedup import distinct_rows, keep_latest, value_columns
-from shiftledger.schemas import AUDIT_GROUP, AUDIT_GROUPS, CLOCK_DAYS, FISCAL_WEEK, SENTINEL, STAFF_DAY
+from shiftledger.operators.skew import merge_by_key
+from shiftledger.schemas import (
+    AUDIT_GROUP,
+    AUDIT_GROUPS,
+    AUDITED_DAY,
+    CLOCK_HISTORY,
+    FISCAL_WEEK,
+    SENTINEL,
+    STAFF_DAY,
+)
 
 # The audit columns whose values are listed. Every other column comes from the group's newest row.
 CHANGE_COLUMNS = ("action_name", "from_value", "to_value")
 # An export's own row number. It is no part of the data, so it is neither a key nor merged.
 SOURCE_ID = "ID"
 
+_PERSON = ("staff_name", "organisation_group", "payroll_group")
+
 
 def merge_clock_days(history: DataFrame) -> DataFrame:
     """One row per staff member and day; null is a key value like any other.
@@ -36,19 +50,30 @@ def merge_clock_days(history: DataFrame) -> DataFrame:
     Repeated rows count once. Name and groups come from the first named row, or else the last row. Distinct
     punch lists, and all comments, are joined in arrival order. Columns beyond the declared ones are dropped.
     """
-    person = F.struct("staff_name", "organisation_group", "payroll_group")
-    # A named row without a comment adds nothing to an earlier one with the same punches, whatever its name.
-    stands_alone = has_text("comment_text") | ~has_text("staff_name")
-    entries = history.groupBy(*STAFF_DAY, "clockings", "comment_text", F.when(stands_alone, person)).agg(
-        F.min("seq").alias("seq"), F.min_by(person, "seq").alias("person")
-    )
-    seq = F.col("seq")
-    days = entries.groupBy(*STAFF_DAY).agg(
-        first_named(F.col("person"), F.col("person.staff_name"), seq).alias("person"),
-        concat_distinct(F.col("clockings"), seq).alias("clockings"),
-        concat_all(F.col("comment_text"), seq).alias("comment_text"),
+    return merge_by_key(history.select(*CLOCK_HISTORY.names), STAFF_DAY, _merge_versions, _condense_versions)
+
+
+def _merge_versions(versions: DataFrame) -> DataFrame:
+    listed = in_order("seq", has_text("staff_name").alias("is_named"), *_PERSON, "clockings", "comment_text")
+    days = distinct_rows(versions).groupBy(*STAFF_DAY).agg(listed.alias("versions"))
+    return days.withColumn("person", first_named("versions")).select(
+        "person.staff_name",
+        "staff_no",
+        "person.organisation_group",
+        "person.payroll_group",
+        "work_date",
+        concat_distinct("versions.clockings").alias("clockings"),
+        concat_all("versions.comment_text").alias("comment_text"),
     )
-    return days.select("*", "person.*").select(*CLOCK_DAYS.names)
+
+
+def _condense_versions(versions: DataFrame) -> DataFrame:
+    """Of the rows without a comment, only the first and last with the same punches can show, named or not."""
+    comment_no = F.when(has_text("comment_text"), F.col("seq"))
+    version = F.struct(*versions.columns)
+    alike = distinct_rows(versions).groupBy(*STAFF_DAY, "clockings", has_text("staff_name"), comment_no)
+    ends = alike.agg(F.array_distinct(F.array(F.min_by(version, "seq"), F.max_by(version, "seq"))).alias("ends"))
+    return ends.select(F.inline_outer("ends"))
 
 
 def merge_audit_groups(history: DataFrame) -> DataFrame:
@@ -56,7 +81,7 @@ def merge_audit_groups(history: DataFrame) -> DataFrame:
 
     Rows without a work day or staff id are dropped. Columns beyond the declared ones pass through.
     """
-    merged = merge_by_available_keys(history.drop(*FISCAL_WEEK)).drop("first_seq")
+    merged = merge_by_available_keys(history.drop("row_num", *FISCAL_WEEK)).drop("first_seq")
     extras = [quoted(name) for name in merged.columns if name not in AUDIT_GROUPS.names]
     return merged.withColumns(fiscal_columns("item_date")).select(*AUDIT_GROUPS.names, *extras)
 
@@ -84,40 +109,53 @@ def merge_by_available_keys(audits: DataFrame) -> DataFrame:
     offers no key at all is left unmerged.
     """
     audits = audits.drop(SOURCE_ID)
-    keys = available_keys(audits)
-    columns = value_columns(audits)
-    rows = fill_sentinel(audits)
-    if not keys:
-        return rows.select(*map(quoted, columns), F.col("seq").alias("first_seq"))
-
-    group = [quoted(name) for name in keys]
-    listed = [name for name in CHANGE_COLUMNS if name in columns]
-    action_day = F.col("action_time").try_cast("date") if "action_time" in columns else F.lit(None)
-    position = F.col("_position")
-    carried = [_from_newest_row(name, position) for name in columns if name not in keys + listed]
-
-    # One entry per listed cell. The first is kept even when it is missing, so that no group gets lost.
-    cells = (
-        rows.dropna(subset=group)
-        .withColumn("_position", newest_first(action_day, F.col("seq")))
-        .select("*", F.posexplode_outer(F.array(*listed).cast("array<string>")).alias("_column", "_value"))
-        .where(~((F.col("_column") > 0) & F.col("_value").eqNullSafe(SENTINEL)))
-    )
-    entries = cells.groupBy(*group, "_column", "_value").agg(
-        F.min("_position").alias("_position"), F.min("seq").alias("seq"), *carried
-    )
-    lists = [
-        concat_changes(F.when(F.col("_column") == index, F.col("_value")), position).alias(f"_{name}")
-        for index, name in enumerate(listed)
-    ]
-    merged = entries.groupBy(*group).agg(F.min("seq").alias("first_seq"), *carried, *lists)
-    merged = merged.withColumns({name: F.col(f"_{name}") for name in listed})
-    if "action_time" in columns:
-        merged = merged.withColumn("action_time", at_midnight(action_day))
-    return merged.select(*map(quoted, columns), "first_seq")
-
-
-def _from_newest_row(name: str, position: Column) -> Column:
-    if name == "action_time":
-        return F.max(F.col(name).try_cast("date")).alias(name)
-    return F.min_by(quoted(name), position).alias(name)
+    keys, columns = available_keys(audits), value_columns(audits)
+    rows = fill_sentinel(audits).withColumn("first_seq", F.col("seq"))
+    if keys:
+        groups = _AuditGroups(keys, columns)
+        shuffle_keys = AUDITED_DAY if set(AUDITED_DAY) <= set(keys) else keys
+        rows = merge_by_key(groups.loggings(rows), shuffle_keys, groups.merge, groups.condense)
+    return rows.select(*map(quoted, columns), "first_seq")
+
+
+@dataclass(frozen=True)
+class _AuditGroups:
+    """The steps that merge an audit table with these ``columns`` by those of them that are ``keys``."""
+
+    keys: list[str]
+    columns: list[str]
+
+    def loggings(self, audits: DataFrame) -> DataFrame:
+        """The rows that belong to a group. The listed columns are copied, because they may be keys as well."""
+        lines = {line: F.col(name).cast("string") for name, line in self._lines.items()}
+        return audits.dropna(subset=[quoted(key) for key in self.keys]).withColumns(lines)
+
+    def condense(self, loggings: DataFrame) -> DataFrame:
+        """One row for each distinct value of each listed column, placed where that value is newest."""
+        cells = loggings.withColumn("_column", F.explode(F.lit(list(CHANGE_COLUMNS))))
+        lines = [F.when(F.col("_column") == name, F.col(line)).alias(line) for name, line in self._lines.items()]
+        newest = F.min_by("seq", newest_first(self._action_day, F.col("seq"))).alias("seq")
+        return cells.groupBy(*map(quoted, self.keys), *lines).agg(newest, *self._unlisted_cells())
+
+    def merge(self, loggings: DataFrame) -> DataFrame:
+        changes = in_order(age(self._action_day), "seq", *self._lines.values()).alias("_changes")
+        groups = loggings.groupBy(*map(quoted, self.keys)).agg(changes, *self._unlisted_cells())
+        cells = {name: concat_changes(f"_changes.{line}") for name, line in self._lines.items()}
+        return groups.withColumns(cells | {"action_time": at_midnight(self._action_day)})
+
+    @property
+    def _lines(self) -> dict[str, str]:
+        return {name: f"_{name}" for name in CHANGE_COLUMNS if name in self.columns}
+
+    @property
+    def _action_day(self) -> Column:
+        return (F.col("action_time") if "action_time" in self.columns else F.lit(None)).try_cast("date")
+
+    def _unlisted_cells(self) -> list[Column]:
+        def from_newest_row(name: str) -> Column:
+            if name == "action_time":
+                return F.max(self._action_day)
+            return F.min_by(quoted(name), newest_first(self._action_day, F.col("seq")))
+
+        others = [name for name in self.columns if name not in (*self.keys, *CHANGE_COLUMNS)]
+        return [F.min("first_seq").alias("first_seq"), *(from_newest_row(name).alias(name) for name in others)]

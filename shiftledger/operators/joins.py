@@ -25,9 +25,11 @@ def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def key_code(keys: Sequence[str]) -> Column:
-    """A 64-bit hash of the key columns, in which null counts as the sentinel, as it does in merged audits."""
-    return F.xxhash64(*(F.expr(f"coalesce(string({quoted(key)}), '{SENTINEL}')") for key in keys))
+def key_code(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns, in which null text counts as the sentinel, as it does in merged audits."""
+    types = dict(rows.dtypes)
+    values = [f"coalesce({quoted(key)}, '{SENTINEL}')" if types[key] == "string" else quoted(key) for key in keys]
+    return F.expr(f"xxhash64({', '.join(values)})")
 
 
 class KeySet:
@@ -49,7 +51,7 @@ class KeySet:
         return self._join(rows, keys, "left_anti")
 
     def _join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        return join_on_values(rows.withColumn("_code", key_code(keys)), self._codes, ["_code"], how).drop("_code")
+        return join_on_values(rows.withColumn("_code", key_code(rows, keys)), self._codes, ["_code"], how).drop("_code")
 
 
 def neighbouring_days(asked: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:

@@ -33,12 +33,11 @@ def join_report(audit_groups: DataFrame, clock_days: DataFrame, lookup: DataFram
     """For each audited staff day: the punches, who changed what, the fiscal week and the manager path.
 
     No row comes twice. Clock days are unique already, so making the two narrow inputs distinct is enough
-    and the wide joined rows need no shuffle of their own. The lookup meets the clock side, where even a
-    shared badge has only one row per day.
+    and the wide joined rows need no shuffle of their own.
     """
     reported = [name for name in AUDIT_GROUPS.names if name != "subject_name"]
     actions = audit_groups.select(*reported).distinct()
-    return match_staff_days(actions, attach_lookup(clock_days, lookup)).select(*REPORT.names)
+    return attach_lookup(match_staff_days(actions, clock_days), lookup).select(*REPORT.names)
 
 
 def report_from_histories(audits: DataFrame, clockings: DataFrame, lookup: DataFrame) -> DataFrame:

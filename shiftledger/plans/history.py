@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.feeds import AUDITS, FEEDS, Feed, Transform
+from shiftledger.feeds import AUDITS, FEEDS, Feed
 from shiftledger.functions.dates import fiscal_year
 from shiftledger.operators.cleaning import clean_export, since
 from shiftledger.operators.dedup import distinct_rows, fingerprint_rows, keep_latest, unseen_rows
 from shiftledger.operators.ordering import number_rows
+from shiftledger.operators.skew import Transform
+from shiftledger.schemas import FISCAL_WEEK
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
@@ -32,13 +34,13 @@ class HistoryNotes:
 
     Attributes:
         distinct: No row is stored twice.
-        next_seq: The first ``seq`` after all that were ever stored. It is known once the history was distinct.
+        next_seq: The first ``seq`` after all that were ever stored. None until some job has looked.
         archived_before: The ISO day before which rows have gone to the archive, and must not load again.
         stream_start: The ``seq`` at which the rows of the running stream begin.
     """
 
     distinct: bool = False
-    next_seq: int = 0
+    next_seq: int | None = None
     archived_before: str = date.min.isoformat()
     stream_start: int | None = None
 
@@ -46,6 +48,15 @@ class HistoryNotes:
     def of(cls, table: Table) -> HistoryNotes:
         return cls(**table.notes.get("history", {}))
 
+    @classmethod
+    def completed(cls, table: Table) -> HistoryNotes:
+        """The notes with a ``next_seq``, for which a history that came from elsewhere has to be read once."""
+        notes = cls.of(table)
+        if notes.next_seq is not None:
+            return notes
+        last_seq = table.read().agg(F.max("seq")).first()[0] if table.exists() else None
+        return replace(notes, distinct=True, next_seq=0) if last_seq is None else replace(notes, next_seq=last_seq + 1)
+
     def changed(self, **changes) -> dict:
         """The notes to write with the table."""
         return {"history": asdict(replace(self, **changes))}
@@ -71,22 +82,27 @@ def dedup_table(table: Table, derive: Transform | None = None) -> DedupReport:
 
     For a history this also gathers the files of many small loads into few large ones.
     """
-    rows, notes = table.read(), HistoryNotes.of(table)
-    before, last_seq = rows.agg(F.count("*"), F.max("seq" if "seq" in rows.columns else F.lit(None))).first()
-    next_seq = notes.next_seq if last_seq is None else max(notes.next_seq, last_seq + 1)
+    rows, before = table.read(), table.count()
     distinct = distinct_rows(rows.drop("row_num"))
-    table.replace(derive(distinct) if derive else distinct, notes.changed(distinct=True, next_seq=next_seq))
+    table.replace(derive(distinct) if derive else distinct, HistoryNotes.of(table).changed(distinct=True))
     after = table.count()
     report = DedupReport(table.name, before, after, before - after, "row_num" in rows.columns)
     log.info("%s", report)
     return report
 
 
-def settle_history(store: Store, feed: Feed) -> int:
-    """Bring a history that is not known to be distinct into stored form. Returns the repeats removed."""
-    history = store.history(feed)
-    is_new = not history.exists() or (history.loads() and not history.count())
-    return 0 if is_new or HistoryNotes.of(history).distinct else dedup_table(history, feed.derive).rows_removed
+def append_and_dedup(history: History, feed: Feed, rows: DataFrame, first_new_seq: int, notes: Mapping) -> int:
+    """Append cleaned ``rows`` to a history that may hold repeats, and return how many of them it lacked.
+
+    Stored and arriving rows are made distinct together, so the history is shuffled and written only once.
+    """
+    both = rows.unionByName(delivered_columns(history), allowMissingColumns=True)
+    return history.rewrite_and_append(feed.derive(distinct_rows(both)), F.col("seq") >= first_new_seq, notes)
+
+
+def delivered_columns(history: History) -> DataFrame:
+    """The stored rows without the columns that follow from the others or were left behind."""
+    return history.read().drop("row_num", *FISCAL_WEEK)
 
 
 def append_once(table: History, rows: DataFrame, identity: Sequence[str] | None = None) -> int:
@@ -109,7 +125,7 @@ def archive_before(store: Store, feed: Feed, cutoff: date) -> int:
     them archived and only finishes the move. Later loads leave out the archived days, should exports resend them.
     """
     history, day = store.history(feed), F.col(feed.day)
-    rows, notes = history.read(), HistoryNotes.of(history)
+    rows, notes = history.read(), HistoryNotes.completed(history)
     closed = rows.where(day.isNull() | (day < F.lit(cutoff)))
     if closed.isEmpty():
         return 0

@@ -20,7 +20,7 @@ from shiftledger.operators.cleaning import clean_export, is_malformed, malformed
 from shiftledger.operators.dedup import distinct_rows, first_arrivals, unseen_rows, value_columns
 from shiftledger.operators.joins import BROADCAST_CODES, KeySet, join_on_values, key_code
 from shiftledger.operators.ordering import number_rows
-from shiftledger.plans.history import HistoryNotes, append_once, settle_history
+from shiftledger.plans.history import HistoryNotes, append_and_dedup, append_once, delivered_columns
 from shiftledger.schemas import CLOCK_HISTORY, CUTOFF, STAFF_DAY
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 # A batch whose ``seq`` values lie further apart is renumbered, so that it does not use up the 64 bits.
 _WIDEST_SEQ_SPAN = 2**48
 # A batch counts as small if the history has this many rows for each of its own.
-_SMALL_BATCH_ONE_IN = 20
+_SMALL_BATCH_ONE_IN = 8
 
 
 class MalformedDateError(ValueError):
@@ -115,28 +115,37 @@ def stored_candidates(history: History, batch: Batch, rows: DataFrame, columns:
     stored = history.read(batch.days)
     if batch.rows_kept > min(BROADCAST_CODES, history.count() // _SMALL_BATCH_ONE_IN):
         return stored
-    return KeySet(rows.select(key_code(columns)), batch.rows_kept).keep(stored, columns)
+    return KeySet(rows.select(key_code(rows, columns)), batch.rows_kept).keep(stored, columns)
 
 
-def new_rows(history: History, batch: Batch, rows: DataFrame, *, overtaking: bool = False) -> DataFrame:
-    """The distinct ones of the batch's cleaned ``rows`` that the history lacks, in stored form.
+def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mapping, *, overtaking: bool = False) -> int:
+    """Append the distinct ones of the batch's cleaned ``rows`` that the history lacks, and return their number."""
+    compared = _compared_columns(batch.feed, rows)
+    stored = stored_candidates(history, batch, rows, compared)
+    if compared == value_columns(rows):
+        unseen = first_arrivals(rows, stored, overtaking=overtaking)
+    else:
+        unseen = unseen_rows(distinct_rows(rows), stored, compared)
+    return history.append(batch.feed.derive(unseen), notes)
 
-    Only the declared columns decide whether a row is stored already. Were further columns compared too,
-    every old row would load again on the day that the export gains one.
-    """
-    feed = batch.feed
-    declared = [name for name in value_columns(rows) if name in feed.history_schema.names]
-    stored = stored_candidates(history, batch, rows, declared)
-    if declared == value_columns(rows):
-        return feed.derive(first_arrivals(rows, stored, overtaking=overtaking))
-    return feed.derive(unseen_rows(distinct_rows(rows), stored, declared))
+
+def adopt_and_append(history: History, batch: Batch, rows: DataFrame, first_new_seq: int, notes: Mapping) -> int:
+    """Like ``append_unseen``, for a history that is not yet known to be free of repeats. It loses them."""
+    compared = _compared_columns(batch.feed, rows)
+    if {*rows.columns, *delivered_columns(history).columns} != {"seq", *compared}:
+        rows = unseen_rows(rows, stored_candidates(history, batch, rows, compared), compared)
+    return append_and_dedup(history, batch.feed, rows, first_new_seq, notes)
+
+
+def _compared_columns(feed: Feed, rows: DataFrame) -> list[str]:
+    """Were undeclared columns compared too, every old row would load again on the day that the export gains one."""
+    return [name for name in value_columns(rows) if name in feed.history_schema.names]
 
 
 def load_batch(store: Store, batch: Batch) -> LoadReport:
     """Append the batch's unseen rows after all stored rows, keeping their order."""
-    removed = settle_history(store, batch.feed)
     history = store.history(batch.feed)
-    notes = HistoryNotes.of(history)
+    notes, rows_before = HistoryNotes.completed(history), history.count()
 
     start, span = notes.next_seq, batch.last_seq - batch.first_seq + 1
     if span <= _WIDEST_SEQ_SPAN:
@@ -146,7 +155,11 @@ def load_batch(store: Store, batch: Batch) -> LoadReport:
         rows, span = numbered.withColumn("seq", F.col("_arrival")).drop("_arrival"), batch.rows_kept
 
     loaded = notes.changed(distinct=True, next_seq=start + span, stream_start=None)
-    appended = history.append(new_rows(history, batch, rows), loaded)
+    if notes.distinct:
+        appended = append_unseen(history, batch, rows, loaded)
+    else:
+        appended = adopt_and_append(history, batch, rows, start, loaded)
+    removed = rows_before + appended - history.count()
     report = LoadReport(history.name, batch.rows_read, batch.rows_malformed, batch.rows_kept, appended, removed, start)
     log.info("%s", report)
     return report

@@ -63,11 +63,11 @@ class Derivation:
         return True
 
     def _rebuild_touched(self, seen: Mapping[str, int], now: Mapping[str, int], announce: Announce | None) -> None:
-        arrivals = [
-            source.since(seen[source.name]).select(source.layout.column, key_code(keys)).toDF("day", "code")
-            for source, keys in self.sources.items()
-        ]
-        arrived = reduce(DataFrame.union, arrivals)
+        def arrivals(source: History) -> DataFrame:
+            rows = source.since(seen[source.name])
+            return rows.select(source.layout.column, key_code(rows, self.sources[source])).toDF("day", "code")
+
+        arrived = reduce(DataFrame.union, map(arrivals, self.sources))
         rows_per_day = dict(arrived.groupBy("day").count().collect())
         days, touched = rows_per_day.keys(), KeySet(arrived.select("code"), sum(rows_per_day.values()))
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.feeds import FEEDS, Feed
-from shiftledger.functions.columns import quoted
 from shiftledger.functions.dates import parse_short_date
-from shiftledger.operators.cleaning import is_malformed, since
-from shiftledger.operators.dedup import unseen_rows
+from shiftledger.operators.cleaning import clean_export, is_malformed
+from shiftledger.operators.dedup import distinct_rows, unseen_rows
 from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.ordering import number_rows
-from shiftledger.plans.history import HistoryNotes, append_once, settle_history
+from shiftledger.plans.history import HistoryNotes, append_and_dedup, append_once
 from shiftledger.plans.load import inspect_batch, live_cutoff
 from shiftledger.schemas import CUTOFF, NUMBER, TEXT, schema
 from shiftledger.session import materialize, side_by_side
@@ -57,14 +56,12 @@ def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
     )
     loaded = F.col("malformed_rows") == 0
 
-    settle_history(store, feed)
     history, batch = store.history(feed), inspect_batch(feed, raw, cutoff)
     accepted = join_on_values(raw, verdicts.where(~loaded).select("export_id"), ["export_id"], "left_anti")
-    cleaned = since(feed.typed(accepted), feed.day, cutoff)
-    values = [quoted(name) for name in cleaned.columns if name not in ("export_id", "seq")]
-    first_seen = cleaned.groupBy(*values).agg(F.min(F.struct("export_id", "seq")).alias("_arrival"))
+    cleaned = clean_export(feed, accepted.withColumn("seq", F.struct("export_id", "seq")), cutoff)
+    first_seen = distinct_rows(cleaned).withColumnRenamed("seq", "_arrival")
     unseen = unseen_rows(first_seen, history.read(batch.days))
-    notes = HistoryNotes.of(history)
+    notes = HistoryNotes.completed(history)
     appended = number_rows(unseen, ["_arrival"], "seq", start=notes.next_seq)
 
     credits = appended.groupBy("_arrival.export_id").agg(F.count("*").alias("rows_appended"))
@@ -78,7 +75,9 @@ def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
     )
     append_once(load_ledger(store, feed), ledger.select(*LEDGER.names), ["export_id", "status"])
     replayed = notes.changed(distinct=True, next_seq=notes.next_seq + batch.rows_kept, stream_start=None)
-    return history.append(feed.derive(appended.drop("_arrival")), replayed)
+    if notes.distinct:
+        return history.append(feed.derive(appended.drop("_arrival")), replayed)
+    return append_and_dedup(history, feed, appended.drop("_arrival"), notes.next_seq, replayed)
 
 
 def replay_exports(spark: SparkSession, data_dir: str) -> DataFrame:

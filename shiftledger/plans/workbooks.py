@@ -30,7 +30,7 @@ from shiftledger.sources.workbooks import (
     export_rows,
     extra_columns,
     sheet_cells,
-    sheet_rows,
+    sheet_chunks,
 )
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def read_folder(
         for feed in feeds:
             if feed.kind not in present:
                 raise FileNotFoundError(f"No file in {folder} has {feed.keyword!r} in its name.")
-    sheets = materialize(sheet_rows(number_files(exports, first_only), folder))
+    sheets = materialize(sheet_chunks(number_files(exports, first_only), folder))
     list_refused_files(store, check_files(sheets))
     return sheets
 
@@ -80,14 +80,14 @@ def select_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null cell of every delivered export, whatever columns the workbooks have."""
     files = delivered_files(Dataset(spark, data_dir).landing_files)
-    return sheet_cells(sheet_rows(files.where(is_export()).select("file_id", "file_bytes")))
+    return sheet_cells(sheet_chunks(files.where(is_export()).select("file_id", "file_bytes")))
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each export is a readable workbook with the right headers, before anything is loaded."""
     data = Dataset(spark, data_dir)
     exports = export_files(delivered_files(data.landing_files).select("file_id", "file_name", "file_bytes"))
-    checked = materialize(check_files(sheet_rows(exports)))
+    checked = materialize(check_files(sheet_chunks(exports)))
     list_refused_files(data.new_store(), checked)
     return checked.select(*_VERDICT)
 

@@ -6,13 +6,13 @@ schema and with the notes that one job leaves for the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shiftledger.functions.columns import quoted
 from shiftledger.schemas import DAY, NUMBER
@@ -46,12 +46,13 @@ class Layout:
     def folders_of(self, days: Days) -> set[date | None]:
         return {day and _FIRST_DAY_OF[self.period](day) for day in days}
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, *outer_folders: str) -> None:
         """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
         if self.period:
             rows = rows.withColumn(self.folder, F.trunc(self.column, self.period))
-        arranged = rows.hint("rebalance", self.folder).sortWithinPartitions(self.folder, self.column)
-        arranged.write.parquet(path, partitionBy=self.folder)
+        folders = [*outer_folders, self.folder]
+        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, self.column)
+        arranged.write.parquet(path, partitionBy=folders)
 
 
 @dataclass(frozen=True)
@@ -154,19 +155,21 @@ class Table:
         self, rows: DataFrame, path: str, layout: Layout | None, notes: Mapping | None, kept: Description | None = None
     ) -> None:
         """Write ``rows`` and the description that the table has with them and the ``kept`` rows."""
-        columns = _widened(self._declared, kept.schema if kept else StructType(), rows.schema)
-        rows = rows.to(StructType([column for column in columns if column.name in rows.columns]))
+        rows, columns = self._conformed(rows, kept.schema if kept else ())
         if layout:
             layout.write(rows, path)
         else:
             rows.write.parquet(path)
-        description = {
-            "schema": columns.jsonValue(),
-            "notes": dict(notes or {}),
-            "folder": layout and layout.folder,
-            "rows": self._rows_with(path, rows.schema, kept),
-        }
-        self._files.write_json(f"{path}/{_DESCRIPTION}", description)
+        row_count = self._rows_with(path, rows.schema, kept)
+        self._describe(path, Description(columns, notes or {}, layout and layout.folder, row_count))
+
+    def _conformed(self, rows: DataFrame, kept: Iterable[StructField]) -> tuple[DataFrame, StructType]:
+        """``rows`` with the table's column order and types, and its columns with the ``kept`` ones."""
+        columns = _widened(self._declared, StructType(list(kept)), rows.schema)
+        return rows.to(StructType([column for column in columns if column.name in rows.columns])), columns
+
+    def _describe(self, path: str, description: Description) -> None:
+        self._files.write_json(f"{path}/{_DESCRIPTION}", vars(description) | {"schema": description.schema.jsonValue()})
 
     def _rows_with(self, path: str, columns: StructType, kept: Description | None) -> int | None:
         """The row count to record with a write, for a kind of table that keeps one."""
@@ -223,7 +226,7 @@ class History(Table):
 
     def since(self, load_no: int) -> DataFrame:
         """The rows of the loads after ``load_no``."""
-        return self._scan(folders=F.col("load_no") > load_no)
+        return self._scan(folders=F.col("load_no") > load_no) if self.loads() else self.read().limit(0)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Add ``rows`` as a new load and return how many they were."""
@@ -235,6 +238,20 @@ class History(Table):
         self._staging.add(draft, f"load_no={self.last_load + 1}")
         return self.count() - (before.rows if before else 0)
 
+    def rewrite_and_append(self, rows: DataFrame, is_new: Column, notes: Mapping) -> int:
+        """In one write, store ``rows`` as all that the table holds, and return how many of them are new.
+
+        Those form a new load. The others stand for the earlier loads and take the number of the last of them.
+        """
+        last, draft = self.last_load, self._staging.new_draft()
+        rows, columns = self._conformed(rows, (column for column in self.read().schema if column.name in rows.columns))
+        self.layout.write(rows.withColumn("load_no", F.when(is_new, last + 1).otherwise(last)), draft, "load_no")
+        description = Description(columns, notes, self.layout.folder, self._rows_with(draft, columns, None))
+        self._describe(f"{draft}/load_no={last + 1}", description)
+        self._before_publish(self, "append")
+        self._staging.swap_whole(draft)
+        return self.since(last).count()
+
     def _replace(self, kind: str, rows: DataFrame, notes: Mapping | None, layout: Layout | None) -> None:
         draft = self._staging.new_draft()
         self._write(rows, f"{draft}/load_no={self.last_load + 1}", self.layout, notes)

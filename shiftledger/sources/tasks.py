@@ -23,10 +23,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
+_ROWS_PER_CHUNK = 50
 _UNSAFE_IN_NAMES = str.maketrans({"%": "%25", "/": "%2F", "\0": "%00"})
 _SAVED_FILE = re.compile(r"part=[^/]+/file_id=(-?[0-9]+)/([^/]+)\Z")
 _LISTING = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
 _TEXTS = pa.list_(pa.string())
+_SHEET_ROWS = pa.list_(pa.struct({"data_row": pa.int64(), "cells": _TEXTS}))
+
+SHEET_CHUNK = pa.schema({"is_first": pa.bool_(), "headers": _TEXTS, "data_rows": pa.int64(), "rows": _SHEET_ROWS})
 
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -67,7 +71,7 @@ def read_sheets(
 ) -> Iterator[pa.RecordBatch]:
     """Decode one file at a time, from its ``file_bytes`` or, given a ``folder``, from its ``path`` in there.
 
-    The other input columns are repeated on each of the file's rows.
+    The other input columns are repeated on each of the file's chunks.
     """
     system, root = open_folder(folder) if folder else (None, None)
     source = "path" if folder else "file_bytes"
@@ -79,36 +83,33 @@ def read_sheets(
             return stream.read()
 
     for batch in batches:
-        files, records = batch.drop_columns([source]), []
+        files, indexes, chunks, size = batch.drop_columns([source]), [], [], 0
         for index, cell in enumerate(batch.column(source)):
-            for record in _records(xlsx.first_sheet(content(cell)), null_markers):
-                records.append((index, *record))
-                if len(records) == _ROWS_PER_BATCH:
-                    yield _as_batch(files, records)
-                    records = []
-        if records:
-            yield _as_batch(files, records)
-
-
-def _records(sheet: dict[int, list[str | None]] | None, null_markers: Collection[str]) -> Iterator[tuple]:
+            for chunk in _chunks(xlsx.first_sheet(content(cell)), null_markers):
+                indexes.append(index)
+                chunks.append(chunk)
+                size += len(chunk["rows"])
+                if size >= _ROWS_PER_BATCH:
+                    yield _as_batch(files.take(indexes), chunks)
+                    indexes, chunks, size = [], [], 0
+        if chunks:
+            yield _as_batch(files.take(indexes), chunks)
+
+
+def _chunks(sheet: dict[int, list[str | None]] | None, null_markers: Collection[str]) -> Iterator[dict]:
     if sheet is None:
-        yield None, 0, None, None
+        yield {"is_first": True, "rows": []}
         return
-    headers, data_rows = sheet.pop(1, []), 0
+    headers, rows = sheet.pop(1, []), []
     for number, texts in sheet.items():
         cells = [None if text in null_markers else text for text in texts]
         if any(cells):
-            data_rows += 1
-            yield headers, number - 1, cells, None
-    yield headers, 0, None, data_rows
-
-
-def _as_batch(files: pa.RecordBatch, records: list[tuple]) -> pa.RecordBatch:
-    indexes, headers, data_row, cells, data_rows = zip(*records)
-    return (
-        files.take(pa.array(indexes))
-        .append_column("headers", pa.array(headers, _TEXTS))
-        .append_column("data_row", pa.array(data_row, pa.int64()))
-        .append_column("cells", pa.array(cells, _TEXTS))
-        .append_column("data_rows", pa.array(data_rows, pa.int64()))
-    )
+            rows.append((number - 1, cells))
+    for start in range(0, len(rows) or 1, _ROWS_PER_CHUNK):
+        chunk = rows[start : start + _ROWS_PER_CHUNK]
+        yield {"is_first": start == 0, "headers": headers, "data_rows": len(rows), "rows": chunk}
+
+
+def _as_batch(files: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:
+    decoded = pa.RecordBatch.from_pylist(chunks, SHEET_CHUNK)
+    return pa.record_batch([*files.columns, *decoded.columns], [*files.column_names, *decoded.column_names])

@@ -7,13 +7,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.cleaning import PROVENANCE
-from shiftledger.schemas import NUMBER, TEXT, schema
 from shiftledger.session import spread, task_count
-from shiftledger.sources.tasks import read_sheets
+from shiftledger.sources.tasks import SHEET_CHUNK, read_sheets
 from shiftledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS
 
 # The cell texts that spreadsheet tools write for a missing value.
@@ -21,28 +21,27 @@ NULL_MARKERS = frozenset(
     "NA,N/A,n/a,#NA,#N/A,#N/A N/A,<NA>,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
 )
 
-_SHEET_COLUMNS = schema(headers=ArrayType(TEXT), data_row=NUMBER, cells=ArrayType(TEXT), data_rows=NUMBER)
 
-
-def sheet_rows(
+def sheet_chunks(
     files: DataFrame, folder: str | None = None, null_markers: Collection[str] = NULL_MARKERS
 ) -> DataFrame:
     """Decode the first sheet of every file, from ``file_bytes`` or from its ``path`` within ``folder``.
 
-    Each sheet row with a value gives one row with its ``cells``, the file's ``headers`` and its ``data_row``
-    number. Every file also gives one row with ``data_row`` 0 and the count of its ``data_rows``; there,
-    null ``headers`` mean that the file is no readable workbook.
+    A file gives one chunk, marked ``is_first``, or several. Each has the file's ``headers``, its count of
+    ``data_rows`` and a few dozen of its ``rows``, so that headers are matched once per chunk and not once per
+    row. Null ``headers`` mean that the file is no readable workbook.
     """
     carried = files.drop("path" if folder else "file_bytes").schema
     # Rows that only name a file look tiny to Spark, so their number of tasks has to be asked for.
     tasks = files.repartition(task_count(files.sparkSession)) if folder else spread(files)
     decode = partial(read_sheets, folder=folder, null_markers=null_markers)
-    return tasks.mapInArrow(decode, StructType([*carried, *_SHEET_COLUMNS]))
+    return tasks.mapInArrow(decode, StructType([*carried, *from_arrow_schema(SHEET_CHUNK)]))
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per non-null cell, with its place in the sheet and the header above it."""
-    cells = sheets.select("file_id", "data_row", "headers", F.posexplode("cells").alias("index", "cell_text"))
+    rows = sheets.select("file_id", "headers", F.inline("rows"))
+    cells = rows.select("file_id", "data_row", "headers", F.posexplode("cells").alias("index", "cell_text"))
     return cells.where(F.col("cell_text").isNotNull()).select(
         "file_id",
         "data_row",
@@ -69,7 +68,7 @@ def check_files(sheets: DataFrame) -> DataFrame:
         "missing_headers": F.array_join(F.sort_array(missing), ","),
         "extra_headers": F.array_join(F.sort_array(F.array_except(names, required)), ","),
     }
-    return sheets.where(F.col("data_row") == 0).withColumns(verdict).drop("headers", "data_row", "cells")
+    return sheets.where("is_first").withColumns(verdict).drop("is_first", "headers", "rows")
 
 
 def export_rows(feed: Feed, sheets: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
@@ -78,15 +77,19 @@ def export_rows(feed: Feed, sheets: DataFrame, extras: Mapping[str, str] | None
     ``sheets`` must carry ``file_no``, which with the row number gives the arrival order ``seq``. ``extras``
     maps further headers to the columns that they fill; each such column records its header as metadata.
     """
+    extras = extras or {}
+    headers = [*feed.headers, *extras]
+    places = F.transform(F.lit(headers), lambda header: (F.array_position("_names", header) - 1).cast("int"))
 
     def cell(header: str) -> Column:
-        return F.get("cells", (F.array_position("_names", header) - 1).cast("int"))
+        return F.expr(f"get(cells, _places[{headers.index(header)}])")
 
-    return _valid_sheets(feed, sheets.where(F.col("data_row") > 0)).select(
+    rows = _valid_sheets(feed, sheets).withColumn("_places", places).select("*", F.inline("rows"))
+    return rows.select(
         (F.col("file_no") * MAX_ROWS + F.col("data_row")).alias("seq"),
         "file_id",
         *(cell(header).alias(name) for header, name in feed.headers.items()),
-        *(cell(header).alias(name, metadata={"header": header}) for header, name in (extras or {}).items()),
+        *(cell(header).alias(name, metadata={"header": header}) for header, name in extras.items()),
     )
 
 
@@ -103,7 +106,7 @@ def discover_extra_columns(
     It is the header itself unless Spark, which ignores case, would take that for another column.
     """
     further = F.array_except(F.array_compact("_names"), F.lit(list(feed.headers)))
-    found = _valid_sheets(feed, sheets.where(F.col("data_row") == 0)).select(F.explode(further)).distinct()
+    found = _valid_sheets(feed, sheets.where("is_first")).select(F.explode(further)).distinct()
     headers = sorted(row[0] for row in found.take(MAX_COLUMNS + 1))
     if len(headers) > MAX_COLUMNS:
         raise ValueError(f"The {feed.kind} workbooks have more different headers than a table can have columns.")
@@ -129,7 +132,7 @@ def _free_name(header: str, taken: Iterable[str]) -> str:
 
 
 def _valid_sheets(feed: Feed, sheets: DataFrame) -> DataFrame:
-    """Every row carries its file's headers, so valid files are told from others without a join."""
+    """Every chunk carries its file's headers, so valid files are told from others without a join."""
     named = sheets.where(F.col("kind") == feed.kind).withColumn(
         "_names", _normalized_headers(F.lit(feed.header_space))
     )

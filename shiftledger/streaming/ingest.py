@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.feeds import AUDITS, CLOCKINGS, Feed
-from shiftledger.plans.history import HistoryNotes, settle_history
-from shiftledger.plans.load import Batch, inspect_batch, live_cutoff, new_rows, quarantine_malformed
+from shiftledger.plans.history import HistoryNotes
+from shiftledger.plans.load import (
+    Batch,
+    adopt_and_append,
+    append_unseen,
+    inspect_batch,
+    live_cutoff,
+    quarantine_malformed,
+)
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
@@ -39,10 +46,7 @@ def _append_in_stream_order(store: Store, batch: Batch, first_seq: int, exact_or
     if not batch.rows_kept:
         return 0
     history = store.history(batch.feed)
-    if HistoryNotes.of(history).stream_start is None:
-        settle_history(store, batch.feed)
-
-    notes = HistoryNotes.of(history)
+    notes = HistoryNotes.completed(history)
     is_first = notes.stream_start is None
     start = notes.next_seq if is_first else notes.stream_start
     overtaking = exact_order and batch.first_seq - first_seq + start < notes.next_seq
@@ -52,7 +56,9 @@ def _append_in_stream_order(store: Store, batch: Batch, first_seq: int, exact_or
         next_seq=max(notes.next_seq, batch.last_seq - first_seq + start + 1),
         stream_start=start,
     )
-    return history.append(new_rows(history, batch, rows, overtaking=overtaking), streamed)
+    if is_first and not notes.distinct:
+        return adopt_and_append(history, batch, rows, start, streamed)
+    return append_unseen(history, batch, rows, streamed, overtaking=overtaking)
 
 
 def start_ingest(
@@ -83,7 +89,6 @@ def stream_ingest_clockings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_rows(data: Dataset, feed: Feed) -> DataFrame:
     store, export = data.new_store(feed), data.export(feed)
-    settle_history(store, feed)
     history, first_seq = store.history(feed), lowest_seq(export)
     stored_before = history.last_load
     replay_as_streams([export], lambda raw: start_ingest(store, feed, raw, first_seq=first_seq))

@@ -17,7 +17,7 @@ from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.landing import delivered_files, export_files
 from shiftledger.sources.store import Store
 from shiftledger.sources.table import History
-from shiftledger.sources.workbooks import check_files, export_rows, sheet_rows
+from shiftledger.sources.workbooks import check_files, export_rows, sheet_chunks
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 FILE_LEDGER = schema(
@@ -61,7 +61,7 @@ def start_landing(store: Store, files: DataFrame, *, every: str | None = None) -
     def load(batch: DataFrame) -> None:
         exports = export_files(delivered_files(batch)).select("file_id", "kind", "uploaded_at", "file_bytes")
         numbered = number_rows(exports, ["uploaded_at", "file_id"], "file_no", within=["kind"])
-        sheets = materialize(sheet_rows(numbered.drop("uploaded_at")))
+        sheets = materialize(sheet_chunks(numbered.drop("uploaded_at")))
         load_exports(store, {feed: export_rows(feed, sheets) for feed in FEEDS})
         append_once(file_ledger(store), ledger_entries(sheets), ["file_id", "kind"])
 

@@ -69,7 +69,8 @@ def test_changes_between_two_versions(table):
 @pytest.mark.parametrize("size", [2, joins.BROADCAST_CODES + 1])
 def test_a_key_set_is_broadcast_only_up_to_its_limit(spark, table, size):
     rows = table("key", [(None,), ("null",), ("",), ("a",), ("a",)])
-    keys = joins.KeySet(table("key", [(None,), ("a",)]).select(joins.key_code(["key"])), size)
+    batch = table("key", [(None,), ("a",)])
+    keys = joins.KeySet(batch.select(joins.key_code(batch, ["key"])), size)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert ("Broadcast" in plan_of(keys.keep(rows, ["key"]))) == (size <= joins.BROADCAST_CODES)
