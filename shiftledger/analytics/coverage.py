@@ -11,11 +11,10 @@ from shiftledger.schemas import AUDITED_DAY, STAFF_DAY
 from shiftledger.sources.dataset import Dataset
 
 
-def reconcile_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_overlap_by_day(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """Per work day: the staff that the report keeps, and those it loses for want of an audit or a clocking."""
-    data = Dataset(spark, data_dir)
-    both = data.clockings.select(*STAFF_DAY, F.lit(True).alias("is_clocking")).union(
-        data.audits.select(*AUDITED_DAY, F.lit(False))
+    both = clockings.select(*STAFF_DAY, F.lit(True).alias("is_clocking")).union(
+        audits.select(*AUDITED_DAY, F.lit(False))
     )
     staff_days = both.groupBy(*STAFF_DAY).agg(
         F.count_if("is_clocking").alias("clock_rows"), F.count_if(~F.col("is_clocking")).alias("audit_rows")
@@ -38,11 +37,16 @@ def reconcile_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audits_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit rows that never reach the report, with the reason and the nearest day the person did clock."""
+def reconcile_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``staff_overlap_by_day`` of the two histories in ``data_dir``."""
     data = Dataset(spark, data_dir)
-    audits = data.audits.select("seq", *AUDITED_DAY)
-    clocked = data.clockings.select(*STAFF_DAY).toDF(*AUDITED_DAY).dropna().distinct()
+    return staff_overlap_by_day(data.audits, data.clockings)
+
+
+def unmatched_audits(audits: DataFrame, clockings: DataFrame) -> DataFrame:
+    """The audit rows that never reach the report, with the reason and the nearest day the person did clock."""
+    audits = audits.select("seq", *AUDITED_DAY)
+    clocked = clockings.select(*STAFF_DAY).toDF(*AUDITED_DAY).dropna().distinct()
     around = join_on_values(audits, neighbouring_days(audits, clocked, *AUDITED_DAY), AUDITED_DAY)
 
     day, before, after = F.col("item_date"), F.col("before.item_date"), F.col("after.item_date")
@@ -56,23 +60,28 @@ def audits_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("seq", *AUDITED_DAY, reason.alias("reason"), nearest.alias("nearest_work_date"))
 
 
-def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff whose line-manager path is missing or ambiguous, for the lookup's owners to fix."""
+def audits_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``unmatched_audits`` of the two histories in ``data_dir``."""
     data = Dataset(spark, data_dir)
+    return unmatched_audits(data.audits, data.clockings)
+
+
+def path_problems(clockings: DataFrame, manager_paths: DataFrame) -> DataFrame:
+    """The staff whose line-manager path is missing or ambiguous, for the lookup's owners to fix."""
     staff = (
-        data.clockings.dropna(subset="staff_no")
+        clockings.dropna(subset="staff_no")
         .groupBy("staff_no")
         .agg(F.count_distinct("work_date").alias("days_affected"))
         .withColumn("employee_id", as_text(F.col("staff_no")))
     )
     filed = (
-        data.manager_paths.select("employee_id", "lm_path")
+        manager_paths.select("employee_id", "lm_path")
         .distinct()
         .groupBy("employee_id")
         .agg(F.count("*").alias("path_count"), F.bool_or(has_text("lm_path")).alias("has_path"))
     )
     unpadded = F.ltrim(F.trim("employee_id"), F.lit("0"))
-    similar = data.manager_paths.select(unpadded.alias("employee_id"), F.lit(True).alias("has_similar")).distinct()
+    similar = manager_paths.select(unpadded.alias("employee_id"), F.lit(True).alias("has_similar")).distinct()
     problem = (
         F.when(F.col("path_count") > 1, "several_paths")
         .when(F.col("path_count") == 1, F.when(~F.col("has_path"), "blank_path"))
@@ -86,3 +95,9 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("staff_no", problem.alias("problem"), "path_count", "days_affected")
         .dropna(subset="problem")
     )
+
+
+def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path_problems`` of the clock history and the lookup in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return path_problems(data.clockings, data.manager_paths)

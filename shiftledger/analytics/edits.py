@@ -21,11 +21,11 @@ REVIEW_ONE_IN = 20
 _COUNTED_ACTIONS = {"adds": "Add", "edits": "Edit", "deletes": "Delete", "approvals": "Approve"}
 
 
-def actor_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_activity(audits: DataFrame) -> DataFrame:
     """What each actor did per fiscal week, by kind of action, including changes to their own punches."""
     action = F.col("action_name")
     return (
-        distinct_rows(Dataset(spark, data_dir).audits.dropna(subset="item_date"))
+        distinct_rows(audits.dropna(subset="item_date"))
         .withColumns(fiscal_columns("item_date"))
         .groupBy("actor", *FISCAL_WEEK)
         .agg(
@@ -37,12 +37,17 @@ def actor_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def edit_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``weekly_activity`` of the audit history in ``data_dir``."""
+    return weekly_activity(Dataset(spark, data_dir).audits)
+
+
+def edit_delays(audits: DataFrame) -> DataFrame:
     """How many days after the work day punches get changed, per week and kind of change.
 
     The percentiles are exact. They are read off a count per delay, so no week's rows are ever sorted.
     """
-    changes = Dataset(spark, data_dir).audits.where(is_punch_change()).dropna(subset=["item_date", "action_time"])
+    changes = audits.where(is_punch_change()).dropna(subset=["item_date", "action_time"])
     week_start = F.trunc("item_date", "week").alias("week_start")
     days_later = F.datediff("action_time", "item_date").cast("bigint").alias("delay")
     histogram = distinct_rows(changes).groupBy(week_start, "action_name", days_later).count()
@@ -64,11 +69,16 @@ def edit_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def changes_after_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``edit_delays`` of the audit history in ``data_dir``."""
+    return edit_delays(Dataset(spark, data_dir).audits)
+
+
+def late_changes(audits: DataFrame) -> DataFrame:
     """The people whose punches were changed after the fiscal year had closed, for payroll corrections."""
     day = F.col("item_date")
     days_late = F.datediff("action_time", fiscal_year_end(day)).cast("bigint")
-    late = Dataset(spark, data_dir).audits.dropna(subset="cascade_id").where(is_punch_change() & (days_late > 0))
+    late = audits.dropna(subset="cascade_id").where(is_punch_change() & (days_late > 0))
     return (
         distinct_rows(late)
         .groupBy("cascade_id", fiscal_year(day).alias("financial_year"))
@@ -81,12 +91,16 @@ def changes_after_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unapproved_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def changes_after_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``late_changes`` of the audit history in ``data_dir``."""
+    return late_changes(Dataset(spark, data_dir).audits)
+
+
+def unapproved_days(audits: DataFrame) -> DataFrame:
     """The staff days whose last punch change was not followed by an approval."""
     moment = F.struct("action_time", "seq")
     days = (
-        Dataset(spark, data_dir)
-        .audits.dropna(subset=AUDITED_DAY)
+        audits.dropna(subset=AUDITED_DAY)
         .where(is_punch_change() | (F.col("action_name") == "Approve"))
         .groupBy(*AUDITED_DAY)
         .agg(
@@ -103,9 +117,14 @@ def unapproved_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contested_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapproved_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``unapproved_days`` of the audit history in ``data_dir``."""
+    return unapproved_days(Dataset(spark, data_dir).audits)
+
+
+def contested_days(audits: DataFrame) -> DataFrame:
     """The staff days whose punches two or more people changed, with those people, most recent first."""
-    changes = Dataset(spark, data_dir).audits.dropna(subset=AUDITED_DAY).where(is_punch_change())
+    changes = audits.dropna(subset=AUDITED_DAY).where(is_punch_change())
     actors = (
         changes.where(~F.col("actor").isin("", SENTINEL))
         .groupBy(*AUDITED_DAY, "actor")
@@ -123,10 +142,15 @@ def contested_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.where("actor_count > 1")
 
 
-def punch_minutes_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+def contested_staff_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``contested_days`` of the audit history in ``data_dir``."""
+    return contested_days(Dataset(spark, data_dir).audits)
+
+
+def minutes_moved(audits: DataFrame) -> DataFrame:
     """How many minutes each actor moved punches earlier or later, per month. A re-saved edit counts once."""
     old, new = F.col("from_value"), F.col("to_value")
-    edits = Dataset(spark, data_dir).audits.where((F.col("action_name") == "Edit") & is_punch(old) & is_punch(new))
+    edits = audits.where((F.col("action_name") == "Edit") & is_punch(old) & is_punch(new))
     move = punch_move(old, new)
     return (
         distinct_rows(edits.dropna(subset="item_date").drop("action_time"))
@@ -140,13 +164,17 @@ def punch_minutes_moved(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_edited_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def punch_minutes_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``minutes_moved`` of the audit history in ``data_dir``."""
+    return minutes_moved(Dataset(spark, data_dir).audits)
+
+
+def most_edited(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """The five people in each organisation group whose punches were changed on the most days."""
-    data = Dataset(spark, data_dir)
-    days = data.clockings.select("organisation_group", *STAFF_DAY).dropna().distinct()
+    days = clockings.select("organisation_group", *STAFF_DAY).dropna().distinct()
     most_first = Window.partitionBy("organisation_group").orderBy(F.desc("changed_days"), "staff_no")
     return (
-        mark_changed_days(days, data.audits)
+        mark_changed_days(days, audits)
         .groupBy("organisation_group", "staff_no")
         .agg(F.count_if("changed").alias("changed_days"), F.count("*").alias("clocked_days"))
         .where("changed_days > 0")
@@ -156,11 +184,22 @@ def top_edited_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sample_audits_for_review(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def top_edited_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``most_edited`` of the two histories in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return most_edited(data.audits, data.clockings)
+
+
+def spot_checks(audits: DataFrame, seed: int = 0) -> DataFrame:
     """Exactly one in twenty, rounded up, of each actor's punch changes. The same seed draws the same ones."""
-    changes = distinct_rows(Dataset(spark, data_dir).audits.where(is_punch_change())).select("seq", "actor")
+    changes = distinct_rows(audits.where(is_punch_change())).select("seq", "actor")
     shuffled = number_rows(changes, [F.xxhash64(F.lit(seed), "seq"), "seq"], "draw", within=["actor"])
     sizes = shuffled.groupBy("actor").agg(
         F.count("*").alias("population"), F.ceil(F.count("*") / REVIEW_ONE_IN).alias("sample_size")
     )
     return join_on_values(shuffled, sizes, ["actor"], "inner").where("draw <= sample_size").drop("draw")
+
+
+def sample_audits_for_review(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """``spot_checks`` of the audit history in ``data_dir``."""
+    return spot_checks(Dataset(spark, data_dir).audits, seed)

@@ -30,10 +30,10 @@ PREMIUM_PERIODS = {
 }
 
 
-def daily_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def timesheet(clockings: DataFrame) -> DataFrame:
     """Each staff day's first and last punch, the minutes worked, and the minutes of break in between."""
     day = F.col("work_date")
-    return worked_days(Dataset(spark, data_dir).clockings).select(
+    return worked_days(clockings).select(
         *STAFF_DAY,
         "punch_count",
         at_minute(day, F.col("first_offset")).alias("first_punch"),
@@ -43,11 +43,16 @@ def daily_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``timesheet`` of the clock history in ``data_dir``."""
+    return timesheet(Dataset(spark, data_dir).clockings)
+
+
+def payroll_weeks(clockings: DataFrame) -> DataFrame:
     """Time worked per person and fiscal week, with overtime and the days whose punches do not pair up."""
     worked = F.sum(worked_minutes("steps"))
     return (
-        worked_days(Dataset(spark, data_dir).clockings)
+        worked_days(clockings)
         .withColumns(fiscal_columns("work_date"))
         .groupBy("staff_no", *FISCAL_WEEK)
         .agg(
@@ -59,13 +64,18 @@ def weekly_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``payroll_weeks`` of the clock history in ``data_dir``."""
+    return payroll_weeks(Dataset(spark, data_dir).clockings)
+
+
+def rolling_averages(clockings: DataFrame) -> DataFrame:
     """Each person's average working week over the last 17 calendar weeks, flagged above 48 hours.
 
     Weeks off count with no minutes, but weeks before the person's first do not count.
     """
     weeks = (
-        worked_days(Dataset(spark, data_dir).clockings)
+        worked_days(clockings)
         .groupBy("staff_no", F.trunc("work_date", "week").alias("week_start"))
         .agg(F.sum(worked_minutes("steps")).alias("worked_minutes"))
     )
@@ -83,7 +93,12 @@ def rolling_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rolling_averages`` of the clock history in ``data_dir``."""
+    return rolling_averages(Dataset(spark, data_dir).clockings)
+
+
+def staffing_levels(clockings: DataFrame) -> DataFrame:
     """How many people each organisation group had clocked in during each clock hour, and for how long.
 
     Each stint first learns up to which hour the person's earlier stints have counted them. The hourly rows
@@ -93,7 +108,7 @@ def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     last_hour = F.floor((end - 1) / 60)
     earlier = Window.partitionBy("staff_no", "organisation_group").orderBy(start)
     hours = (
-        stints(Dataset(spark, data_dir).clockings)
+        stints(clockings)
         .withColumn("counted_until", F.max(last_hour).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("hour", F.explode(F.sequence(F.floor(start / 60), last_hour)))
     )
@@ -105,7 +120,12 @@ def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("organisation_group", hour_start.alias("hour_start"), "staff_count", "staff_minutes")
 
 
-def unsocial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``staffing_levels`` of the clock history in ``data_dir``."""
+    return staffing_levels(Dataset(spark, data_dir).clockings)
+
+
+def premium_minutes(clockings: DataFrame) -> DataFrame:
     """The minutes that earn a premium, per person and fiscal week: from 23:00 to 06:00, and at weekends.
 
     A weekend night counts as both. Weeks with neither are left out.
@@ -119,7 +139,7 @@ def unsocial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum(passed_by("end") - passed_by("start"))
 
     return (
-        stints(Dataset(spark, data_dir).clockings)
+        stints(clockings)
         .withColumns(fiscal_columns("work_date"))
         .groupBy("staff_no", *FISCAL_WEEK)
         .agg(
@@ -130,13 +150,18 @@ def unsocial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsocial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``premium_minutes`` of the clock history in ``data_dir``."""
+    return premium_minutes(Dataset(spark, data_dir).clockings)
+
+
+def days_without_break(clockings: DataFrame) -> DataFrame:
     """The days of over six hours' work without a break of twenty minutes, among days whose punches pair up.
 
     Many people never clock their breaks, so only those who do on most of their long days are listed.
     """
     days = (
-        worked_days(Dataset(spark, data_dir).clockings)
+        worked_days(clockings)
         .where("complete")
         .select(
             *STAFF_DAY,
@@ -149,13 +174,18 @@ def missed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("is_listed", missed & (share_missed < 0.5)).where("is_listed").drop("is_listed")
 
 
-def short_rest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``days_without_break`` of the clock history in ``data_dir``."""
+    return days_without_break(Dataset(spark, data_dir).clockings)
+
+
+def short_rests(clockings: DataFrame) -> DataFrame:
     """The shifts that began less than eleven hours after the person's previous shift is known to have ended."""
     by_day = Window.partitionBy("staff_no").orderBy("work_date")
     previous_day = F.lag("work_date").over(by_day)
     previous_end = F.lag(F.when(F.col("complete"), F.col("last_offset"))).over(by_day)
     days_apart = F.datediff("work_date", previous_day).cast("bigint")
-    rests = worked_days(Dataset(spark, data_dir).clockings).select(
+    rests = worked_days(clockings).select(
         *STAFF_DAY,
         previous_day.alias("previous_work_date"),
         (days_apart * MINUTES_PER_DAY + F.col("first_offset") - previous_end).alias("rest_minutes"),
@@ -163,9 +193,14 @@ def short_rest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rests.where(F.col("rest_minutes") < MINIMUM_REST_MINUTES)
 
 
-def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_rest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``short_rests`` of the clock history in ``data_dir``."""
+    return short_rests(Dataset(spark, data_dir).clockings)
+
+
+def streaks(clockings: DataFrame) -> DataFrame:
     """Each person's runs of consecutive days attended, and the days off before each run."""
-    attended = punched_versions(Dataset(spark, data_dir).clockings).select(*STAFF_DAY).distinct()
+    attended = punched_versions(clockings).select(*STAFF_DAY).distinct()
     by_day = Window.partitionBy("staff_no").orderBy("work_date")
     days = attended.withColumns(
         {
@@ -183,15 +218,19 @@ def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.drop("run")
 
 
-def absence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``streaks`` of the clock history in ``data_dir``."""
+    return streaks(Dataset(spark, data_dir).clockings)
+
+
+def bradford_factors(clockings: DataFrame) -> DataFrame:
     """Each person's absences per fiscal year, with the Bradford factor: spells squared times days.
 
     An absence is a recorded staff day of which no version has any clockings. A spell runs on, over days without
     a record, until the person attends again or the year ends. Many short spells score far above one long one.
     """
     days = (
-        Dataset(spark, data_dir)
-        .clockings.dropna(subset=STAFF_DAY)
+        clockings.dropna(subset=STAFF_DAY)
         .groupBy(*STAFF_DAY)
         .agg(F.bool_and(~has_text("clockings")).alias("absent"))
         .withColumn("financial_year", fiscal_year("work_date"))
@@ -206,3 +245,8 @@ def absence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("staff_no", "financial_year")
         .agg(spells.alias("spells"), absent_days.alias("absent_days"), (spells * spells * absent_days).alias("score"))
     )
+
+
+def absence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``bradford_factors`` of the clock history in ``data_dir``."""
+    return bradford_factors(Dataset(spark, data_dir).clockings)

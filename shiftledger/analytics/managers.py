@@ -25,15 +25,14 @@ def line_managers(paths: DataFrame) -> DataFrame:
     return above.where(F.col("manager_id") != "").distinct()
 
 
-def edit_rate_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_rates(audits: DataFrame, clockings: DataFrame, manager_paths: DataFrame) -> DataFrame:
     """For every manager at any level: the share of their people's clocked days on which punches were changed."""
-    data = Dataset(spark, data_dir)
-    days = mark_changed_days(data.clockings.select(*STAFF_DAY).dropna().distinct(), data.audits)
+    days = mark_changed_days(clockings.select(*STAFF_DAY).dropna().distinct(), audits)
     staff = days.groupBy(as_text(F.col("staff_no")).alias("employee_id")).agg(
         F.count("*").alias("clocked_days"), F.count_if("changed").alias("changed_days")
     )
     return (
-        line_managers(data.manager_paths)
+        line_managers(manager_paths)
         .join(staff, "employee_id")
         .groupBy("manager_id")
         .agg(
@@ -45,24 +44,29 @@ def edit_rate_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def changes_outside_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_rate_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``change_rates`` of the two histories and the lookup in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return change_rates(data.audits, data.clockings, data.manager_paths)
+
+
+def outside_changes(audits: DataFrame, clockings: DataFrame, manager_paths: DataFrame) -> DataFrame:
     """Who changed the punches of someone whom they do not manage at any level, and how often.
 
     The trail only names its actors, so an actor counts as every staff id that was ever recorded under that
     name. People without a line manager in the lookup cannot be judged and are left out.
     """
-    data = Dataset(spark, data_dir)
-    changes = data.audits.where(is_punch_change() & ~F.col("actor").isin("", SENTINEL))
+    changes = audits.where(is_punch_change() & ~F.col("actor").isin("", SENTINEL))
     pairs = (
         distinct_rows(changes)
         .groupBy("actor", "cascade_id")
         .agg(F.count("*").alias("changes"), F.min("item_date").alias("first_day"), F.max("item_date").alias("last_day"))
     )
-    spellings = recorded_names(data.clockings, data.audits).distinct()
+    spellings = recorded_names(clockings, audits).distinct()
     names = spellings.select(as_text(F.col("staff_no")).alias("manager_id"), comparable_name("name").alias("name"))
     asked = pairs.withColumns({"employee_id": as_text(F.col("cascade_id")), "name": comparable_name("actor")})
     return (
-        asked.join(line_managers(data.manager_paths), "employee_id")
+        asked.join(line_managers(manager_paths), "employee_id")
         .join(names.distinct().withColumn("is_actor", F.lit(True)), ["manager_id", "name"], "left")
         .groupBy(*pairs.columns)
         .agg(F.count("is_actor").alias("matches"))
@@ -71,11 +75,16 @@ def changes_outside_line(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_manager_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def changes_outside_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``outside_changes`` of the two histories and the lookup in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return outside_changes(data.audits, data.clockings, data.manager_paths)
+
+
+def stale_paths(manager_paths: DataFrame) -> DataFrame:
     """The stored paths that disagree with the chain of direct managers, or whose chain runs in a loop."""
     stored = (
-        Dataset(spark, data_dir)
-        .manager_paths.where(F.col("employee_id").isNotNull() & (F.col("lm_path") != ""))
+        manager_paths.where(F.col("employee_id").isNotNull() & (F.col("lm_path") != ""))
         .groupBy(F.col("employee_id").alias("node"))
         .agg(F.min("lm_path").alias("stored_path"))
     )
@@ -89,14 +98,18 @@ def stale_manager_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_manager_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stale_paths`` of the lookup in ``data_dir``."""
+    return stale_paths(Dataset(spark, data_dir).manager_paths)
+
+
+def spans_of_control(manager_paths: DataFrame) -> DataFrame:
     """How many people each manager has under them, and how many levels deep, by direct links alone.
 
     Most people have one manager and manage nobody. They are counted as that manager's team and left out of
     the search, which then only covers the managers and the few who report to several.
     """
-    paths = Dataset(spark, data_dir).manager_paths
-    links = paths.select(F.col("employee_id").alias("source"), direct_manager("lm_path").alias("target"))
+    links = manager_paths.select(F.col("employee_id").alias("source"), direct_manager("lm_path").alias("target"))
     links = links.where("target != '' and source != target").distinct()
     degrees = links.select(F.explode(F.array("source", "target")).alias("source")).groupBy("source").count()
     links = materialize(links.join(degrees, "source").withColumn("in_team", F.col("count") == 1))
@@ -119,3 +132,8 @@ def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         (team + F.coalesce("people", F.lit(0))).alias("all_reports"),
         F.greatest("depth", team_levels).alias("levels"),
     )
+
+
+def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``spans_of_control`` of the lookup in ``data_dir``."""
+    return spans_of_control(Dataset(spark, data_dir).manager_paths)

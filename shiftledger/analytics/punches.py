@@ -15,7 +15,7 @@ from shiftledger.sources.dataset import Dataset
 SUSPICIOUS_MATCHING_DAYS = 5
 
 
-def punch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def punch_faults(clockings: DataFrame) -> DataFrame:
     """The staff days whose latest punches are still invalid, unpaired or doubled, once per problem."""
     faults = {
         "invalid_piece": piece_count("clockings") - F.col("punch_count"),
@@ -24,24 +24,28 @@ def punch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     by_problem = F.explode(F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values())))
     return (
-        current_versions(Dataset(spark, data_dir).clockings)
+        current_versions(clockings)
         .select(*STAFF_DAY, by_problem.alias("problem", "occurrences"), "seq", "clockings")
         .where("occurrences > 0")
     )
 
 
-def unaudited_punch_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+def punch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``punch_faults`` of the clock history in ``data_dir``."""
+    return punch_faults(Dataset(spark, data_dir).clockings)
+
+
+def unaudited_removals(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """The staff days that lost a punch between versions although no edit or deletion of it was logged.
 
     Both histories are reduced to one row per staff day and time of day, of which a day has 1440 at most.
     """
-    data = Dataset(spark, data_dir)
     # A version without any valid punch stays, with a null one, because it can be the current version.
-    listed = punched_versions(data.clockings).select(
+    listed = punched_versions(clockings).select(
         *STAFF_DAY, F.explode_outer(valid_punches("clockings")).alias("punch"), "seq"
     )
     logged = (
-        as_staff_days(data.audits)
+        as_staff_days(audits)
         .where(F.col("action_name").isin("Edit", "Delete") & is_punch(F.col("from_value")))
         .select(*STAFF_DAY, F.col("from_value").alias("punch"), F.lit(True).alias("logged"))
     )
@@ -63,18 +67,23 @@ def unaudited_punch_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unaudited_punch_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``unaudited_removals`` of the two histories in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return unaudited_removals(data.audits, data.clockings)
+
+
+def trail_disagreements(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """The punches on which the audit trail and a staff day's current version disagree, so that pay may be wrong.
 
     The last change that names a punch decides, by action day with nulls first and then by ``seq``. ``problem``
     is ``not_added`` if it set the punch and the version lacks it, and ``not_removed`` the other way round.
     """
-    data = Dataset(spark, data_dir)
     action, moment = F.col("action_name"), F.struct("action_time", "seq", "sets")
     named = {False: F.when(action != "Add", F.col("from_value")), True: F.when(action != "Delete", F.col("to_value"))}
     effects = [F.struct(F.lit(sets).alias("sets"), punch.alias("punch")) for sets, punch in named.items()]
     last_changes = (
-        as_staff_days(data.audits.where(is_punch_change()))
+        as_staff_days(audits.where(is_punch_change()))
         .select(*STAFF_DAY, "action_time", "seq", F.inline(F.array(*effects)))
         .where(is_punch(F.col("punch")))
         .groupBy(*STAFF_DAY, "punch")
@@ -83,15 +92,21 @@ def unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     is_listed = F.array_contains(F.split("clockings", " "), F.col("punch"))
     problem = F.when(F.col("sets"), "not_added").otherwise("not_removed")
     return (
-        last_changes.join(current_versions(data.clockings), list(STAFF_DAY))
+        last_changes.join(current_versions(clockings), list(STAFF_DAY))
         .where(F.col("sets") != is_listed)
         .select(*STAFF_DAY, "punch", problem.alias("problem"), "change_seq")
     )
 
 
-def matching_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trail_disagreements`` of the two histories in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return trail_disagreements(data.audits, data.clockings)
+
+
+def suspected_pairs(clockings: DataFrame) -> DataFrame:
     """Pairs of colleagues with identical punches on five days or more, a sign that one clocks for the other."""
-    versions = Dataset(spark, data_dir).clockings.dropna(subset=[*STAFF_DAY, "organisation_group"])
+    versions = clockings.dropna(subset=[*STAFF_DAY, "organisation_group"])
     pairs = frequent_matches(
         versions.where(F.col("clockings").contains(" ")),
         owner="staff_no",
@@ -100,3 +115,8 @@ def matching_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         min_days=SUSPICIOUS_MATCHING_DAYS,
     )
     return pairs.withColumnsRenamed({"lower": "staff_a", "higher": "staff_b"})
+
+
+def matching_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``suspected_pairs`` of the clock history in ``data_dir``."""
+    return suspected_pairs(Dataset(spark, data_dir).clockings)

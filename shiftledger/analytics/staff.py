@@ -15,10 +15,9 @@ from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 
 
-def staff_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_conflicts(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """The ids recorded under several names, which split their audit groups, each with its commonest name."""
-    data = Dataset(spark, data_dir)
-    named = recorded_names(data.clockings, data.audits).where(F.trim("name") != "")
+    named = recorded_names(clockings, audits).where(F.trim("name") != "")
     spellings = named.groupBy("staff_no", "name").count()
     staff = spellings.groupBy("staff_no").agg(
         F.count("*").alias("spellings"),
@@ -29,11 +28,17 @@ def staff_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.where("spellings > 1")
 
 
-def suggest_missing_staff_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name_conflicts`` of the two histories in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return name_conflicts(data.audits, data.clockings)
+
+
+def id_suggestions(clockings: DataFrame) -> DataFrame:
     """For each named clocking without an id: the id with the nearest name in the same organisation group."""
     person = ["organisation_group", "name"]
     name = comparable_name("staff_name").alias("name")
-    named = Dataset(spark, data_dir).clockings.where(F.trim("staff_name") != "")
+    named = clockings.where(F.trim("staff_name") != "")
     spellings = named.select("organisation_group", "staff_name", "staff_no").dropna(subset="organisation_group")
     people = materialize(spellings.distinct().select("organisation_group", name, "staff_no"))
     known = people.dropna(subset="staff_no")
@@ -53,10 +58,14 @@ def suggest_missing_staff_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_values(unnumbered, suggestions, person).drop(*person).fillna({"candidate_count": 0})
 
 
-def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_missing_staff_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id_suggestions`` of the clock history in ``data_dir``."""
+    return id_suggestions(Dataset(spark, data_dir).clockings)
+
+
+def identities(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """Staff ids linked through shared names, across rehires and name changes, into probable persons."""
-    data = Dataset(spark, data_dir)
-    spellings = recorded_names(data.clockings, data.audits).distinct()
+    spellings = recorded_names(clockings, audits).distinct()
     names = materialize(spellings.withColumn("name", comparable_name("name")))
 
     # Linking each holder of a name to its lowest holder connects them all without pairing them up.
@@ -71,6 +80,12 @@ def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_values(clustered, sizes, ["cluster_id"]).fillna({"cluster_size": 1})
 
 
+def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``identities`` of the two histories in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return identities(data.audits, data.clockings)
+
+
 def daily_attributes(clockings: DataFrame, *attributes: str) -> DataFrame:
     """Each staff day with the ``attributes`` of its last row that has them all, as the struct ``held``."""
     complete = clockings.dropna(subset=[*STAFF_DAY, *attributes])
@@ -96,16 +111,21 @@ def staff_group_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells(Dataset(spark, data_dir).clockings, "organisation_group", "payroll_group")
 
 
-def audits_with_group_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def groups_as_of(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """Each audit with the organisation group its subject was in on the work day and on the day of the action."""
-    data = Dataset(spark, data_dir)
     groups = {"item_date": "group_on_work_day", "action_time": "group_on_action_day"}
-    asked = data.audits.select("cascade_id", F.explode(F.array(*groups))).toDF(*STAFF_DAY)
-    around = neighbouring_days(asked, daily_attributes(data.clockings, "organisation_group"), *STAFF_DAY)
+    asked = audits.select("cascade_id", F.explode(F.array(*groups))).toDF(*STAFF_DAY)
+    around = neighbouring_days(asked, daily_attributes(clockings, "organisation_group"), *STAFF_DAY)
     answers = materialize(around.select(*STAFF_DAY, "before.held.organisation_group"))
 
-    placed = data.audits
+    placed = audits
     for day, group in groups.items():
         placed = placed.join(answers.toDF("cascade_id", day, group), ["cascade_id", day], "left")
     moved = F.expr("group_on_work_day != group_on_action_day").eqNullSafe(True)
     return placed.select("seq", "cascade_id", *groups.values(), moved.alias("moved"))
+
+
+def audits_with_group_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``groups_as_of`` of the two histories in ``data_dir``."""
+    data = Dataset(spark, data_dir)
+    return groups_as_of(data.audits, data.clockings)

@@ -32,16 +32,11 @@ def daily_staff_sketches(clockings: DataFrame) -> DataFrame:
     return days.agg(F.hll_sketch_agg("staff_no", _SKETCH_LOG_SIZE).alias("staff"))
 
 
-def approx_staff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct staff per payroll group and month, per group, and overall, from stored daily sketches."""
-    data = Dataset(spark, data_dir)
-    sketches = data.new_store().table("daily_staff_sketches")
-    sketches.replace(daily_staff_sketches(data.clockings))
-
+def staff_count_estimates(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct staff per payroll group and month, per group, and overall, from daily sketches alone."""
     level = F.when(F.grouping("payroll_group") == 1, "total").when(F.grouping("month_start") == 1, "group")
     return (
-        sketches.read()
-        .withColumn("month_start", F.trunc("work_date", "month"))
+        sketches.withColumn("month_start", F.trunc("work_date", "month"))
         .rollup("payroll_group", "month_start")
         .agg(
             level.otherwise("month").alias("rollup_level"),
@@ -52,13 +47,21 @@ def approx_staff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_staff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily sketches of the clock history in ``data_dir``, and return their ``staff_count_estimates``."""
+    data = Dataset(spark, data_dir)
+    sketches = data.new_store().table("daily_staff_sketches")
+    sketches.replace(daily_staff_sketches(data.clockings))
+    return staff_count_estimates(sketches.read())
+
+
+def shift_length_quantiles(clockings: DataFrame) -> DataFrame:
     """Estimated typical and extreme minutes worked on complete days, per payroll group."""
     fractions = [percent / 100 for percent in SHIFT_PERCENTILES]
     estimates = F.percentile_approx(worked_minutes("steps"), fractions, _PERCENTILE_ACCURACY)
     percents = F.lit(list(SHIFT_PERCENTILES)).cast("array<bigint>")
     return (
-        worked_days(Dataset(spark, data_dir).clockings)
+        worked_days(clockings)
         .where("complete")
         .groupBy("payroll_group")
         .agg(F.count("*").alias("staff_days"), F.map_from_arrays(percents, estimates).alias("estimates"))
@@ -67,17 +70,27 @@ def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def frequent_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``shift_length_quantiles`` of the clock history in ``data_dir``."""
+    return shift_length_quantiles(Dataset(spark, data_dir).clockings)
+
+
+def common_comments(clockings: DataFrame) -> DataFrame:
     """The comments that make up 0.5% or more of all comments, as candidates for standard reason codes.
 
     The counts are exact. Common comments are combined before the shuffle, so a sketch would save little.
     """
     comment = F.lower(F.trim("comment_text")).alias("comment_text")
-    comments = Dataset(spark, data_dir).clockings.where(F.trim("comment_text") != "")
+    comments = clockings.where(F.trim("comment_text") != "")
     counts = comments.groupBy(comment).agg(F.count("*").alias("count_estimate"))
     return counts.where(F.col("count_estimate") * FREQUENT_ONE_IN >= comments.count())
 
 
+def frequent_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``common_comments`` of the clock history in ``data_dir``."""
+    return common_comments(Dataset(spark, data_dir).clockings)
+
+
 def summarize_seen_rows(summary: Table, clockings: DataFrame, room_for: int | None = None) -> None:
     """Store a Bloom filter of the given clock rows, sized for twice their number unless told otherwise."""
     shape = BloomFilter.for_rows(CLOCK_DAYS.names, room_for or 2 * clockings.count())

@@ -27,9 +27,9 @@ def _latest_earlier(asking: DataFrame, offering: DataFrame, keys: list[str]) ->
     return with_previous(both, keys, ["seq", "offers"], "offer").where("not offers")
 
 
-def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverts(audits: DataFrame) -> DataFrame:
     """Each edit that put a punch back, paired with the latest earlier edit that it undid."""
-    edits = distinct_rows(_edits(Dataset(spark, data_dir).audits).where("from_value != to_value"))
+    edits = distinct_rows(_edits(audits).where("from_value != to_value"))
     reversed_edits = edits.select(
         *AUDITED_DAY,
         F.col("to_value").alias("from_value"),
@@ -47,9 +47,14 @@ def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trace_edit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reverts`` of the audit history in ``data_dir``."""
+    return reverts(Dataset(spark, data_dir).audits)
+
+
+def edit_chains(audits: DataFrame) -> DataFrame:
     """Every edit traced back, through the edits that produced its old value, to the value it started from."""
-    edits = distinct_rows(_edits(Dataset(spark, data_dir).audits).select("seq", *_EDIT))
+    edits = distinct_rows(_edits(audits).select("seq", *_EDIT))
     edit = F.struct("seq", "from_value")
     results = edits.select(*AUDITED_DAY, F.col("to_value").alias("from_value"), "seq", edit.alias("offer"))
     linked = materialize(
@@ -70,9 +75,14 @@ def trace_edit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mutual_edit_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_edit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``edit_chains`` of the audit history in ``data_dir``."""
+    return edit_chains(Dataset(spark, data_dir).audits)
+
+
+def edit_rings(audits: DataFrame) -> DataFrame:
     """The circles of people who change one another's punches, directly or through others."""
-    changes = Dataset(spark, data_dir).audits.where(is_punch_change())
+    changes = audits.where(is_punch_change())
     named = changes.select(F.col("actor").alias("source"), F.col("subject_name").alias("target"))
     links = materialize(named.where("source != '' and target != '' and source != target").distinct())
 
@@ -80,3 +90,8 @@ def mutual_edit_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     members = inside.groupBy(F.col("source").alias("person"), "component").agg(F.count("*").alias("members_changed"))
     rings = members.groupBy("component").agg(F.min("person").alias("ring_id"), F.count("*").alias("ring_size"))
     return join_on_values(members, rings, ["component"]).select("person", "ring_id", "ring_size", "members_changed")
+
+
+def mutual_edit_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``edit_rings`` of the audit history in ``data_dir``."""
+    return edit_rings(Dataset(spark, data_dir).audits)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -10,17 +11,20 @@ from collections.abc import Sequence
 from dataclasses import asdict, fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.feeds import FEEDS
+from shiftledger.operators.cleaning import since
 from shiftledger.plans.daily import RunOptions, run_daily
-from shiftledger.plans.history import archive_before, dedup_table
+from shiftledger.plans.history import archive_before, dedup_table, delivered_columns
+from shiftledger.plans.migrate import import_history, read_lookup, under_headers
 from shiftledger.plans.verify import outdated_days
 from shiftledger.schemas import CUTOFF
 from shiftledger.session import build_session
 from shiftledger.sources.extracts import publish_extracts
 from shiftledger.sources.store import Store
 from shiftledger.sources.table import Table
+from shiftledger.streaming.merged import start_reporting
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,6 +41,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
     return asdict(run_daily(Store(spark, options.store), options.landing, options.lookup, chosen))
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """keep the report current from two folders in which raw export rows arrive as Parquet"""
+    store, lookup = Store(spark, options.store), read_lookup(spark, options.lookup)
+    raw = [spark.readStream.schema(feed.export_schema).parquet(getattr(options, feed.table)) for feed in FEEDS]
+    start_reporting(store, *raw, lookup, first_seq=options.first_seq, every=options.every).awaitTermination()
+    return {"report_rows": store.report.count()}
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """add existing history tables, whose columns may go by the exports' headers"""
+    store = Store(spark, options.store)
+    return {feed.table: import_history(store, feed, getattr(options, feed.table)) for feed in FEEDS}
+
+
 def _dedup(spark: SparkSession, options: argparse.Namespace) -> dict:
     """remove repeats from both histories, and gather their loads into one"""
     store = Store(spark, options.store)
@@ -51,7 +69,7 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> dict:
     """count the days on which the merged tables or the report differ from a full run"""
-    days = outdated_days(Store(spark, options.store), spark.read.parquet(options.lookup))
+    days = outdated_days(Store(spark, options.store), read_lookup(spark, options.lookup))
     return {"outdated_days": dict(days.groupBy("table_name").count().collect())}
 
 
@@ -61,10 +79,30 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"published": options.output}
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """copy the report as Parquet, with its columns named like the exports' headers"""
+    return _saved(under_headers(_existing(Store(spark, options.store).report).read()), options.output)
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """run one analysis on the store's histories, and save its result as Parquet"""
+    store, analysis = Store(spark, options.store), pkgutil.resolve_name(f"shiftledger.analytics.{options.name}")
+    tables = {"manager_paths": read_lookup(spark, options.lookup)}
+    for feed in FEEDS:
+        rows = delivered_columns(_existing(store.history(feed)))
+        tables[feed.table] = since(rows, feed.day, options.since) if options.since else rows
+    wanted = inspect.signature(analysis).parameters
+    return _saved(analysis(**{name: rows for name, rows in tables.items() if name in wanted}), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """run one query on a folder of input tables, and store its result as Parquet"""
-    result = Table(spark, options.output)
-    result.replace(pkgutil.resolve_name(f"shiftledger.{options.name}")(spark, options.data))
+    """run one query on a folder of input tables, and save its result as Parquet"""
+    return _saved(pkgutil.resolve_name(f"shiftledger.{options.name}")(spark, options.data), options.output)
+
+
+def _saved(rows: DataFrame, location: str) -> dict:
+    result = Table(rows.sparkSession, location)
+    result.replace(rows)
     return {"rows": result.count()}
 
 
@@ -89,11 +127,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="the earliest work day to load")
     run.add_argument("--strict", action="store_true", help="fail on a refused file or a malformed date")
     run.add_argument("--first-only", action="store_true", help="take only the first file of each kind")
+    run.add_argument("--new-files-only", action="store_true", help="skip files that such a run has read before")
     run.add_argument("--extra-columns", action="store_true", help="carry further columns into the histories")
     run.add_argument("--incremental", action="store_true", help="update only the days that the load touched")
+    stream = add(_stream, "audits", "clockings", "store", "lookup")
+    stream.add_argument("--first-seq", type=int, default=0, help="the lowest seq that can arrive")
+    stream.add_argument("--every", help="an interval such as '5 minutes'; without it, stop once caught up")
+    add(_import, "audits", "clockings", "store")
     add(_dedup, "store")
     add(_archive, "store").add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first live day")
     add(_verify, "store", "lookup")
     add(_publish, "store", "output")
+    add(_export, "store", "output")
+    analyse = add(_analyse, "store", "lookup", "output")
+    analyse.add_argument("name", help="such as hours.payroll_weeks")
+    analyse.add_argument("--since", type=date.fromisoformat, help="the earliest work day to look at")
     add(_query, "data", "output").add_argument("name", help="such as analytics.hours.weekly_payroll_hours")
     return parser

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from shiftledger import schemas
 from shiftledger.functions.dates import fiscal_columns, parse_action_day
 from shiftledger.functions.text import coerce_id, normalize_punches, split_subject, strip_mojibake
+from shiftledger.operators import Transform
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
-from shiftledger.operators.skew import Transform
 
 
 class FragileCell(NamedTuple):
@@ -59,6 +59,12 @@ class Feed:
     merge: Transform
     merged_schema: StructType
 
+    @property
+    def export_schema(self) -> StructType:
+        """The columns of raw rows: their arrival order, their export, and every cell as text."""
+        cells = dict.fromkeys(self.headers.values(), schemas.TEXT)
+        return schemas.schema(seq=schemas.NUMBER, export_id=schemas.NUMBER, **cells)
+
 
 def _typed_audits(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"action_time": parse_action_day("action_time"), **split_subject("subject")}).drop("subject")

@@ -1,7 +1,7 @@
 """Merging a group's rows where the outcome depends on their order.
 
-``in_order`` gathers the rows by an explicit order, so no result depends on how they were partitioned. The other
-functions make one cell of such a list.
+``in_order`` gathers the rows by an explicit order, so no result depends on how they were partitioned. The
+``concat`` functions make one cell of such a list.
 """
 
 from __future__ import annotations
@@ -31,18 +31,16 @@ def newest_first(day: Column, seq: Column) -> Column:
     return age(day).cast("decimal(10,0)") * F.lit(_WIDER_THAN_ANY_SEQ) + seq
 
 
+def first_named(attributes: Column, name: Column, seq: Column) -> Column:
+    """Aggregate to the ``attributes`` of the first row that has a name, or of the last row if none has."""
+    return F.coalesce(F.min_by(attributes, F.when(name != "", seq)), F.max_by(attributes, seq))
+
+
 def in_order(*columns: Column | str) -> Column:
     """Aggregate a group of bounded size into an array of structs, ordered by the leading ``columns``."""
     return F.sort_array(F.collect_list(F.struct(*columns)))
 
 
-@or_by_name
-def first_named(rows: Column) -> Column:
-    """The first of an array of structs whose ``is_named`` is true or, if there is none, the last."""
-    place = F.array_position(rows["is_named"], True).cast("int")
-    return F.element_at(rows, F.when(place > 0, place).otherwise(-1))
-
-
 @or_by_name
 def concat_all(texts: Column, separator: str = SEPARATOR) -> Column:
     """Every non-empty text in order, repeats included; the empty string if there is none."""

@@ -14,7 +14,7 @@ from shiftledger.functions.columns import or_by_name
 MINUTES_PER_DAY = 1440
 
 _HHMM = "(?:[01][0-9]|2[0-3])[0-5][0-9]"
-_LISTED_PUNCH = f"(?<![^ ]){_HHMM}(?![^ ])"
+_PUNCH_AFTER_SPACE = f" ({_HHMM})(?![^ ])"
 
 
 def is_punch(text: Column) -> Column:
@@ -22,12 +22,6 @@ def is_punch(text: Column) -> Column:
     return text.rlike(rf"\A{_HHMM}\z")
 
 
-@or_by_name
-def has_punch(clockings: Column) -> Column:
-    """Whether some piece of the list is a valid time."""
-    return clockings.rlike(_LISTED_PUNCH)
-
-
 @or_by_name
 def piece_count(clockings: Column) -> Column:
     """How many space-separated pieces the list has, valid times or not."""
@@ -37,13 +31,13 @@ def piece_count(clockings: Column) -> Column:
 @or_by_name
 def valid_punches(clockings: Column) -> Column:
     """The pieces that are valid times, as an array of text in listed order."""
-    return F.regexp_extract_all(clockings, F.lit(_LISTED_PUNCH), 0)
+    return F.regexp_extract_all(F.concat(F.lit(" "), clockings), F.lit(_PUNCH_AFTER_SPACE))
 
 
 def minute_of_day(punch: Column) -> Column:
     """Minutes since midnight of a valid ``HHMM`` time, given as text or as a number."""
     number = punch.try_cast("bigint")
-    return number - 40 * F.floor(number / 100)
+    return number - 40 * F.call_function("div", number, F.lit(100))
 
 
 @or_by_name

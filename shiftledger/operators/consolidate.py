@@ -41,8 +41,6 @@ CHANGE_COLUMNS = ("action_name", "from_value", "to_value")
 # An export's own row number. It is no part of the data, so it is neither a key nor merged.
 SOURCE_ID = "ID"
 
-_PERSON = ("staff_name", "organisation_group", "payroll_group")
-
 
 def merge_clock_days(history: DataFrame) -> DataFrame:
     """One row per staff member and day; null is a key value like any other.
@@ -54,9 +52,12 @@ def merge_clock_days(history: DataFrame) -> DataFrame:
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
-    listed = in_order("seq", has_text("staff_name").alias("is_named"), *_PERSON, "clockings", "comment_text")
-    days = distinct_rows(versions).groupBy(*STAFF_DAY).agg(listed.alias("versions"))
-    return days.withColumn("person", first_named("versions")).select(
+    person = F.struct("staff_name", "organisation_group", "payroll_group")
+    days = distinct_rows(versions).groupBy(*STAFF_DAY).agg(
+        first_named(person, F.col("staff_name"), F.col("seq")).alias("person"),
+        in_order("seq", "clockings", "comment_text").alias("versions"),
+    )
+    return days.select(
         "person.staff_name",
         "staff_no",
         "person.organisation_group",

@@ -1,6 +1,6 @@
 """Order-dependent steps that never send a whole table, or a whole hot group, through one task.
 
-Both cut the rows into consecutive slices of about equal size, work on each slice by itself, and then hand
+They cut the rows into consecutive slices of about equal size, work on each slice by itself, and then hand
 one small summary per slice on to the slices after it.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shiftledger.operators.joins import join_on_values
 from shiftledger.session import materialize
 
+# More rows than any file holds.
+PLACES_PER_FILE = 2**36
+
 _OFFSETS = pa.schema({"_slice": pa.int32(), "_offset": pa.int64()})
 
 
@@ -47,6 +50,16 @@ def _slice_offsets(slices: DataFrame) -> DataFrame:
     return slices.sparkSession.createDataFrame(pa.Table.from_pylist(offsets, _OFFSETS))
 
 
+def with_position(scan: DataFrame, start: int = 0) -> DataFrame:
+    """Give a Parquet scan a ``seq`` from ``start`` on, with gaps: by its own ``seq``, or else by file name and row."""
+    if "seq" in scan.columns:
+        return number_rows(scan, ["seq"], "seq", start=start)
+    rows = scan.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    files = number_rows(rows.select("_file").distinct(), ["_file"], "_file_no", start=0)
+    seq = F.col("_file_no") * PLACES_PER_FILE + F.col("_row") + start
+    return rows.join(files, "_file").withColumn("seq", seq).drop("_file", "_file_no", "_row")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous``, the last non-null ``value`` among the earlier rows with the same non-null keys.
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import quoted
-
-Transform = Callable[[DataFrame], DataFrame]
+from shiftledger.operators import Transform
 
 # About this many rows make a key crowded. One with five times as many is overlooked once in 10^22 times.
 CROWD_ROWS = 20_000

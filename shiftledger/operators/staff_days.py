@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import computed_once
 from shiftledger.functions.punches import (
     MINUTES_PER_DAY,
-    has_punch,
     minute_of_day,
     punch_steps,
     total_minutes,
@@ -35,7 +35,7 @@ def current_versions(clockings: DataFrame) -> DataFrame:
         punched_versions(clockings)
         .groupBy(*STAFF_DAY)
         .agg(F.max("seq").alias("seq"), *latest)
-        .withColumn("punches", valid_punches("clockings").cast("array<bigint>"))
+        .withColumn("punches", computed_once(valid_punches("clockings").cast("array<bigint>")))
         .withColumns({"punch_count": F.size("punches").cast("bigint"), "steps": punch_steps("punches")})
     )
 
@@ -50,7 +50,7 @@ def worked_days(clockings: DataFrame) -> DataFrame:
         "last_offset": total_minutes("steps"),
         "complete": F.col("punch_count") % 2 == 0,
     }
-    return current_versions(clockings).where(has_punch("clockings")).withColumns(ends)
+    return current_versions(clockings).where("punch_count > 0").withColumns(ends)
 
 
 def stints(clockings: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, FEEDS, Feed
 from shiftledger.functions.dates import fiscal_year
+from shiftledger.operators import Transform
 from shiftledger.operators.cleaning import clean_export, since
 from shiftledger.operators.dedup import distinct_rows, fingerprint_rows, keep_latest, unseen_rows
 from shiftledger.operators.ordering import number_rows
-from shiftledger.operators.skew import Transform
 from shiftledger.schemas import FISCAL_WEEK
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
@@ -49,13 +49,14 @@ class HistoryNotes:
         return cls(**table.notes.get("history", {}))
 
     @classmethod
-    def completed(cls, table: Table) -> HistoryNotes:
+    def completed(cls, history: History) -> HistoryNotes:
         """The notes with a ``next_seq``, for which a history that came from elsewhere has to be read once."""
-        notes = cls.of(table)
+        notes = cls.of(history)
         if notes.next_seq is not None:
             return notes
-        last_seq = table.read().agg(F.max("seq")).first()[0] if table.exists() else None
-        return replace(notes, distinct=True, next_seq=0) if last_seq is None else replace(notes, next_seq=last_seq + 1)
+        if not history.exists() or (history.loads() and not history.count()):
+            return replace(notes, distinct=True, next_seq=0)
+        return replace(notes, next_seq=history.read().agg(F.max("seq") + 1).first()[0] or 0)
 
     def changed(self, **changes) -> dict:
         """The notes to write with the table."""
@@ -84,7 +85,7 @@ def dedup_table(table: Table, derive: Transform | None = None) -> DedupReport:
     """
     rows, before = table.read(), table.count()
     distinct = distinct_rows(rows.drop("row_num"))
-    table.replace(derive(distinct) if derive else distinct, HistoryNotes.of(table).changed(distinct=True))
+    table.tidy(derive(distinct) if derive else distinct, HistoryNotes.of(table).changed(distinct=True))
     after = table.count()
     report = DedupReport(table.name, before, after, before - after, "row_num" in rows.columns)
     log.info("%s", report)

@@ -151,8 +151,7 @@ def load_batch(store: Store, batch: Batch) -> LoadReport:
     if span <= _WIDEST_SEQ_SPAN:
         rows = batch.cleaned.withColumn("seq", F.col("seq") - batch.first_seq + start)
     else:
-        numbered = number_rows(batch.cleaned, ["seq"], "_arrival", start=start)
-        rows, span = numbered.withColumn("seq", F.col("_arrival")).drop("_arrival"), batch.rows_kept
+        rows, span = number_rows(batch.cleaned, ["seq"], "seq", start=start), batch.rows_kept
 
     loaded = notes.changed(distinct=True, next_seq=start + span, stream_start=None)
     if notes.distinct:

@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import row_hash
 from shiftledger.operators.joins import KeySet, join_on_values, key_code
 from shiftledger.session import materialize
 from shiftledger.sources.table import History, Table
@@ -21,10 +23,16 @@ log = logging.getLogger(__name__)
 
 Announce = Callable[[DataFrame, DataFrame], object]
 
+_LOOKUP = "lookup_checksum"
 
-def built_from(sources: Iterable[History]) -> dict[str, int]:
-    """The notes of a table that reflects its sources as they are now."""
-    return {source.name: source.last_load for source in sources}
+
+def built_from(sources: Iterable[History], lookup: DataFrame | None = None) -> dict[str, int]:
+    """The notes of a table that reflects its sources, and the lookup if it uses one, as they are now."""
+    loads = {source.name: source.last_load for source in sources}
+    if lookup is None:
+        return loads
+    checksum = lookup.agg(F.sum(row_hash(lookup.columns).cast("decimal(28,0)"))).first()[0]
+    return loads | {_LOOKUP: int(checksum or 0)}
 
 
 @dataclass(frozen=True)
@@ -35,12 +43,14 @@ class Derivation:
         keys: The key columns in ``target``. The day by which it is laid out is one of them.
         sources: Each source, with its own names for the same columns.
         build: Computes target rows from some or all rows of each source.
+        lookup: A further table that ``build`` reads. When it changes, any row may.
     """
 
     target: Table
     keys: Sequence[str]
     sources: Mapping[History, Sequence[str]]
     build: Callable[..., DataFrame]
+    lookup: DataFrame | None = None
 
     def all_rows(self) -> DataFrame:
         """What the table should hold, computed from the whole sources."""
@@ -50,12 +60,13 @@ class Derivation:
         """Rebuild the keys that loads have touched, and rewrite only their days. False if there was no load.
 
         ``announce`` is shown the old and the new rows of those keys before the table changes. A table that was
-        never built, or whose source has been replaced since, is rebuilt in full.
+        never built, or whose source or lookup has been replaced since, is rebuilt in full.
         """
-        seen, now = self.target.notes, built_from(self.sources)
+        seen, now = self.target.notes, built_from(self.sources, self.lookup)
         if seen == now:
             return False
-        if all(seen.get(source.name) in source.loads() for source in self.sources):
+        only_grown = all(seen.get(source.name) in source.loads() for source in self.sources)
+        if only_grown and seen.get(_LOOKUP) == now.get(_LOOKUP):
             self._rebuild_touched(seen, now, announce)
         else:
             self.target.replace(_announced(announce, self.target.read, self.all_rows()), now)

@@ -1,7 +1,7 @@
 """Checking the derived tables against their histories, without rewriting them.
 
-Incremental runs only revisit what loads have touched. This finds what they cannot know of, such as a changed
-lookup or files lost from the storage.
+Incremental runs only revisit what loads have touched. This finds what they cannot know of, such as files that
+were lost from the storage or changed by hand.
 """
 
 from __future__ import annotations

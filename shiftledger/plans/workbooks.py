@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, CLOCKINGS, FEEDS, Feed
 from shiftledger.functions.columns import quoted
+from shiftledger.operators.dedup import unseen_rows
 from shiftledger.plans.history import append_once
 from shiftledger.plans.load import load_exports
 from shiftledger.schemas import CLOCK_DAYS, SEPARATOR
@@ -36,14 +37,22 @@ from shiftledger.sources.workbooks import (
 log = logging.getLogger(__name__)
 
 _VERDICT = ("file_id", "kind", "status", "missing_headers", "extra_headers", "data_rows")
+_FILE_VERSION = ("file_id", "kind", "size_bytes", "modified_ns")
 
 
 def read_folder(
-    store: Store, folder: str, feeds: Sequence[Feed] = FEEDS, *, first_only: bool = False, required: bool = True
+    store: Store,
+    folder: str,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    first_only: bool = False,
+    new_only: bool = False,
+    required: bool = True,
 ) -> DataFrame:
     """Decode the feeds' workbooks in a folder, each once, and list the refused ones in the store.
 
-    Fails if the folder is missing or, when ``required``, if some feed has no file in it.
+    Fails if the folder is missing or, when ``required``, if some feed has no file in it. ``new_only`` skips
+    the files that were marked as read and have kept their size and time since.
     """
     exports = export_files(list_folder(store.spark, folder), feeds)
     if required:
@@ -51,11 +60,18 @@ def read_folder(
         for feed in feeds:
             if feed.kind not in present:
                 raise FileNotFoundError(f"No file in {folder} has {feed.keyword!r} in its name.")
+    if new_only and store.read_files.exists():
+        exports = unseen_rows(exports, store.read_files.read(), _FILE_VERSION)
     sheets = materialize(sheet_chunks(number_files(exports, first_only), folder))
     list_refused_files(store, check_files(sheets))
     return sheets
 
 
+def mark_as_read(store: Store, sheets: DataFrame) -> None:
+    """Note the files that ``read_folder`` decoded, once nothing more is needed from them."""
+    store.read_files.append(sheets.where("is_first").select("file_name", *_FILE_VERSION))
+
+
 def list_refused_files(store: Store, checked: DataFrame) -> None:
     """Add the files that failed their check, with the reasons, to the store's list of refused files."""
     refused = checked.where(F.col("status") != "ok").select(*_VERDICT, "file_name")

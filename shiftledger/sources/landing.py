@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.ordering import number_rows
-from shiftledger.sources.tasks import list_files, open_folder, save_files
+from shiftledger.sources.tasks import LISTING, list_files, open_folder, save_files
 
 EXPORT_FOLDER = "exports"
 
@@ -23,7 +24,7 @@ def delivered_files(file_store: DataFrame, folder_name: str = EXPORT_FOLDER) ->
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``file_name`` and relative ``path`` of the files in a folder. Fails if it is missing.
+    """``file_id``, ``file_name``, relative ``path``, size and time of the files in a folder. Fails if it is missing.
 
     A file lies either in the folder itself, and is identified by a hash of its name, or where
     ``download_exports`` put it, which lets names repeat. Tasks list those parts; other subfolders are ignored.
@@ -32,7 +33,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     entries = system.get_file_info(fs.FileSelector(root))
     parts = [entry.base_name for entry in entries if entry.base_name.startswith("part=") and not entry.is_file]
     listing = spark.createDataFrame(pa.table({"part": ["", *parts]})).mapInArrow(
-        partial(list_files, folder=folder), "file_id bigint, file_name string, path string"
+        partial(list_files, folder=folder), from_arrow_schema(LISTING)
     )
     return listing.withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
 

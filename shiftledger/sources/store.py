@@ -64,7 +64,8 @@ class Store:
 
     def archive(self, feed: Feed) -> History:
         """The history rows of closed fiscal years."""
-        return self.growing_table(f"archive/{feed.table}", feed.history_schema, Layout("financial_year"))
+        by_year = Layout("financial_year", few_folders=True)
+        return self.growing_table(f"archive/{feed.table}", feed.history_schema, by_year)
 
     @property
     def report(self) -> Table:
@@ -74,5 +75,10 @@ class Store:
     def refused_files(self) -> History:
         return self.growing_table("refused_files")
 
+    @property
+    def read_files(self) -> History:
+        """The landed files that runs for new files only have dealt with."""
+        return self.growing_table("read_files")
+
     def core_tables(self) -> list[Table]:
         return [*map(self.history, FEEDS), *map(self.merged, FEEDS), self.report]

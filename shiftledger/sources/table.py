@@ -33,11 +33,13 @@ _FIRST_DAY_OF = {
 class Layout:
     """One folder per value of ``column`` or, for a date, per ``period``: ``"week"`` or ``"month"``.
 
-    Files are sorted by the column, so that a reader of single days still skips the rest of a period.
+    Files are sorted by the column, so that a reader of single days still skips the rest of a period. With
+    ``few_folders`` the rows are not gathered by folder first, as each task's share of one is large enough.
     """
 
     column: str
     period: str | None = None
+    few_folders: bool = False
 
     @property
     def folder(self) -> str:
@@ -51,8 +53,8 @@ class Layout:
         if self.period:
             rows = rows.withColumn(self.folder, F.trunc(self.column, self.period))
         folders = [*outer_folders, self.folder]
-        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, self.column)
-        arranged.write.parquet(path, partitionBy=folders)
+        gathered = rows if self.few_folders else rows.hint("rebalance", *folders)
+        gathered.sortWithinPartitions(*folders, self.column).write.parquet(path, partitionBy=folders)
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,10 @@ class Table:
         """
         self._replace("replace", rows, notes, None if flat else self.layout)
 
+    def tidy(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Replace the rows by ones that mean the same, so that tables derived from them stay current."""
+        self.replace(rows, notes)
+
     def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame], notes: Mapping | None = None) -> None:
         """Replace the folders that hold ``days`` by ``change`` of their rows, which must not leave those folders.
 
@@ -231,7 +237,7 @@ class History(Table):
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Add ``rows`` as a new load and return how many they were."""
         if self.exists() and not self.loads():
-            self.replace(self.read())
+            self.tidy(self.read())
         before, draft = self._description(), self._staging.new_draft()
         self._write(rows, draft, self.layout, notes, before)
         self._before_publish(self, "append")
@@ -252,9 +258,15 @@ class History(Table):
         self._staging.swap_whole(draft)
         return self.since(last).count()
 
+    def tidy(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        self._replace_by_load("replace", rows, notes, self.last_load)
+
     def _replace(self, kind: str, rows: DataFrame, notes: Mapping | None, layout: Layout | None) -> None:
+        self._replace_by_load(kind, rows, notes, self.last_load + 1)
+
+    def _replace_by_load(self, kind: str, rows: DataFrame, notes: Mapping | None, load_no: int) -> None:
         draft = self._staging.new_draft()
-        self._write(rows, f"{draft}/load_no={self.last_load + 1}", self.layout, notes)
+        self._write(rows, f"{draft}/load_no={load_no}", self.layout, notes)
         self._before_publish(self, kind)
         self._staging.swap_whole(draft)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+import uuid
 from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
@@ -26,10 +27,12 @@ _ROWS_PER_BATCH = 10_000
 _ROWS_PER_CHUNK = 50
 _UNSAFE_IN_NAMES = str.maketrans({"%": "%25", "/": "%2F", "\0": "%00"})
 _SAVED_FILE = re.compile(r"part=[^/]+/file_id=(-?[0-9]+)/([^/]+)\Z")
-_LISTING = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
 _TEXTS = pa.list_(pa.string())
 _SHEET_ROWS = pa.list_(pa.struct({"data_row": pa.int64(), "cells": _TEXTS}))
 
+LISTING = pa.schema(
+    {"file_id": "int64", "file_name": "string", "path": "string", "size_bytes": "int64", "modified_ns": "int64"}
+)
 SHEET_CHUNK = pa.schema({"is_first": pa.bool_(), "headers": _TEXTS, "data_rows": pa.int64(), "rows": _SHEET_ROWS})
 
 
@@ -41,15 +44,20 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def save_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's bytes to ``part=<n>/file_id=<id>/<name>``. A retried task writes the same files again."""
+    """Write each row's bytes to ``part=<n>/file_id=<id>/<name>``.
+
+    A file gets its name only once it is whole, so a lost or repeated task never leaves half of one there.
+    """
     system, root = open_folder(folder)
+    unfinished = f"unfinished-{uuid.uuid4().hex}"
     for batch in batches:
         for file in batch.to_pylist():
-            parent = f"{root}/part={file['part']}/file_id={file['file_id']}"
+            part = f"{root}/part={file['part']}"
+            parent = f"{part}/file_id={file['file_id']}"
             system.create_dir(parent)
-            path = f"{parent}/{file['file_name'].translate(_UNSAFE_IN_NAMES)}"
-            with system.open_output_stream(path, compression=None) as stream:
+            with system.open_output_stream(f"{part}/{unfinished}", compression=None) as stream:
                 stream.write(file["file_bytes"])
+            system.move(f"{part}/{unfinished}", f"{parent}/{file['file_name'].translate(_UNSAFE_IN_NAMES)}")
         yield batch.select(["file_id"])
 
 
@@ -59,11 +67,12 @@ def list_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Re
     for part in (name for batch in batches for name in batch["part"].to_pylist()):
         files = []
         for entry in system.get_file_info(fs.FileSelector(f"{root}/{part}".rstrip("/"), recursive=bool(part))):
+            file = {"size_bytes": entry.size, "modified_ns": entry.mtime_ns}
             if entry.is_file and not part:
-                files.append({"file_name": entry.base_name, "path": entry.base_name})
+                files.append(file | {"file_name": entry.base_name, "path": entry.base_name})
             elif entry.is_file and (saved := _SAVED_FILE.search(entry.path)):
-                files.append({"file_id": int(saved[1]), "file_name": unquote(saved[2]), "path": saved[0]})
-        yield pa.RecordBatch.from_pylist(files, _LISTING)
+                files.append(file | {"file_id": int(saved[1]), "file_name": unquote(saved[2]), "path": saved[0]})
+        yield pa.RecordBatch.from_pylist(files, LISTING)
 
 
 def read_sheets(

@@ -92,4 +92,4 @@ def _streamed_rows(data: Dataset, feed: Feed) -> DataFrame:
     history, first_seq = store.history(feed), lowest_seq(export)
     stored_before = history.last_load
     replay_as_streams([export], lambda raw: start_ingest(store, feed, raw, first_seq=first_seq))
-    return history.since(stored_before).drop("seq")
+    return feed.derive(history.since(stored_before)).select(*feed.history_schema.names).drop("seq")

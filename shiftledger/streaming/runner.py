@@ -19,6 +19,9 @@ from shiftledger.sources.store import Store
 
 DELIVERIES = 3
 
+# A delivery may be a single file. Small row groups still let all cores share it.
+_DELIVERED_ROW_GROUP_BYTES = 2**19
+
 
 def start_stream(
     store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame], object], every: str | None = None
@@ -53,7 +56,8 @@ def replay_as_streams(
 
     def prepare(folder: str) -> DataFrame:
         table = folders[folder]
-        table.withColumn("part", _part_no(table, order, deliveries)).write.parquet(folder, partitionBy="part")
+        parts = table.withColumn("part", _part_no(table, order, deliveries))
+        parts.write.option("parquet.block.size", _DELIVERED_ROW_GROUP_BYTES).parquet(folder, partitionBy="part")
         files.make_folder(f"{folder}/inbox")
         return spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
 

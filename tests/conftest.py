@@ -1,13 +1,16 @@
 """The session and the input tables that the tests share."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
 
+from shiftledger import cli
 from shiftledger.session import build_session
 from shiftledger.sources.store import Store
 from tests.awkward import write_awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +42,22 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def command(spark, capsys):
+    """Runs the command line, and returns what it printed."""
+
+    def run(*arguments):
+        cli.main(list(map(str, arguments)))
+        return json.loads(capsys.readouterr().out)
+
+    return run

@@ -1,18 +1,16 @@
 """The whole job, on an example that was worked out by hand. Its people and its damaged cell are made up."""
 
-import json
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger import cli
 from shiftledger.feeds import AUDITS, CLOCKINGS
 from shiftledger.operators.sql import GROWN_AUDITS, GROWN_CLOCKINGS, merged_audits, merged_clockings
 from shiftledger.plans import sql
 from shiftledger.plans.daily import RefusedFileError, RunOptions, daily_run, run_daily, run_on_exports
-from shiftledger.plans.drill import daily_run_restart
+from shiftledger.plans.drill import RunStopped, daily_run_restart, stopping_at
 from shiftledger.plans.workbooks import read_audit_workbooks, read_clock_workbooks
 from shiftledger.schemas import AUDIT_GROUPS, AUDIT_HISTORY, CLOCK_DAYS, CLOCK_HISTORY, REPORT
 from shiftledger.sources.extracts import read_extracts
@@ -97,6 +95,19 @@ def test_overlapping_incremental_runs_equal_one_full_run(spark, store, lookup, t
     assert reported(spark.read.parquet(store.report.location)) == REPORTED
 
 
+def test_files_are_read_again_only_after_a_failed_run_or_a_change(store, landing, lookup, tmp_path):
+    def rows_read(store):
+        return [load.rows_read for load in run_daily(store, landing, lookup, RunOptions(new_files_only=True)).loads]
+
+    with pytest.raises(RunStopped):
+        rows_read(stopping_at(store, "clockings", "append"))
+    assert rows_read(store) == [10, 10]
+    assert rows_read(store) == [0, 0]
+    write_files(tmp_path / "landing", {"__clock__1.xlsx": workbook(CLOCK_HEADERS, *CLOCK_SHEET[:2])})
+    assert rows_read(store) == [0, 2]
+    assert reported(store.report.read()) == REPORTED
+
+
 def test_the_run_fails_without_its_folder_or_one_kind_of_export(store, lookup, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_daily(store, str(tmp_path / "nowhere"), lookup)
@@ -118,11 +129,7 @@ def test_empty_exports_give_typed_empty_tables(spark, store):
     assert [table.read().schema for table in store.core_tables()] == schemas
 
 
-def test_the_commands_look_after_a_store(spark, landing, lookup, tmp_path, capsys):
-    def command(*arguments):
-        cli.main(list(map(str, arguments)))
-        return json.loads(capsys.readouterr().out)
-
+def test_the_commands_look_after_a_store(spark, landing, lookup, tmp_path, command):
     store, extracts = ("--store", tmp_path / "store"), tmp_path / "extracts"
     run = ("run", *store, "--landing", landing, "--lookup", lookup)
     assert command(*run)["table_rows"] == TABLE_ROWS

@@ -1,4 +1,4 @@
-"""Every query that SQL can restate returns the same rows as that SQL, on realistic and on awkward tables."""
+"""Every query that SQL can restate returns the same rows as that SQL, on realistic, awkward and empty tables."""
 
 import importlib
 import inspect
@@ -28,9 +28,9 @@ SQL = restated_queries()
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, small_tables, awkward_tables):
+def runs(request, spark, small_tables, awkward_tables, empty_tables):
     """On tiny tables most of a query's time is planning, so the selected cases run a few at a time."""
-    folders = {"small": small_tables, "awkward": awkward_tables}
+    folders = {"small": small_tables, "awkward": awkward_tables, "empty": empty_tables}
 
     def run(query, tables):
         result = query(spark, folders[tables])
@@ -42,7 +42,7 @@ def runs(request, spark, small_tables, awkward_tables):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward"])
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("query", SQL)
 def test_query_matches_its_sql(runs, query, tables):
     plan, differences = runs[query, tables].result()

@@ -43,8 +43,8 @@ def test_every_key_counts_as_crowded_when_too_many_are(skewed, monkeypatch):
 
 
 def test_a_crowded_key_is_condensed_before_it_is_gathered(skewed):
-    gathered = skew.merge_by_key(skewed, ["key"], lambda rows: rows.groupBy("key").count(), lambda rows: rows.distinct())
-    assert rows_of(gathered.agg(F.count("*"), F.max("count"))) == [(150_002, 1)]
+    sizes = skew.merge_by_key(skewed, ["key"], lambda rows: rows.groupBy("key").count(), lambda rows: rows.distinct())
+    assert rows_of(sizes.agg(F.count("*"), F.max("count"))) == [(150_002, 1)]
 
 
 def test_crowded_staff_days_merge_as_sql_says(data, crowd_keys):
