@@ -10,6 +10,9 @@ from shiftledger.operators.joins import join_on_values, neighbouring_days
 from shiftledger.schemas import AUDITED_DAY, STAFF_DAY
 from shiftledger.sources.dataset import Dataset
 
+USUAL_WEEKS = 4
+FEWEST_USUAL_STAFF = 3
+
 
 def staff_overlap_by_day(audits: DataFrame, clockings: DataFrame) -> DataFrame:
     """Per work day: the staff that the report keeps, and those it loses for want of an audit or a clocking."""
@@ -66,6 +69,35 @@ def audits_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_audits(data.audits, data.clockings)
 
 
+def thin_days(clockings: DataFrame) -> DataFrame:
+    """The days on which an organisation group has suspiciously few staff, as after a lost export or a broken reader.
+
+    ``usual_staff`` is the fewest on the same weekday in the four weeks before. A day is listed, even one without
+    any row, if that is three or more and the day has under half of it. Days after the last on record are not.
+    """
+    days = clockings.select("organisation_group", *STAFF_DAY).dropna()
+    last_day = days.agg(F.max("work_date")).first()[0]
+    weeks_later, staff = F.col("weeks_later"), F.col("staff")
+    return (
+        days.groupBy("organisation_group", "work_date")
+        .agg(F.count_distinct("staff_no").alias("staff"))
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(USUAL_WEEKS))))
+        .groupBy("organisation_group", F.date_add("work_date", 7 * weeks_later).alias("work_date"))
+        .agg(
+            F.sum(F.when(weeks_later == 0, staff).otherwise(0)).alias("staff_count"),
+            F.when(F.count_if(weeks_later > 0) == USUAL_WEEKS, F.min(F.when(weeks_later > 0, staff))).alias("usual"),
+        )
+        .where((F.col("work_date") <= F.lit(last_day)) & (F.col("usual") >= FEWEST_USUAL_STAFF))
+        .where("2 * staff_count < usual")
+        .withColumnRenamed("usual", "usual_staff")
+    )
+
+
+def suspected_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``thin_days`` of the clock history in ``data_dir``."""
+    return thin_days(Dataset(spark, data_dir).clockings)
+
+
 def path_problems(clockings: DataFrame, manager_paths: DataFrame) -> DataFrame:
     """The staff whose line-manager path is missing or ambiguous, for the lookup's owners to fix."""
     staff = (

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftledger.feeds import CLOCKINGS
 from shiftledger.functions.dates import at_minute, fiscal_columns, fiscal_year
 from shiftledger.functions.punches import MINUTES_PER_DAY, breaks, total_minutes, worked_minutes
 from shiftledger.functions.text import has_text
-from shiftledger.operators.staff_days import punched_versions, stints, worked_days
+from shiftledger.operators.cleaning import clean_export
+from shiftledger.operators.dedup import first_arrivals
+from shiftledger.operators.staff_days import current_versions, punched_versions, stints, worked_days
 from shiftledger.schemas import FISCAL_WEEK, STAFF_DAY
 from shiftledger.sources.dataset import Dataset
 
@@ -69,6 +72,37 @@ def weekly_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll_weeks(Dataset(spark, data_dir).clockings)
 
 
+def pay_corrections(clockings: DataFrame, arriving: DataFrame) -> DataFrame:
+    """By how much cleaned ``arriving`` rows alter the time worked on days that were punched already.
+
+    One row per person and fiscal week with an altered day, for payroll to settle. A row sent again alters nothing.
+    """
+
+    def minutes(versions: DataFrame, name: str) -> DataFrame:
+        return current_versions(versions).select(*STAFF_DAY, worked_minutes("steps").alias(name))
+
+    corrections = first_arrivals(punched_versions(arriving), punched_versions(clockings))
+    return (
+        minutes(clockings, "before")
+        .join(minutes(corrections, "after"), list(STAFF_DAY))
+        .where("before != after")
+        .withColumns(fiscal_columns("work_date"))
+        .groupBy("staff_no", *FISCAL_WEEK)
+        .agg(
+            F.count("*").alias("days_altered"),
+            F.sum("before").alias("minutes_before"),
+            F.sum("after").alias("minutes_after"),
+            (F.sum("after") - F.sum("before")).alias("minutes_owed"),
+        )
+    )
+
+
+def payroll_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``pay_corrections`` that the clock export in ``data_dir`` brings to its clock history."""
+    data = Dataset(spark, data_dir)
+    return pay_corrections(data.clockings, clean_export(CLOCKINGS, data.export(CLOCKINGS)))
+
+
 def rolling_averages(clockings: DataFrame) -> DataFrame:
     """Each person's average working week over the last 17 calendar weeks, flagged above 48 hours.
 

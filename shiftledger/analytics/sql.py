@@ -2,6 +2,7 @@
 
 from shiftledger.operators.sql import (
     AUDIT_COLUMNS,
+    CLOCK_COLUMNS,
     CURRENT_VERSIONS,
     IS_CHANGE,
     PUNCH_PATTERN,
@@ -14,6 +15,7 @@ from shiftledger.operators.sql import (
     minute_of_day,
     opening_year,
 )
+from shiftledger.plans.sql import UNSEEN_CLOCKINGS
 
 _DISTINCT_AUDITS = f"SELECT min(seq) AS seq, {AUDIT_COLUMNS} FROM audit_history GROUP BY ALL"
 _HAS_AUDITED_DAY = "cascade_id IS NOT NULL AND item_date IS NOT NULL"
@@ -37,6 +39,37 @@ FROM ({WORKED_DAYS}) d
 GROUP BY ALL
 """
 
+_MINUTES_PER_PUNCHED_DAY = f"""
+SELECT staff_no, work_date, coalesce(worked_minutes, 0) AS minutes
+FROM ({CURRENT_VERSIONS}) LEFT JOIN ({WORKED_DAYS}) USING (staff_no, work_date)
+"""
+
+PAYROLL_ADJUSTMENTS = f"""
+WITH corrections AS (SELECT min(seq) AS seq, {CLOCK_COLUMNS} FROM ({UNSEEN_CLOCKINGS}) GROUP BY ALL)
+SELECT staff_no, {fiscal_columns("work_date")}, count(*) AS days_altered,
+       sum(paid.minutes)::BIGINT AS minutes_before, sum(due.minutes)::BIGINT AS minutes_after,
+       sum(due.minutes - paid.minutes)::BIGINT AS minutes_owed
+FROM ({_MINUTES_PER_PUNCHED_DAY}) paid
+JOIN (WITH clock_history AS (FROM corrections) {_MINUTES_PER_PUNCHED_DAY}) due USING (staff_no, work_date)
+WHERE paid.minutes <> due.minutes
+GROUP BY ALL
+"""
+
+SUSPECTED_MISSING_DAYS = f"""
+WITH counted AS (
+    SELECT organisation_group, work_date AS counted_day, count(DISTINCT staff_no) AS staff
+    FROM clock_history WHERE {_HAS_STAFF_DAY} AND organisation_group IS NOT NULL GROUP BY ALL
+), expected AS (
+    SELECT organisation_group, last_week.counted_day + 7 AS work_date, min(earlier.staff) AS usual_staff
+    FROM counted last_week JOIN counted earlier USING (organisation_group)
+    WHERE last_week.counted_day - earlier.counted_day IN (0, 7, 14, 21)
+    GROUP BY ALL HAVING count(*) = 4
+)
+SELECT e.organisation_group, work_date, coalesce(staff, 0) AS staff_count, usual_staff
+FROM expected e LEFT JOIN counted c ON c.organisation_group = e.organisation_group AND counted_day = work_date
+WHERE work_date <= (SELECT max(counted_day) FROM counted) AND usual_staff >= 3 AND 2 * staff_count < usual_staff
+"""
+
 ROLLING_WEEKLY_HOURS = f"""
 WITH weeks AS (
     SELECT staff_no, date_trunc('week', work_date)::DATE AS week_start, sum(worked_minutes)::BIGINT AS worked_minutes

@@ -120,7 +120,7 @@ def stored_candidates(history: History, batch: Batch, rows: DataFrame, columns:
 
 def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mapping, *, overtaking: bool = False) -> int:
     """Append the distinct ones of the batch's cleaned ``rows`` that the history lacks, and return their number."""
-    compared = _compared_columns(batch.feed, rows)
+    compared = compared_columns(batch.feed, rows)
     stored = stored_candidates(history, batch, rows, compared)
     if compared == value_columns(rows):
         unseen = first_arrivals(rows, stored, overtaking=overtaking)
@@ -131,14 +131,17 @@ def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mappin
 
 def adopt_and_append(history: History, batch: Batch, rows: DataFrame, first_new_seq: int, notes: Mapping) -> int:
     """Like ``append_unseen``, for a history that is not yet known to be free of repeats. It loses them."""
-    compared = _compared_columns(batch.feed, rows)
+    compared = compared_columns(batch.feed, rows)
     if {*rows.columns, *delivered_columns(history).columns} != {"seq", *compared}:
         rows = unseen_rows(rows, stored_candidates(history, batch, rows, compared), compared)
     return append_and_dedup(history, batch.feed, rows, first_new_seq, notes)
 
 
-def _compared_columns(feed: Feed, rows: DataFrame) -> list[str]:
-    """Were undeclared columns compared too, every old row would load again on the day that the export gains one."""
+def compared_columns(feed: Feed, rows: DataFrame) -> list[str]:
+    """The columns that decide whether a row is stored already.
+
+    Were undeclared ones compared too, every old row would load again on the day that the export gains one.
+    """
     return [name for name in value_columns(rows) if name in feed.history_schema.names]
 
 

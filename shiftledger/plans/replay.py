@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.feeds import FEEDS, Feed
@@ -14,7 +14,7 @@ from shiftledger.operators.dedup import distinct_rows, unseen_rows
 from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.ordering import number_rows
 from shiftledger.plans.history import HistoryNotes, append_and_dedup, append_once
-from shiftledger.plans.load import inspect_batch, live_cutoff
+from shiftledger.plans.load import compared_columns, inspect_batch, live_cutoff, stored_candidates
 from shiftledger.schemas import CUTOFF, NUMBER, TEXT, schema
 from shiftledger.session import materialize, side_by_side
 from shiftledger.sources.dataset import Dataset
@@ -37,43 +37,45 @@ def load_ledger(store: Store, feed: Feed) -> History:
     return store.growing_table(f"{feed.table}_ledger", LEDGER)
 
 
-def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> int:
-    """Load the exports in ``raw`` by ascending ``export_id``; returns the number of rows appended.
+def judge_exports(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """Each export's ``status`` and row counts. One malformed date is enough to refuse it."""
 
-    An export with a malformed date is refused whole. A new row is credited to the first loaded export that
-    has it. The ledger is written before the rows, so its counts are right even if the job has to be rerun.
-    """
-    cutoff = live_cutoff(store, feed, cutoff)
-    verdicts = materialize(
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    malformed, dated = rows_where(is_malformed(feed.day)), rows_where(parse_short_date(feed.day) >= F.lit(cutoff))
+    return (
         raw.groupBy("export_id", feed.day)
         .count()
-        .groupBy("export_id")
+        .groupBy(F.lit(feed.kind).alias("kind"), "export_id")
         .agg(
+            F.when(malformed == 0, "loaded").otherwise("refused").alias("status"),
             F.sum("count").alias("rows_read"),
-            F.sum(F.when(is_malformed(feed.day), F.col("count")).otherwise(0)).alias("malformed_rows"),
-            F.sum(F.when(parse_short_date(feed.day) >= F.lit(cutoff), F.col("count")).otherwise(0)).alias("dated"),
+            malformed.alias("malformed_rows"),
+            F.when(malformed == 0, dated).otherwise(0).alias("rows_kept"),
         )
     )
-    loaded = F.col("malformed_rows") == 0
 
-    history, batch = store.history(feed), inspect_batch(feed, raw, cutoff)
-    accepted = join_on_values(raw, verdicts.where(~loaded).select("export_id"), ["export_id"], "left_anti")
-    cleaned = clean_export(feed, accepted.withColumn("seq", F.struct("export_id", "seq")), cutoff)
-    first_seen = distinct_rows(cleaned).withColumnRenamed("seq", "_arrival")
-    unseen = unseen_rows(first_seen, history.read(batch.days))
-    notes = HistoryNotes.completed(history)
-    appended = number_rows(unseen, ["_arrival"], "seq", start=notes.next_seq)
+
+def replay_backlog(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> int:
+    """Load the exports in ``raw`` by ascending ``export_id``; returns the number of rows appended.
+
+    An export with a malformed date is refused whole. A new row is credited to the first loaded export that
+    has it. The ledger is written before the rows, so its counts are right even if the job has to be rerun.
+    """
+    history, batch = store.history(feed), inspect_batch(feed, raw, live_cutoff(store, feed, cutoff))
+    notes, verdicts = HistoryNotes.completed(history), materialize(judge_exports(feed, raw, batch.cutoff))
+
+    refused = verdicts.where("status = 'refused'").select("export_id")
+    accepted = join_on_values(raw, refused, ["export_id"], "left_anti").withColumn("seq", F.struct("export_id", "seq"))
+    cleaned = clean_export(feed, accepted, batch.cutoff)
+    compared = compared_columns(feed, cleaned)
+    unseen = distinct_rows(unseen_rows(cleaned, stored_candidates(history, batch, cleaned, compared), compared))
+    appended = number_rows(unseen.withColumnRenamed("seq", "_arrival"), ["_arrival"], "seq", start=notes.next_seq)
 
     credits = appended.groupBy("_arrival.export_id").agg(F.count("*").alias("rows_appended"))
-    ledger = verdicts.join(credits, "export_id", "left").withColumns(
-        {
-            "kind": F.lit(feed.kind),
-            "status": F.when(loaded, "loaded").otherwise("refused"),
-            "rows_kept": F.when(loaded, F.col("dated")).otherwise(0),
-            "rows_appended": F.coalesce("rows_appended", F.lit(0)),
-        }
-    )
-    append_once(load_ledger(store, feed), ledger.select(*LEDGER.names), ["export_id", "status"])
+    ledger = verdicts.join(credits, "export_id", "left").fillna({"rows_appended": 0})
+    append_once(load_ledger(store, feed), ledger, ["export_id", "status"])
     replayed = notes.changed(distinct=True, next_seq=notes.next_seq + batch.rows_kept, stream_start=None)
     if notes.distinct:
         return history.append(feed.derive(appended.drop("_arrival")), replayed)

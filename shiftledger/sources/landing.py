@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.ordering import number_rows
+from shiftledger.sources.staging import Files
 from shiftledger.sources.tasks import LISTING, list_files, open_folder, save_files
 
 EXPORT_FOLDER = "exports"
@@ -29,6 +30,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file lies either in the folder itself, and is identified by a hash of its name, or where
     ``download_exports`` put it, which lets names repeat. Tasks list those parts; other subfolders are ignored.
     """
+    folder = Files(spark, folder).qualified(folder)
     system, root = open_folder(folder)
     entries = system.get_file_info(fs.FileSelector(root))
     parts = [entry.base_name for entry in entries if entry.base_name.startswith("part=") and not entry.is_file]
@@ -40,8 +42,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def download_exports(file_store: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> str:
     """Have the executors save the delivered exports of a file store into ``folder``, which is returned."""
-    system, root = open_folder(folder)
-    system.create_dir(root)
+    files = Files(file_store.sparkSession, folder)
+    folder = files.qualified(folder)
+    files.make_folder(folder)
     exports = delivered_files(file_store).where(is_export(feeds))
     saved = exports.select("file_id", "file_name", "file_bytes", F.spark_partition_id().alias("part")).mapInArrow(
         partial(save_files, folder=folder), "file_id bigint"

@@ -28,6 +28,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full address of a path, so that other libraries and machines take it to mean what Spark does."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it is missing."""
         if not self.exists(folder):

@@ -6,7 +6,6 @@ underscore, as those of most exports do.
 
 from __future__ import annotations
 
-import os
 import re
 import sys
 import uuid
@@ -37,9 +36,9 @@ SHEET_CHUNK = pa.schema({"is_first": pa.bool_(), "headers": _TEXTS, "data_rows":
 
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it of a location as Spark spells it."""
-    if "://" not in location or location.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", location))
+    """The file system and the path within it of a full address as Spark spells it."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", location).rstrip("/"))
 
 

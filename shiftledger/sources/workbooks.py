@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.cleaning import PROVENANCE
 from shiftledger.session import spread, task_count
+from shiftledger.sources.staging import Files
 from shiftledger.sources.tasks import SHEET_CHUNK, read_sheets
 from shiftledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS
 
@@ -31,10 +32,10 @@ def sheet_chunks(
     ``data_rows`` and a few dozen of its ``rows``, so that headers are matched once per chunk and not once per
     row. Null ``headers`` mean that the file is no readable workbook.
     """
-    carried = files.drop("path" if folder else "file_bytes").schema
+    spark, carried = files.sparkSession, files.drop("path" if folder else "file_bytes").schema
     # Rows that only name a file look tiny to Spark, so their number of tasks has to be asked for.
-    tasks = files.repartition(task_count(files.sparkSession)) if folder else spread(files)
-    decode = partial(read_sheets, folder=folder, null_markers=null_markers)
+    tasks = files.repartition(task_count(spark)) if folder else spread(files)
+    decode = partial(read_sheets, folder=folder and Files(spark, folder).qualified(folder), null_markers=null_markers)
     return tasks.mapInArrow(decode, StructType([*carried, *from_arrow_schema(SHEET_CHUNK)]))
 
 
