@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash table, without sorting, where every partition of one side measures this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These tables compress well. Going by file size alone, Spark would broadcast millions of rows unmeasured.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # A small load still writes to hundreds of days, which one task would do one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Stream state that never expires belongs on disk, with only its changes uploaded after each batch.

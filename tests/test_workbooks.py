@@ -1,5 +1,7 @@
 """Reading workbooks that the tests build. The broken files are broken on purpose."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -94,6 +96,19 @@ def test_a_folder_is_read_in_name_order_and_refused_files_are_listed_once(store,
     assert rows_of(store.refused_files.read(), "file_name", "status") == [("z__clock__.xlsx", "unreadable")]
 
 
+def test_a_folder_means_the_same_to_tasks_as_to_spark(store, tmp_path):
+    folder = write_files(tmp_path / "new 100% exports", {"__clock__.xlsx": workbook(CLOCK_HEADERS, CLOCKING)})
+    for spelling in (f"file://{folder}/", os.path.relpath(folder)):
+        assert export_rows(CLOCKINGS, workbooks.read_folder(store, spelling, [CLOCKINGS])).count() == 1
+
+
+def test_a_sheet_longer_than_one_batch_keeps_every_row(spark, tmp_path):
+    tables = landed(tmp_path, workbook(CLOCK_HEADERS, *([str(number)] for number in range(1, 12_002))))
+    assert rows_of(workbooks.validate_workbooks(spark, tables), "data_rows") == [(12_001,)]
+    cells = rows_of(workbooks.read_workbook_cells(spark, tables), "data_row", "cell_text")
+    assert cells == [(number, str(number)) for number in range(1, 12_002)]
+
+
 def test_further_columns_of_any_name_reach_the_history(spark, tmp_path):
     stored = [*CLOCKING[:6], None]
     contents = [
