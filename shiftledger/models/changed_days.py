@@ -51,6 +51,7 @@ class ChangeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ChangeModel:
+        """Read a model that ``save`` wrote."""
         return cls(PipelineModel.load(f"{location}/classifier"), spark.read.parquet(f"{location}/habits"))
 
     def save(self, location: str) -> None:

@@ -139,6 +139,7 @@ class _AuditGroups:
         return cells.groupBy(*map(quoted, self.keys), *lines).agg(newest, *self._unlisted_cells())
 
     def merge(self, loggings: DataFrame) -> DataFrame:
+        """One row per group."""
         changes = in_order(age(self._action_day), "seq", *self._lines.values()).alias("_changes")
         groups = loggings.groupBy(*map(quoted, self.keys)).agg(changes, *self._unlisted_cells())
         cells = {name: concat_changes(f"_changes.{line}") for name, line in self._lines.items()}

@@ -45,9 +45,11 @@ class KeySet:
         self._codes = F.broadcast(codes) if size <= BROADCAST_CODES else codes.distinct()
 
     def keep(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is in the set."""
         return self._join(rows, keys, "left_semi")
 
     def drop(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that ``keep`` leaves out."""
         return self._join(rows, keys, "left_anti")
 
     def _join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -32,12 +32,12 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 def join_report(audit_groups: DataFrame, clock_days: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each audited staff day: the punches, who changed what, the fiscal week and the manager path.
 
-    No row comes twice. Clock days are unique already, so making the two narrow inputs distinct is enough
-    and the wide joined rows need no shuffle of their own.
+    No row comes twice. A shared badge's long cells are repeated on each of its rows, so the clock days join last:
+    the distinct and the lookup work on the narrow audit side, and the wide rows are never shuffled.
     """
     reported = [name for name in AUDIT_GROUPS.names if name != "subject_name"]
-    actions = audit_groups.select(*reported).distinct()
-    return attach_lookup(match_staff_days(actions, clock_days), lookup).select(*REPORT.names)
+    actions = attach_lookup(as_staff_days(audit_groups.select(*reported).distinct()), lookup)
+    return match_staff_days(actions, clock_days).select(*REPORT.names)
 
 
 def report_from_histories(audits: DataFrame, clockings: DataFrame, lookup: DataFrame) -> DataFrame:

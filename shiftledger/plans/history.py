@@ -46,6 +46,7 @@ class HistoryNotes:
 
     @classmethod
     def of(cls, table: Table) -> HistoryNotes:
+        """The notes that the last write left, or the defaults."""
         return cls(**table.notes.get("history", {}))
 
     @classmethod

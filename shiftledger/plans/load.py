@@ -55,6 +55,7 @@ class Batch:
 
     @property
     def cleaned(self) -> DataFrame:
+        """The typed rows from the cutoff on, repeats included."""
         return clean_export(self.feed, self.raw, self.cutoff)
 
 
@@ -190,6 +191,7 @@ def load_exports(
 
 
 def malformed_date_error(batch: Batch) -> MalformedDateError:
+    """The error for a batch that has malformed dates, quoting one of them."""
     example = malformed_rows(batch.feed, batch.raw).select(batch.feed.day).first()[0]
     return MalformedDateError(
         f"{batch.rows_malformed} {batch.feed.kind} rows have a malformed work date, such as {example!r}."

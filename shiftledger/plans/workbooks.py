@@ -54,7 +54,8 @@ def read_folder(
     Fails if the folder is missing or, when ``required``, if some feed has no file in it. ``new_only`` skips
     the files that were marked as read and have kept their size and time since.
     """
-    exports = export_files(list_folder(store.spark, folder), feeds)
+    # Files keep landing, so every step works from the same listing.
+    exports = materialize(export_files(list_folder(store.spark, folder), feeds))
     if required:
         present = {row.kind for row in exports.select("kind").distinct().collect()}
         for feed in feeds:

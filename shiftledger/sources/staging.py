@@ -78,6 +78,7 @@ class Staging:
         self._finish_swap()
 
     def new_draft(self) -> str:
+        """An unused path for Spark to write to."""
         return f"{self._folder}/draft-{_stamp()}"
 
     def add(self, draft: str, name: str) -> None:

@@ -35,6 +35,7 @@ class Store:
         apply_defaults(self.spark)
 
     def path(self, name: str) -> str:
+        """Where the store keeps the table or model of this name."""
         return f"{self.location.rstrip('/')}/{name}"
 
     def table(self, name: str, schema: StructType | None = None, layout: Layout | None = None) -> Table:
@@ -69,10 +70,12 @@ class Store:
 
     @property
     def report(self) -> Table:
+        """The attendance report."""
         return self.table("joined", REPORT, Layout("work_date", self.period))
 
     @property
     def refused_files(self) -> History:
+        """The landed files that were unreadable or had the wrong headers."""
         return self.growing_table("refused_files")
 
     @property
@@ -81,4 +84,5 @@ class Store:
         return self.growing_table("read_files")
 
     def core_tables(self) -> list[Table]:
+        """The five tables that the daily run maintains."""
         return [*map(self.history, FEEDS), *map(self.merged, FEEDS), self.report]

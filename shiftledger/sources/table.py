@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,11 @@ class Layout:
 
     @property
     def folder(self) -> str:
+        """The partition column."""
         return f"{self.column}_{self.period}" if self.period else self.column
 
     def folders_of(self, days: Days) -> set[date | None]:
+        """The partition column's values for these days."""
         return {day and _FIRST_DAY_OF[self.period](day) for day in days}
 
     def write(self, rows: DataFrame, path: str, *outer_folders: str) -> None:
@@ -100,7 +103,8 @@ class Table:
         self._files = self._staging.files
 
     def exists(self) -> bool:
-        return self._source() is not None
+        """Whether the table has been written or has an origin."""
+        return self._origin is not None or self._files.exists(self.location)
 
     @property
     def notes(self) -> Mapping:
@@ -113,6 +117,7 @@ class Table:
         return self._scan() if days is None else self._scan(days).where(on_days(self.layout.column, days))
 
     def count(self) -> int:
+        """The number of rows, without a scan where the last write recorded it."""
         description = self._description()
         return description.rows if description and description.rows is not None else self.read().count()
 
@@ -197,15 +202,15 @@ class Table:
         columns = StructType([*description.schema])
         return columns if description.folder in (None, *columns.names) else columns.add(description.folder, DAY)
 
-    def _source(self) -> str | None:
-        return self.location if self._files.exists(self.location) else self._origin
+    @cached_property
+    def _initial_rows(self) -> DataFrame:
+        return self.spark.read.parquet(self._origin) if self._origin else no_rows(self.spark, self._declared)
 
     def _scan(self, days: Days | None = None, folders: Column | None = None) -> DataFrame:
         """The rows in the folders that hold ``days`` and meet the condition ``folders``."""
         description = self._description()
         if not description:
-            source = self._source()
-            return self.spark.read.parquet(source) if source else no_rows(self.spark, self._declared)
+            return self.spark.read.parquet(self.location) if self._files.exists(self.location) else self._initial_rows
         rows = self.spark.read.schema(self._with_folders(description)).parquet(self.location)
         if days is not None and description.folder == self.layout.folder:
             rows = rows.where(on_days(description.folder, self.layout.folders_of(days)))
@@ -228,6 +233,7 @@ class History(Table):
 
     @property
     def last_load(self) -> int:
+        """The number of the newest load. Rows that came from elsewhere count as load 0."""
         return self.loads().stop - 1
 
     def since(self, load_no: int) -> DataFrame:
@@ -259,6 +265,7 @@ class History(Table):
         return self.since(last).count()
 
     def tidy(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Gather all loads into one, which keeps the number of the newest."""
         self._replace_by_load("replace", rows, notes, self.last_load)
 
     def _replace(self, kind: str, rows: DataFrame, notes: Mapping | None, layout: Layout | None) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import lzma
 import posixpath
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -14,6 +15,9 @@ from xml.etree import ElementTree
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_PARSED_AT_ONCE_BYTES = 2**22
+_LETTER_VALUES = {letter: value for value, letter in enumerate(string.ascii_uppercase, 1)}
+
 # What a cut-off upload, an encrypted archive or a file of another format can raise while it is unpacked.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -65,44 +69,50 @@ def _links(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, releasing each once it has been used."""
-    qualified = "}" + name
+    """The elements of one name. A large member is streamed, and each element released once it has been used."""
+    if archive.getinfo(member).file_size <= _PARSED_AT_ONCE_BYTES:
+        root = ElementTree.fromstring(archive.read(member))
+        yield from root.iter(_namespace(root) + name)
+        return
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
+            if element.tag.endswith(name) and _local(element.tag) == name:
                 yield element
                 element.clear()
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
-    namespace = row.tag.removesuffix("row")
+    namespace = _namespace(row)
+    inline_tag, value_tag = f"{namespace}is", f"{namespace}v"
     texts, column = {}, 0
     for cell in row.findall(f"{namespace}c"):
-        column = _within(_column_number(cell.get("r", "")) or column + 1, MAX_COLUMNS)
-        inline = cell.find(f"{namespace}is")
-        text = cell.findtext(f"{namespace}v") if inline is None else _plain_text(inline)
+        column = _column_number(cell.get("r", "")) or column + 1
+        inline = cell.find(inline_tag)
+        text = cell.findtext(value_tag) if inline is None else _plain_text(inline)
         if text and cell.get("t") == "s":
             text = shared[int(text)]
         if text:
             texts[column] = text
-    return [texts.get(column) for column in range(1, max(texts, default=0) + 1)]
+    width = _within(max(texts), MAX_COLUMNS) if texts else 0
+    return list(map(texts.get, range(1, width + 1)))
 
 
 def _plain_text(item: ElementTree.Element) -> str:
     """A string with its formatted runs joined and its phonetic hints left out."""
-    pieces = []
+    text = ""
     for part in item:
-        if _local(part.tag) == "t":
-            pieces.append(part.text or "")
-        elif _local(part.tag) == "r":
-            pieces.append(part.findtext("{*}t", ""))
-    return "".join(pieces)
+        name = _local(part.tag)
+        if name == "t":
+            text += part.text or ""
+        elif name == "r":
+            text += _plain_text(part)
+    return text
 
 
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
+        number = number * 26 + _LETTER_VALUES[letter]
     return number
 
 
@@ -112,5 +122,9 @@ def _within(number: int, limit: int) -> int:
     return number
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _local(name: str) -> str:
     return name.rpartition("}")[2]

@@ -18,6 +18,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time, which no result may depend on.
         "spark.sql.session.timeZone": "Europe/London",

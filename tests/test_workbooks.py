@@ -7,6 +7,7 @@ import pytest
 
 from shiftledger.feeds import AUDITS, CLOCKINGS
 from shiftledger.plans import workbooks
+from shiftledger.sources import xlsx
 from shiftledger.sources.workbooks import NULL_MARKERS, export_rows
 from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, workbook, workbook_from_xml, write_files, write_tables
 from tests.support import rows_of
@@ -35,6 +36,13 @@ def test_cells_of_every_kind_keep_their_text_and_place(spark, tmp_path):
     ]
 
 
+def test_a_streamed_sheet_reads_like_one_parsed_at_once(small_tables, monkeypatch):
+    contents = pq.read_table(f"{small_tables}/landing_files.parquet")["file_bytes"].to_pylist()
+    at_once = list(map(xlsx.first_sheet, contents))
+    monkeypatch.setattr(xlsx, "_PARSED_AT_ONCE_BYTES", 0)
+    assert any(at_once) and list(map(xlsx.first_sheet, contents)) == at_once
+
+
 def test_only_delivered_files_with_a_keyword_are_read(spark, tmp_path):
     unselected = [{"trashed": True}, {"folder_name": None}, {"file_name": "__CLOCK__"}, {"file_name": "x_clock__"}]
     files = [file | {"file_bytes": workbook(["h"], ["v"])} for file in [*unselected, {"file_name": "__audit__clock__"}]]
