@@ -190,7 +190,7 @@ def top_edited_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_edited(data.audits, data.clockings)
 
 
-def spot_checks(audits: DataFrame, seed: int = 0) -> DataFrame:
+def sampled_changes(audits: DataFrame, seed: int = 0) -> DataFrame:
     """Exactly one in twenty, rounded up, of each actor's punch changes. The same seed draws the same ones."""
     changes = distinct_rows(audits.where(is_punch_change())).select("seq", "actor")
     shuffled = number_rows(changes, [F.xxhash64(F.lit(seed), "seq"), "seq"], "draw", within=["actor"])
@@ -201,5 +201,5 @@ def spot_checks(audits: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def sample_audits_for_review(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """``spot_checks`` of the audit history in ``data_dir``."""
-    return spot_checks(Dataset(spark, data_dir).audits, seed)
+    """``sampled_changes`` of the audit history in ``data_dir``."""
+    return sampled_changes(Dataset(spark, data_dir).audits, seed)

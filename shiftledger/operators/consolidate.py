@@ -1,8 +1,8 @@
 """Merging the many stored versions of a staff day, or of an audited action, into one row.
 
 Both merges shuffle once, by staff day, so the report can join them where they lie. A shared badge or an automatic
-actor makes some staff days very large. Those are first condensed to one row per line of their merged cells, so
-that a task holds no more of such a day than the row that it has to write.
+actor makes some staff days very large. Those are first condensed, across the cluster, to the values that their
+merged cells will show, so that a task holds little more of such a day than the row that it has to write.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ CHANGE_COLUMNS = ("action_name", "from_value", "to_value")
 # An export's own row number. It is no part of the data, so it is neither a key nor merged.
 SOURCE_ID = "ID"
 
+_PERSON = ("staff_name", "organisation_group", "payroll_group")
+
 
 def merge_clock_days(history: DataFrame) -> DataFrame:
     """One row per staff member and day; null is a key value like any other.
@@ -48,13 +50,17 @@ def merge_clock_days(history: DataFrame) -> DataFrame:
     Repeated rows count once. Name and groups come from the first named row, or else the last row. Distinct
     punch lists, and all comments, are joined in arrival order. Columns beyond the declared ones are dropped.
     """
-    return merge_by_key(history.select(*CLOCK_HISTORY.names), STAFF_DAY, _merge_versions, _condense_versions)
+    return merge_by_key(
+        history.select(*CLOCK_HISTORY.names),
+        STAFF_DAY,
+        ordinary=lambda rows: _merge_versions(distinct_rows(rows)),
+        crowded=lambda rows: _merge_versions(_condense_versions(rows)),
+    )
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
-    person = F.struct("staff_name", "organisation_group", "payroll_group")
-    days = distinct_rows(versions).groupBy(*STAFF_DAY).agg(
-        first_named(person, F.col("staff_name"), F.col("seq")).alias("person"),
+    days = versions.groupBy(*STAFF_DAY).agg(
+        first_named(F.struct(*_PERSON), F.col("staff_name"), F.col("seq")).alias("person"),
         in_order("seq", "clockings", "comment_text").alias("versions"),
     )
     return days.select(
@@ -69,12 +75,11 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
 
 
 def _condense_versions(versions: DataFrame) -> DataFrame:
-    """Of the rows without a comment, only the first and last with the same punches can show, named or not."""
-    comment_no = F.when(has_text("comment_text"), F.col("seq"))
-    version = F.struct(*versions.columns)
-    alike = distinct_rows(versions).groupBy(*STAFF_DAY, "clockings", has_text("staff_name"), comment_no)
-    ends = alike.agg(F.array_distinct(F.array(F.min_by(version, "seq"), F.max_by(version, "seq"))).alias("ends"))
-    return ends.select(F.inline_outer("ends"))
+    """Drop repeats, and named rows without a comment whose punches an earlier such row has listed."""
+    person = F.struct(*_PERSON)
+    stands_alone = has_text("comment_text") | ~has_text("staff_name")
+    alike = versions.groupBy(*STAFF_DAY, "clockings", "comment_text", F.when(stands_alone, person))
+    return alike.agg(F.min("seq").alias("seq"), F.min_by(person, "seq").alias("first")).select("*", "first.*")
 
 
 def merge_audit_groups(history: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def merge_by_available_keys(audits: DataFrame) -> DataFrame:
     if keys:
         groups = _AuditGroups(keys, columns)
         shuffle_keys = AUDITED_DAY if set(AUDITED_DAY) <= set(keys) else keys
-        rows = merge_by_key(groups.loggings(rows), shuffle_keys, groups.merge, groups.condense)
+        rows = merge_by_key(groups.loggings(rows), shuffle_keys, groups.merge, groups.merge_crowded)
     return rows.select(*map(quoted, columns), "first_seq")
 
 
@@ -131,12 +136,12 @@ class _AuditGroups:
         lines = {line: F.col(name).cast("string") for name, line in self._lines.items()}
         return audits.dropna(subset=[quoted(key) for key in self.keys]).withColumns(lines)
 
-    def condense(self, loggings: DataFrame) -> DataFrame:
-        """One row for each distinct value of each listed column, placed where that value is newest."""
+    def merge_crowded(self, loggings: DataFrame) -> DataFrame:
+        """Merge only one row for each distinct value of each listed column, placed where that value is newest."""
         cells = loggings.withColumn("_column", F.explode(F.lit(list(CHANGE_COLUMNS))))
         lines = [F.when(F.col("_column") == name, F.col(line)).alias(line) for name, line in self._lines.items()]
         newest = F.min_by("seq", newest_first(self._action_day, F.col("seq"))).alias("seq")
-        return cells.groupBy(*map(quoted, self.keys), *lines).agg(newest, *self._unlisted_cells())
+        return self.merge(cells.groupBy(*map(quoted, self.keys), *lines).agg(newest, *self._unlisted_cells()))
 
     def merge(self, loggings: DataFrame) -> DataFrame:
         """One row per group."""

@@ -66,10 +66,8 @@ def neighbouring_days(asked: DataFrame, timeline: DataFrame, key: str, day: str)
     entries = timeline.select(key, day, F.struct(*timeline.columns).alias("entry"))
     questions = asked.select(key, day).dropna().distinct().withColumn("asked", F.lit(True))
     days = entries.unionByName(questions, allowMissingColumns=True)
-
-    def last_entry(*order):
-        so_far = Window.partitionBy(key).orderBy(*order, "asked").rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("entry", ignorenulls=True).over(so_far)
-
-    answers = days.withColumns({"before": last_entry(F.asc(day)), "after": last_entry(F.desc(day))})
-    return answers.where("asked").select(key, day, "before", "after")
+    in_order = Window.partitionBy(key).orderBy(day, "asked")
+    before = F.last("entry", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    answers = days.withColumns({"before": before, "next": F.expr("lead(entry) ignore nulls").over(in_order)})
+    after = F.when(F.col("before")[day] == F.col(day), F.col("before")).otherwise(F.col("next"))
+    return answers.where("asked").select(key, day, "before", after.alias("after"))

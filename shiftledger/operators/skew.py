@@ -31,16 +31,14 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{code} in ({', '.join(listed)})") if listed else None
 
 
-def merge_by_key(rows: DataFrame, keys: Sequence[str], merge: Transform, condense: Transform) -> DataFrame:
-    """Apply ``merge``, which gathers rows that share ``keys``, without gathering a crowded key's rows.
+def merge_by_key(rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
+    """Merge the rows that share ``keys``, in one of two ways that give the same result.
 
-    Ordinary keys take one shuffle, which also serves later steps on the same keys. The rows of crowded keys
-    first go through ``condense``: an aggregate by value that spreads them over the cluster and leaves only the
-    rows that the merged ones will show.
+    ``ordinary`` gets its rows gathered by key, in one shuffle that also serves later steps on the same keys.
+    ``crowded`` gets the rows of crowded keys still spread out, to aggregate them by value before it gathers any.
     """
     columns = [quoted(key) for key in keys]
     is_crowded = crowded_keys(rows, keys)
     if is_crowded is None:
-        return merge(rows.repartition(*columns))
-    ordinary, crowded = rows.where(~is_crowded).repartition(*columns), condense(rows.where(is_crowded))
-    return merge(ordinary).unionByName(merge(crowded))
+        return ordinary(rows.repartition(*columns))
+    return ordinary(rows.where(~is_crowded).repartition(*columns)).unionByName(crowded(rows.where(is_crowded)))

@@ -17,12 +17,15 @@ from pyspark.sql.types import StructField, StructType
 
 from shiftledger.functions.columns import quoted
 from shiftledger.schemas import DAY, NUMBER
+from shiftledger.session import task_count
 from shiftledger.sources.staging import Staging
 
 Days = Collection[date | None]
 
 _DESCRIPTION = "_table.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Enough that two large folders seldom hash to the same task. Spark merges the partitions that stay small.
+_FOLDER_PARTITIONS = 200
 _FIRST_DAY_OF = {
     None: lambda day: day,
     "week": lambda day: day - timedelta(days=day.weekday()),
@@ -56,7 +59,8 @@ class Layout:
         if self.period:
             rows = rows.withColumn(self.folder, F.trunc(self.column, self.period))
         folders = [*outer_folders, self.folder]
-        gathered = rows if self.few_folders else rows.hint("rebalance", *folders)
+        partitions = max(task_count(rows.sparkSession), _FOLDER_PARTITIONS)
+        gathered = rows if self.few_folders else rows.hint("rebalance", partitions, *folders)
         gathered.sortWithinPartitions(*folders, self.column).write.parquet(path, partitionBy=folders)
 
 

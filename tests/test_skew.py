@@ -42,15 +42,21 @@ def test_every_key_counts_as_crowded_when_too_many_are(skewed, monkeypatch):
     assert skewed.where(~skew.crowded_keys(skewed, ["key"])).isEmpty()
 
 
-def test_a_crowded_key_is_condensed_before_it_is_gathered(skewed):
-    sizes = skew.merge_by_key(skewed, ["key"], lambda rows: rows.groupBy("key").count(), lambda rows: rows.distinct())
-    assert rows_of(sizes.agg(F.count("*"), F.max("count"))) == [(150_002, 1)]
+def test_every_row_takes_exactly_one_way(skewed):
+    def counted(way):
+        return lambda rows: rows.groupBy("key").count().withColumn("way", F.lit(way))
+
+    sizes = skew.merge_by_key(skewed, ["key"], counted("ordinary"), counted("crowded"))
+    totals = sizes.groupBy("way").agg(F.count("*"), F.sum("count"))
+    assert rows_of(totals) == [("crowded", 2, 300_000), ("ordinary", 150_000, 150_000)]
 
 
 def test_crowded_staff_days_merge_as_sql_says(data, crowd_keys):
     crowd_keys()
     assert_matches_sql(merge_clock_days(data.clockings), sql.CONSOLIDATE_CLOCKINGS, data.folder)
     assert_matches_sql(merge_audit_groups(data.audits), sql.CONSOLIDATE_AUDITS, data.folder)
+    report = report_from_histories(data.audits, data.clockings, data.manager_paths)
+    assert_matches_sql(report, sql.ATTENDANCE_REPORT, data.folder)
 
 
 @pytest.mark.parametrize("columns", ["action_name to_value action_time", "actor", "cascade_id from_value door"])
