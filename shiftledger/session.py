@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The report repeats a shared badge's long cells, at distances that the default codec does not look back over.
     "spark.sql.parquet.compression.codec": "zstd",
+    # Those rows lie side by side, and reading thousands of them at once would exhaust a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # These tables compress well. Going by file size alone, Spark would broadcast millions of rows unmeasured.
     "spark.sql.sources.fileCompressionFactor": "8",
     # A small load still writes to hundreds of days, which one task would do one after the other.
