@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,11 @@ def blocks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """The probability that has these log odds, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The UTF-8 length of each text; 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -51,14 +56,14 @@ def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def joined(texts: pa.Array, separator: str = "") -> pa.Scalar:
-    """All texts as one."""
-    return pc.binary_join(as_lists(texts, np.array([len(texts)])), separator)[0]
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and how many each text has."""
+    return np.frombuffer(_joined(texts).as_buffer(), np.uint8), byte_lengths(texts)
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts end to end, and how many each text has."""
-    points = np.frombuffer(joined(texts).as_py().encode("utf-32-le"), np.uint32)
+    points = np.frombuffer(_joined(texts).as_py().encode("utf-32-le"), np.uint32)
     return points, pc.utf8_length(texts).to_numpy().astype(np.int64)
 
 
@@ -75,20 +80,28 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def map_texts(compute: Callable[..., pa.Array], result_type: str, block_bytes: int, *texts: Column) -> Column:
-    """``compute`` of some text columns, which it gets as Arrow arrays without nulls.
+def map_texts(
+    compute: Callable[..., pa.Array], result_type: str, block_bytes: int, *texts: Column, beside: Sequence[Column] = ()
+) -> Column:
+    """``compute`` of some text columns and then of those ``beside`` them, all as Arrow arrays.
 
     Rows are handed over in blocks of about ``block_bytes``, which bounds its working memory. A longer row comes
     whole and alone. Null counts as the empty text, and bytes that are not UTF-8 as the replacement character.
     """
+    count = len(texts)
 
     def by_block(*columns: pa.Array) -> pa.Array:
-        parts = blocks(sum(map(byte_lengths, columns)), block_bytes)
-        return pa.concat_arrays([compute(*(column[part].cast(pa.string()) for column in columns)) for part in parts])
+        arguments = [*(column.cast(pa.string()) for column in columns[:count]), *columns[count:]]
+        parts = blocks(sum(map(byte_lengths, columns[:count])), block_bytes)
+        return pa.concat_arrays([compute(*(argument[part] for argument in arguments)) for part in parts])
 
-    return F.arrow_udf(by_block, result_type)(*map(valid_text, texts))
+    return F.arrow_udf(by_block, result_type)(*map(valid_text, texts), *beside)
 
 
 def valid_text(text: Column) -> Column:
     """``text`` as Arrow needs it: valid UTF-8, and empty in place of null."""
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def _joined(texts: pa.Array) -> pa.Scalar:
+    return pc.binary_join(as_lists(texts, np.array([len(texts)])), "")[0]

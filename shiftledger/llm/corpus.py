@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return on_all_cores(spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table of few files out to every core. Any other table is left where it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
