@@ -8,11 +8,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.corpus import read_table
+from shiftledger.llm.corpus import in_fold, read_table
+from shiftledger.llm.embeddings import group_embeddings
+from shiftledger.llm.language import identify_languages, train_languages
 from shiftledger.llm.line_dedup import dedup_lines
 from shiftledger.llm.mixing import plan_mix
+from shiftledger.llm.packing import pack_pieces
+from shiftledger.llm.quality import score_quality, train_quality
 from shiftledger.llm.secret_scan import scan_secrets
 from shiftledger.llm.simhash import group_near_duplicates
+from shiftledger.llm.tokens import tokenize_pieces
+from shiftledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that a folder's documents and labels give, with a fifth of the labels held out."""
+    return train_toxicity(read_table(spark, data_dir, "documents"), _labels(spark, data_dir, "toxic", in_fold(5, 0)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely its restored text is toxic, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _with_held_out(scored, in_fold(5, 0))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good, and which passage weighed most. A third of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = train_quality(docs, _labels(spark, data_dir, "quality", held_out))
+    return _with_held_out(score_quality(docs, model), held_out)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its likeliest language. A fifth of the documents is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    return _with_held_out(identify_languages(docs, train_languages(docs.where(~held_out))), held_out)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +92,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the SimHash of its three-word shingles, and its group at a distance of three bits."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.9 or more, its group, and whether it is the one that stays."""
+    return group_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: its place in sequences of at most 2,048 tokens, and a checksum of its ids."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs``, with a CRC-32 in place of their token ids."""
+    pieces = tokenize_pieces(docs)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _with_held_out(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
