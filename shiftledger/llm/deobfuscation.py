@@ -27,7 +27,9 @@ LOOKALIKES = {
 # What gets put between the letters of a word.
 SPACERS = " *,-./_~"
 
-_LOOKALIKE_COST, _SPACER_COST = 2.5, 1.5
+_LOOKALIKE_COST, _SPACER_COST = 2.0, 1.5
+# Among lone characters it is the other way round: a spacer is seldom the border of a word.
+_SPELT_OUT_COST, _SPELT_BORDER_COST = 0.1, 4.0
 # Many words double a letter, but hardly any has it three times in a row.
 _DOUBLED_COST, _STRETCHED_COST = 8.0, 0.3
 
@@ -160,6 +162,7 @@ def channel(points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     costs = np.full((2 + len(letters), len(points)), np.inf, np.float32)
     costs[0] = 0
     costs[1, is_spacer & (np.roll(is_part, -1) | (np.roll(points, -1) == ord(" ")))] = _SPACER_COST
+    costs[:2, is_between & ~np.roll(is_part, 2) & ~np.roll(is_part, -2)] = [[_SPELT_BORDER_COST], [_SPELT_OUT_COST]]
     costs[1, repeats] = _DOUBLED_COST
     costs[1, repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))] = _STRETCHED_COST
     costs[2:][(letters > 0) & (is_part | is_between)] = _LOOKALIKE_COST

@@ -22,10 +22,10 @@ from shiftledger.llm.deobfuscation import BLOCK_BYTES, CharacterModel, train_cha
 from shiftledger.session import materialize
 
 # A word's cues are the word with a closing space, and so many of its first characters.
-_STEM_LENGTHS = (4, 5, 6)
-# A cue must be this many times as common in toxic texts, with a G statistic that chance gives once in 2,000 times.
-_LEAST_LIFT, _LEAST_EVIDENCE = 4.0, 12.0
-_SPARSITY, _SHRINKAGE, _FITTING_STEPS = 0.05, 0.01, 600
+_STEM_LENGTHS = range(3, 10)
+# A cue must be this many times as common in toxic texts, with a G statistic that chance gives once in 200 times.
+_LEAST_LIFT, _LEAST_EVIDENCE = 4.0, 8.0
+_SPARSITY, _SHRINKAGE, _FITTING_STEPS = 0.05, 0.05, 600
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_000, max_cues: int = 2_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 2_000
 ) -> ToxicityModel:
     """Learn the character model from all of ``docs``, and the score from at most ``max_examples`` labelled ones.
 
@@ -60,7 +60,7 @@ def train_toxicity(
     characters = train_character_model(docs)
     sample = labelled_sample(docs, labels, max_examples).withColumn("text", arrays.valid_text(F.col("text")))
     examples = on_all_cores(materialize(sample))
-    cues = _telling_cues(examples, characters, max_cues)
+    cues, evidence = _telling_cues(examples, characters, max_cues)
 
     def counted(texts: pa.Array) -> pa.Array:
         _, row, cue, times = _sightings(texts, characters, cues)
@@ -72,8 +72,10 @@ def train_toxicity(
     seen = table["seen"].combine_chunks()
     cue, times = (field.to_numpy() for field in seen.flatten().flatten())
     row = arrays.owners_of(arrays.list_lengths(seen))
-    weights, bias = _fit(row, cue, np.log1p(times), table["label"].to_numpy(), len(cues))
-    return ToxicityModel(characters, cues.filter(weights > 0), weights[weights > 0], bias)
+    # Scaling a cue up makes its weight cheaper, so that well-attested cues are used before doubtful ones.
+    trust = np.sqrt(evidence / _LEAST_EVIDENCE)
+    weights, bias = _fit(row, cue, np.log1p(times) * trust[cue], table["label"].to_numpy(), len(cues))
+    return ToxicityModel(characters, cues.filter(weights > 0), (weights * trust)[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,11 +93,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _telling_cues(examples: DataFrame, characters: CharacterModel, max_cues: int) -> pa.Array:
-    """The cues that most surely occur in more of the toxic examples than of the others."""
+def _telling_cues(examples: DataFrame, characters: CharacterModel, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues that most surely occur in more of the toxic examples than of the others, and their G statistics."""
     all_toxic, all_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not all_toxic or not all_clean:
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.zeros(0)
     toxic, clean = F.sum("toxic"), F.sum("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
     evidence = 2 * (toxic * F.log(toxic / all_toxic / share) + clean * F.zeroifnull(F.log(clean / all_clean / share)))
@@ -105,8 +107,9 @@ def _telling_cues(examples: DataFrame, characters: CharacterModel, max_cues: int
         .agg(evidence.alias("evidence"), (toxic / all_toxic >= clean / all_clean * _LEAST_LIFT).alias("is_lifted"))
         .where(F.col("is_lifted") & (F.col("evidence") >= _LEAST_EVIDENCE))
         .orderBy(F.desc("evidence"), "cue")
+        .take(max_cues)
     )
-    return pa.array([row.cue for row in chosen.take(max_cues)], pa.string())
+    return pa.array([row.cue for row in chosen], pa.string()), np.array([row.evidence for row in chosen])
 
 
 def _cue_frequencies(batches: Iterator[pa.RecordBatch], characters: CharacterModel) -> Iterator[pa.RecordBatch]:
