@@ -42,8 +42,8 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
 
     words = _word_hashes(data, is_blank, starts)
     in_passage, in_text = words ^ passage.astype(np.uint64), words ^ text[passage].astype(np.uint64)
-    triples = _mixed(_mixed(_mixed(in_text) + np.roll(in_text, 1)) + np.roll(in_text, 2))
     place = arrays.ranges(np.zeros_like(counts), counts)
+    triples = _mixed(_mixed(_mixed(in_text) + np.roll(in_text, 1)) + np.roll(in_text, 2)) * (place > 1)
     repetition = (words == np.roll(words, 1)) & (place > 0), _is_repeat(in_passage), _is_repeat(triples) & (place > 1)
 
     features = [
