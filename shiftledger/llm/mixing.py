@@ -181,7 +181,7 @@ def _quotas(ordered: DataFrame, block_docs: int) -> DataFrame:
     closest = F.min(F.when(helps, F.struct(F.abs(size - gap), "rank")))["rank"]
     slots = F.col("in_passes") + F.col("leading") + F.isnotnull("closer").cast("int")
     return (
-        ordered.join(cuts, "kind")
+        join_on_values(ordered, cuts, ["kind"], "inner")
         .groupBy("kind", "leading", "in_passes")
         .agg(closest.alias("closer"))
         .select("kind", "leading", "closer", F.ceil(slots / block_docs).alias("count"))
