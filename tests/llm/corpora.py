@@ -33,16 +33,16 @@ LONG_TEXT = "\n".join(prose(1000 + line, 20) for line in range(2500))
 # Nulls in every column, empty, blank and very long texts, a repeated row, and one id on two texts.
 ODD = [
     dict.fromkeys(DOCUMENTS.names),
-    document(None, prose(1, 40)),
+    document(None, prose(601, 40)),
     document(900, None),
     document(901, ""),
     document(902, " \t\n\x0b\x0c\r "),
     document(903, LONG_TEXT, source=None, lang=None, n_chars=None),
     document(904, "x" * 30_000),
-    document(905, prose(2, 30)),
-    document(905, prose(2, 30)),
-    document(906, prose(3, 30)),
-    document(906, prose(4, 30)),
+    document(905, prose(602, 30)),
+    document(905, prose(602, 30)),
+    document(906, prose(603, 30)),
+    document(906, prose(604, 30)),
     document(-7, "ÀB Ωİ 🦊́ \0 J̌ ǅ end\x1f 12"),
     document(908, "404 -- !!"),
 ]
