@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -20,10 +22,9 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 _BLOCK_BYTES = 32 * 2**20
 _WORDS_AT_ONCE = 2**17
-_WORDS_PER_CALL = 256
-# Latin-1 letters, whose lower case is safe to take before any normalisation, and then only punctuation.
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
-_PROBE = " Élan,  THE\tcat's\n\nreal.. Tokenisation?! 42 x"
+# The letters of Latin-1, whose lower case is safe to take before any normalisation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f" Élan,  THE\tcat's\n\nreal.. Tokenisation?! 42 {_LETTERS}"
 
 
 def tokenize_pieces(
@@ -99,15 +100,30 @@ def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
-    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
-    heads = pc.coalesce(pc.utf8_lower(letters), words)
-    halves, places = arrays.distinct(pa.concat_arrays([heads, marks.fill_null("")]))
-    ids, sizes = [np.zeros(0, np.uint32)], np.zeros(len(halves), np.int64)
-    for first in range(0, len(halves), _WORDS_PER_CALL):
-        some = halves[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        sizes[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-    paired = places.reshape(2, -1).T
-    chosen = arrays.ranges(arrays.offsets_of(sizes)[paired.ravel()], sizes[paired.ravel()])
-    return np.concatenate(ids)[chosen], sizes[paired].sum(axis=1)
+    """Letters with only punctuation after them are lower-cased and encoded apart, which makes many more words equal."""
+    marks = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(marks, string.punctuation), "")
+    heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), words)
+    halves, places = arrays.distinct(pa.concat_arrays([heads, pc.if_else(is_plain, marks, "")]))
+
+    ids, ends = array("I"), array("q", [0])
+    for encoded in _encode_halves(tokenizer, halves):
+        ids.fromlist(encoded)
+        ends.append(len(ids))
+    offsets, paired = np.asarray(ends), places.reshape(2, -1).T
+    sizes = np.diff(offsets)[paired]
+    return np.asarray(ids)[arrays.ranges(offsets[paired.ravel()], sizes.ravel())], sizes.sum(axis=1)
+
+
+def _encode_halves(tokenizer: Tokenizer, halves: pa.Array) -> Iterator[list[int]]:
+    """Lower-case letters need no normalising or splitting, and go straight to the model in its own spelling."""
+    splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS} if splitter else {}
+    for first in range(0, len(halves), _WORDS_AT_ONCE):
+        some = halves[first : first + _WORDS_AT_ONCE]
+        has_more = arrays.byte_lengths(pc.utf8_ltrim(some, _LETTERS)).tolist()
+        for half, is_mixed in zip(some.to_numpy(zero_copy_only=False), has_more):
+            if is_mixed:
+                yield tokenizer.encode(half, add_special_tokens=False).ids
+            else:
+                yield [token.id for token in merge(half.translate(spelling))]
