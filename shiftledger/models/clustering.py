@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.session import side_by_side
@@ -12,18 +15,37 @@ _STARTS = 4
 _MAX_PASSES = 40
 
 
-def with_clusters(points: DataFrame, clusters: int, name: str, **options) -> DataFrame:
+def with_clusters(points: DataFrame, clusters: int, name: str) -> DataFrame:
     """Add the column ``name`` with each ``features`` vector's cluster in the tightest of several fits.
 
-    ``points`` is read once per pass and should be materialized. Fewer distinct points than ``clusters`` get one
-    cluster each. ``options`` go to ``KMeans``.
+    ``points`` is read once per pass and should be materialized. Every cluster is used, unless there are fewer
+    distinct points than ``clusters``, which then get one each.
     """
     clusters = points.select("features").distinct().limit(clusters).count()
     if clusters < 2:
         return points.withColumn(name, F.lit(0))
 
     def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES, predictionCol=name, **options).fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES).fit(points)
 
     fits = side_by_side(points.sparkSession, fit, range(_STARTS))
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(points)
+    centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    # Where a few points are very common, the random start overlooks rare ones and finds too few centres.
+    while True:
+        placed = points.withColumn(name, _nearest(centres))
+        reach = F.max(F.struct(f"{name}.distance", vector_to_array("features").alias("point")))
+        farthest = dict(placed.groupBy(f"{name}.centre").agg(reach).collect())
+        if len(farthest) == clusters or not max(farthest.values()).distance:
+            return placed.withColumn(name, F.col(f"{name}.centre"))
+        centres = [*(centres[used] for used in sorted(farthest)), max(farthest.values()).point]
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The squared ``distance`` of ``features`` to the nearest ``centre``, and that centre's number."""
+
+    def option(number: int, centre: Sequence[float]) -> Column:
+        squares = F.zip_with(vector_to_array("features"), F.lit(list(map(float, centre))), lambda x, y: (x - y) ** 2)
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), F.lit(number).alias("centre"))
+
+    return F.array_min(F.array(*(option(number, centre) for number, centre in enumerate(centres))))

@@ -8,8 +8,9 @@ The model sees each distinct set of words once, so a stock phrase costs and weig
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import PCA, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover, VectorSlicer
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +25,19 @@ from shiftledger.sources.dataset import Dataset
 TOPICS = 6
 NO_TOPIC = {"topic_id": -1, "topic_words": ""}
 
-_VOCABULARY_SIZE = 1000
+# Every word is hashed to one of these, so the model has a fixed size and no word is unknown to it.
+WORD_BUCKETS = 1024
+
 _WORDS_PER_LABEL = 5
-# A note such as "(ticket 26134)" can follow any reason, and would tie all of them together.
-_CASE_NUMBER = r"\(\p{L}+ [0-9]+\)"
 
 
 def tag_comments(clockings: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Add ``topic_id`` and the topic's commonest words to every row that has a comment.
 
-    A comment without any word of the model's vocabulary gets topic -1.
+    A comment that has no words, or only stop words, gets topic -1.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    content = F.sort_array(F.array_except(words(F.regexp_replace("comment_text", _CASE_NUMBER, " ")), stop_words))
+    content = F.sort_array(F.array_except(words(F.col("comment_text")), stop_words))
     commented = clockings.where(F.trim("comment_text") != "")
     comments = materialize(commented.groupBy("comment_text").count().withColumn("wording", F.array_join(content, " ")))
     wordings = comments.where("wording != ''").groupBy("wording").agg(F.sum("count").alias("count"))
@@ -50,23 +51,22 @@ def tag_comments(clockings: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def _cluster_wordings(wordings: DataFrame, topics: int) -> DataFrame:
-    uses = wordings.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = dict(uses.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE))
-    if len(vocabulary) < 2 or wordings.offset(1).isEmpty():
+    if wordings.offset(1).isEmpty():
         return wordings.withColumn("topic_id", F.lit(0))
+    hashed = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="hashed").transform(wordings)
+    uses = hashed.select(Summarizer.numNonZeros(F.col("hashed"))).first()[0].toArray()
+    (filled,) = uses.nonzero()
 
     # Common words are damped, and the added constant keeps the rarest from being blown up in return.
-    smoothing = 0.3 * sum(vocabulary.values()) / len(vocabulary)
-    weights = Vectors.dense([(count + smoothing) ** -0.5 for count in vocabulary.values()])
+    weights = Vectors.dense((uses[filled] + 0.3 * uses[filled].mean()) ** -0.5)
     stages = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="words", outputCol="present"),
+        VectorSlicer(indices=filled.tolist(), inputCol="hashed", outputCol="present"),
         ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="unit"),
-        PCA(k=min(topics, len(vocabulary)), inputCol="unit", outputCol="latent"),
+        PCA(k=min(topics, len(filled)), inputCol="unit", outputCol="latent"),
         Normalizer(inputCol="latent", outputCol="features"),
     ]
-    known = wordings.where(F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " ")))
-    points = Pipeline(stages=stages).fit(wordings).transform(known).select(*wordings.columns, "features")
+    points = Pipeline(stages=stages).fit(hashed).transform(hashed).select(*wordings.columns, "features")
     return with_clusters(materialize(points), topics, "topic_id")
 
 

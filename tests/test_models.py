@@ -109,6 +109,25 @@ def test_comments_with_one_reason_share_a_topic_even_without_a_common_word(spark
     assert topics == {"123": -1}
 
 
+def test_every_comment_gets_a_topic_however_many_words_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shiftledger.models.comment_topics.WORD_BUCKETS", 64)
+    rare = ["q" + "".join(letters) for letters in itertools.product("bcdfghjklm", repeat=4)][:5000]
+    comments = [f"{one} {other}" for one, other in zip(rare, rare[1:])] + ["zebra crossing"] * 2000
+    tagged = comment_topics(spark, write_tables(tmp_path, clock_history=[{"comment_text": text} for text in comments]))
+    topics = rows_of(tagged, "topic_id", "topic_words")
+    assert len(topics) == len(comments) and topics[0][0] == 0
+    assert any("zebra" in label for _, label in topics)
+
+
+def test_five_distinct_habits_use_all_five_patterns(spark, tmp_path):
+    habits = {"0800 1600": 3000, "2000 0400": 3000, "0830 1630": 1500, "2010 0410": 100, "0800 1601": 1}
+    punches = [habit for habit, staff in habits.items() for _ in range(staff)]
+    rows = [{"staff_no": number, "clockings": habit} for number, habit in enumerate(punches)]
+    clusters = shift_pattern_clusters(spark, write_tables(tmp_path, clock_history=rows)).groupBy("cluster_id").count()
+    numbers, sizes = zip(*rows_of(clusters))
+    assert numbers == (0, 1, 2, 3, 4) and sorted(sizes) == sorted(habits.values())
+
+
 def test_a_burst_of_deletions_outranks_an_actor_who_is_always_busy(spark, tmp_path):
     def week(number):
         return dict.fromkeys(["item_date", "action_time"], MONDAY + timedelta(weeks=number))
