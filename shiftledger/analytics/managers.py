@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.text import as_text, comparable_name
 from shiftledger.operators.dedup import distinct_rows
-from shiftledger.operators.graphs import climb_to_top, shortest_paths
+from shiftledger.operators.graphs import climb_to_top, shortest_paths, sum_subtrees
+from shiftledger.operators.joins import join_on_values
 from shiftledger.operators.staff_days import is_punch_change, mark_changed_days, recorded_names
 from shiftledger.schemas import SENTINEL, STAFF_DAY
 from shiftledger.session import materialize
@@ -106,31 +107,35 @@ def stale_manager_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def spans_of_control(manager_paths: DataFrame) -> DataFrame:
     """How many people each manager has under them, and how many levels deep, by direct links alone.
 
-    Most people have one manager and manage nobody. They are counted as that manager's team and left out of
-    the search, which then only covers the managers and the few who report to several.
+    Nearly everyone has one manager. Whole trees of such people are summed up, however deep, and count as the team
+    of the manager above. Routes are only searched from people with several managers upward, and around loops.
     """
     links = manager_paths.select(F.col("employee_id").alias("source"), direct_manager("lm_path").alias("target"))
     links = links.where("target != '' and source != target").distinct()
-    degrees = links.select(F.explode(F.array("source", "target")).alias("source")).groupBy("source").count()
-    links = materialize(links.join(degrees, "source").withColumn("in_team", F.col("count") == 1))
+    links = materialize(join_on_values(links, links.groupBy("source").agg(F.expr("count(*) = 1 as sole")), ["source"]))
+    ends = links.selectExpr("stack(2, source, if(sole, target, null), false, target, null, not sole)")
+    people = ends.toDF("node", "parent", "shares").groupBy("node")
+    trees = sum_subtrees(people.agg(F.max("parent").alias("parent"), F.max("shares").alias("marked")))
+    links = materialize(links.join(trees.withColumnRenamed("node", "source"), "source"))
 
+    in_team = F.col("sole") & ~F.col("marked")
     managers = links.groupBy(F.col("target").alias("manager_id")).agg(
-        F.count("*").alias("direct_reports"), F.count_if("in_team").alias("team")
+        F.count("*").alias("direct_reports"),
+        F.sum(F.when(in_team, F.col("size")).otherwise(0)).alias("team"),
+        F.max(F.when(in_team, F.col("height") + 1).otherwise(0)).alias("team_levels"),
     )
-    team = F.col("team")
-    team_levels = F.least(team, F.lit(1))
     further_down = (
-        shortest_paths(links.where("not in_team"))
-        .join(managers.select(F.col("manager_id").alias("source"), "team"), "source", "left")
-        .fillna({"team": 0})
+        shortest_paths(links.where(~in_team))
+        .join(managers.withColumnRenamed("manager_id", "source"), "source", "left")
+        .fillna(0)
         .groupBy(F.col("target").alias("manager_id"))
-        .agg(F.sum(team + 1).alias("people"), F.max(F.col("steps") + team_levels).alias("depth"))
+        .agg(F.sum(F.col("team") + 1).alias("people"), F.max(F.col("steps") + F.col("team_levels")).alias("depth"))
     )
     return managers.join(further_down, "manager_id", "left").select(
         "manager_id",
         "direct_reports",
-        (team + F.coalesce("people", F.lit(0))).alias("all_reports"),
-        F.greatest("depth", team_levels).alias("levels"),
+        (F.col("team") + F.zeroifnull("people")).alias("all_reports"),
+        F.greatest("depth", "team_levels").alias("levels"),
     )
 
 

@@ -13,12 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import join_on_values
-from shiftledger.operators.tasks import edges_on_cycles
 from shiftledger.session import materialize
 
-# One task searches this many edges in about a second.
-SMALL_PIECE_EDGES = 200_000
-
 
 def climb_to_top(links: DataFrame, extend: Callable[[Column, Column], Column]) -> DataFrame:
     """Follow each ``node``'s one ``parent`` upward until an id that has no parent, by pointer doubling.
@@ -43,6 +39,30 @@ def climb_to_top(links: DataFrame, extend: Callable[[Column, Column], Column]) -
     return state.select("node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("top", "trail")))
 
 
+def sum_subtrees(nodes: DataFrame) -> DataFrame:
+    """For each ``node`` with its one ``parent`` or none: the ``size`` and ``height`` of the tree that it heads.
+
+    A node comes out ``marked`` if it or any node below it went in so, or if it lies on a loop, where size and height
+    mean nothing. Each pass hands the sums twice as far up as the one before, and stores one row per node.
+    """
+    size, height = F.lit(1).cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("height")
+    state, stride, reached = materialize(nodes.select("node", "parent", "marked", size, height)), 1, None
+    # Ever fewer nodes lie a whole stride above another, until only those on loops do.
+    while (above := state.select("parent").dropna().distinct().count()) not in (0, reached):
+        handed_up = state.dropna(subset="parent").select(
+            F.col("parent").alias("node"), "marked", "size", (F.col("height") + stride).alias("height")
+        )
+        onward = state.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        own = join_on_values(state, onward, ["parent"]).drop("parent")
+        sums = {"parent": F.max("next"), "marked": F.max("marked"), "size": F.sum("size"), "height": F.max("height")}
+        gathered = own.unionByName(handed_up, allowMissingColumns=True).groupBy("node")
+        state = materialize(gathered.agg(*(value.alias(name) for name, value in sums.items())))
+        stride, reached = 2 * stride, above
+    loops = state.select(F.col("parent").alias("node"), F.lit(True).alias("on_loop")).distinct()
+    marked = F.col("marked") | F.isnotnull("on_loop")
+    return state.join(loops, "node", "left").select("node", "size", "height", marked.alias("marked"))
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that the distinct directed ``edges`` connect, with the fewest ``steps``."""
     paths, known = materialize(edges.select("source", "target", F.lit(1).cast("bigint").alias("steps"))), 1
@@ -82,13 +102,13 @@ def _is_star_forest(downward: DataFrame) -> bool:
     return neighbours.agg(F.expr("count(*) > 1 and min(other) < node").alias("inner")).where("inner").isEmpty()
 
 
-def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE_EDGES) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """The edges that lie on a directed cycle, each with a ``component`` id that is one of its ring's nodes.
 
     Every node learns the lowest-ranked node that reaches it and the lowest-ranked one that it reaches. Where
     the two are the same, they name its component. The others can only share a component with nodes that learnt
-    the same two, which cuts the graph into pieces. Tasks finish those of up to ``small_piece`` edges, and the
-    search repeats on all larger ones at once. ``edges`` has distinct pairs and no loops on a single node.
+    the same two, which cuts the graph into pieces. The search then repeats on all pieces at once.
+    ``edges`` has distinct pairs and no loops on a single node.
     """
     ends = ["source", "target"]
     found = [edges.select(*ends, F.col("source").alias("component")).limit(0)]
@@ -99,12 +119,8 @@ def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE_EDGES) ->
         inside = materialize(starting.join(pieces.toDF("target", "piece"), ["target", "piece"]))
 
         settled = F.col("piece.upstream") == F.col("piece.downstream")
-        unsettled = inside.where(~settled)
-        sized = materialize(join_on_values(unsettled, unsettled.groupBy("piece").count(), ["piece"], "inner"))
-        small = sized.where(F.col("count") <= small_piece).groupBy("piece")
         found.append(inside.where(settled).select(*ends, "piece.upstream"))
-        found.append(small.applyInArrow(edges_on_cycles, found[0].schema))
-        edges = sized.where(F.col("count") > small_piece).select(*ends)
+        edges = inside.where(~settled).select(*ends)
     return materialize(reduce(DataFrame.union, found))
 
 

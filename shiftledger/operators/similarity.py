@@ -14,31 +14,38 @@ from shiftledger.session import materialize, task_count
 MAX_EDITS = 2
 CROWDED_SIGNATURE = 500
 
-_SEGMENTS = (6, 12, 24, 48)
+_SEGMENTS = (3, 6, 12)
 _HOLDERS_PER_TILE = 500
 
 
 def near_names(asked: DataFrame, known: DataFrame, block: str, crowd: int = CROWDED_SIGNATURE) -> DataFrame:
     """Each ``name`` of ``asked`` with every ``known_name`` of the same block within two edits, and the ``distance``.
 
-    A known name is cut into six segments, of which two edits can damage only two. Names are therefore joined
-    on what is left after leaving out any two segments, which misses no match and takes the same number of keys
-    for a name of any length. Where more than ``crowd`` known names share such a signature, as numbered names
-    do, the names that have it are cut twice as finely instead.
+    A known name is cut into three segments, of which two edits can damage only two. Names are therefore joined
+    on the known name's length and on what is left after leaving out any two segments, which misses no match.
+    Where more than ``crowd`` known names share such a signature, as numbered names do, the names that have it are
+    cut twice as finely instead. Signatures that are crowded even at twelve segments are shared among tasks.
     """
     bucket, distance = [block, "signature"], F.levenshtein("name", "known_name", MAX_EDITS)
+
+    def matching(probes: DataFrame, index: DataFrame, keys: list[str]) -> DataFrame:
+        pairs = probes.join(index.withColumnRenamed("name", "known_name"), keys)
+        return pairs.where(distance >= 0).select(block, "name", "known_name")
+
     matches = []
     for segments in _SEGMENTS:
         probes, index = _signatures(asked, block, segments, MAX_EDITS), _signatures(known, block, segments, 0)
-        is_crowded = (F.col("count") > crowd) & F.lit(segments < _SEGMENTS[-1])
-        crowded = materialize(index.groupBy(*bucket).count().where(is_crowded))
-        roomy = probes.join(crowded, bucket, "left_anti")
-        matches.append(roomy.join(index.withColumnRenamed("name", "known_name"), bucket).where(distance >= 0))
+        crowded = materialize(index.groupBy(*bucket).count().where(F.col("count") > crowd))
+        matches.append(matching(probes.join(crowded, bucket, "left_anti"), index, bucket))
         if crowded.isEmpty():
             break
-        asked, known = (materialize(side.join(crowded, bucket, "left_semi")) for side in (probes, index))
-    pairs = reduce(DataFrame.union, matches).select(block, "name", "known_name")
-    return pairs.distinct().withColumn("distance", distance)
+        asked, known = (materialize(side.join(crowded, bucket)) for side in (probes, index))
+    else:
+        tiles = F.ceil(F.col("count") / crowd)
+        probes = asked.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        probes = probes.repartition(task_count(asked.sparkSession), *bucket, "tile")
+        matches.append(matching(probes, known.withColumn("tile", F.pmod(F.xxhash64("name"), tiles)), [*bucket, "tile"]))
+    return reduce(DataFrame.union, matches).distinct().withColumn("distance", distance)
 
 
 def _signatures(names: DataFrame, block: str, segments: int, slack: int) -> DataFrame:
@@ -63,7 +70,9 @@ def _signatures(names: DataFrame, block: str, segments: int, slack: int) -> Data
         stretch(first + 1, second, shift),
         stretch(second + 1, F.lit(segments), growth),
     )
-    return choices.select(block, "name", F.xxhash64(known_length, first, second, *kept).alias("signature"))
+    # Between neighbouring segments nothing is kept, so it does not matter which of the two has grown.
+    distinct_choices = choices.where((second > first + 1) | (shift == 0))
+    return distinct_choices.select(block, "name", F.xxhash64(known_length, first, second, *kept).alias("signature"))
 
 
 def frequent_matches(rows: DataFrame, owner: str, day: str, traits: Sequence[str], min_days: int) -> DataFrame:
@@ -77,9 +86,10 @@ def frequent_matches(rows: DataFrame, owner: str, day: str, traits: Sequence[str
     token = [day, *traits]
     held = rows.select(F.col(owner).alias("owner"), *token).distinct()
     crowds = held.groupBy(*token).agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(
-        join_on_values(held, crowds, token, "inner").select("owner", F.struct("holders", *token).alias("token"))
-    )
+    # A number stands in for the traits from here on.
+    short = F.struct("holders", day, F.monotonically_increasing_id().alias("number")).alias("token")
+    numbered = materialize(crowds.select(*token, short))
+    shared = materialize(join_on_values(held, numbered, token, "inner").select("owner", "token"))
 
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("limit"))
     limits = (
@@ -90,21 +100,24 @@ def frequent_matches(rows: DataFrame, owner: str, day: str, traits: Sequence[str
     )
     ranked = materialize(join_on_values(shared, limits.select("owner", "limit"), ["owner"], "inner"))
 
-    proposed = materialize(_pairs_by_token(ranked.where("token <= limit")))
+    # Only one row per pair is stored, and the calendar bounds its set of days.
+    pair, days = ["owner", "partner"], F.collect_set(f"token.{day}")
+    proposed = materialize(_pairs_by_token(ranked.where("token <= limit")).groupBy(*pair).agg(days.alias("days")))
     # A pair's other matches lie past the lower of its two limits, which is that of ``owner``.
     confirmed = (
-        proposed.select("owner", "partner")
-        .distinct()
+        proposed.select(*pair)
         .join(ranked.where("token > limit").drop("limit"), "owner")
         .join(ranked.select(F.col("owner").alias("partner"), "token"), ["partner", "token"], "left_semi")
+        .groupBy(*pair)
+        .agg(days.alias("more_days"))
     )
-    pair = F.least("owner", "partner").alias("lower"), F.greatest("owner", "partner").alias("higher")
-    return (
-        proposed.unionByName(confirmed)
-        .select(*pair, f"token.{day}")
-        .groupBy("lower", "higher")
-        .agg(F.count_distinct(day).alias("matching_days"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-        .where(F.col("matching_days") >= min_days)
+    matched = F.coalesce(F.array_union("days", "more_days"), "days")
+    return proposed.join(confirmed, pair, "left").where(F.size(matched) >= min_days).select(
+        F.least(*pair).alias("lower"),
+        F.greatest(*pair).alias("higher"),
+        F.size(matched).cast("bigint").alias("matching_days"),
+        F.array_min(matched).alias("first_day"),
+        F.array_max(matched).alias("last_day"),
     )
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.analytics.managers import spans_of_control
 from shiftledger.operators import joins
 from shiftledger.operators.changes import keyed_changes, row_changes
 from shiftledger.operators.dedup import distinct_rows, fingerprint_rows, first_arrivals, unseen_rows
@@ -148,10 +149,25 @@ def test_connected_components(table, edges):
     assert rows_of(connected_components(table("source target", edges))) == expected
 
 
-@pytest.mark.parametrize("small_piece", [0, 1000])
-def test_strong_components(table, edges, small_piece):
+def test_spans_of_control_in_trees_loops_and_shared_teams(table, edges):
+    edges |= {(node, node // 2) for node in range(300, 700)} | {(1000 + node, 1001 + node) for node in range(9)}
+    below = defaultdict(list)
+    for (_, manager), steps in distances(edges).items():
+        below[str(manager)].append(steps)
+    paths = table("employee_id lm_path", [(str(person), f"top/{manager}") for person, manager in edges])
+    expected = sorted((manager, steps.count(1), len(steps), max(steps)) for manager, steps in below.items())
+    assert rows_of(spans_of_control(paths)) == expected
+
+
+def test_a_long_chain_of_managers_needs_no_row_per_pair(spark):
+    """Listing everyone under everyone would take 200 million rows."""
+    chain = spark.range(20_000).selectExpr("string(id) as employee_id", "string(id + 1) as lm_path")
+    assert rows_of(spans_of_control(chain)) == sorted((str(level), 1, level, level) for level in range(1, 20_001))
+
+
+def test_strong_components(table, edges):
     reach = distances(edges)
-    found = rows_of(strong_components(table("source target", edges), small_piece), "source", "target", "component")
+    found = rows_of(strong_components(table("source target", edges)), "source", "target", "component")
     assert [row[:2] for row in found] == sorted(edge for edge in edges if edge[::-1] in reach)
     for (one, _, its), (other, _, others) in itertools.combinations(found, 2):
         assert (its == others) == (one == other or {(one, other), (other, one)} <= reach.keys())
