@@ -21,8 +21,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The report repeats a shared badge's long cells, at distances that the default codec does not look back over.
     "spark.sql.parquet.compression.codec": "zstd",
-    # Those rows lie side by side, and reading thousands of them at once would exhaust a task's memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # These tables compress well. Going by file size alone, Spark would broadcast millions of rows unmeasured.
     "spark.sql.sources.fileCompressionFactor": "8",
     # A small load still writes to hundreds of days, which one task would do one after the other.
@@ -60,10 +58,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         defaults["spark.sql.shuffle.partitions"] = str(4 * context.defaultParallelism)
         defaults["spark.sql.files.openCostInBytes"] = "512k"
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(context.defaultParallelism)
-    for key, value in defaults.items():
+    _set_where_unset(spark, defaults)
+    return spark
+
+
+def read_in_small_batches(spark: SparkSession) -> None:
+    """Keep a scan of very long cells within a task's memory. Spark has this setting per session only, not per read."""
+    _set_where_unset(spark, {"spark.sql.parquet.columnarReaderBatchSize": "256"})
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,7 +117,8 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Give a scan of few files enough partitions to use every core. A large scan is left as it is."""
     spark = rows.sparkSession
-    is_large = len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism
+    # A micro-batch does not tell its files.
+    is_large = (len(rows.inputFiles()) or rows.rdd.getNumPartitions()) >= spark.sparkContext.defaultParallelism
     return rows if is_large else rows.repartition(task_count(spark))
 
 

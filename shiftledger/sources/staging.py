@@ -11,11 +11,13 @@ import json
 import posixpath
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 _ONE_SWAP_AT_A_TIME = threading.RLock()
+_RENAMES_AT_ONCE = 8
 
 
 class Files:
@@ -65,8 +67,8 @@ class Files:
 class Staging:
     """The drafts of one location, for one writing job at a time.
 
-    A swap takes several renames, so the draft is first marked as ready. A job that stops before that has
-    changed nothing. If it stops afterwards, the next one to open the location finishes the swap.
+    A swap takes several renames, so the draft is first marked as ready. If a rename fails, those before it are
+    undone and readers have the old data again. If the job is killed instead, the next writer finishes the swap.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -75,7 +77,11 @@ class Staging:
         parent, name = posixpath.split(self.location)
         self._folder = posixpath.join(parent, "_staging", name)
         self._whole, self._entries = f"{self._folder}/ready-whole", f"{self._folder}/ready-entries"
-        self._finish_swap()
+
+    def recover(self) -> None:
+        """Finish the swap that a killed writer left, if there is one. Only a writer may call this."""
+        with _ONE_SWAP_AT_A_TIME:
+            self._publish([])
 
     def new_draft(self) -> str:
         """An unused path for Spark to write to."""
@@ -88,29 +94,46 @@ class Staging:
 
     def swap_whole(self, draft: str) -> None:
         """Put the draft in place of everything at the location."""
-        self.files.move(draft, self._whole)
-        self._finish_swap()
+        self._swap(draft, self._whole)
 
     def swap_entries(self, draft: str) -> None:
         """Put each entry of the draft in place of its namesake at the location. The others are not touched."""
-        self.files.move(draft, self._entries)
-        self._finish_swap()
+        self._swap(draft, self._entries)
 
-    def _finish_swap(self) -> None:
-        files, aside = self.files, f"{self._folder}/replaced-{_stamp()}"
+    def _swap(self, draft: str, ready: str) -> None:
         with _ONE_SWAP_AT_A_TIME:
-            if files.exists(self._whole):
-                self._put(self._whole, self.location, aside)
-            elif files.exists(self._entries):
-                files.make_folder(aside)
-                for name in files.names(self._entries):
-                    self._put(f"{self._entries}/{name}", f"{self.location}/{name}", f"{aside}/{name}")
-                files.move(self._entries, f"{aside}/_swapped")
-
-    def _put(self, new: str, place: str, aside: str) -> None:
-        if self.files.exists(place):
-            self.files.move(place, aside)
-        self.files.move(new, place)
+            self.recover()
+            self.files.move(draft, ready)
+            done = [(draft, ready)]
+            try:
+                self._publish(done)
+            except Exception:
+                for source, target in reversed(done):
+                    self.files.move(target, source)
+                raise
+
+    def _publish(self, done: list[tuple[str, str]]) -> None:
+        """Rename whatever is ready into place, and list each finished rename in ``done``."""
+        files, aside = self.files, f"{self._folder}/replaced-{_stamp()}"
+
+        def put(new: str, place: str, old: str, is_taken: bool) -> None:
+            for move in [(place, old), (new, place)] if is_taken else [(new, place)]:
+                files.move(*move)
+                done.append(move)
+
+        if files.exists(self._whole):
+            put(self._whole, self.location, aside, files.exists(self.location))
+        elif files.exists(self._entries):
+            files.make_folder(aside)
+            taken = set(files.names(self.location))
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                renames = [
+                    pool.submit(put, *(f"{at}/{name}" for at in (self._entries, self.location, aside)), name in taken)
+                    for name in files.names(self._entries)
+                ]
+            for rename in renames:
+                rename.result()
+            files.move(self._entries, f"{aside}/_swapped")
 
 
 def _stamp() -> str:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shiftledger.feeds import FEEDS, Feed
+from shiftledger.functions.columns import quoted
 from shiftledger.schemas import REPORT
 from shiftledger.session import apply_defaults
-from shiftledger.sources.table import History, Layout, Table
+from shiftledger.sources.staging import Files
+from shiftledger.sources.table import History, Layout, Table, WideTable
+
+Opened = TypeVar("Opened", bound=Table)
 
 
 @dataclass(frozen=True)
@@ -23,6 +28,7 @@ class Store:
             ``"month"`` or, by default, a day. Longer periods spare a small store many tiny files.
         origins: For each feed, Parquet data elsewhere that its history starts as.
         before_publish: Handed to every table.
+        read_only: Refuse to write, and leave unfinished swaps alone, which may be those of a running job.
     """
 
     spark: SparkSession
@@ -30,6 +36,7 @@ class Store:
     period: str | None = None
     origins: Mapping[Feed, str] = field(default_factory=dict)
     before_publish: Callable[[Table, str], None] | None = None
+    read_only: bool = False
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
@@ -40,13 +47,13 @@ class Store:
 
     def table(self, name: str, schema: StructType | None = None, layout: Layout | None = None) -> Table:
         """A table whose rows get replaced."""
-        return Table(self.spark, self.path(name), schema, layout, before_publish=self.before_publish)
+        return self._open(Table, name, schema, layout)
 
     def growing_table(
         self, name: str, schema: StructType | None = None, layout: Layout | None = None, origin: str | None = None
     ) -> History:
         """A table that gets appended to."""
-        return History(self.spark, self.path(name), schema, layout, origin=origin, before_publish=self.before_publish)
+        return self._open(History, name, schema, layout, origin=origin)
 
     def history(self, feed: Feed) -> History:
         """Every distinct row that the feed has delivered.
@@ -71,7 +78,7 @@ class Store:
     @property
     def report(self) -> Table:
         """The attendance report."""
-        return self.table("joined", REPORT, Layout("work_date", self.period))
+        return self._open(WideTable, "joined", REPORT, Layout("work_date", self.period))
 
     @property
     def refused_files(self) -> History:
@@ -86,3 +93,21 @@ class Store:
     def core_tables(self) -> list[Table]:
         """The five tables that the daily run maintains."""
         return [*map(self.history, FEEDS), *map(self.merged, FEEDS), self.report]
+
+    def register(self, database: str) -> list[str]:
+        """Name the five main tables in Spark's session catalog, as views that always show the current rows."""
+        self.spark.sql(f"create database if not exists {quoted(database)}")
+        for table in self.core_tables():
+            view, columns = f"{quoted(database)}.{quoted(table.name)}", ", ".join(map(quoted, table.read().columns))
+            location = quoted(Files(self.spark, table.location).qualified(table.location))
+            self.spark.sql(f"create or replace view {view} as select {columns} from parquet.{location}")
+        return [f"{database}.{table.name}" for table in self.core_tables()]
+
+    def _open(self, kind: type[Opened], name: str, *shape: StructType | Layout | None, **origin: str | None) -> Opened:
+        before_publish = _refuse if self.read_only else self.before_publish
+        table = kind(self.spark, self.path(name), *shape, **origin, before_publish=before_publish)
+        return table if self.read_only else table.recovered()
+
+
+def _refuse(table: Table, kind: str) -> None:
+    raise PermissionError(f"The store of {table.name} was opened for reading only.")

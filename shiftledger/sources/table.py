@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shiftledger.functions.columns import quoted
 from shiftledger.schemas import DAY, NUMBER
-from shiftledger.session import task_count
+from shiftledger.session import read_in_small_batches, task_count
 from shiftledger.sources.staging import Staging
 
 Days = Collection[date | None]
@@ -106,6 +107,11 @@ class Table:
         self._staging = Staging(spark, self.location)
         self._files = self._staging.files
 
+    def recovered(self) -> Self:
+        """The table, after finishing any swap that a killed job left. A writer calls this before it reads."""
+        self._staging.recover()
+        return self
+
     def exists(self) -> bool:
         """Whether the table has been written or has an origin."""
         return self._origin is not None or self._files.exists(self.location)
@@ -223,6 +229,14 @@ class Table:
         return rows.select(*map(quoted, description.schema.names))
 
 
+class WideTable(Table):
+    """A table in which thousands of neighbouring rows may repeat one very long cell."""
+
+    def _scan(self, days: Days | None = None, folders: Column | None = None) -> DataFrame:
+        read_in_small_batches(self.spark)
+        return super()._scan(days, folders)
+
+
 class History(Table):
     """A table that grows by numbered loads, each a folder ``load_no=<n>`` that appears whole or not at all.
 

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -89,6 +90,42 @@ def test_a_stop_at_any_rename_leaves_the_old_table_or_the_new_one(store, rows, m
     assert outcomes[0] == "old" and set(outcomes[1:]) == {"new"}
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_after_any_failed_rename_a_plain_reader_has_all_old_rows(spark, store, rows, monkeypatch, by_day):
+    table, move = store.table("t", COLUMNS, Layout("day")), Files.move
+    table.replace(rows)
+    new_rows = rows.withColumn("value", F.col("value") + 10)
+
+    def write():
+        return table.rewrite_days([day for day, _ in ROWS], lambda _: new_rows) if by_day else table.replace(new_rows)
+
+    for doomed in itertools.count():
+        moves = itertools.count(-doomed)
+        with monkeypatch.context() as patch:
+            patch.setattr(Files, "move", lambda *arguments: (1 / next(moves), move(*arguments)))
+            try:
+                write()
+                break
+            except ZeroDivisionError:
+                assert rows_of(spark.read.parquet(table.location), "day", "value") == ROWS
+    assert doomed >= 3
+    assert rows_of(spark.read.parquet(table.location), "day", "value") == rows_of(new_rows)
+
+
+def test_only_a_writer_finishes_the_swap_of_a_killed_job(store, rows, monkeypatch):
+    table, move = store.table("t", COLUMNS), Files.move
+    table.replace(rows)
+    moves = iter(range(1))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Files, "move", lambda *arguments: (next(moves), move(*arguments)))
+        table.replace(rows.limit(0))
+    reader = replace(store, read_only=True).table("t", COLUMNS)
+    assert rows_of(reader.read()) == ROWS
+    with pytest.raises(PermissionError):
+        reader.replace(rows)
+    assert rows_of(store.table("t", COLUMNS).read()) == []
+
+
 @pytest.mark.parametrize("period", [None, "week", "month"])
 def test_rewriting_days_leaves_the_files_of_other_folders_alone(store, rows, period):
     table = store.table("t", COLUMNS, Layout("day", period))
