@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -14,10 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.ordering import number_rows
 from shiftledger.sources.staging import Files
-from shiftledger.sources.tasks import LISTING, list_files, open_folder, save_files
+from shiftledger.sources.tasks import LISTING, list_files, save_files
 
 EXPORT_FOLDER = "exports"
 
+# The table in which a folder lists the files that were downloaded into it.
+_DOWNLOADS = "downloads.parquet"
+_LISTING = from_arrow_schema(LISTING)
+
 
 def delivered_files(file_store: DataFrame, folder_name: str = EXPORT_FOLDER) -> DataFrame:
     """The rows of a file store that lie in the delivery folder and not in the bin."""
@@ -28,16 +30,19 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``file_name``, relative ``path``, size and time of the files in a folder. Fails if it is missing.
 
     A file lies either in the folder itself, and is identified by a hash of its name, or where
-    ``download_exports`` put it, which lets names repeat. Tasks list those parts; other subfolders are ignored.
+    ``download_exports`` put and listed it, which lets names repeat. Other subfolders are ignored. The driver lists
+    nothing: a task reads the folder's own entries, which file systems offer no way to share out.
     """
-    folder = Files(spark, folder).qualified(folder)
-    system, root = open_folder(folder)
-    entries = system.get_file_info(fs.FileSelector(root))
-    parts = [entry.base_name for entry in entries if entry.base_name.startswith("part=") and not entry.is_file]
-    listing = spark.createDataFrame(pa.table({"part": ["", *parts]})).mapInArrow(
-        partial(list_files, folder=folder), from_arrow_schema(LISTING)
-    )
-    return listing.withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
+    files = Files(spark, folder)
+    folder = files.qualified(folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    listing = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")).mapInArrow(list_files, _LISTING)
+    listing = listing.withColumn("file_id", F.xxhash64("file_name"))
+    if not files.exists(f"{folder}/{_DOWNLOADS}"):
+        return listing
+    downloads = spark.read.schema(_LISTING).parquet(f"{folder}/{_DOWNLOADS}").groupBy("file_id", "file_name")
+    return listing.union(downloads.agg(F.max_by(F.struct(*_LISTING.names), "modified_ns").alias("it")).select("it.*"))
 
 
 def download_exports(file_store: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> str:
@@ -47,9 +52,9 @@ def download_exports(file_store: DataFrame, folder: str, feeds: Sequence[Feed] =
     files.make_folder(folder)
     exports = delivered_files(file_store).where(is_export(feeds))
     saved = exports.select("file_id", "file_name", "file_bytes", F.spark_partition_id().alias("part")).mapInArrow(
-        partial(save_files, folder=folder), "file_id bigint"
+        partial(save_files, folder=folder), _LISTING
     )
-    saved.write.format("noop").mode("append").save()
+    saved.write.parquet(f"{folder}/{_DOWNLOADS}", mode="append")
     return folder
 
 

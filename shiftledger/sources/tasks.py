@@ -10,7 +10,6 @@ import re
 import sys
 import uuid
 from collections.abc import Collection, Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,10 +23,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
 _ROWS_PER_CHUNK = 50
-_UNSAFE_IN_NAMES = str.maketrans({"%": "%25", "/": "%2F", "\0": "%00"})
-_SAVED_FILE = re.compile(r"part=[^/]+/file_id=(-?[0-9]+)/([^/]+)\Z")
+_SAVED_NAME_CHARS = 100
 _TEXTS = pa.list_(pa.string())
-_SHEET_ROWS = pa.list_(pa.struct({"data_row": pa.int64(), "cells": _TEXTS}))
+_SHEET_ROWS = pa.list_(pa.struct({"data_row": pa.int64(), "cells": pa.map_(pa.int32(), pa.string())}))
 
 LISTING = pa.schema(
     {"file_id": "int64", "file_name": "string", "path": "string", "size_bytes": "int64", "modified_ns": "int64"}
@@ -43,35 +41,38 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def save_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's bytes to ``part=<n>/file_id=<id>/<name>``.
+    """Write each row's bytes below ``part=<n>/file_id=<id>``, and list the files under their delivered names.
 
-    A file gets its name only once it is whole, so a lost or repeated task never leaves half of one there.
+    On disk a name is cut down to what every file system takes. A file gets it only once it is whole, so a lost or
+    repeated task never leaves half of one there.
     """
     system, root = open_folder(folder)
     unfinished = f"unfinished-{uuid.uuid4().hex}"
     for batch in batches:
+        saved = []
         for file in batch.to_pylist():
-            part = f"{root}/part={file['part']}"
-            parent = f"{part}/file_id={file['file_id']}"
-            system.create_dir(parent)
-            with system.open_output_stream(f"{part}/{unfinished}", compression=None) as stream:
+            parent = f"part={file['part']}/file_id={file['file_id']}"
+            path = f"{parent}/{re.sub('[^A-Za-z0-9_.-]', '-', file['file_name'][:_SAVED_NAME_CHARS])}"
+            system.create_dir(f"{root}/{parent}")
+            with system.open_output_stream(f"{root}/{parent}/{unfinished}", compression=None) as stream:
                 stream.write(file["file_bytes"])
-            system.move(f"{part}/{unfinished}", f"{parent}/{file['file_name'].translate(_UNSAFE_IN_NAMES)}")
-        yield batch.select(["file_id"])
+            system.move(f"{root}/{parent}/{unfinished}", f"{root}/{path}")
+            saved.append(_listed(system.get_file_info(f"{root}/{path}")) | file | {"path": path})
+        yield pa.RecordBatch.from_pylist(saved, LISTING)
 
 
-def list_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """List the saved files in each ``part`` of a folder and, for the empty name, the files in the folder itself."""
-    system, root = open_folder(folder)
-    for part in (name for batch in batches for name in batch["part"].to_pylist()):
-        files = []
-        for entry in system.get_file_info(fs.FileSelector(f"{root}/{part}".rstrip("/"), recursive=bool(part))):
-            file = {"size_bytes": entry.size, "modified_ns": entry.mtime_ns}
-            if entry.is_file and not part:
-                files.append(file | {"file_name": entry.base_name, "path": entry.base_name})
-            elif entry.is_file and (saved := _SAVED_FILE.search(entry.path)):
-                files.append(file | {"file_id": int(saved[1]), "file_name": unquote(saved[2]), "path": saved[0]})
-        yield pa.RecordBatch.from_pylist(files, LISTING)
+def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the files that lie directly in each ``folder``."""
+    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+        system, root = open_folder(folder)
+        entries = system.get_file_info(fs.FileSelector(root))
+        for start in range(0, len(entries), _ROWS_PER_BATCH):
+            files = [_listed(entry) for entry in entries[start : start + _ROWS_PER_BATCH] if entry.is_file]
+            yield pa.RecordBatch.from_pylist(files, LISTING)
+
+
+def _listed(file: fs.FileInfo) -> dict:
+    return {"file_name": file.base_name, "path": file.base_name, "size_bytes": file.size, "modified_ns": file.mtime_ns}
 
 
 def read_sheets(
@@ -104,18 +105,20 @@ def read_sheets(
             yield _as_batch(files.take(indexes), chunks)
 
 
-def _chunks(sheet: dict[int, list[str | None]] | None, null_markers: Collection[str]) -> Iterator[dict]:
+def _chunks(sheet: dict[int, dict[int, str]] | None, null_markers: Collection[str]) -> Iterator[dict]:
     if sheet is None:
         yield {"is_first": True, "rows": []}
         return
-    headers, rows = sheet.pop(1, []), []
-    for number, texts in sheet.items():
-        cells = [None if text in null_markers else text for text in texts]
-        if any(cells):
-            rows.append((number - 1, cells))
-    for start in range(0, len(rows) or 1, _ROWS_PER_CHUNK):
-        chunk = rows[start : start + _ROWS_PER_CHUNK]
-        yield {"is_first": start == 0, "headers": headers, "data_rows": len(rows), "rows": chunk}
+
+    def cells(number: int) -> list[tuple[int, str]]:
+        return [(column, text) for column, text in sheet.pop(number).items() if text not in null_markers]
+
+    titles = sheet.pop(1, {})
+    headers = [titles.get(column + 1) for column in range(max(titles, default=0))]
+    filled = [number for number, texts in sheet.items() if any(text not in null_markers for text in texts.values())]
+    for start in range(0, len(filled) or 1, _ROWS_PER_CHUNK):
+        rows = [(number - 1, cells(number)) for number in filled[start : start + _ROWS_PER_CHUNK]]
+        yield {"is_first": start == 0, "headers": headers, "data_rows": len(filled), "rows": rows}
 
 
 def _as_batch(files: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:

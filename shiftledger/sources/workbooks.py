@@ -30,7 +30,8 @@ def sheet_chunks(
 
     A file gives one chunk, marked ``is_first``, or several. Each has the file's ``headers``, its count of
     ``data_rows`` and a few dozen of its ``rows``, so that headers are matched once per chunk and not once per
-    row. Null ``headers`` mean that the file is no readable workbook.
+    row. A row maps the column numbers of its filled cells to their text. Null ``headers`` mean that the file is no
+    readable workbook.
     """
     spark, carried = files.sparkSession, files.drop("path" if folder else "file_bytes").schema
     # Rows that only name a file look tiny to Spark, so their number of tasks has to be asked for.
@@ -42,12 +43,12 @@ def sheet_chunks(
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per non-null cell, with its place in the sheet and the header above it."""
     rows = sheets.select("file_id", "headers", F.inline("rows"))
-    cells = rows.select("file_id", "data_row", "headers", F.posexplode("cells").alias("index", "cell_text"))
-    return cells.where(F.col("cell_text").isNotNull()).select(
+    cells = rows.select("file_id", "data_row", "headers", F.explode("cells").alias("column_no", "cell_text"))
+    return cells.select(
         "file_id",
         "data_row",
-        (F.col("index") + 1).cast("bigint").alias("column_no"),
-        F.get("headers", F.col("index")).alias("header"),
+        F.col("column_no").cast("bigint"),
+        F.try_element_at("headers", "column_no").alias("header"),
         "cell_text",
     )
 
@@ -80,10 +81,10 @@ def export_rows(feed: Feed, sheets: DataFrame, extras: Mapping[str, str] | None
     """
     extras = extras or {}
     headers = [*feed.headers, *extras]
-    places = F.transform(F.lit(headers), lambda header: (F.array_position("_names", header) - 1).cast("int"))
+    places = F.transform(F.lit(headers), lambda header: F.array_position("_names", header).cast("int"))
 
     def cell(header: str) -> Column:
-        return F.expr(f"get(cells, _places[{headers.index(header)}])")
+        return F.expr(f"try_element_at(cells, _places[{headers.index(header)}])")
 
     rows = _valid_sheets(feed, sheets).withColumn("_places", places).select("*", F.inline("rows"))
     return rows.select(

@@ -32,8 +32,8 @@ _DAMAGE = (
 )
 
 
-def first_sheet(content: bytes) -> dict[int, list[str | None]] | None:
-    """The text of the first sheet's cells by row number, with None for empty ones; None if unreadable."""
+def first_sheet(content: bytes) -> dict[int, dict[int, str]] | None:
+    """The text of the first sheet's filled cells, by row and column number; None if unreadable."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet, strings = _locate_first_sheet(archive)
@@ -81,7 +81,7 @@ def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[Elem
                 element.clear()
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
     namespace = _namespace(row)
     inline_tag, value_tag = f"{namespace}is", f"{namespace}v"
     texts, column = {}, 0
@@ -92,9 +92,8 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
         if text and cell.get("t") == "s":
             text = shared[int(text)]
         if text:
-            texts[column] = text
-    width = _within(max(texts), MAX_COLUMNS) if texts else 0
-    return list(map(texts.get, range(1, width + 1)))
+            texts[_within(column, MAX_COLUMNS)] = text
+    return texts
 
 
 def _plain_text(item: ElementTree.Element) -> str:

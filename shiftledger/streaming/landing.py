@@ -59,9 +59,11 @@ def start_landing(store: Store, files: DataFrame, *, every: str | None = None) -
     """
 
     def load(batch: DataFrame) -> None:
-        exports = export_files(delivered_files(batch)).select("file_id", "kind", "uploaded_at", "file_bytes")
-        numbered = number_rows(exports, ["uploaded_at", "file_id"], "file_no", within=["kind"])
-        sheets = materialize(sheet_chunks(numbered.drop("uploaded_at")))
+        exports = export_files(delivered_files(batch))
+        arrivals = exports.groupBy("file_id", "kind").agg(F.min("uploaded_at").alias("uploaded_at"))
+        numbers = number_rows(arrivals, ["uploaded_at", "file_id"], "file_no", within=["kind"]).drop("uploaded_at")
+        decoded = materialize(sheet_chunks(exports.select("file_id", "kind", "file_bytes")))
+        sheets = decoded.join(numbers, ["file_id", "kind"])
         load_exports(store, {feed: export_rows(feed, sheets) for feed in FEEDS})
         append_once(file_ledger(store), ledger_entries(sheets), ["file_id", "kind"])
 

@@ -1,15 +1,19 @@
 """Reading workbooks that the tests build. The broken files are broken on purpose."""
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shiftledger.feeds import AUDITS, CLOCKINGS
 from shiftledger.plans import workbooks
 from shiftledger.sources import xlsx
+from shiftledger.sources.landing import download_exports
+from shiftledger.sources.tasks import read_sheets
 from shiftledger.sources.workbooks import NULL_MARKERS, export_rows
-from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, workbook, workbook_from_xml, write_files, write_tables
+from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, frame, workbook, workbook_from_xml, write_files, write_tables
 from tests.support import rows_of
 
 CLOCKING = ["Ash Lee", "7", "Ops", "P1", "Mon 08/04/24", "08:00 17:00", "late"]
@@ -110,6 +114,27 @@ def test_a_folder_means_the_same_to_tasks_as_to_spark(store, tmp_path):
         assert export_rows(CLOCKINGS, workbooks.read_folder(store, spelling, [CLOCKINGS])).count() == 1
 
 
+def test_a_name_too_long_for_the_disk_loads_in_its_place_and_is_listed_in_full(spark, store, tmp_path):
+    names = [f"__clock__{'é' * 150}{ending}" for ending in "cba"]
+    contents = [b"broken", workbook(CLOCK_HEADERS, ["b"]), workbook(CLOCK_HEADERS, ["a"])]
+    files = frame(spark, "landing_files", *({"file_name": n, "file_bytes": c} for n, c in zip(names, contents)))
+    sheets = workbooks.read_folder(store, download_exports(files, str(tmp_path / "landing")), [CLOCKINGS])
+    assert rows_of(export_rows(CLOCKINGS, sheets), "seq", "staff_name") == [(FILE + 1, "a"), (2 * FILE + 1, "b")]
+    assert rows_of(store.refused_files.read(), "file_name") == [(names[0],)]
+
+
+def test_decoding_takes_memory_for_filled_cells_only(spark, tmp_path):
+    content = workbook_from_xml("".join(f'<row r="{row}"><c r="XFD{row}"><v>1</v></c></row>' for row in range(1, 2002)))
+    tracemalloc.start()
+    try:
+        list(read_sheets([pa.record_batch({"file_id": [1], "file_bytes": [content]})], None, NULL_MARKERS))
+        assert tracemalloc.get_traced_memory()[1] < 20 * 2**20
+    finally:
+        tracemalloc.stop()
+    cells = workbooks.read_workbook_cells(spark, landed(tmp_path, content))
+    assert rows_of(cells.groupBy("column_no", "header").count()) == [(16_384, "1", 2000)]
+
+
 def test_a_sheet_longer_than_one_batch_keeps_every_row(spark, tmp_path):
     tables = landed(tmp_path, workbook(CLOCK_HEADERS, *([str(number)] for number in range(1, 12_002))))
     assert rows_of(workbooks.validate_workbooks(spark, tables), "data_rows") == [(12_001,)]
