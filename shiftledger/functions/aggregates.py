@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 from shiftledger.functions.columns import or_by_name
 from shiftledger.schemas import SENTINEL, SEPARATOR
 
-_OLDER_THAN_EVERY_DAY = 2**31 - 1
+_OLDER_THAN_ANY_TIME = 10**17
 _WIDER_THAN_ANY_SEQ = Decimal(10**20)
 
 
-def age(day: Column) -> Column:
-    """A number that rises as ``day`` falls, and is highest for a null day."""
-    return F.coalesce(-F.unix_date(day), F.lit(_OLDER_THAN_EVERY_DAY))
+def age(time: Column) -> Column:
+    """A number that rises as ``time``, a date or a timestamp, falls, and is highest for null."""
+    micros = F.timestamp_diff("microsecond", time.cast("timestamp_ntz"), F.expr("timestamp_ntz'1970-01-01'"))
+    before_1970 = F.when(F.typeof(time) == "date", -F.unix_date(time.cast("date"))).otherwise(micros)
+    return F.coalesce(before_1970, F.lit(_OLDER_THAN_ANY_TIME))
 
 
-def newest_first(day: Column, seq: Column) -> Column:
-    """A position by the ``age`` of ``day``, with ties in ``seq`` order.
+def newest_first(time: Column, seq: Column) -> Column:
+    """A position by the ``age`` of ``time``, with ties in ``seq`` order.
 
     It is one number and not a struct, so that ``min`` over it stays a hash aggregate.
     """
-    return age(day).cast("decimal(10,0)") * F.lit(_WIDER_THAN_ANY_SEQ) + seq
+    return age(time).cast("decimal(18,0)") * F.lit(_WIDER_THAN_ANY_SEQ) + seq
 
 
 def first_named(attributes: Column, name: Column, seq: Column) -> Column:

@@ -22,14 +22,15 @@ from shiftledger.functions.aggregates import (
     newest_first,
 )
 from shiftledger.functions.columns import quoted
-from shiftledger.functions.dates import at_midnight, fiscal_columns
-from shiftledger.functions.text import has_text
+from shiftledger.functions.dates import at_midnight, fiscal_columns, parse_action_time
+from shiftledger.functions.text import as_text, coerce_id, has_text
 from shiftledger.operators.dedup import distinct_rows, keep_latest, value_columns
 from shiftledger.operators.skew import merge_by_key
 from shiftledger.schemas import (
     AUDIT_GROUP,
     AUDIT_GROUPS,
     AUDITED_DAY,
+    CLOCK_DAYS,
     CLOCK_HISTORY,
     FISCAL_WEEK,
     SENTINEL,
@@ -38,28 +39,25 @@ from shiftledger.schemas import (
 
 # The audit columns whose values are listed. Every other column comes from the group's newest row.
 CHANGE_COLUMNS = ("action_name", "from_value", "to_value")
-# An export's own row number. It is no part of the data, so it is neither a key nor merged.
+# An export's own row number. It orders the merged rows, but is neither a key nor merged.
 SOURCE_ID = "ID"
 
 _PERSON = ("staff_name", "organisation_group", "payroll_group")
+# A crowded day's cells are put together from one string for each stretch of this many ``seq`` values.
+_SEQ_PER_STRETCH = 2**20
 
 
-def merge_clock_days(history: DataFrame) -> DataFrame:
+def merge_clock_days(history: DataFrame, is_crowd: bool | None = None) -> DataFrame:
     """One row per staff member and day; null is a key value like any other.
 
     Repeated rows count once. Name and groups come from the first named row, or else the last row. Distinct
     punch lists, and all comments, are joined in arrival order. Columns beyond the declared ones are dropped.
     """
-    return merge_by_key(
-        history.select(*CLOCK_HISTORY.names),
-        STAFF_DAY,
-        ordinary=lambda rows: _merge_versions(distinct_rows(rows)),
-        crowded=lambda rows: _merge_versions(_condense_versions(rows)),
-    )
+    return merge_by_key(history.select(*CLOCK_HISTORY.names), STAFF_DAY, _merge_versions, _merge_crowd, is_crowd)
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
-    days = versions.groupBy(*STAFF_DAY).agg(
+    days = distinct_rows(versions).groupBy(*STAFF_DAY).agg(
         first_named(F.struct(*_PERSON), F.col("staff_name"), F.col("seq")).alias("person"),
         in_order("seq", "clockings", "comment_text").alias("versions"),
     )
@@ -74,27 +72,55 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _condense_versions(versions: DataFrame) -> DataFrame:
-    """Drop repeats, and named rows without a comment whose punches an earlier such row has listed."""
-    person = F.struct(*_PERSON)
-    stands_alone = has_text("comment_text") | ~has_text("staff_name")
-    alike = versions.groupBy(*STAFF_DAY, "clockings", "comment_text", F.when(stands_alone, person))
-    return alike.agg(F.min("seq").alias("seq"), F.min_by(person, "seq").alias("first")).select("*", "first.*")
+def _merge_crowd(versions: DataFrame) -> DataFrame:
+    """Settle across the cluster which lines the cells show, join them stretch by stretch, and then join those."""
+    seq, is_named, nothing = F.col("seq"), has_text("staff_name"), F.lit(None)
+    claim = F.struct(~is_named, F.when(is_named, seq).otherwise(F.bitwise_not(seq)), *_PERSON).alias("person")
+    earliest = F.min("seq").alias("seq"), F.min("person").alias("person")
+
+    def line(punches: Column, comment: Column, repeat: Column) -> Column:
+        return F.struct(punches.alias("clockings"), comment.alias("comment_text"), repeat.alias("repeat"))
 
+    def joined(lines: DataFrame, *stretch: Column) -> DataFrame:
+        listed = in_order("seq", "clockings", "comment_text").alias("lines")
+        cells = {name: concat_all(f"lines.{name}") for name in ("clockings", "comment_text")}
+        return lines.groupBy(*STAFF_DAY, *stretch).agg(*earliest, listed).withColumns(cells)
+
+    punches = line(F.col("clockings"), nothing, nothing)
+    comment = line(nothing, F.col("comment_text"), F.when(has_text("comment_text"), seq))
+    shown = (
+        distinct_rows(versions)
+        .select(*STAFF_DAY, "seq", claim, F.inline(F.array(punches, comment)))
+        .groupBy(*STAFF_DAY, "clockings", "comment_text", "repeat")
+        .agg(*earliest)
+    )
+    days = joined(joined(shown, F.expr(f"seq div {_SEQ_PER_STRETCH}")))
+    return days.select("*", "person.*").select(*CLOCK_DAYS.names)
 
-def merge_audit_groups(history: DataFrame) -> DataFrame:
+
+def merge_audit_groups(history: DataFrame, is_crowd: bool | None = None) -> DataFrame:
     """One row per work day, actor and subject, listing what was changed, newest first.
 
     Rows without a work day or staff id are dropped. Columns beyond the declared ones pass through.
     """
-    merged = merge_by_available_keys(history.drop("row_num", *FISCAL_WEEK)).drop("first_seq")
+    merged = merge_by_available_keys(history.drop("row_num", *FISCAL_WEEK), is_crowd).drop("first_seq")
     extras = [quoted(name) for name in merged.columns if name not in AUDIT_GROUPS.names]
     return merged.withColumns(fiscal_columns("item_date")).select(*AUDIT_GROUPS.names, *extras)
 
 
 def latest_actions(audits: DataFrame) -> DataFrame:
     """Each action once, at its newest logging; at its first if the table has no ``action_time``."""
-    return keep_latest(audits).drop("superseded") if "action_time" in audits.columns else distinct_rows(audits)
+    if "action_time" not in audits.columns:
+        return distinct_rows(audits)
+    return keep_latest(with_action_times(audits)).drop("superseded")
+
+
+def with_action_times(audits: DataFrame) -> DataFrame:
+    """Read an ``action_time`` that is not a date as a time of day. What is unreadable is null, and counts as oldest."""
+    if dict(audits.dtypes).get("action_time", "date") in ("date", "timestamp_ntz"):
+        return audits
+    text = F.col("action_time").cast("string")
+    return audits.withColumn("action_time", F.coalesce(text.try_cast("timestamp_ntz"), parse_action_time(text)))
 
 
 def available_keys(audits: DataFrame) -> list[str]:
@@ -108,19 +134,21 @@ def fill_sentinel(rows: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
     return rows.fillna(sentinel)
 
 
-def merge_by_available_keys(audits: DataFrame) -> DataFrame:
+def merge_by_available_keys(audits: DataFrame, is_crowd: bool | None = None) -> DataFrame:
     """Merge an audit table with any subset of the usual columns; ``first_seq`` is each group's lowest ``seq``.
 
     Null text is a key value, spelt as the sentinel. A row with any other null key is dropped. A table that
-    offers no key at all is left unmerged.
+    offers no key at all is left unmerged. Where the source has numbered its rows in a column ``ID``, ``first_seq``
+    goes by that number.
     """
-    audits = audits.drop(SOURCE_ID)
+    own_number = coerce_id(as_text(F.col(SOURCE_ID))) if SOURCE_ID in audits.columns else F.lit(None)
+    placed = with_action_times(audits).withColumn("first_seq", F.coalesce(own_number, "seq"))
+    rows, audits = fill_sentinel(placed.drop(SOURCE_ID)), audits.drop(SOURCE_ID)
     keys, columns = available_keys(audits), value_columns(audits)
-    rows = fill_sentinel(audits).withColumn("first_seq", F.col("seq"))
     if keys:
         groups = _AuditGroups(keys, columns)
         shuffle_keys = AUDITED_DAY if set(AUDITED_DAY) <= set(keys) else keys
-        rows = merge_by_key(groups.loggings(rows), shuffle_keys, groups.merge, groups.merge_crowded)
+        rows = merge_by_key(groups.loggings(rows), shuffle_keys, groups.merge, groups.merge_crowded, is_crowd)
     return rows.select(*map(quoted, columns), "first_seq")
 
 
@@ -140,29 +168,29 @@ class _AuditGroups:
         """Merge only one row for each distinct value of each listed column, placed where that value is newest."""
         cells = loggings.withColumn("_column", F.explode(F.lit(list(CHANGE_COLUMNS))))
         lines = [F.when(F.col("_column") == name, F.col(line)).alias(line) for name, line in self._lines.items()]
-        newest = F.min_by("seq", newest_first(self._action_day, F.col("seq"))).alias("seq")
+        newest = F.min_by("seq", newest_first(self._acted, F.col("seq"))).alias("seq")
         return self.merge(cells.groupBy(*map(quoted, self.keys), *lines).agg(newest, *self._unlisted_cells()))
 
     def merge(self, loggings: DataFrame) -> DataFrame:
         """One row per group."""
-        changes = in_order(age(self._action_day), "seq", *self._lines.values()).alias("_changes")
+        changes = in_order(age(self._acted), "seq", *self._lines.values()).alias("_changes")
         groups = loggings.groupBy(*map(quoted, self.keys)).agg(changes, *self._unlisted_cells())
         cells = {name: concat_changes(f"_changes.{line}") for name, line in self._lines.items()}
-        return groups.withColumns(cells | {"action_time": at_midnight(self._action_day)})
+        return groups.withColumns(cells | {"action_time": at_midnight(self._acted)})
 
     @property
     def _lines(self) -> dict[str, str]:
         return {name: f"_{name}" for name in CHANGE_COLUMNS if name in self.columns}
 
     @property
-    def _action_day(self) -> Column:
-        return (F.col("action_time") if "action_time" in self.columns else F.lit(None)).try_cast("date")
+    def _acted(self) -> Column:
+        return F.col("action_time") if "action_time" in self.columns else F.lit(None).cast("date")
 
     def _unlisted_cells(self) -> list[Column]:
         def from_newest_row(name: str) -> Column:
             if name == "action_time":
-                return F.max(self._action_day)
-            return F.min_by(quoted(name), newest_first(self._action_day, F.col("seq")))
+                return F.max(self._acted)
+            return F.min_by(quoted(name), newest_first(self._acted, F.col("seq")))
 
         others = [name for name in self.columns if name not in (*self.keys, *CHANGE_COLUMNS)]
         return [F.min("first_seq").alias("first_seq"), *(from_newest_row(name).alias(name) for name in others)]

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.text import as_text
+from shiftledger.operators import skew
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.schemas import AUDIT_GROUPS, AUDITED_DAY, REPORT, STAFF_DAY
+from shiftledger.session import task_count
+
+# A crowded day's report rows are written by up to this many tasks, each of which gets a copy of its clock cells.
+_SALTS = 32
 
 
 def as_staff_days(audits: DataFrame) -> DataFrame:
@@ -29,17 +37,54 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(paths, as_text(F.col("staff_no")) == F.col("employee_id"), "left").drop("employee_id")
 
 
-def join_report(audit_groups: DataFrame, clock_days: DataFrame, lookup: DataFrame) -> DataFrame:
+def crowded_staff_days(audits: DataFrame, clockings: DataFrame) -> Column | None:
+    """A condition on ``staff_no`` and ``work_date`` for the days with very many rows in the histories, or None."""
+    return skew.crowded_keys(clockings.select(*STAFF_DAY).union(audits.select(*AUDITED_DAY)).dropna(), STAFF_DAY)
+
+
+def join_report(
+    audit_groups: DataFrame, clock_days: DataFrame, lookup: DataFrame, is_crowded: Column | None = None
+) -> DataFrame:
     """For each audited staff day: the punches, who changed what, the fiscal week and the manager path.
 
     No row comes twice. A shared badge's long cells are repeated on each of its rows, so the clock days join last:
-    the distinct and the lookup work on the narrow audit side, and the wide rows are never shuffled.
+    the distinct and the lookup work on the narrow audit side. The ``crowded_staff_days`` are joined apart, with
+    their audit rows salted, so that no single task has to write all rows of such a day.
     """
-    reported = [name for name in AUDIT_GROUPS.names if name != "subject_name"]
-    actions = attach_lookup(as_staff_days(audit_groups.select(*reported).distinct()), lookup)
-    return match_staff_days(actions, clock_days).select(*REPORT.names)
+    return _crowds_apart(partial(_joined, lookup=lookup), audit_groups, clock_days, is_crowded)
 
 
 def report_from_histories(audits: DataFrame, clockings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The attendance report as one plan, without storing the merged tables."""
-    return join_report(merge_audit_groups(audits), merge_clock_days(clockings), lookup)
+    """The attendance report as one plan, which shuffles the rows of ordinary days once and stores no merged table."""
+
+    def report(audits: DataFrame, clockings: DataFrame, is_crowd: bool) -> DataFrame:
+        return _joined(merge_audit_groups(audits, is_crowd), merge_clock_days(clockings, is_crowd), is_crowd, lookup)
+
+    return _crowds_apart(report, audits, clockings, crowded_staff_days(audits, clockings))
+
+
+def _crowds_apart(
+    report: Callable[[DataFrame, DataFrame, bool], DataFrame],
+    audits: DataFrame,
+    clockings: DataFrame,
+    is_crowded: Column | None,
+) -> DataFrame:
+    def part(wanted: Column, is_crowd: bool) -> DataFrame:
+        chosen = as_staff_days(audits.drop(*STAFF_DAY)).where(wanted)
+        return report(chosen.withColumnsRenamed(dict(zip(STAFF_DAY, AUDITED_DAY))), clockings.where(wanted), is_crowd)
+
+    if is_crowded is None:
+        return report(audits, clockings, False)
+    return part(~is_crowded, False).union(part(is_crowded, True))
+
+
+def _joined(audit_groups: DataFrame, clock_days: DataFrame, is_crowd: bool, lookup: DataFrame) -> DataFrame:
+    reported = [name for name in AUDIT_GROUPS.names if name != "subject_name"]
+    actions = attach_lookup(as_staff_days(audit_groups.select(*reported).distinct()), lookup)
+    if not is_crowd:
+        return match_staff_days(actions, clock_days).select(*REPORT.names)
+    # The narrow rows look small to Spark, so their number of tasks has to be asked for.
+    keys, tasks = [*STAFF_DAY, "salt"], task_count(actions.sparkSession)
+    salted = actions.withColumn("salt", F.pmod(F.hash("actor", "from_value", "to_value"), F.lit(_SALTS)))
+    copies = clock_days.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.repartition(tasks, *keys).join(copies.repartition(tasks, *keys), keys).select(*REPORT.names)

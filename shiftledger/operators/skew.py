@@ -31,14 +31,16 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{code} in ({', '.join(listed)})") if listed else None
 
 
-def merge_by_key(rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
+def merge_by_key(
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform, is_crowd: bool | None = None
+) -> DataFrame:
     """Merge the rows that share ``keys``, in one of two ways that give the same result.
 
     ``ordinary`` gets its rows gathered by key, in one shuffle that also serves later steps on the same keys.
     ``crowded`` gets the rows of crowded keys still spread out, to aggregate them by value before it gathers any.
+    A caller that has already told the two apart says by ``is_crowd`` which of them ``rows`` are.
     """
-    columns = [quoted(key) for key in keys]
-    is_crowded = crowded_keys(rows, keys)
-    if is_crowded is None:
-        return ordinary(rows.repartition(*columns))
-    return ordinary(rows.where(~is_crowded).repartition(*columns)).unionByName(crowded(rows.where(is_crowded)))
+    if is_crowd is None and (is_crowded := crowded_keys(rows, keys)) is not None:
+        rest = merge_by_key(rows.where(~is_crowded), keys, ordinary, crowded, False)
+        return rest.unionByName(crowded(rows.where(is_crowded)))
+    return crowded(rows) if is_crowd else ordinary(rows.repartition(*map(quoted, keys)))

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.operators.consolidate import (
@@ -56,6 +57,18 @@ def test_further_columns_come_from_the_newest_row_and_a_source_id_is_dropped(spa
     assert rows_of(merged, "`Door.No`") == [(20,)]
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz", "string"])
+def test_times_of_day_order_the_changes_and_a_source_id_the_groups(spark, store, kind):
+    logged = [("2024-04-09 08:00:00", "a", 7), ("2024-04-09 17:30:00", "b", 7), ("soon", "c", 7), (None, "d", 8)]
+    rows = [{"from_value": time, "to_value": value, "cascade_id": who} for time, value, who in logged]
+    cells = {"action_time": F.col("from_value").try_cast(kind), "ID": (50 - F.col("seq")).cast("string")}
+    consolidate_any_audits(frame(spark, "audit_history", *rows).withColumns(cells), store.table("merged"))
+    assert rows_of(store.table("merged").read(), "first_seq", "action_time", "to_value") == [
+        (46, None, "d"),
+        (47, datetime(2024, 4, 9, 17, 30), "b\na\nc"),
+    ]
+
+
 def test_without_the_usual_keys_every_other_column_is_one(spark):
     history = frame(spark, "audit_history", {}, {"action_name": "Add"}, {"to_value": "0900"})
     merged = merge_by_available_keys(history.select("seq", "action_name", "to_value"))

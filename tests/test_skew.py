@@ -1,5 +1,7 @@
 """Crowded keys take a plan of their own, which must give the same rows as the ordinary one."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shiftledger.operators.consolidate import merge_audit_groups, merge_by_avail
 from shiftledger.operators.report import report_from_histories
 from shiftledger.plans import sql
 from shiftledger.sources.dataset import Dataset
+from tests.builders import MONDAY, frame
 from tests.support import assert_matches_sql, bag, plan_of, rows_of
 
 
@@ -70,3 +73,30 @@ def test_crowded_groups_of_any_columns_merge_like_ordinary_ones(data, crowd_keys
 def test_the_report_shuffles_each_input_once(data):
     plan = plan_of(report_from_histories(data.audits, data.clockings, data.manager_paths))
     assert plan.count(") Exchange\n") == 3
+
+
+def test_a_shared_badge_is_written_by_several_tasks_and_costs_other_days_nothing(spark, monkeypatch):
+    def history(name, staff, **cells):
+        """Badge 9999 holds a third of the rows, whose ``seq`` values span many stretches."""
+        own = {"seq": "number * 9973", staff: "if(number % 3 = 0, 9999, number % 500)", **cells}
+        numbered = frame(spark, name, {}).withColumn("number", F.expr("explode(sequence(0L, 2999L))"))
+        return numbered.withColumns({column: F.expr(value) for column, value in own.items()}).drop("number")
+
+    audits = history("audit_history", "cascade_id", actor="string(number % 700)")
+    clockings = history("clock_history", "staff_no", clockings="string(number % 40)", comment_text="string(number % 7)")
+    tables = audits, clockings, frame(spark, "manager_paths", {})
+    ordinary = bag(report_from_histories(*tables))
+
+    monkeypatch.setattr(skew, "CROWD_ROWS", 400)
+    report = report_from_histories(*tables)
+    assert bag(report) == ordinary
+    placed = rows_of(report.withColumn("task", F.spark_partition_id()), "staff_no", "work_date", "task")
+    assert len({task for *day, task in placed if day == [9999, MONDAY]}) >= 4
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        other_days = report.select("*")._jdf.queryExecution().executedPlan().children().head().treeString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    shuffles = re.findall(r"Exchange hashpartitioning\((?!employee_id)(\w+)", other_days)
+    assert sorted(shuffles) == ["cascade_id", "staff_no"]
