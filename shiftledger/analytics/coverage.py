@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.text import as_text, has_text
 from shiftledger.operators.joins import join_on_values, neighbouring_days
 from shiftledger.schemas import AUDITED_DAY, STAFF_DAY
+from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 
 USUAL_WEEKS = 4
@@ -69,16 +72,16 @@ def audits_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_audits(data.audits, data.clockings)
 
 
-def thin_days(clockings: DataFrame) -> DataFrame:
+def thin_days(clockings: DataFrame, as_of: date | None = None) -> DataFrame:
     """The days on which an organisation group has suspiciously few staff, as after a lost export or a broken reader.
 
     ``usual_staff`` is the fewest on the same weekday in the four weeks before. A day is listed, even one without
-    any row, if that is three or more and the day has under half of it. Days after the last on record are not.
+    any row, if that is three or more and the day has under half of it. Days after ``as_of`` are not. By default
+    that is the last day on which some group has at least half its usual staff, which a mistyped year cannot move.
     """
     days = clockings.select("organisation_group", *STAFF_DAY).dropna()
-    last_day = days.agg(F.max("work_date")).first()[0]
     weeks_later, staff = F.col("weeks_later"), F.col("staff")
-    return (
+    counts = materialize(
         days.groupBy("organisation_group", "work_date")
         .agg(F.count_distinct("staff_no").alias("staff"))
         .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(USUAL_WEEKS))))
@@ -87,10 +90,11 @@ def thin_days(clockings: DataFrame) -> DataFrame:
             F.sum(F.when(weeks_later == 0, staff).otherwise(0)).alias("staff_count"),
             F.when(F.count_if(weeks_later > 0) == USUAL_WEEKS, F.min(F.when(weeks_later > 0, staff))).alias("usual"),
         )
-        .where((F.col("work_date") <= F.lit(last_day)) & (F.col("usual") >= FEWEST_USUAL_STAFF))
-        .where("2 * staff_count < usual")
-        .withColumnRenamed("usual", "usual_staff")
     )
+    is_thin = 2 * F.col("staff_count") < F.col("usual")
+    as_of = as_of or counts.where(~is_thin).agg(F.max("work_date")).first()[0]
+    is_listed = is_thin & (F.col("usual") >= FEWEST_USUAL_STAFF) & (F.col("work_date") <= F.lit(as_of))
+    return counts.where(is_listed).withColumnRenamed("usual", "usual_staff")
 
 
 def suspected_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from shiftledger.feeds import CLOCKINGS
 from shiftledger.functions.dates import at_minute, fiscal_columns, fiscal_year
 from shiftledger.functions.punches import MINUTES_PER_DAY, breaks, total_minutes, worked_minutes
 from shiftledger.functions.text import has_text
-from shiftledger.operators.cleaning import clean_export
 from shiftledger.operators.dedup import first_arrivals
 from shiftledger.operators.staff_days import current_versions, punched_versions, stints, worked_days
+from shiftledger.plans.load import inspect_batch, stored_staff_days
 from shiftledger.schemas import FISCAL_WEEK, STAFF_DAY
 from shiftledger.sources.dataset import Dataset
 
@@ -100,7 +100,8 @@ def pay_corrections(clockings: DataFrame, arriving: DataFrame) -> DataFrame:
 def payroll_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``pay_corrections`` that the clock export in ``data_dir`` brings to its clock history."""
     data = Dataset(spark, data_dir)
-    return pay_corrections(data.clockings, clean_export(CLOCKINGS, data.export(CLOCKINGS)))
+    batch = inspect_batch(CLOCKINGS, data.export(CLOCKINGS))
+    return pay_corrections(stored_staff_days(data.clockings, batch), batch.cleaned)
 
 
 def rolling_averages(clockings: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ WITH counted AS (
 )
 SELECT e.organisation_group, work_date, coalesce(staff, 0) AS staff_count, usual_staff
 FROM expected e LEFT JOIN counted c ON c.organisation_group = e.organisation_group AND counted_day = work_date
-WHERE work_date <= (SELECT max(counted_day) FROM counted) AND usual_staff >= 3 AND 2 * staff_count < usual_staff
+QUALIFY work_date <= max(work_date) FILTER (2 * coalesce(staff, 0) >= usual_staff) OVER ()
+    AND usual_staff >= 3 AND 2 * staff_count < usual_staff
 """
 
 ROLLING_WEEKLY_HOURS = f"""

@@ -25,12 +25,12 @@ from shiftledger.schemas import CLOCK_HISTORY, CUTOFF, STAFF_DAY
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import History
+from shiftledger.sources.table import History, on_days
 
 log = logging.getLogger(__name__)
 
 # A batch whose ``seq`` values lie further apart is renumbered, so that it does not use up the 64 bits.
-_WIDEST_SEQ_SPAN = 2**48
+WIDEST_SEQ_SPAN = 2**48
 # A batch counts as small if the history has this many rows for each of its own.
 _SMALL_BATCH_ONE_IN = 8
 
@@ -119,6 +119,13 @@ def stored_candidates(history: History, batch: Batch, rows: DataFrame, columns:
     return KeySet(rows.select(key_code(rows, columns)), batch.rows_kept).keep(stored, columns)
 
 
+def stored_staff_days(clockings: DataFrame, batch: Batch) -> DataFrame:
+    """Stored clock rows among which are all of the batch's staff days. Other days are not even read."""
+    arriving = batch.cleaned
+    staff_days = KeySet(arriving.select(key_code(arriving, STAFF_DAY)), batch.rows_kept)
+    return staff_days.keep(clockings.where(on_days(CLOCKINGS.day, batch.days)), STAFF_DAY)
+
+
 def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mapping, *, overtaking: bool = False) -> int:
     """Append the distinct ones of the batch's cleaned ``rows`` that the history lacks, and return their number."""
     compared = compared_columns(batch.feed, rows)
@@ -152,7 +159,7 @@ def load_batch(store: Store, batch: Batch) -> LoadReport:
     notes, rows_before = HistoryNotes.completed(history), history.count()
 
     start, span = notes.next_seq, batch.last_seq - batch.first_seq + 1
-    if span <= _WIDEST_SEQ_SPAN:
+    if span <= WIDEST_SEQ_SPAN:
         rows = batch.cleaned.withColumn("seq", F.col("seq") - batch.first_seq + start)
     else:
         rows, span = number_rows(batch.cleaned, ["seq"], "seq", start=start), batch.rows_kept
@@ -217,7 +224,8 @@ def _ingest(data: Dataset, feed: Feed, strict: bool) -> DataFrame:
 def unseen_clockings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a clock load without writing: the rows that the history lacks, and if it knows their day."""
     data = Dataset(spark, data_dir)
-    unseen = unseen_rows(clean_export(CLOCKINGS, data.export(CLOCKINGS)), data.clockings)
-    known = data.clockings.select(*STAFF_DAY).dropna().distinct().withColumn("known", F.lit(True))
-    marked = join_on_values(unseen, known, STAFF_DAY)
+    batch = inspect_batch(CLOCKINGS, data.export(CLOCKINGS))
+    stored = stored_staff_days(data.clockings, batch)
+    known = stored.select(*STAFF_DAY).dropna().distinct().withColumn("known", F.lit(True))
+    marked = join_on_values(unseen_rows(batch.cleaned, stored), known, STAFF_DAY)
     return marked.select(*CLOCK_HISTORY.names, F.col("known").isNotNull().alias("known_day"))

@@ -1,10 +1,14 @@
 """Analyses on cases that were worked out by hand, for rules that random tables seldom reach."""
 
-from datetime import timedelta
+import re
+from datetime import date, timedelta
+
+import pytest
 
 from shiftledger.analytics import coverage, hours
-from tests.builders import MONDAY, frame
-from tests.support import rows_of
+from shiftledger.plans.load import unseen_clockings
+from tests.builders import MONDAY, frame, write_tables
+from tests.support import plan_of, rows_of
 
 
 def day(number, **cells):
@@ -50,3 +54,18 @@ def test_a_group_is_missed_on_days_without_any_row_but_not_after_the_last_on_rec
     usual = [day(number, staff_no=staff_no) for number in weekdays for staff_no in range(4)]
     rows = clockings(spark, *usual, day(29), day(29), day(30), day(30, staff_no=1))
     assert rows_of(coverage.thin_days(rows)) == [("Ops", MONDAY + timedelta(28 + seen), seen, 4) for seen in (0, 1)]
+
+
+def test_a_mistyped_year_raises_no_alarm(spark):
+    usual = [day(7 * week, staff_no=staff_no) for week in range(5) for staff_no in range(4)]
+    rows = clockings(spark, *usual, {"work_date": date(2068, 1, 1)})
+    assert rows_of(coverage.thin_days(rows)) == []
+    assert rows_of(coverage.thin_days(rows, as_of=date(2025, 1, 1))) == [("Ops", MONDAY + timedelta(35), 0, 4)]
+
+
+@pytest.mark.parametrize("query", [unseen_clockings, hours.payroll_adjustments])
+def test_a_preview_reads_only_the_days_of_its_batch(spark, tmp_path, query):
+    plan = plan_of(query(spark, write_tables(tmp_path, clock_history=[day(0), day(1)], clock_export=[{}])))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*work_date:date", plan)
+    assert len(scans) == plan.count("work_date:date") > 0
+    assert all("EqualTo(work_date,2024-04-08)" in pushed for pushed in scans)
