@@ -14,8 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.feeds import FEEDS
-from shiftledger.operators.cleaning import since
-from shiftledger.plans.daily import RunOptions, run_daily
+from shiftledger.functions.dates import FISCAL_YEAR_SETTING
+from shiftledger.operators.cleaning import as_export_rows, since
+from shiftledger.operators.ordering import with_position
+from shiftledger.plans.daily import RunOptions, run_daily, run_on_exports
 from shiftledger.plans.history import archive_before, dedup_table, delivered_columns
 from shiftledger.plans.migrate import import_history, read_lookup, under_headers
 from shiftledger.plans.verify import outdated_days
@@ -32,7 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shiftledger").setLevel(logging.INFO)
-    print(json.dumps(options.command(build_session(), options)))
+    spark = build_session()
+    if options.fiscal_year_start:
+        spark.conf.set(FISCAL_YEAR_SETTING, options.fiscal_year_start)
+    print(json.dumps(options.command(spark, options)))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -41,11 +46,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
     return asdict(run_daily(Store(spark, options.store), options.landing, options.lookup, chosen))
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """run the same job on two Parquet tables that hold the exports' cells under their own headers"""
+    sheets = {feed: with_position(spark.read.parquet(getattr(options, feed.table))) for feed in FEEDS}
+    exports = {feed: as_export_rows(feed, sheet) for feed, sheet in sheets.items()}
+    return asdict(run_on_exports(Store(spark, options.store), exports, read_lookup(spark, options.lookup)))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
     """keep the report current from two folders in which raw export rows arrive as Parquet"""
     store, lookup = Store(spark, options.store), read_lookup(spark, options.lookup)
     raw = [spark.readStream.schema(feed.export_schema).parquet(getattr(options, feed.table)) for feed in FEEDS]
-    start_reporting(store, *raw, lookup, first_seq=options.first_seq, every=options.every).awaitTermination()
+    start_reporting(store, *raw, lookup, every=options.every).awaitTermination()
     return {"report_rows": store.report.count()}
 
 
@@ -69,24 +81,24 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> dict:
     """count the days on which the merged tables or the report differ from a full run"""
-    days = outdated_days(Store(spark, options.store), read_lookup(spark, options.lookup))
+    days = outdated_days(_for_reading(spark, options), read_lookup(spark, options.lookup))
     return {"outdated_days": dict(days.groupBy("table_name").count().collect())}
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
     """publish the report as JSON lines, one folder per fiscal week"""
-    publish_extracts(_existing(Store(spark, options.store).report).read(), options.output)
+    publish_extracts(_existing(_for_reading(spark, options).report).read(), options.output)
     return {"published": options.output}
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> dict:
     """copy the report as Parquet, with its columns named like the exports' headers"""
-    return _saved(under_headers(_existing(Store(spark, options.store).report).read()), options.output)
+    return _saved(under_headers(_existing(_for_reading(spark, options).report).read()), options.output)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> dict:
     """run one analysis on the store's histories, and save its result as Parquet"""
-    store, analysis = Store(spark, options.store), pkgutil.resolve_name(f"shiftledger.analytics.{options.name}")
+    store, analysis = _for_reading(spark, options), pkgutil.resolve_name(f"shiftledger.analytics.{options.name}")
     tables = {"manager_paths": read_lookup(spark, options.lookup)}
     for feed in FEEDS:
         rows = delivered_columns(_existing(store.history(feed)))
@@ -100,6 +112,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
     return _saved(pkgutil.resolve_name(f"shiftledger.{options.name}")(spark, options.data), options.output)
 
 
+def _for_reading(spark: SparkSession, options: argparse.Namespace) -> Store:
+    return Store(spark, options.store, read_only=True)
+
+
 def _saved(rows: DataFrame, location: str) -> dict:
     result = Table(rows.sparkSession, location)
     result.replace(rows)
@@ -121,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for name in locations:
             subparser.add_argument(f"--{name}", required=True, metavar="LOCATION")
+        subparser.add_argument("--fiscal-year-start", metavar="MM-DD", help="the same for every job on a store")
         return subparser
 
     run = add(_run, "landing", "store", "lookup")
@@ -130,8 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--new-files-only", action="store_true", help="skip files that such a run has read before")
     run.add_argument("--extra-columns", action="store_true", help="carry further columns into the histories")
     run.add_argument("--incremental", action="store_true", help="update only the days that the load touched")
+    run.add_argument("--database", help="name the five tables in this database of Spark's catalog")
+    for feed in FEEDS:
+        run.add_argument(f"--{feed.kind}-keyword", default=feed.keyword, help=f"what {feed.kind} file names contain")
+    add(_load, "audits", "clockings", "store", "lookup")
     stream = add(_stream, "audits", "clockings", "store", "lookup")
-    stream.add_argument("--first-seq", type=int, default=0, help="the lowest seq that can arrive")
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it, stop once caught up")
     add(_import, "audits", "clockings", "store")
     add(_dedup, "store")

@@ -5,12 +5,19 @@ Unreadable text gives null whatever the session's ANSI mode, and no result depen
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from datetime import date
+from functools import wraps
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.columns import or_by_name
+from shiftledger.functions.columns import Built, or_by_name
 from shiftledger.schemas import FISCAL_YEAR_START
 
+# The session setting that moves the start of the fiscal year for every job, written like "04-06".
+FISCAL_YEAR_SETTING = "spark.shiftledger.fiscalYearStart"
+
 # Work days look like "Mon 12/05/25", where years from 69 on mean 19xx.
 _SHORT_DATE = r"\A[^0-9]*([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 _FIRST_YEAR_OF_LAST_CENTURY = "69"
@@ -64,41 +71,56 @@ def at_minute(day: Column, minutes: Column) -> Column:
     return at_midnight(day) + F.make_dt_interval(mins=minutes.cast("int"))
 
 
-def fiscal_year_start(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
-    """The first day of the fiscal year that holds ``day``. ``starts`` is a month and a day of that month."""
+def _in_fiscal_calendar(build: Callable[[Column, tuple[int, int]], Built]) -> Callable[..., Built]:
+    """Let ``starts``, the month and day on which fiscal years begin, default to the session's setting."""
+    by_name = or_by_name(build)
+
+    @wraps(build)
+    def with_default(day: Column | str, starts: tuple[int, int] | None = None) -> Built:
+        if starts is None and (setting := SparkSession.active().conf.get(FISCAL_YEAR_SETTING, None)):
+            first_day = date.fromisoformat(f"2001-{setting}")
+            starts = first_day.month, first_day.day
+        return by_name(day, starts or FISCAL_YEAR_START)
+
+    return with_default
+
+
+@_in_fiscal_calendar
+def fiscal_year_start(day: Column, starts: tuple[int, int]) -> Column:
+    """The first day of the fiscal year that holds ``day``."""
     return F.make_date(_opening_year(day, starts), *map(F.lit, starts))
 
 
-@or_by_name
-def fiscal_year_end(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
+@_in_fiscal_calendar
+def fiscal_year_end(day: Column, starts: tuple[int, int]) -> Column:
     """The last day of the fiscal year that holds ``day``."""
     return F.date_sub(F.add_months(fiscal_year_start(day, starts), 12), 1)
 
 
-@or_by_name
-def fiscal_year(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
+@_in_fiscal_calendar
+def fiscal_year(day: Column, starts: tuple[int, int]) -> Column:
     """The label of the fiscal year that holds ``day``, such as ``2024-2025``."""
     year = _opening_year(day, starts)
     return F.concat(year.cast("string"), F.lit("-"), (year + 1).cast("string"))
 
 
-@or_by_name
-def week_one_start(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
+@_in_fiscal_calendar
+def week_one_start(day: Column, starts: tuple[int, int]) -> Column:
     """The Monday from which the weeks of ``day``'s fiscal year are counted."""
     first_friday = F.next_day(F.date_sub(fiscal_year_start(day, starts), 1), "Friday")
     return F.date_sub(first_friday, _DAYS_BEFORE_FIRST_FRIDAY)
 
 
-@or_by_name
-def fiscal_week(day: Column, starts: tuple[int, int] = FISCAL_YEAR_START) -> Column:
+@_in_fiscal_calendar
+def fiscal_week(day: Column, starts: tuple[int, int]) -> Column:
     """The fiscal week of ``day``. Unlike ISO weeks these run up to 54, and a year may open in week 2."""
     return F.floor(F.datediff(day, week_one_start(day, starts)) / 7) + 1
 
 
-@or_by_name
-def fiscal_columns(day: Column) -> dict[str, Column]:
+@_in_fiscal_calendar
+def fiscal_columns(day: Column, starts: tuple[int, int]) -> dict[str, Column]:
     """``financial_year`` and ``week_number`` of ``day``, ready for ``withColumns``."""
-    return {"financial_year": fiscal_year(day), "week_number": fiscal_week(day)}
+    return {"financial_year": fiscal_year(day, starts), "week_number": fiscal_week(day, starts)}
 
 
 def _opening_year(day: Column, starts: tuple[int, int]) -> Column:

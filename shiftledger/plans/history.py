@@ -37,12 +37,14 @@ class HistoryNotes:
         next_seq: The first ``seq`` after all that were ever stored. None until some job has looked.
         archived_before: The ISO day before which rows have gone to the archive, and must not load again.
         stream_start: The ``seq`` at which the rows of the running stream begin.
+        stream_shift: What is added to that stream's own ``seq`` values to place them.
     """
 
     distinct: bool = False
     next_seq: int | None = None
     archived_before: str = date.min.isoformat()
     stream_start: int | None = None
+    stream_shift: int = 0
 
     @classmethod
     def of(cls, table: Table) -> HistoryNotes:

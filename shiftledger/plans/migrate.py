@@ -41,9 +41,10 @@ def under_headers(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({name: header for header, name in HEADERS.items()})
 
 
-def read_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """The line-manager lookup, from a Parquet table with either kind of column names."""
-    return from_headers(spark.read.parquet(location))
+def read_lookup(spark: SparkSession, table: str) -> DataFrame:
+    """The line-manager lookup, with either kind of column names, by its name in the catalog or its Parquet location."""
+    is_name = all(map(str.isidentifier, table.split("."))) and spark.catalog.tableExists(table)
+    return from_headers(spark.table(table) if is_name else spark.read.parquet(table))
 
 
 def import_history(store: Store, feed: Feed, location: str) -> int:

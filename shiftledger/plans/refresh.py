@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.columns import row_hash
+from shiftledger.functions.columns import quoted, row_hash
+from shiftledger.operators.changes import row_changes
 from shiftledger.operators.joins import KeySet, join_on_values, key_code
-from shiftledger.session import materialize
-from shiftledger.sources.table import History, Table
+from shiftledger.session import materialize, side_by_side
+from shiftledger.sources.table import History, Table, on_days
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ class Derivation:
         return self.build(*(source.read() for source in self.sources))
 
     def catch_up(self, announce: Announce | None = None) -> bool:
-        """Rebuild the keys that loads have touched, and rewrite only their days. False if there was no load.
+        """Rebuild the keys that loads have touched, and rewrite the days that this alters. False without a load.
 
         ``announce`` is shown the old and the new rows of those keys before the table changes. A table that was
         never built, or whose source or lookup has been replaced since, is rebuilt in full.
@@ -69,7 +71,11 @@ class Derivation:
         if only_grown and seen.get(_LOOKUP) == now.get(_LOOKUP):
             self._rebuild_touched(seen, now, announce)
         else:
-            self.target.replace(_announced(announce, self.target.read, self.all_rows()), now)
+            rows = self.all_rows()
+            if announce:
+                rows = materialize(rows)
+                announce(self.target.read(), rows)
+            self.target.replace(rows, now)
             log.info("Rebuilt %s in full", self.target.name)
         return True
 
@@ -78,24 +84,29 @@ class Derivation:
             rows = source.since(seen[source.name])
             return rows.select(source.layout.column, key_code(rows, self.sources[source])).toDF("day", "code")
 
-        arrived = reduce(DataFrame.union, map(arrivals, self.sources))
-        rows_per_day = dict(arrived.groupBy("day").count().collect())
-        days, touched = rows_per_day.keys(), KeySet(arrived.select("code"), sum(rows_per_day.values()))
+        arrived = materialize(reduce(DataFrame.union, map(arrivals, self.sources)).distinct())
+        keys_per_day = dict(arrived.groupBy("day").count().collect())
+        days, touched = keys_per_day.keys(), KeySet(arrived.select("code"), sum(keys_per_day.values()))
 
-        rows = self.build(*(touched.keep(source.read(days), keys) for source, keys in self.sources.items()))
-        rows = _announced(announce, lambda: touched.keep(self.target.read(days), self.keys), rows)
+        rebuilt = self.build(*(touched.keep(source.read(days), keys) for source, keys in self.sources.items()))
+        stored = touched.keep(self.target.read(days), self.keys)
+        old, new = side_by_side(self.target.spark, materialize, [stored, rebuilt])
+        if announce:
+            announce(old, new)
+
+        layout = self.target.layout
+        altered = _days_that_differ(old, new, layout.column)
+        folders = layout.folders_of(altered)
+        rows = new.where(on_days(layout.column, [day for day in days if layout.folders_of([day]) <= folders]))
         self.target.rewrite_days(
-            days, lambda stored: touched.drop(stored, self.keys).unionByName(rows, allowMissingColumns=True), now
+            altered, lambda kept: touched.drop(kept, self.keys).unionByName(rows, allowMissingColumns=True), now
         )
-        log.info("Brought %d days of %s up to date", len(days), self.target.name)
+        log.info("Rewrote %d of the %d days of %s that loads had touched", len(altered), len(days), self.target.name)
 
 
-def _announced(announce: Announce | None, old: Callable[[], DataFrame], new: DataFrame) -> DataFrame:
-    """The ``new`` rows, computed only once if they are also to be announced."""
-    if announce:
-        new = materialize(new)
-        announce(old(), new)
-    return new
+def _days_that_differ(old: DataFrame, new: DataFrame, day: str) -> list[date | None]:
+    changes = row_changes(old.to(new.schema.toNullable()), new)
+    return [value for (value,) in changes.select(quoted(day)).distinct().collect()]
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -1,7 +1,7 @@
 """When the audit trail's actions happen: counts per clock hour, and each actor's sittings.
 
-The histories do not keep the time of day, so these streams remember what they have seen in Spark's state
-store: one digest per distinct action, and one running total per window.
+The histories do not keep the time of day, so each stream keeps a table of the distinct actions that it has
+seen. It is laid out by day, and a batch reads and recounts only the days that it touches.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.feeds import AUDITS
-from shiftledger.functions.columns import row_fingerprint
+from shiftledger.functions.columns import computed_once, row_fingerprint
 from shiftledger.functions.dates import parse_action_time
+from shiftledger.operators.dedup import unseen_rows
 from shiftledger.operators.staff_days import is_punch_change
-from shiftledger.operators.tasks import drop_nearby_copies
-from shiftledger.plans.refresh import upsert
+from shiftledger.plans.history import distinct_days
+from shiftledger.plans.refresh import Derivation
 from shiftledger.schemas import DAY, NUMBER, TEXT, TIME, schema
+from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
 from shiftledger.sources.table import Layout, Table
@@ -45,13 +47,14 @@ def actor_slots(store: Store) -> Table:
 
 
 def distinct_actions(raw: DataFrame) -> DataFrame:
-    """Each raw audit row with a valid action time, at its first arrival, with that time as ``acted_at``.
+    """Each distinct raw audit row with a valid action time, which becomes ``acted_at``, and a ``digest`` of the row.
 
-    Streaming deduplication shuffles every copy to one task, so most copies are dropped before it.
+    Copies are combined before the shuffle, so one that arrives a billion times costs one entry per task.
     """
     digest = F.unhex(F.sha2(row_fingerprint(AUDITS.headers.values()), 256)).alias("digest")
-    timed = raw.select("actor", "action_name", parse_action_time("action_time").alias("acted_at"), digest)
-    return timed.mapInArrow(drop_nearby_copies, timed.schema).dropna(subset="acted_at").dropDuplicates(["digest"])
+    timed = raw.withColumn("acted_at", computed_once(parse_action_time("action_time"))).dropna(subset="acted_at")
+    day = F.col("acted_at").cast("date").alias("action_day")
+    return timed.select("actor", "action_name", "acted_at", digest, day).distinct()
 
 
 def actor_sessions(slots: DataFrame) -> DataFrame:
@@ -90,19 +93,28 @@ def _start_counting(
     store: Store, raw: DataFrame, table: Table, keys: Sequence[str], minutes: int, every: str | None
 ) -> StreamingQuery:
     start, group = keys
-    totals = (
-        distinct_actions(raw)
-        .groupBy(F.window("acted_at", f"{minutes} minutes"), group)
-        .agg(
-            F.count("*").alias("actions"),
-            F.count_if(is_punch_change()).alias("changes"),
-            F.min("acted_at").alias("first_action"),
-            F.max("acted_at").alias("last_action"),
+
+    def totals(actions: DataFrame) -> DataFrame:
+        return (
+            actions.groupBy("action_day", F.window("acted_at", f"{minutes} minutes"), group)
+            .agg(
+                F.count("*").alias("actions"),
+                F.count_if(is_punch_change()).alias("changes"),
+                F.min("acted_at").alias("first_action"),
+                F.max("acted_at").alias("last_action"),
+            )
+            .withColumn(start, F.col("window.start"))
+            .select(*columns)
         )
-        .withColumns({start: F.col("window.start"), "action_day": F.col("window.start").cast("date")})
-        .select(*table.read().columns)
-    )
-    return start_stream(store, table.name, totals, lambda updated: upsert(table, updated, keys), every)
+
+    def count(batch: DataFrame) -> None:
+        actions = materialize(distinct_actions(batch))
+        seen = store.growing_table(f"{table.name}_seen", actions.schema, Layout("action_day", "month"))
+        seen.append(unseen_rows(actions, seen.read(distinct_days(actions, "action_day")), ["digest"]))
+        Derivation(table, ("action_day", group), {seen: ("action_day", group)}, totals).catch_up()
+
+    columns = table.read().columns
+    return start_stream(store, table.name, raw, count, every)
 
 
 def stream_hourly_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftledger.feeds import AUDITS, CLOCKINGS, Feed
 from shiftledger.plans.history import HistoryNotes
 from shiftledger.plans.load import (
+    WIDEST_SEQ_SPAN,
     Batch,
     adopt_and_append,
     append_unseen,
     inspect_batch,
     live_cutoff,
+    load_batch,
     quarantine_malformed,
 )
 from shiftledger.session import side_by_side
@@ -24,59 +26,52 @@ from shiftledger.sources.store import Store
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 
-def load_micro_batch(store: Store, feed: Feed, raw: DataFrame, first_seq: int, *, exact_order: bool) -> int:
+def load_micro_batch(store: Store, feed: Feed, raw: DataFrame, *, exact_order: bool) -> int:
     """Clean one micro-batch, quarantine its malformed rows and append the unseen ones; returns their number.
 
-    All rows of a stream are placed after the rows stored before it began, by one fixed shift of their own
-    ``seq``, of which ``first_seq`` is the lowest that the stream can deliver. With ``exact_order`` a known
-    row is appended again if it turns up with a lower ``seq``, so that merges see it at its true first place.
+    A stream's rows are placed after the rows stored before it began, in the order of their own ``seq`` whichever
+    batch brings them. The history keeps 2^48 places free for that, around the first batch's values. A batch that
+    does not fit there is placed after all rows so far, so any ``seq`` loads. With ``exact_order`` a known row is
+    appended again if it turns up with a lower ``seq``, so that merges see it at its true first place.
     """
     batch = inspect_batch(feed, raw, live_cutoff(store, feed))
-    if batch.rows_read and batch.first_seq < first_seq:
-        raise ValueError(f"The {feed.kind} stream delivered seq {batch.first_seq}, below first_seq {first_seq}.")
-    steps = [
-        partial(_append_in_stream_order, first_seq=first_seq, exact_order=exact_order),
-        partial(quarantine_malformed, stable_seq=True),
-    ]
+    steps = [partial(_append_in_stream_order, exact_order=exact_order), partial(quarantine_malformed, stable_seq=True)]
     appended, _ = side_by_side(store.spark, lambda step: step(store, batch), steps)
     return appended
 
 
-def _append_in_stream_order(store: Store, batch: Batch, first_seq: int, exact_order: bool) -> int:
+def _append_in_stream_order(store: Store, batch: Batch, exact_order: bool) -> int:
     if not batch.rows_kept:
         return 0
+    spare = WIDEST_SEQ_SPAN - (batch.last_seq - batch.first_seq + 1)
+    if spare < 0:
+        return load_batch(store, batch).rows_appended
+
     history = store.history(batch.feed)
     notes = HistoryNotes.completed(history)
-    is_first = notes.stream_start is None
-    start = notes.next_seq if is_first else notes.stream_start
-    overtaking = exact_order and batch.first_seq - first_seq + start < notes.next_seq
-    rows = batch.cleaned.withColumn("seq", F.col("seq") - first_seq + start)
+    start, first_place = notes.stream_start, batch.first_seq + notes.stream_shift
+    is_first = start is None or not start <= first_place <= start + spare
+    if is_first:
+        start, first_place = notes.next_seq, notes.next_seq + spare // 2
+    overtaking = exact_order and first_place < notes.next_seq
+    rows = batch.cleaned.withColumn("seq", F.col("seq") - batch.first_seq + first_place)
     streamed = notes.changed(
         distinct=(is_first or notes.distinct) and not overtaking,
-        next_seq=max(notes.next_seq, batch.last_seq - first_seq + start + 1),
+        next_seq=max(notes.next_seq, batch.last_seq - batch.first_seq + first_place + 1),
         stream_start=start,
+        stream_shift=first_place - batch.first_seq,
     )
     if is_first and not notes.distinct:
         return adopt_and_append(history, batch, rows, start, streamed)
     return append_unseen(history, batch, rows, streamed, overtaking=overtaking)
 
 
-def start_ingest(
-    store: Store, feed: Feed, raw: DataFrame, *, first_seq: int = 0, every: str | None = None
-) -> StreamingQuery:
+def start_ingest(store: Store, feed: Feed, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep appending the rows of the stream ``raw`` that the feed's history has not seen."""
-
-    def load(batch: DataFrame) -> None:
-        load_micro_batch(store, feed, batch, first_seq, exact_order=False)
-
+    load = partial(load_micro_batch, store, feed, exact_order=False)
     return start_stream(store, f"ingest_{feed.table}", raw, load, every)
 
 
-def lowest_seq(*exports: DataFrame) -> int:
-    """The ``first_seq`` of a stream that replays these tables."""
-    return min(export.agg(F.min("seq")).first()[0] or 0 for export in exports)
-
-
 def stream_ingest_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the audit export into a copy of the audit history, and return the rows that were appended."""
     return _streamed_rows(Dataset(spark, data_dir), AUDITS)
@@ -89,7 +84,7 @@ def stream_ingest_clockings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_rows(data: Dataset, feed: Feed) -> DataFrame:
     store, export = data.new_store(feed), data.export(feed)
-    history, first_seq = store.history(feed), lowest_seq(export)
+    history = store.history(feed)
     stored_before = history.last_load
-    replay_as_streams([export], lambda raw: start_ingest(store, feed, raw, first_seq=first_seq))
+    replay_as_streams([export], lambda raw: start_ingest(store, feed, raw))
     return feed.derive(history.since(stored_before)).select(*feed.history_schema.names).drop("seq")

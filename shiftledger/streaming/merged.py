@@ -11,30 +11,22 @@ from shiftledger.plans.incremental import merged_groups, reported_days
 from shiftledger.session import side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.streaming.ingest import load_micro_batch, lowest_seq
+from shiftledger.streaming.ingest import load_micro_batch
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 
-def start_merging(
-    store: Store, feed: Feed, raw: DataFrame, *, first_seq: int = 0, every: str | None = None
-) -> StreamingQuery:
+def start_merging(store: Store, feed: Feed, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Load the stream ``raw`` and, after each batch, upsert the groups it touched into the merged table."""
 
     def load_and_merge(batch: DataFrame) -> None:
-        load_micro_batch(store, feed, batch, first_seq, exact_order=True)
+        load_micro_batch(store, feed, batch, exact_order=True)
         merged_groups(store, feed).catch_up()
 
     return start_stream(store, f"merge_{feed.table}", raw, load_and_merge, every)
 
 
 def start_reporting(
-    store: Store,
-    audits: DataFrame,
-    clockings: DataFrame,
-    lookup: DataFrame,
-    *,
-    first_seq: int = 0,
-    every: str | None = None,
+    store: Store, audits: DataFrame, clockings: DataFrame, lookup: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Load both streams and refresh the report's touched days after each batch.
 
@@ -44,7 +36,7 @@ def start_reporting(
     def load_and_report(batch: DataFrame) -> None:
         def load(feed: Feed) -> int:
             raw = batch.where(F.col(feed.kind).isNotNull()).select(f"{feed.kind}.*")
-            return load_micro_batch(store, feed, raw, first_seq, exact_order=True)
+            return load_micro_batch(store, feed, raw, exact_order=True)
 
         side_by_side(store.spark, load, FEEDS)
         reported_days(store, lookup).catch_up()
@@ -67,8 +59,7 @@ def stream_audit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_groups(data: Dataset, feed: Feed) -> DataFrame:
     store, export = data.new_store(period="week"), data.export(feed)
-    first_seq = lowest_seq(export)
-    replay_as_streams([export], lambda raw: start_merging(store, feed, raw, first_seq=first_seq))
+    replay_as_streams([export], lambda raw: start_merging(store, feed, raw))
     return store.merged(feed).read()
 
 
@@ -76,6 +67,5 @@ def stream_attendance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both exports into copies of the histories, and return the report that this keeps current."""
     data = Dataset(spark, data_dir)
     store, exports = data.new_store(*FEEDS, period="week"), [data.export(feed) for feed in FEEDS]
-    first_seq = lowest_seq(*exports)
-    replay_as_streams(exports, lambda *raw: start_reporting(store, *raw, data.manager_paths, first_seq=first_seq))
+    replay_as_streams(exports, lambda *raw: start_reporting(store, *raw, data.manager_paths))
     return store.report.read()

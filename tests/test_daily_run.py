@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, CLOCKINGS
+from shiftledger.functions.dates import FISCAL_YEAR_SETTING
 from shiftledger.operators.sql import GROWN_AUDITS, GROWN_CLOCKINGS, merged_audits, merged_clockings
 from shiftledger.plans import sql
 from shiftledger.plans.daily import RefusedFileError, RunOptions, daily_run, run_daily, run_on_exports
@@ -152,6 +154,28 @@ def test_the_commands_look_after_a_store(spark, landing, lookup, tmp_path, comma
     assert command(*query) == {"rows": 2} and data_files(tmp_path / "spans")
 
 
+def test_a_run_with_its_own_keywords_fiscal_year_and_table_names(spark, lookup, tmp_path, command):
+    landing = write_files(tmp_path / "landing", dict(zip(("trail.xlsx", "punches.xlsx"), FILES.values())))
+    spark.read.parquet(lookup).createOrReplaceTempView("line_managers")
+    settings = "--audit-keyword=trail", "--clock-keyword=punches", "--fiscal-year-start=01-01", "--database=default"
+    try:
+        command("run", "--store", tmp_path / "store", "--landing", landing, "--lookup", "line_managers", *settings)
+    finally:
+        spark.conf.unset(FISCAL_YEAR_SETTING)
+    assert {name: spark.table(name).count() for name in TABLE_ROWS} == TABLE_ROWS
+    assert reported(spark.table("joined")) == REPORTED and spark.table("joined").schema == REPORT
+    weeks = set(rows_of(spark.table("joined"), "financial_year", "week_number"))
+    assert weeks == {("2024-2025", 15), ("2024-2025", 16)}
+
+
+def test_exports_that_another_tool_has_unpacked_load_like_workbooks(lookup, tmp_path, command):
+    for name, headers, sheet in (("audits", AUDIT_HEADERS, AUDIT_SHEET), ("clockings", CLOCK_HEADERS, CLOCK_SHEET)):
+        cells = [[None if cell == "N/A" else cell for cell in column] for column in zip(*sheet)]
+        pq.write_table(pa.table(cells, names=headers), tmp_path / name)
+    places = [f"--{name}={tmp_path / name}" for name in ("audits", "clockings", "store")]
+    assert command("load", *places, "--lookup", lookup)["table_rows"] == TABLE_ROWS
+
+
 @pytest.fixture(scope="module")
 def workbook_rows(spark, awkward_tables, tmp_path_factory):
     """The awkward tables, with what their workbooks hold as the two export tables, so that SQL can follow."""

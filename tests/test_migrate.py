@@ -64,7 +64,7 @@ def test_a_store_is_imported_streamed_into_analysed_and_exported(spark, awkward_
     for kind in ("audit", "clock"):
         spark.read.parquet(table(f"{kind}_export")).write.parquet(str(tmp_path / kind))
     inboxes = ("--audits", tmp_path / "audit", "--clockings", tmp_path / "clock")
-    command("stream", *store, *lookup, *inboxes, "--first-seq=-1000")
+    command("stream", *store, *lookup, *inboxes)
     report = saved("export")
     assert " ".join(report.columns) == (
         "Name Staff_No Organisation_Group Payroll_Group Date Clockings Comments "

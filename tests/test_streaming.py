@@ -8,16 +8,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, CLOCKINGS, FEEDS
-from shiftledger.plans.sql import INGEST_CLOCKINGS
+from shiftledger.plans.sql import INGEST_AUDITS, INGEST_CLOCKINGS
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import activity, alerts, sql
-from shiftledger.streaming.ingest import start_ingest
+from shiftledger.streaming.ingest import load_micro_batch, start_ingest, stream_ingest_clockings
 from shiftledger.streaming.landing import file_ledger, start_landing, stream_landing_workbooks
 from shiftledger.streaming.merged import start_merging, start_reporting
-from tests.builders import CLOCK_HEADERS, MONDAY, workbook, write_tables
+from tests.builders import CLOCK_HEADERS, MONDAY, frame, workbook, write_tables
 from tests.support import assert_matches_sql, rows_of
 
-FIRST_SEQ = -1000
+KINDS = [feed.kind for feed in FEEDS]
 
 
 @pytest.fixture
@@ -47,30 +47,44 @@ def stream_roughly(spark, tmp_path):
     return run
 
 
-def test_ingest(data, stream_roughly):
-    def start(store, raw):
-        return start_ingest(store, CLOCKINGS, raw, first_seq=FIRST_SEQ)
-
-    store = data.new_store(CLOCKINGS)
-    stream_roughly(store, "clockings", start, data.export(CLOCKINGS))
-    history = store.history(CLOCKINGS).read()
-    assert_matches_sql(history.drop("seq"), f"SELECT * EXCLUDE (is_new) FROM ({INGEST_CLOCKINGS})", data.folder)
+@pytest.mark.parametrize(("feed", "loaded"), [(AUDITS, INGEST_AUDITS), (CLOCKINGS, INGEST_CLOCKINGS)], ids=KINDS)
+def test_ingest(data, stream_roughly, feed, loaded):
+    store = data.new_store(feed)
+    stream_roughly(store, feed.table, lambda store, raw: start_ingest(store, feed, raw), data.export(feed))
+    history = store.history(feed).read()
+    assert_matches_sql(history.drop("seq"), f"SELECT * EXCLUDE (is_new) FROM ({loaded})", data.folder)
     assert history.select("seq").distinct().count() == history.count()
-    assert store.quarantine(CLOCKINGS).count() == 4
-
+    assert store.quarantine(feed).count() == 4
 
-def test_merged_clock_days(data, stream_roughly):
-    def start(store, raw):
-        return start_merging(store, CLOCKINGS, raw, first_seq=FIRST_SEQ)
 
+@pytest.mark.parametrize(
+    ("feed", "merged"), [(AUDITS, sql.STREAM_AUDIT_GROUPS), (CLOCKINGS, sql.STREAM_CLOCK_DAYS)], ids=KINDS
+)
+def test_merged_tables(data, stream_roughly, feed, merged):
     store = data.new_store()
-    stream_roughly(store, "clockings_cleaned", start, data.export(CLOCKINGS))
-    assert_matches_sql(store.merged(CLOCKINGS).read(), sql.STREAM_CLOCK_DAYS, data.folder)
+    table = store.merged(feed)
+    stream_roughly(store, table.name, lambda store, raw: start_merging(store, feed, raw), data.export(feed))
+    assert_matches_sql(table.read(), merged, data.folder)
+
+
+def test_any_seq_loads_and_nearby_ones_keep_their_order_across_batches(spark, store):
+    far = 5 * 10**18
+    for batch in ([far], [far - 10**9], [-far, far + 1], [-(2**63)], [2**63 - 1]):
+        rows = frame(spark, "clock_export", *({"seq": seq, "comment_text": str(seq)} for seq in batch))
+        assert load_micro_batch(store, CLOCKINGS, rows, exact_order=True) == len(batch)
+    stored = [int(seq) for _, seq in rows_of(store.history(CLOCKINGS).read(), "seq", "comment_text")]
+    assert stored == [far - 10**9, far, -far, far + 1, -(2**63), 2**63 - 1]
+
+
+def test_a_replay_takes_the_whole_range_of_seq(spark, tmp_path):
+    rows = [{"seq": sign * 5 * 10**18, "staff_no": str(sign)} for sign in (-1, 1)]
+    appended = stream_ingest_clockings(spark, write_tables(tmp_path, clock_export=rows))
+    assert rows_of(appended, "staff_no") == [(-1,), (1,)]
 
 
 def test_report(data, stream_roughly):
     def start(store, *raw):
-        return start_reporting(store, *raw, data.manager_paths, first_seq=FIRST_SEQ)
+        return start_reporting(store, *raw, data.manager_paths)
 
     store = data.new_store(*FEEDS)
     stream_roughly(store, "clockings", start, *map(data.export, FEEDS))
