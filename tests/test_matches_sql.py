@@ -3,12 +3,13 @@
 import importlib
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shiftledger import analytics, plans, streaming
-from tests.support import plan_of, sql_differences
+from tests.support import plan_of, run_sql, sql_differences
 
 
 def restated_queries() -> dict:
@@ -25,10 +26,25 @@ def restated_queries() -> dict:
 
 
 SQL = restated_queries()
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition")
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, small_tables, awkward_tables, empty_tables):
+def written_plans():
+    """The plan of every table and intermediate result that gets written, which a query's last plan does not show."""
+    recorded, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        recorded.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, small_tables, awkward_tables, empty_tables, written_plans):
     """On tiny tables most of a query's time is planning, so the selected cases run a few at a time."""
     folders = {"small": small_tables, "awkward": awkward_tables, "empty": empty_tables}
 
@@ -36,7 +52,7 @@ def runs(request, spark, small_tables, awkward_tables, empty_tables):
         result = query(spark, folders[tables])
         return plan_of(result), sql_differences(result.toArrow(), SQL[query], folders[tables])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(6)
     yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -47,5 +63,17 @@ def runs(request, spark, small_tables, awkward_tables, empty_tables):
 def test_query_matches_its_sql(runs, query, tables):
     plan, differences = runs[query, tables].result()
     assert not differences, differences
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert unscalable not in plan
+    assert not [step for step in UNSCALABLE if step in plan]
+
+
+def test_no_written_plan_pairs_everything_or_gathers_it_in_one_task(runs, written_plans):
+    wait(runs.values())
+    for plan in written_plans:
+        assert not [step for step in UNSCALABLE if step in plan], plan
+
+
+def test_no_query_is_compared_on_empty_results_alone(spark, small_tables, awkward_tables, medium_tables):
+    for query, sql in SQL.items():
+        if not any(run_sql(sql, tables).num_rows for tables in (awkward_tables, small_tables)):
+            result = query(spark, medium_tables).toArrow()
+            assert result.num_rows and not sql_differences(result, sql, medium_tables), query.__name__
