@@ -57,8 +57,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """The whole ``text`` and the ``label`` of at most ``max_examples`` documents, with a ``draw`` to order them by.
 
     ``labels`` has a ``doc_id`` and a ``label``. Labels other than 0 and 1, ids that have both, and null ids are
-    passed over. The choice goes by a hash of the id, so it is the same on every run. Of texts that share their
-    lowest shingle hash only one is kept, or a large group of copies would outvote everything else.
+    passed over. The choice goes by a hash of the id, so it is the same on every run, and an id with several texts
+    gives the one that sorts first. Of texts that share their lowest shingle hash only one is kept, or a large group
+    of copies would outvote everything else.
     """
     agreed = (
         labels.where(F.col("label").isin(0, 1))
@@ -68,7 +69,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     chosen = agreed.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(max_examples)
-    examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = texts.groupBy("draw", "label").agg(F.min("text").alias("text"))
     likeness = F.array_min(shingle_hashes(F.col("text"), 3)).alias("likeness")
     firsts = examples.groupBy("label", likeness).agg(F.min(F.struct("draw", "text")).alias("first"))
     return firsts.select("first.draw", "first.text", "label")
