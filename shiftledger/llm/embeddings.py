@@ -5,25 +5,30 @@
 3. In each tile of a bucket, a pair stays open if the upper confidence bound of its estimate reaches the threshold.
 4. Only nodes with an open pair fetch their vector. Their exact cosines leave the task as a count per node and a
    spanning forest, never as a row per pair.
+
+Vectors within half the threshold's angle of one point all link with each other. Around the centres of the largest
+crowds they are therefore counted as a clique, and compared only with the vectors outside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.aggregates import in_order
 from shiftledger.llm.arrays import as_lists, list_lengths
 from shiftledger.llm.binary_codes import Quantizer, bucket_keys, choose_bands, standard_error
-from shiftledger.llm.linking import Forest, into_tiles, with_first_of_group
+from shiftledger.llm.linking import Forest, into_tiles_across_cliques, with_first_of_group
 from shiftledger.operators.joins import join_on_values
 from shiftledger.session import materialize, task_count
 
-_CODES = "node long, dimension long, codes array<tinyint>, factors array<float>, buckets array<long>"
+_CODES = "node long, dimension long, clique long, codes array<tinyint>, factors array<float>, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class Search:
 
     Buckets usually hold up to ``bucket_rows`` vectors, and lose a pair at exactly the threshold with ``miss_chance``.
     Confidence bounds lie ``deviations`` standard errors above the estimates. Buckets of over ``part_rows`` vectors
-    are shared among tasks, which changes no result.
+    are shared among tasks, and up to ``crowds`` of them are searched for a clique. Neither loses a link.
     """
 
     threshold: float = 0.9
@@ -40,6 +45,7 @@ class Search:
     deviations: float = 4.5
     bucket_rows: int = 512
     part_rows: int = 1024
+    crowds: int = 64
     seed: int = 0
 
 
@@ -82,11 +88,43 @@ def _links(nodes: DataFrame, search: Search) -> DataFrame:
     matcher, tasks = _Matcher(search, Quantizer(search.seed), bands), task_count(nodes.sparkSession)
     vectors = nodes.select("node", "copies", F.col("vector").cast("array<double>"))
     codes = materialize(vectors.mapInArrow(matcher.encode, _CODES))
+    if centres := _crowd_centres(codes, vectors, search):
+        codes = materialize(vectors.mapInArrow(replace(matcher, centres=centres).encode, _CODES))
+
     members = codes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
-    tiles = into_tiles(members, ["dimension", "band", "bucket"], search.part_rows).repartition(tasks, "tile")
-    in_doubt = tiles.groupBy("tile").applyInArrow(lambda tile: matcher.screen(tile), tiles.schema)
+    tiles = into_tiles_across_cliques(members, ["dimension", "band", "bucket"], search.part_rows, len(centres))
+    gathered = tiles.repartition(tasks, "tile").groupBy("tile")
+    in_doubt = gathered.applyInArrow(lambda tile: matcher.screen(tile), tiles.schema)
     fetched = in_doubt.join(vectors, "node").repartition(tasks, "tile").groupBy("tile")
-    return fetched.applyInArrow(lambda tile: matcher.confirm(tile), "node long, links long, root long")
+    links = fetched.applyInArrow(lambda tile: matcher.confirm(tile), "node long, links long, root long")
+    return links.union(_links_within_cliques(codes, vectors)) if centres else links
+
+
+def _crowd_centres(codes: DataFrame, vectors: DataFrame, search: Search) -> list[np.ndarray]:
+    """The mean direction of each of the largest overfull buckets of the first band, largest first."""
+    placed = codes.select("node", F.struct("dimension", F.col("buckets")[0].alias("bits")).alias("bucket"))
+    overfull = placed.groupBy("bucket").count().where(F.col("count") > search.part_rows)
+    crowds = materialize(overfull.orderBy(F.desc("count"), "bucket").limit(search.crowds))
+    if crowds.isEmpty():
+        return []
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
+    centres = (
+        placed.join(F.broadcast(crowds), "bucket")
+        .join(vectors, "node")
+        .select("bucket", "count", "vector", scale)
+        .select("bucket", "count", "scale", F.posexplode("vector"))
+        .groupBy("bucket", "count", "pos")
+        .agg(F.sum(F.col("col") / F.col("scale")).alias("total"))
+        .groupBy("bucket", "count")
+        .agg(in_order("pos", "total")["total"].alias("centre"))
+    )
+    return [np.array(row.centre) for row in sorted(centres.collect(), key=lambda row: (-row["count"], row.bucket))]
+
+
+def _links_within_cliques(codes: DataFrame, vectors: DataFrame) -> DataFrame:
+    members = codes.where("clique > 0").select("node", "clique").join(vectors, "node")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    return join_on_values(members, cliques, ["clique"]).select("node", F.col("rows") - F.col("copies"), "root")
 
 
 @dataclass(frozen=True)
@@ -96,6 +134,7 @@ class _Matcher:
     search: Search
     quantizer: Quantizer
     bands: np.ndarray
+    centres: Sequence[np.ndarray] = ()
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,11 +142,13 @@ class _Matcher:
             for dimension in np.unique(dimensions):
                 rows = batch.filter(dimensions == dimension)
                 scaled, norms = _scaled(rows["vector"])
-                bits, factors = self.quantizer.encode(scaled / norms[:, None])
+                units = scaled / norms[:, None]
+                bits, factors = self.quantizer.encode(units)
                 yield pa.record_batch(
                     {
                         "node": rows["node"],
                         "dimension": np.full(len(rows), dimension),
+                        "clique": self._cliques(units),
                         "codes": _listed(np.packbits(bits, axis=2).view(np.int8)),
                         "factors": _listed(factors),
                         "buckets": _listed(bucket_keys(bits, self.bands)),
@@ -133,6 +174,14 @@ class _Matcher:
         forest.link(left[row], right[column])
         return pa.table({"node": nodes, "links": links, "root": nodes[forest.roots]}).filter(links > 0)
 
+    def _cliques(self, units: np.ndarray) -> np.ndarray:
+        """For each vector the first centre, counted from 1, that is safely within half the threshold's angle."""
+        cliques, needed = np.zeros(len(units), np.int64), math.sqrt((1 + self.search.threshold) / 2) + 1e-9
+        for number, centre in enumerate(self.centres, 1):
+            if len(centre) == units.shape[1]:
+                cliques[(cliques == 0) & (units @ centre > needed * np.linalg.norm(centre))] = number
+        return cliques
+
     def _open_pairs(self, members: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Two lists of members, and a matrix that marks the pairs between them that the codes cannot rule out.
 

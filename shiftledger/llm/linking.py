@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.graphs import connected_components
@@ -20,13 +20,42 @@ def into_tiles(members: DataFrame, bucket: Sequence[str], part_rows: int) -> Dat
     """
     sizes = members.groupBy(*bucket).count().where("count > 1")
     parts = sizes.select(*bucket, F.ceil(F.col("count") / part_rows).alias("parts"))
-    tile = F.struct(*bucket, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return (
+    paired = (
         join_on_values(members, parts, bucket, "inner")
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(tile.alias("tile"), "part", *(name for name in members.columns if name not in bucket))
     )
+    return _as_tiles(paired, bucket, members.columns)
+
+
+def into_tiles_across_cliques(members: DataFrame, bucket: Sequence[str], part_rows: int, cliques: int) -> DataFrame:
+    """Like ``into_tiles``, except that two nodes with the same ``clique`` from 1 to ``cliques`` never meet.
+
+    Clique 0 stands for none. The work for a clique then grows with its size and not with the square of it.
+    """
+    loose = into_tiles(members.where("clique = 0"), bucket, part_rows)
+    if not cliques:
+        return loose
+
+    def part(clique: str, number: Column) -> Column:
+        return -1 - F.col(clique) - number * (cliques + 1)
+
+    parts_by_clique = F.map_from_entries(F.collect_list(F.struct("clique", F.ceil(F.col("count") / part_rows))))
+    parts = members.groupBy(*bucket, "clique").count().groupBy(*bucket).agg(parts_by_clique.alias("parts"))
+    paired = (
+        join_on_values(members, parts.where(F.size("parts") > 1), bucket, "inner")
+        .withColumn("part", part("clique", F.pmod(F.xxhash64("node"), F.col("parts")[F.col("clique")])))
+        .select("*", F.explode("parts").alias("other_clique", "other_parts"))
+        .where("other_clique != clique")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+        .withColumn("other", part("other_clique", F.col("other")))
+    )
+    return loose.union(_as_tiles(paired, bucket, members.columns))
+
+
+def _as_tiles(paired: DataFrame, bucket: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    tile = F.struct(*bucket, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return paired.select(tile.alias("tile"), "part", *(name for name in columns if name not in bucket))
 
 
 class Forest:

@@ -65,6 +65,15 @@ def test_links_are_those_of_comparing_all_pairs_even_in_a_crowd_that_spans_tiles
     assert bag(group_embeddings(frame(spark, ids, vectors.tolist()), search)) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    """Comparing them would take 800 million cosines in each of a dozen bands."""
+    random = np.random.default_rng(4)
+    vectors = np.vstack([turned(random, np.repeat(units(random, 1), 40_000, axis=0), 0.99), units(random, 300)])
+    groups = group_embeddings(frame(spark, range(len(vectors)), list(vectors)))
+    sizes = bag(groups.groupBy("n_links", "kept").count())
+    assert sizes == {(39_999, True, 1): 1, (39_999, False, 39_999): 1, (0, True, 300): 1}
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (None, [6e300, 8e300]), (21, [3e-300, 4e-300])]
