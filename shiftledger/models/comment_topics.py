@@ -7,6 +7,7 @@ The model sees each distinct set of words once, so a stock phrase costs and weig
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover, VectorSlicer
 from pyspark.ml.linalg import Vectors
@@ -51,14 +52,15 @@ def tag_comments(clockings: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def _cluster_wordings(wordings: DataFrame, topics: int) -> DataFrame:
-    if wordings.offset(1).isEmpty():
+    if (total := wordings.count()) < 2:
         return wordings.withColumn("topic_id", F.lit(0))
     hashed = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="hashed").transform(wordings)
     uses = hashed.select(Summarizer.numNonZeros(F.col("hashed"))).first()[0].toArray()
     (filled,) = uses.nonzero()
 
     # Common words are damped, and the added constant keeps the rarest from being blown up in return.
-    weights = Vectors.dense((uses[filled] + 0.3 * uses[filled].mean()) ** -0.5)
+    # Those that go with any reason would tie all reasons together, so they are damped once more.
+    weights = Vectors.dense(np.log((total + 1) / uses[filled]) / np.sqrt(uses[filled] + 0.3 * uses[filled].mean()))
     stages = [
         VectorSlicer(indices=filled.tolist(), inputCol="hashed", outputCol="present"),
         ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted"),
