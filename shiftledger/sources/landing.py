@@ -30,8 +30,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``file_name``, relative ``path``, size and time of the files in a folder. Fails if it is missing.
 
     A file lies either in the folder itself, and is identified by a hash of its name, or where
-    ``download_exports`` put and listed it, which lets names repeat. Other subfolders are ignored. The driver lists
-    nothing: a task reads the folder's own entries, which file systems offer no way to share out.
+    ``download_exports`` put and listed it, which lets names repeat. Other subfolders are ignored. The folder's own
+    entries are read once, by a task, since file systems offer no way to share that out.
     """
     files = Files(spark, folder)
     folder = files.qualified(folder)
