@@ -126,7 +126,7 @@ class CharacterModel:
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count character sequences in every whole text, and smooth them by Witten-Bell interpolation.
 
-    Tasks count apart, and at most 32^4 sums reach the driver. Without any text, all symbols are equally likely.
+    Tasks count apart, and at most 32^4 sums are collected. Without any text, all symbols are equally likely.
     """
     texts = docs.select(arrays.valid_text(F.col("text")).alias("text"))
     sums = texts.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()

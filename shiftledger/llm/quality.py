@@ -103,7 +103,7 @@ def train_quality(
     """Fit the network to ``labels``, which has a ``doc_id`` and a ``label`` that is 1 for good.
 
     It learns from at most ``max_examples`` whole documents with at most ``max_passages`` passages between them;
-    their features are all that reaches the driver. Without any example, every text scores 0.5.
+    their features are all that is collected. Without any example, every text scores 0.5.
     """
 
     def described(texts: pa.Array) -> pa.Array:

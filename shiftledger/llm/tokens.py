@@ -33,8 +33,8 @@ def tokenize_pieces(
     """Each document's ids and a closing ``end_id``, cut only where they exceed ``capacity``.
 
     A piece has its ``doc_id``, its number ``piece``, the ``start`` within its document, its ``length``, and its
-    ``ids`` as little-endian unsigned 32-bit numbers. The tokenizer is a file of the tokenizers library that only
-    the driver has to reach; by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    ``ids`` as little-endian unsigned 32-bit numbers. The tokenizer is a file of the tokenizers library, which is
+    sent along with the tasks; by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
 
     A null or empty text is the closing id alone, and texts of any length are encoded whole. Repeated rows and null
     ids each get their pieces, other columns are not read, and no rows give no rows.

@@ -23,9 +23,11 @@ from shiftledger.session import materialize
 
 # A word's cues are the word with a closing space, and so many of its first characters.
 _STEM_LENGTHS = range(3, 10)
-# A cue must be this many times as common in toxic texts, with a G statistic that chance gives once in 200 times.
+# A cue must be this many times as common in toxic texts, and reach this G statistic.
 _LEAST_LIFT, _LEAST_EVIDENCE = 4.0, 8.0
-_SPARSITY, _SHRINKAGE, _FITTING_STEPS = 0.05, 0.05, 600
+# Within one text, only so many uses of a cue add to its evidence.
+_TELLING_USES = 4
+_SPARSITY, _SHRINKAGE, _FITTING_STEPS = 0.01, 0.2, 600
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ def train_toxicity(
     """Learn the character model from all of ``docs``, and the score from at most ``max_examples`` labelled ones.
 
     ``labels`` has a ``doc_id`` and a ``label``, which is 1 for toxic. The regression has at most ``max_cues``
-    weights, and only the examples' counts of those cues reach the driver. Unless there are examples of both
+    weights, and only the examples' counts of those cues are collected. Unless there are examples of both
     labels, it has none, and every text scores the smoothed share of toxic examples, which is 1/3 without any.
     """
     characters = train_character_model(docs)
@@ -73,7 +75,7 @@ def train_toxicity(
     cue, times = (field.to_numpy() for field in seen.flatten().flatten())
     row = arrays.owners_of(arrays.list_lengths(seen))
     # Scaling a cue up makes its weight cheaper, so that well-attested cues are used before doubtful ones.
-    trust = np.sqrt(evidence / _LEAST_EVIDENCE)
+    trust = evidence / _LEAST_EVIDENCE
     weights, bias = _fit(row, cue, np.log1p(times) * trust[cue], table["label"].to_numpy(), len(cues))
     return ToxicityModel(characters, cues.filter(weights > 0), (weights * trust)[weights > 0], bias)
 
@@ -94,7 +96,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _telling_cues(examples: DataFrame, characters: CharacterModel, max_cues: int) -> tuple[pa.Array, np.ndarray]:
-    """The cues that most surely occur in more of the toxic examples than of the others, and their G statistics."""
+    """The cues that are most surely commoner in the toxic examples than in the others, and their G statistics."""
     all_toxic, all_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not all_toxic or not all_clean:
         return pa.array([], pa.string()), np.zeros(0)
@@ -115,9 +117,9 @@ def _telling_cues(examples: DataFrame, characters: CharacterModel, max_cues: int
 def _cue_frequencies(batches: Iterator[pa.RecordBatch], characters: CharacterModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in arrays.blocks(arrays.byte_lengths(batch["text"]), BLOCK_BYTES):
-            cues, row, cue, _ = _sightings(batch["text"][part].cast(pa.string()), characters)
-            is_toxic = batch["label"][part].to_numpy()[row] == 1
-            toxic, clean = (np.bincount(cue[side], minlength=len(cues)) for side in (is_toxic, ~is_toxic))
+            cues, row, cue, times = _sightings(batch["text"][part].cast(pa.string()), characters)
+            is_toxic, uses = batch["label"][part].to_numpy()[row] == 1, np.minimum(times, _TELLING_USES)
+            toxic, clean = (np.bincount(cue[side], uses[side], len(cues)).astype(int) for side in (is_toxic, ~is_toxic))
             yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": clean})
 
 
