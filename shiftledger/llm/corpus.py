@@ -68,7 +68,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .where("label = highest")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = agreed.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(max_examples)
+    # Only a little over the wanted number of lowest hashes are ranked, however many labels there are.
+    share, draw = (1.1 * max_examples + 100) / max(agreed.count(), 1), F.xxhash64("doc_id")
+    likely = agreed.where(draw / 2.0**64 + 0.5 <= share).select("doc_id", "label", draw.alias("draw"))
+    chosen = likely.orderBy("draw").limit(max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("draw", "label").agg(F.min("text").alias("text"))
     likeness = F.array_min(shingle_hashes(F.col("text"), 3)).alias("likeness")

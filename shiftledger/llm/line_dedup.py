@@ -37,16 +37,12 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 10, min_documents: int = 2)
         .agg(F.collect_set("position").alias("dropped"))
     )
     text, dropped = text_or_empty("document.text"), F.col("dropped")
-    return (
-        docs.select(_text_key(), whole_row(docs))
-        .join(drops, "key", "left")
-        .select(
-            "key.doc_id",
-            F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
-            F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
-            F.when(dropped.isNull(), text).otherwise(_without_positions(text, dropped)).alias("kept_text"),
-            "document",
-        )
+    return join_on_values(docs.select(_text_key(), whole_row(docs)), drops, ["key"]).select(
+        "key.doc_id",
+        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(dropped.isNull(), text).otherwise(_without_positions(text, dropped)).alias("kept_text"),
+        "document",
     )
 
 
