@@ -44,7 +44,7 @@ class Recipe:
     budget: float = 1.0
     max_repeats: int = 3
     block_docs: int = 8
-    shard_docs: int = 20_000
+    shard_docs: int = 8_192
     min_shards: int = 4
     seed: int = 0
 
@@ -58,6 +58,7 @@ class Mix:
 
     documents: DataFrame
     draws: DataFrame
+    shards: int
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -76,16 +77,20 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     ordered = materialize(_in_random_order(documents.where("size > 0"), recipe.seed))
     quotas = materialize(_quotas(ordered, recipe.block_docs))
 
-    copies = _copies(ordered, quotas, recipe.block_docs).join(_shard_of_blocks(quotas, recipe), ["kind", "block"])
+    slots = (quotas.agg(F.sum("count")).first()[0] or 0) * recipe.block_docs
+    shards = max(recipe.min_shards, math.ceil(slots / recipe.shard_docs))
+    blocks = _shard_of_blocks(quotas, shards, recipe.seed)
+    copies = _copies(ordered, quotas, recipe.block_docs).join(blocks, ["kind", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(recipe.seed), "kind", "slot"), "kind", "slot")
     draws = copies.select("key", "repeat", "shard", (F.row_number().over(shuffled) - 1).alias("position"))
-    return Mix(documents.select("key", "repeat", "source", "size", "source_size", "target"), draws)
+    return Mix(documents.select("key", "repeat", "source", "size", "source_size", "target"), draws, shards)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mix`` takes it, shard by shard in their shuffled order."""
-    drawn = fetch_rows(plan_mix(docs, recipe).draws, docs)
-    return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("document.*")
+    """The rows of ``docs``, each as often as ``plan_mix`` takes it, with one partition per shuffled shard."""
+    mix = plan_mix(docs, recipe)
+    sharded = fetch_rows(mix.draws, docs).repartitionById(mix.shards, F.col("shard").cast("int"))
+    return sharded.sortWithinPartitions("position").select("document.*")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -202,14 +207,12 @@ def _copies(ordered: DataFrame, quotas: DataFrame, block_docs: int) -> DataFrame
     )
 
 
-def _shard_of_blocks(quotas: DataFrame, recipe: Recipe) -> DataFrame:
+def _shard_of_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Every ``block`` of every source once, with the ``shard`` that draws it."""
-    slots = (quotas.agg(F.sum("count")).first()[0] or 0) * recipe.block_docs
-    shards = max(recipe.min_shards, math.ceil(slots / recipe.shard_docs))
     turns = F.sequence("first", F.col("first") + F.col("count") - 1)
-    stepped = F.col("turn").cast("decimal(18, 0)") * _BLOCK_STRIDE + F.xxhash64(F.lit(recipe.seed), "kind")
+    stepped = F.col("turn").cast("decimal(18, 0)") * _BLOCK_STRIDE + F.xxhash64(F.lit(seed), "kind")
     return (
-        split_quotas(quotas.select("kind", "count"), shards, recipe.seed)
+        split_quotas(quotas.select("kind", "count"), shards, seed)
         .join(quotas.select("kind", F.col("count").alias("quota")), "kind")
         .withColumn("turn", F.explode(turns))
         .select("shard", "kind", F.pmod(stepped, F.col("quota")).cast("long").alias("block"))

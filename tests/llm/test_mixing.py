@@ -56,7 +56,10 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark, tmp_
 def test_named_weights_fill_even_shards_that_are_each_a_shuffled_mix(spark):
     recipe = Recipe({"web": 1, "news": 1}, budget=0.5, block_docs=1, shard_docs=60)
     mix = plan_mix(frame(spark, ROWS[:600]), recipe)
-    draws = mix.draws.join(mix.documents, ["key", "repeat"]).drop("key").toPandas().sort_values(["shard", "position"])
+    draws = mix.draws.join(mix.documents, ["key", "repeat"]).withColumn("key", F.col("key.doc_id")).toPandas()
+    draws = draws.sort_values(["shard", "position"])
+    written = mix_sources(frame(spark, ROWS[:600]), recipe).select(F.spark_partition_id(), "doc_id").collect()
+    assert list(map(tuple, written)) == list(zip(draws.shard, draws.key))
     quarter = pytest.approx(sum(map(size, ROWS[:600])) / 4, abs=2)
     assert draws.groupby("source")["size"].sum().to_dict() == {"web": quarter, "news": quarter}
     shards = draws.groupby("shard")
