@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import quoted, row_hash
 from shiftledger.operators.changes import row_changes
-from shiftledger.operators.joins import KeySet, join_on_values, key_code
+from shiftledger.operators.joins import KeySet, key_code
 from shiftledger.session import materialize, side_by_side
 from shiftledger.sources.table import History, Table, on_days
 
@@ -107,13 +107,3 @@ class Derivation:
 def _days_that_differ(old: DataFrame, new: DataFrame, day: str) -> list[date | None]:
     changes = row_changes(old.to(new.schema.toNullable()), new)
     return [value for (value,) in changes.select(quoted(day)).distinct().collect()]
-
-
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Put ``rows``, which are computed once, in place of the stored rows with their keys. A key has one day."""
-    rows = materialize(rows)
-    days = [day for (day,) in rows.select(table.layout.column).distinct().collect()]
-    if days:
-        table.rewrite_days(
-            days, lambda stored: join_on_values(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
-        )

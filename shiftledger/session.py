@@ -25,13 +25,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "8",
     # A small load still writes to hundreds of days, which one task would do one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Stream state that never expires belongs on disk, with only its changes uploaded after each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of that state would cost one more lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 STARTUP_DEFAULTS = {

@@ -26,14 +26,13 @@ _DELIVERED_ROW_GROUP_BYTES = 2**19
 def start_stream(
     store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume the store's stream of this name, calling ``handle`` with each batch's new or updated rows.
+    """Start or resume the store's stream of this name, calling ``handle`` with each batch's rows.
 
     With an interval such as ``"5 minutes"`` it keeps running; without, it ends once it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: handle(batch))
+        rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", store.path(f"_streams/{name}"))
         .trigger(**trigger)
         .start()
