@@ -35,6 +35,7 @@ class Feed:
         header_space: What a space in a header is read as.
         headers: The required headers, normalized, and the column that each one fills.
         day: The column with the work day, by which the feed's tables are partitioned.
+        staff_id: The stored column that says whose row it is.
         typed: Reads the text cells of raw rows, other than the work day.
         fragile_cells: The cells that ``typed`` may lose.
         derive: Adds the stored columns that follow from the others.
@@ -50,6 +51,7 @@ class Feed:
     header_space: str
     headers: Mapping[str, str]
     day: str
+    staff_id: str
     typed: Transform
     fragile_cells: tuple[FragileCell, ...]
     derive: Transform
@@ -59,6 +61,11 @@ class Feed:
     merge: Transform
     merged_schema: StructType
 
+    @property
+    def staff_day(self) -> tuple[str, str]:
+        """The stored columns with the staff id and the work day."""
+        return self.staff_id, self.day
+
     @property
     def export_schema(self) -> StructType:
         """The columns of raw rows: their arrival order, their export, and every cell as text."""
@@ -89,6 +96,7 @@ AUDITS = Feed(
         "To": "to_value",
     },
     day="item_date",
+    staff_id="cascade_id",
     typed=_typed_audits,
     fragile_cells=(
         FragileCell("no_action_time", "action_time", parse_action_day),
@@ -116,6 +124,7 @@ CLOCKINGS = Feed(
         "Comments": "comment_text",
     },
     day="work_date",
+    staff_id="staff_no",
     typed=_typed_clockings,
     fragile_cells=(FragileCell("no_staff_id", "staff_no", coerce_id),),
     derive=lambda clockings: clockings,

@@ -5,7 +5,9 @@ Unreadable text gives null whatever the session's ANSI mode, and no result depen
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 from functools import wraps
 
@@ -17,6 +19,7 @@ from shiftledger.schemas import FISCAL_YEAR_START
 
 # The session setting that moves the start of the fiscal year for every job, written like "04-06".
 FISCAL_YEAR_SETTING = "spark.shiftledger.fiscalYearStart"
+_CALENDAR_OF_RUN: ContextVar[tuple[int, int] | None] = ContextVar("fiscal_year_start", default=None)
 
 # Work days look like "Mon 12/05/25", where years from 69 on mean 19xx.
 _SHORT_DATE = r"\A[^0-9]*([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
@@ -71,16 +74,33 @@ def at_minute(day: Column, minutes: Column) -> Column:
     return at_midnight(day) + F.make_dt_interval(mins=minutes.cast("int"))
 
 
+@contextmanager
+def fiscal_years_from(starts: tuple[int, int]) -> Iterator[None]:
+    """Run the enclosed batch jobs with fiscal years that begin on this month and day. Other threads keep theirs."""
+    token = _CALENDAR_OF_RUN.set(starts)
+    try:
+        yield
+    finally:
+        _CALENDAR_OF_RUN.reset(token)
+
+
+def current_fiscal_start() -> tuple[int, int]:
+    """The month and day on which fiscal years begin: by the run's choice, the session's setting, or 6 April."""
+    if starts := _CALENDAR_OF_RUN.get():
+        return starts
+    if setting := SparkSession.active().conf.get(FISCAL_YEAR_SETTING, None):
+        first_day = date.fromisoformat(f"2001-{setting}")
+        return first_day.month, first_day.day
+    return FISCAL_YEAR_START
+
+
 def _in_fiscal_calendar(build: Callable[[Column, tuple[int, int]], Built]) -> Callable[..., Built]:
-    """Let ``starts``, the month and day on which fiscal years begin, default to the session's setting."""
+    """Let ``starts``, the month and day on which fiscal years begin, default to the current ones."""
     by_name = or_by_name(build)
 
     @wraps(build)
     def with_default(day: Column | str, starts: tuple[int, int] | None = None) -> Built:
-        if starts is None and (setting := SparkSession.active().conf.get(FISCAL_YEAR_SETTING, None)):
-            first_day = date.fromisoformat(f"2001-{setting}")
-            starts = first_day.month, first_day.day
-        return by_name(day, starts or FISCAL_YEAR_START)
+        return by_name(day, starts or current_fiscal_start())
 
     return with_default
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,13 @@ from shiftledger.schemas import CUTOFF
 PROVENANCE = ("export_id", "file_id")
 
 
-def clean_export(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def clean_export(feed: Feed, raw: DataFrame, cutoff: date = CUTOFF, *, keep: Collection[str] = ()) -> DataFrame:
     """The typed rows with a valid work day on or after ``cutoff``.
 
-    Repeats stay, and columns that the feed does not know pass through.
+    Repeats stay, and columns that the feed does not know pass through, as does the provenance named in ``keep``.
     """
-    dated = raw.drop(*PROVENANCE).withColumn(feed.day, computed_once(parse_short_date(feed.day)))
+    dropped = [name for name in PROVENANCE if name not in keep]
+    dated = raw.drop(*dropped).withColumn(feed.day, computed_once(parse_short_date(feed.day)))
     return feed.typed(since(dated, feed.day, cutoff))
 
 

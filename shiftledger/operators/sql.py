@@ -38,21 +38,22 @@ def minute_of_day(punch: str) -> str:
     return f"(try_cast({punch} AS INT) // 100 * 60 + try_cast({punch} AS INT) % 100)"
 
 
-def opening_year(day: str) -> str:
-    return f"(year({day}) - ({day} < make_date(year({day}), 4, 6))::INT)"
+def opening_year(day: str, starts: str = "4, 6") -> str:
+    return f"(year({day}) - ({day} < make_date(year({day}), {starts}))::INT)"
 
 
-def fiscal_year(day: str) -> str:
-    return f"({opening_year(day)} || '-' || ({opening_year(day)} + 1))"
+def fiscal_year(day: str, starts: str = "4, 6") -> str:
+    return f"({opening_year(day, starts)} || '-' || ({opening_year(day, starts)} + 1))"
 
 
-def week_one_start(day: str) -> str:
-    start = f"make_date({opening_year(day)}, 4, 6)"
+def week_one_start(day: str, starts: str = "4, 6") -> str:
+    start = f"make_date({opening_year(day, starts)}, {starts})"
     return f"({start} + ((12 - isodow({start})) % 7)::INT - 11)"
 
 
-def fiscal_columns(day: str) -> str:
-    return f"{fiscal_year(day)} AS financial_year, ({day} - {week_one_start(day)}) // 7 + 1 AS week_number"
+def fiscal_columns(day: str, starts: str = "4, 6") -> str:
+    week = f"({day} - {week_one_start(day, starts)}) // 7 + 1"
+    return f"{fiscal_year(day, starts)} AS financial_year, {week} AS week_number"
 
 
 TYPED_AUDITS = f"""

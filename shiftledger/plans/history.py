@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, FEEDS, Feed
-from shiftledger.functions.dates import fiscal_year
+from shiftledger.functions.dates import current_fiscal_start, fiscal_year
 from shiftledger.operators import Transform
 from shiftledger.operators.cleaning import clean_export, since
 from shiftledger.operators.dedup import distinct_rows, fingerprint_rows, keep_latest, unseen_rows
@@ -28,6 +28,10 @@ log = logging.getLogger(__name__)
 OPEN_YEAR_START = date(2025, 4, 6)
 
 
+class MixedCalendarError(ValueError):
+    """A load would have put rows of two fiscal calendars into the audit history, and left it as it was."""
+
+
 @dataclass(frozen=True)
 class HistoryNotes:
     """What the jobs that write a history tell each other, so that none has to scan it to find out.
@@ -38,6 +42,7 @@ class HistoryNotes:
         archived_before: The ISO day before which rows have gone to the archive, and must not load again.
         stream_start: The ``seq`` at which the rows of the running stream begin.
         stream_shift: What is added to that stream's own ``seq`` values to place them.
+        fiscal_year_start: The month and day on which the stored fiscal years begin, once known.
     """
 
     distinct: bool = False
@@ -45,6 +50,7 @@ class HistoryNotes:
     archived_before: str = date.min.isoformat()
     stream_start: int | None = None
     stream_shift: int = 0
+    fiscal_year_start: list[int] | None = None
 
     @classmethod
     def of(cls, table: Table) -> HistoryNotes:
@@ -53,14 +59,24 @@ class HistoryNotes:
 
     @classmethod
     def completed(cls, history: History) -> HistoryNotes:
-        """The notes with a ``next_seq``, for which a history that came from elsewhere has to be read once."""
-        notes = cls.of(history)
+        """The notes for a job that adds rows. A history that came from elsewhere is read once for its ``next_seq``."""
+        notes = cls.of(history).in_current_calendar(history)
         if notes.next_seq is not None:
             return notes
         if not history.exists() or (history.loads() and not history.count()):
             return replace(notes, distinct=True, next_seq=0)
         return replace(notes, next_seq=history.read().agg(F.max("seq") + 1).first()[0] or 0)
 
+    def in_current_calendar(self, table: Table) -> HistoryNotes:
+        """The notes with this run's fiscal calendar, if they are the audit history's. Fails if it has another."""
+        if table.name != AUDITS.table:
+            return self
+        starts = list(current_fiscal_start())
+        if self.fiscal_year_start not in (None, starts):
+            stored, wanted = ("{:02}-{:02}".format(*day) for day in (self.fiscal_year_start, starts))
+            raise MixedCalendarError(f"The store's fiscal years start on {stored}, not {wanted}. Restate it first.")
+        return replace(self, fiscal_year_start=starts)
+
     def changed(self, **changes) -> dict:
         """The notes to write with the table."""
         return {"history": asdict(replace(self, **changes))}
@@ -88,13 +104,22 @@ def dedup_table(table: Table, derive: Transform | None = None) -> DedupReport:
     """
     rows, before = table.read(), table.count()
     distinct = distinct_rows(rows.drop("row_num"))
-    table.tidy(derive(distinct) if derive else distinct, HistoryNotes.of(table).changed(distinct=True))
+    notes = HistoryNotes.of(table).in_current_calendar(table) if derive else HistoryNotes.of(table)
+    table.tidy(derive(distinct) if derive else distinct, notes.changed(distinct=True))
     after = table.count()
     report = DedupReport(table.name, before, after, before - after, "row_num" in rows.columns)
     log.info("%s", report)
     return report
 
 
+def adopt_history(store: Store, feed: Feed) -> History:
+    """The feed's history, after writing it without repeats unless it is known to have none."""
+    history = store.history(feed)
+    if not HistoryNotes.of(history).distinct:
+        dedup_table(history, feed.derive)
+    return history
+
+
 def append_and_dedup(history: History, feed: Feed, rows: DataFrame, first_new_seq: int, notes: Mapping) -> int:
     """Append cleaned ``rows`` to a history that may hold repeats, and return how many of them it lacked.
 

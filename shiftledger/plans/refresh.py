@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.feeds import AUDITS
 from shiftledger.functions.columns import quoted, row_hash
+from shiftledger.functions.dates import current_fiscal_start
 from shiftledger.operators.changes import row_changes
 from shiftledger.operators.joins import KeySet, key_code
 from shiftledger.session import materialize, side_by_side
@@ -25,12 +27,15 @@ log = logging.getLogger(__name__)
 
 Announce = Callable[[DataFrame, DataFrame], object]
 
+CALENDAR = "fiscal_year_start"
 _LOOKUP = "lookup_checksum"
 
 
-def built_from(sources: Iterable[History], lookup: DataFrame | None = None) -> dict[str, int]:
-    """The notes of a table that reflects its sources, and the lookup if it uses one, as they are now."""
+def built_from(sources: Iterable[History], lookup: DataFrame | None = None) -> dict:
+    """The notes of a table that reflects its sources, and the calendar and lookup if it uses them, as they are now."""
     loads = {source.name: source.last_load for source in sources}
+    if AUDITS.table in loads:
+        loads[CALENDAR] = list(current_fiscal_start())
     if lookup is None:
         return loads
     checksum = lookup.agg(F.sum(row_hash(lookup.columns).cast("decimal(28,0)"))).first()[0]
@@ -62,13 +67,13 @@ class Derivation:
         """Rebuild the keys that loads have touched, and rewrite the days that this alters. False without a load.
 
         ``announce`` is shown the old and the new rows of those keys before the table changes. A table that was
-        never built, or whose source or lookup has been replaced since, is rebuilt in full.
+        never built, or whose source, lookup or calendar has been replaced since, is rebuilt in full.
         """
         seen, now = self.target.notes, built_from(self.sources, self.lookup)
         if seen == now:
             return False
         only_grown = all(seen.get(source.name) in source.loads() for source in self.sources)
-        if only_grown and seen.get(_LOOKUP) == now.get(_LOOKUP):
+        if only_grown and all(seen.get(note) == now.get(note) for note in (_LOOKUP, CALENDAR)):
             self._rebuild_touched(seen, now, announce)
         else:
             rows = self.all_rows()

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -90,13 +91,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, wide: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     The copy survives the loss of any executor and ends the lineage. Being a written table, it also gives
     the planner its true size, where a checkpoint would inherit estimates that multiply with every join.
+    ``wide`` rows, which may repeat very long cells, are read back in small batches.
     """
     spark = rows.sparkSession
+    if wide:
+        read_in_small_batches(spark)
     path = new_workspace(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -119,5 +123,5 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     """Submit ``job`` for all items at once. Every job ends before the first error is raised."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -54,10 +54,10 @@ class Dataset:
     def landing_files(self) -> DataFrame:
         return self._read("landing_files", LANDING_FILES)
 
-    def new_store(self, *feeds: Feed, period: str | None = None) -> Store:
-        """A store of its own in the shared folder, which starts with the histories of the given feeds."""
+    def new_store(self, *feeds: Feed, period: str | None = None, location: str | None = None) -> Store:
+        """A store of its own, by default in the shared folder, which starts with the histories of the given feeds."""
         origins = {feed: self.history_path(feed) for feed in feeds}
-        return Store(self.spark, new_workspace(self.spark, "store"), period, origins)
+        return Store(self.spark, location or new_workspace(self.spark, "store"), period, origins)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

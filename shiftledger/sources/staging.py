@@ -16,6 +16,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from shiftledger.session import new_workspace
+
+_STAGING = "_staging"
 _ONE_SWAP_AT_A_TIME = threading.RLock()
 _RENAMES_AT_ONCE = 8
 
@@ -64,6 +67,25 @@ class Files:
             stream.close()
 
 
+class TrialFolder(Files):
+    """A new folder for a store that this run makes itself. It is the only place where anything is ever deleted."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._made = new_workspace(spark, "store")
+        super().__init__(spark, self._made)
+        self.make_folder(self._made)
+
+    @property
+    def path(self) -> str:
+        return self._made
+
+    def remove_earlier_versions(self) -> None:
+        """Delete the drafts and the replaced tables that this run has left in the folder."""
+        staging = f"{self._made}/{_STAGING}"
+        if self.exists(staging) and not self._system.delete(self._path(staging), True):
+            raise OSError(f"Could not remove {staging}.")
+
+
 class Staging:
     """The drafts of one location, for one writing job at a time.
 
@@ -75,7 +97,7 @@ class Staging:
         self.location = location.rstrip("/")
         self.files = Files(spark, self.location)
         parent, name = posixpath.split(self.location)
-        self._folder = posixpath.join(parent, "_staging", name)
+        self._folder = posixpath.join(parent, _STAGING, name)
         self._whole, self._entries = f"{self._folder}/ready-whole", f"{self._folder}/ready-entries"
 
     def recover(self) -> None:
@@ -87,6 +109,10 @@ class Staging:
         """An unused path for Spark to write to."""
         return f"{self._folder}/draft-{_stamp()}"
 
+    def leftovers(self) -> list[str]:
+        """The replaced versions and the abandoned drafts."""
+        return [f"{self._folder}/{name}" for name in sorted(self.files.names(self._folder))]
+
     def add(self, draft: str, name: str) -> None:
         """Make the draft a new subfolder of the location, in a single rename."""
         self.files.make_folder(self.location)

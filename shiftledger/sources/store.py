@@ -10,10 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shiftledger.feeds import FEEDS, Feed
-from shiftledger.functions.columns import quoted
 from shiftledger.schemas import REPORT
 from shiftledger.session import apply_defaults
-from shiftledger.sources.staging import Files
 from shiftledger.sources.table import History, Layout, Table, WideTable
 
 Opened = TypeVar("Opened", bound=Table)
@@ -66,6 +64,10 @@ class Store:
         """The history with one row per staff day or audit group."""
         return self.table(f"{feed.table}_cleaned", feed.merged_schema, Layout(feed.day, self.period))
 
+    def deliveries(self, feed: Feed) -> History:
+        """The cleaned rows of traceable loads, once for each export that held them."""
+        return self.growing_table(f"{feed.table}_deliveries", feed.history_schema, Layout(feed.day, "month"))
+
     def quarantine(self, feed: Feed) -> History:
         """Raw rows that could not be loaded as they are, with the reason."""
         return self.growing_table(f"{feed.table}_quarantine")
@@ -96,11 +98,8 @@ class Store:
 
     def register(self, database: str) -> list[str]:
         """Name the five main tables in Spark's session catalog, as views that always show the current rows."""
-        self.spark.sql(f"create database if not exists {quoted(database)}")
         for table in self.core_tables():
-            view, columns = f"{quoted(database)}.{quoted(table.name)}", ", ".join(map(quoted, table.read().columns))
-            location = quoted(Files(self.spark, table.location).qualified(table.location))
-            self.spark.sql(f"create or replace view {view} as select {columns} from parquet.{location}")
+            table.register(database)
         return [f"{database}.{table.name}" for table in self.core_tables()]
 
     def _open(self, kind: type[Opened], name: str, *shape: StructType | Layout | None, **origin: str | None) -> Opened:

@@ -131,6 +131,26 @@ class Table:
         description = self._description()
         return description.rows if description and description.rows is not None else self.read().count()
 
+    def earlier_versions(self) -> list[str]:
+        """The folders with rows that this table once held, or that a failed write meant for it."""
+        return self._staging.leftovers()
+
+    def register(self, database: str, name: str | None = None) -> str:
+        """Name the table in Spark's session catalog, and return the quoted name.
+
+        The name is a view that lists the files anew for each query, so it never shows replaced rows. Without files
+        Spark could not tell the columns, so a table has to be registered again when it becomes, or stops being, empty.
+        """
+        rows, view = self.read(), f"{quoted(database)}.{quoted(name or self.name)}"
+        if rows.inputFiles():
+            columns = [f"cast({quoted(column)} as {kind}) as {quoted(column)}" for column, kind in rows.dtypes]
+            source = f"from parquet.{quoted(self._files.qualified(self.location))}"
+        else:
+            columns, source = [f"cast(null as {kind}) as {quoted(column)}" for column, kind in rows.dtypes], "limit 0"
+        self.spark.sql(f"create database if not exists {quoted(database)}")
+        self.spark.sql(f"create or replace view {view} as select {', '.join(columns)} {source}")
+        return view
+
     def ensure(self) -> Table:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():

@@ -73,11 +73,14 @@ def check_files(sheets: DataFrame) -> DataFrame:
     return sheets.where("is_first").withColumns(verdict).drop("is_first", "headers", "rows")
 
 
-def export_rows(feed: Feed, sheets: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
+def export_rows(
+    feed: Feed, sheets: DataFrame, extras: Mapping[str, str] | None = None, carried: Iterable[str] = ()
+) -> DataFrame:
     """The raw rows of the feed's valid workbooks, with their columns found by header.
 
     ``sheets`` must carry ``file_no``, which with the row number gives the arrival order ``seq``. ``extras``
-    maps further headers to the columns that they fill; each such column records its header as metadata.
+    maps further headers to the columns that they fill; each such column records its header as metadata. The
+    ``carried`` columns of a file are repeated on its rows.
     """
     extras = extras or {}
     headers = [*feed.headers, *extras]
@@ -90,6 +93,7 @@ def export_rows(feed: Feed, sheets: DataFrame, extras: Mapping[str, str] | None
     return rows.select(
         (F.col("file_no") * MAX_ROWS + F.col("data_row")).alias("seq"),
         "file_id",
+        *carried,
         *(cell(header).alias(name) for header, name in feed.headers.items()),
         *(cell(header).alias(name, metadata={"header": header}) for header, name in extras.items()),
     )

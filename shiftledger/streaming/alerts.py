@@ -15,13 +15,18 @@ from shiftledger.plans.refresh import Derivation
 from shiftledger.schemas import DAY, NUMBER, STAFF_DAY, TEXT, schema
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
-from shiftledger.sources.table import Layout, Table
+from shiftledger.sources.table import History, Layout, Table
 from shiftledger.streaming.runner import replay_as_streams, start_stream
 
 VERSIONS = schema(seq=NUMBER, staff_no=NUMBER, work_date=DAY, clockings=TEXT)
 ALERTS = schema(staff_no=NUMBER, work_date=DAY, clockings=TEXT, seq=NUMBER, versions=NUMBER)
 
 
+def punch_versions(store: Store) -> History:
+    """The versions of each staff day that the stream has seen."""
+    return store.growing_table("punch_versions", VERSIONS, Layout("work_date", "month"))
+
+
 def open_alerts(store: Store) -> Table:
     """The staff days that are waiting for a missing punch."""
     return store.table("missing_punch_alerts", ALERTS, Layout("work_date", store.period))
@@ -43,7 +48,7 @@ def unpaired_days(versions: DataFrame) -> DataFrame:
 
 def start_punch_alerts(store: Store, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Raise and withdraw alerts after each batch of the clock stream ``raw``."""
-    versions = store.growing_table("punch_versions", VERSIONS, Layout("work_date", "month"))
+    versions = punch_versions(store)
     alerts = Derivation(open_alerts(store), STAFF_DAY, {versions: STAFF_DAY}, unpaired_days)
 
     def update(raw_batch: DataFrame) -> None:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shiftledger.sources.store import Store
+from shiftledger.sources.table import Table
+
 TABLES = ("clock_history", "audit_history", "clock_export", "audit_export", "manager_paths", "landing_files")
 
 
@@ -65,4 +69,23 @@ def plan_of(rows: DataFrame) -> str:
 
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files below a folder, by relative path."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+    folder = local_path(folder)
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
+def local_path(location: str | Path) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+def stopping_before(store: Store, name: str) -> Store:
+    """The same store for a job that dies just before it would publish a write to the table of this name."""
+
+    def stop(table: Table, kind: str) -> None:
+        if table.name == name:
+            raise Stopped(name)
+
+    return replace(store, before_publish=stop)
