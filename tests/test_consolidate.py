@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from shiftledger.operators.consolidate import (
     merge_clock_days,
 )
 from shiftledger.operators.report import report_from_histories
-from shiftledger.plans.merge import consolidate_any_audits
-from tests.builders import frame
+from shiftledger.plans.merge import consolidate_any_audits, consolidate_by_source_id
+from tests.builders import MONDAY, frame
 from tests.support import bag, data_files, rows_of
 
 LATER = date(2024, 4, 12)
@@ -95,3 +96,27 @@ def test_the_report_depends_neither_on_partitioning_nor_on_later_repeats(spark,
     report = bag(report_from_histories(*histories, lookup))
     assert bag(report_from_histories(*doubled, lookup.union(lookup))) == report
     assert set(report.values()) == {1}
+
+
+@pytest.mark.parametrize(
+    ("times", "changes"),
+    [
+        (["9 Apr 2024, 9:05:00", "9 Apr 2024, 16:00:00"], "Delete\nAdd"),
+        (["2024-04-09 09:05:00", "2024-04-09 16:00:00"], "Delete\nAdd"),
+        (["morning", "evening"], "Add\nDelete"),
+    ],
+)
+def test_groups_are_written_by_their_lowest_source_id(spark, store, times, changes):
+    rows = [(1, 30, MONDAY, 7, times[0], "Add"), (2, 20, MONDAY, 7, times[1], "Delete")]
+    rows.append((3, 10, MONDAY, 8, None, "Edit"))
+    columns = "seq long, line long, item_date date, cascade_id long, action_time string, action_name string"
+    audits, merged = spark.createDataFrame(rows, columns), store.table("merged")
+    consolidate_by_source_id(audits, merged, "line")
+    written = pq.read_table(merged.location)
+    assert written.select(["first_id", "action_name"]).to_pydict() == {
+        "first_id": [10, 20],
+        "action_name": ["Edit", changes],
+    }
+    assert "line" not in written.column_names
+    consolidate_by_source_id(audits.drop("line", "action_time"), merged, "line")
+    assert rows_of(merged.read(), "first_id", "action_name") == [(1, "Add\nDelete"), (3, "Edit")]
