@@ -14,12 +14,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.feeds import FEEDS
-from shiftledger.functions.dates import FISCAL_YEAR_SETTING
+from shiftledger.functions.dates import FISCAL_YEAR_SETTING, current_fiscal_start
 from shiftledger.operators.cleaning import as_export_rows, since
 from shiftledger.operators.ordering import with_position
+from shiftledger.plans.backfill import WIDE_SEARCH, Search, backfill
+from shiftledger.plans.catalog import publish_by_name
 from shiftledger.plans.daily import RunOptions, run_daily, run_on_exports
+from shiftledger.plans.deliveries import load_traceably, report_after_load, withdraw
 from shiftledger.plans.history import archive_before, dedup_table, delivered_columns
+from shiftledger.plans.incremental import catch_up_derived
 from shiftledger.plans.migrate import import_history, read_lookup, under_headers
+from shiftledger.plans.restate import restate_fiscal_years
+from shiftledger.plans.retention import erase_people_gone_before
 from shiftledger.plans.verify import outdated_days
 from shiftledger.schemas import CUTOFF
 from shiftledger.session import build_session
@@ -79,6 +85,52 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {feed.table: archive_before(store, feed, options.cutoff) for feed in FEEDS}
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """load two Parquet tables of raw export rows, remembering which export brought each row"""
+    store = Store(spark, options.store)
+    raw = {feed: spark.read.parquet(getattr(options, feed.table)) for feed in FEEDS}
+    appended = {feed.table: load_traceably(store, feed, rows) for feed, rows in raw.items()}
+    catch_up_derived(store, read_lookup(spark, options.lookup))
+    return appended
+
+
+def _recall(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """save the report as it stood after a delivered export"""
+    lookup = read_lookup(spark, options.lookup)
+    return _saved(report_after_load(_for_reading(spark, options), lookup, options.export_id), options.output)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """take delivered exports back out of the store"""
+    listed = [(options.kind, export_id) for export_id in options.export_ids]
+    exports = spark.createDataFrame(listed, "kind string, export_id bigint")
+    outcomes = withdraw(Store(spark, options.store), exports, read_lookup(spark, options.lookup))
+    return dict(outcomes.groupBy("outcome").count().collect())
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """load the workbooks that a table of files holds in further folders or under further keywords"""
+    search = Search(options.folders, {feed: getattr(options, f"{feed.kind}_keywords") for feed in FEEDS})
+    file_store, lookup = spark.read.parquet(options.files), read_lookup(spark, options.lookup)
+    files = backfill(Store(spark, options.store), file_store, lookup, search)
+    return {"rows_appended": dict(files.groupBy("kind").sum("rows_appended").collect())}
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """move the stored rows to the calendar of --fiscal-year-start"""
+    return {"restated": restate_fiscal_years(Store(spark, options.store), current_fiscal_start())}
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """erase the people whose last work day lies before a date, and list the table versions left to expire"""
+    return asdict(erase_people_gone_before(Store(spark, options.store), options.before))
+
+
+def _name(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """rebuild the derived tables from a named lookup, and name all five tables in Spark's catalog"""
+    return {"tables": publish_by_name(Store(spark, options.store), options.database, options.lookup)}
+
+
 def _verify(spark: SparkSession, options: argparse.Namespace) -> dict:
     """count the days on which the merged tables or the report differ from a full run"""
     days = outdated_days(_for_reading(spark, options), read_lookup(spark, options.lookup))
@@ -156,6 +208,18 @@ def _parser() -> argparse.ArgumentParser:
     add(_import, "audits", "clockings", "store")
     add(_dedup, "store")
     add(_archive, "store").add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first live day")
+    add(_deliver, "audits", "clockings", "store", "lookup")
+    add(_recall, "store", "lookup", "output").add_argument("export_id", type=int, help="the last load to count")
+    withdrawal = add(_withdraw, "store", "lookup")
+    withdrawal.add_argument("kind", choices=[feed.kind for feed in FEEDS])
+    withdrawal.add_argument("export_ids", type=int, nargs="+")
+    stray = add(_backfill, "files", "store", "lookup")
+    stray.add_argument("--folders", nargs="+", default=WIDE_SEARCH.folders, help="the folders to look in")
+    for feed, keywords in WIDE_SEARCH.keywords.items():
+        stray.add_argument(f"--{feed.kind}-keywords", nargs="+", default=keywords, help="file names contain one")
+    add(_restate, "store")
+    add(_erase, "store").add_argument("--before", type=date.fromisoformat, required=True, help="the retention date")
+    add(_name, "store", "lookup").add_argument("database", help="the database of Spark's catalog")
     add(_verify, "store", "lookup")
     add(_publish, "store", "output")
     add(_export, "store", "output")

@@ -234,3 +234,116 @@ UNION ALL
 UNION ALL
 ({_outdated("joined", "work_date", ATTENDANCE_REPORT, REPORT_AFTER_LOAD)})
 """
+
+
+def _loaded(stored: str, typed: str, columns: str, exports: str = "true") -> str:
+    """The stored rows, followed by those of the chosen exports, export by export."""
+    place = "row_number() OVER (ORDER BY export_id, seq) + (1::HUGEINT << 65)"
+    return f"{stored} UNION ALL SELECT {place}, {columns} FROM ({typed}) WHERE {exports}"
+
+
+def _report_of(exports: str) -> str:
+    audits = _loaded(STORED_AUDITS, TYPED_AUDITS, AUDIT_COLUMNS, exports)
+    return report(audits, _loaded(STORED_CLOCKINGS, TYPED_CLOCKINGS, CLOCK_COLUMNS, exports))
+
+
+REPORT_AS_OF = f"""
+WITH earlier AS ({_report_of("export_id <= 600000")}), latest AS ({_report_of("true")})
+SELECT *, true AS still_current FROM (FROM earlier INTERSECT FROM latest)
+UNION ALL
+SELECT *, false FROM (FROM earlier EXCEPT FROM latest)
+"""
+
+
+def _withdrawn(kind: str, person: str, day: str, columns: str, typed: str) -> str:
+    return f"""
+    WITH refused AS (SELECT export_id FROM ({_ledger(kind, day, columns, typed)}) WHERE status = 'refused'),
+    arrivals AS (
+        SELECT {columns}, struct_pack(export_id, seq) AS arrival, export_id IN (FROM refused) AS faulty FROM ({typed})
+        UNION ALL
+        SELECT {columns}, NULL, NULL FROM {kind}_history
+    ),
+    new_rows AS (
+        SELECT {columns}, min(arrival) AS brought, min(arrival) FILTER (NOT faulty) AS kept
+        FROM arrivals GROUP BY ALL HAVING count(*) = count(faulty)
+    )
+    SELECT '{kind}' AS kind, brought.seq, brought.export_id, {person} AS staff_no, {day} AS work_date,
+           if(kept IS NULL, 'removed', 'kept') AS outcome, kept.seq AS kept_seq, kept.export_id AS kept_export_id
+    FROM new_rows WHERE brought IS DISTINCT FROM kept"""
+
+
+WITHDRAW_EXPORTS = f"""
+({_withdrawn("audit", "cascade_id", "item_date", AUDIT_COLUMNS, TYPED_AUDITS)})
+UNION ALL
+({_withdrawn("clock", "staff_no", "work_date", CLOCK_COLUMNS, TYPED_CLOCKINGS)})
+"""
+
+# The five tables of a store that holds the two histories alone, and the column with the staff id in each.
+_MAIN_TABLES = {
+    "audits": (f"SELECT DISTINCT {DATED_AUDIT_COLUMNS} FROM audit_history", "cascade_id"),
+    "clockings": (f"SELECT DISTINCT {CLOCK_COLUMNS} FROM clock_history", "staff_no"),
+    "audits_cleaned": (CONSOLIDATE_AUDITS, "cascade_id"),
+    "clockings_cleaned": (CONSOLIDATE_CLOCKINGS, "staff_no"),
+    "joined": (ATTENDANCE_REPORT, "staff_no"),
+}
+
+
+def _dictionary(table: str, rows: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, column_name,
+           replace(replace(lower(entry.kind), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,
+           entry.total AS row_count, entry.total - entry.filled AS null_count, entry.different AS distinct_count
+    FROM (
+        UNPIVOT (
+            SELECT struct_pack(kind := typeof(min(COLUMNS(*))), total := count(*), filled := count(COLUMNS(*)),
+                               different := count(DISTINCT COLUMNS(*)))
+            FROM ({rows})
+        ) ON COLUMNS(*) INTO NAME column_name VALUE entry
+    )"""
+
+
+PUBLISH_NAMED_TABLES = " UNION ALL ".join(_dictionary(table, rows) for table, (rows, _) in _MAIN_TABLES.items())
+
+_ROWS_BY_PERSON = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {person} AS staff_no FROM ({rows})"
+    for table, (rows, person) in _MAIN_TABLES.items()
+)
+
+ERASE_LEAVERS = f"""
+WITH people AS (
+    SELECT staff_no, max(work_date) AS last_day
+    FROM (SELECT staff_no, work_date FROM clock_history UNION ALL SELECT cascade_id, item_date FROM audit_history)
+    GROUP BY staff_no
+)
+SELECT table_name, staff_no, last_day, count(*) AS rows_before,
+       if(last_day < DATE '2024-10-06', 0, count(*)) AS rows_after
+FROM ({_ROWS_BY_PERSON}) LEFT JOIN people USING (staff_no)
+GROUP BY table_name, staff_no, last_day
+"""
+
+CHANGE_FISCAL_YEAR_START = f"""
+SELECT table_name, {fiscal_columns("item_date", "10, 1")},
+       count(*) AS row_count, min(item_date) AS first_day, max(item_date) AS last_day
+FROM (
+    SELECT 'audits' AS table_name, item_date FROM (SELECT DISTINCT {AUDIT_COLUMNS} FROM ({GROWN_AUDITS}))
+    UNION ALL
+    SELECT 'audits_cleaned', item_date FROM ({merged_audits(GROWN_AUDITS)})
+    UNION ALL
+    SELECT 'joined', work_date FROM ({REPORT_AFTER_LOAD})
+)
+GROUP BY ALL
+"""
+
+_TIMED_AUDITS = f"""
+SELECT typed.* REPLACE ({action_timestamp("audit_export.action_time")} AS action_time)
+FROM ({TYPED_AUDITS}) typed JOIN audit_export USING (seq)
+"""
+
+CONSOLIDATE_TIMED_AUDITS = f"""
+SELECT * FROM ({merged_audits(_TIMED_AUDITS)})
+JOIN (
+    SELECT item_date, coalesce(actor, 'null') AS actor, coalesce(subject_name, 'null') AS subject_name, cascade_id,
+           min(export_id) AS first_id
+    FROM ({TYPED_AUDITS}) GROUP BY ALL
+) USING (item_date, actor, subject_name, cascade_id)
+"""
