@@ -11,6 +11,7 @@ import json
 import posixpath
 import threading
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
@@ -19,6 +20,8 @@ from pyspark.sql import SparkSession
 from shiftledger.session import new_workspace
 
 _STAGING = "_staging"
+# An entry of a draft that is named so only says that the rest of its name has no successor.
+_SUPERSEDED = "_superseded-"
 _ONE_SWAP_AT_A_TIME = threading.RLock()
 _RENAMES_AT_ONCE = 8
 
@@ -122,8 +125,10 @@ class Staging:
         """Put the draft in place of everything at the location."""
         self._swap(draft, self._whole)
 
-    def swap_entries(self, draft: str) -> None:
-        """Put each entry of the draft in place of its namesake at the location. The others are not touched."""
+    def swap_entries(self, draft: str, superseded: Iterable[str] = ()) -> None:
+        """Put the draft's entries in place of their namesakes and of the ``superseded`` ones. No other is touched."""
+        for name in superseded:
+            self.files.make_folder(f"{draft}/{_SUPERSEDED}{name}")
         self._swap(draft, self._entries)
 
     def _swap(self, draft: str, ready: str) -> None:
@@ -142,10 +147,16 @@ class Staging:
         """Rename whatever is ready into place, and list each finished rename in ``done``."""
         files, aside = self.files, f"{self._folder}/replaced-{_stamp()}"
 
-        def put(new: str, place: str, old: str, is_taken: bool) -> None:
-            for move in [(place, old), (new, place)] if is_taken else [(new, place)]:
-                files.move(*move)
-                done.append(move)
+        def put(new: str | None, place: str, old: str, is_taken: bool) -> None:
+            for move, is_due in (((place, old), is_taken), ((new, place), new)):
+                if is_due:
+                    files.move(*move)
+                    done.append(move)
+
+        def put_entry(entry: str, taken: set[str]) -> None:
+            name = entry.removeprefix(_SUPERSEDED)
+            new = f"{self._entries}/{name}" if name == entry else None
+            put(new, f"{self.location}/{name}", f"{aside}/{name}", name in taken)
 
         if files.exists(self._whole):
             put(self._whole, self.location, aside, files.exists(self.location))
@@ -153,10 +164,7 @@ class Staging:
             files.make_folder(aside)
             taken = set(files.names(self.location))
             with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-                renames = [
-                    pool.submit(put, *(f"{at}/{name}" for at in (self._entries, self.location, aside)), name in taken)
-                    for name in files.names(self._entries)
-                ]
+                renames = [pool.submit(put_entry, entry, taken) for entry in files.names(self._entries)]
             for rename in renames:
                 rename.result()
             files.move(self._entries, f"{aside}/_swapped")

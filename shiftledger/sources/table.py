@@ -27,6 +27,7 @@ _DESCRIPTION = "_table.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Enough that two large folders seldom hash to the same task. Spark merges the partitions that stay small.
 _FOLDER_PARTITIONS = 200
+LOADS_PER_GATHERING = 32
 _FIRST_DAY_OF = {
     None: lambda day: day,
     "week": lambda day: day - timedelta(days=day.weekday()),
@@ -265,8 +266,7 @@ class History(Table):
 
     def loads(self) -> range:
         """The numbers of the loads that the table consists of. Replacing it leaves one, with a new number."""
-        folders = [name.partition("load_no=") for name in self._files.names(self.location)]
-        numbers = [int(number) for _, found, number in folders if found]
+        numbers = self._load_numbers()
         return range(min(numbers, default=1), max(numbers, default=0) + 1)
 
     @property
@@ -275,7 +275,7 @@ class History(Table):
         return self.loads().stop - 1
 
     def since(self, load_no: int) -> DataFrame:
-        """The rows of the loads after ``load_no``."""
+        """The rows of the loads after ``load_no``, and of any that have been gathered into those."""
         return self._scan(folders=F.col("load_no") > load_no) if self.loads() else self.read().limit(0)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
@@ -306,6 +306,30 @@ class History(Table):
         """Gather all loads into one, which keeps the number of the newest."""
         self._replace_by_load("replace", rows, notes, self.last_load)
 
+    def gather_recent_loads(self, fan_in: int = LOADS_PER_GATHERING) -> None:
+        """Keep the folders few, however long a stream appends. No row, count or note changes.
+
+        Like the carry of a counter, every ``fan_in``-th load takes in those since the last such one, and so on for
+        each power of ``fan_in``. The folders, and the times that a row is rewritten, grow with the logarithm of the
+        loads. The first load, which holds the bulk of the table, is left alone.
+        """
+        numbers, span = self._load_numbers(), 1
+        last = max(numbers, default=0)
+        while last and last % (span * fan_in) == 0:
+            span *= fan_in
+        recent = [number for number in numbers[1:] if number > last - span]
+        if len(recent) < 2:
+            return
+        draft = self._staging.new_draft()
+        self.layout.write(self.since(recent[0] - 1), f"{draft}/load_no={last}")
+        self._describe(f"{draft}/load_no={last}", self._description())
+        self._before_publish(self, "gather")
+        self._staging.swap_entries(draft, [f"load_no={number}" for number in recent[:-1]])
+
+    def _load_numbers(self) -> list[int]:
+        folders = [name.partition("load_no=") for name in self._files.names(self.location)]
+        return sorted(int(number) for _, found, number in folders if found)
+
     def _replace(self, kind: str, rows: DataFrame, notes: Mapping | None, layout: Layout | None) -> None:
         self._replace_by_load(kind, rows, notes, self.last_load + 1)
 
