@@ -89,10 +89,23 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, each as often as ``plan_mix`` takes it, with one partition per shuffled shard."""
     mix = plan_mix(docs, recipe)
-    sharded = fetch_rows(mix.draws, docs).repartitionById(mix.shards, F.col("shard").cast("int"))
+    sharded = fetch_draws(mix, docs).repartitionById(mix.shards, F.col("shard").cast("int"))
     return sharded.sortWithinPartitions("position").select("document.*")
 
 
+def fetch_draws(mix: Mix, docs: DataFrame) -> DataFrame:
+    """Each of the mix's draws with its row of ``docs`` as ``document``.
+
+    Where one row has very many repeats, its text is first handed to every run of them, so that no task copies it
+    out for them all. That costs one more shuffle, and gives the same rows.
+    """
+    if mix.documents.where(F.col("repeat") >= _REPEATS_PER_ROW).isEmpty():
+        return fetch_rows(mix.draws, docs)
+    run = F.expr(f"repeat div {_REPEATS_PER_ROW}").alias("run")
+    runs = mix.documents.where(F.col("repeat") % _REPEATS_PER_ROW == 0).select("key", run)
+    return join_on_values(mix.draws.select("*", run), fetch_rows(runs, docs), ["key", "run"], "inner").drop("run")
+
+
 def _sized(docs: DataFrame) -> DataFrame:
     """Equal rows are counted and then numbered in runs, so that very many of them still spread over the tasks."""
     sizes = docs.select(row_key(docs), F.col("source").cast("string"), word_count(text_or_empty()).alias("size"))

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.llm import splitting_tree
-from shiftledger.llm.mixing import Recipe, mix_sources, plan_mix
+from shiftledger.llm import mixing, splitting_tree
+from shiftledger.llm.mixing import Recipe, fetch_draws, mix_sources, plan_mix
 from shiftledger.llm.queries import source_mix
 from tests.llm.corpora import ODD, document, folder, frame, prose, table
 from tests.support import bag, rows_of
@@ -69,6 +69,27 @@ def test_named_weights_fill_even_shards_that_are_each_a_shuffled_mix(spark):
         assert (shard.source != shard.source.shift()).sum() > 10
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as on large tables: nothing is broadcast, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_the_repeats_of_one_row_get_their_text_in_many_tasks(spark, monkeypatch, shuffled_joins):
+    monkeypatch.setattr(mixing, "_REPEATS_PER_ROW", 10)
+    rows = [document(1, "the same row")] * 405 + [document(2, "another"), document(None, "no id")]
+    docs = frame(spark, rows)
+    fetched = fetch_draws(plan_mix(docs, Recipe(budget=2, min_shards=1)), docs)
+    copies = fetched.select(F.spark_partition_id().alias("task"), "document.*").toArrow()
+    assert bag(copies.drop_columns("task")) == bag(table(rows * 2))
+    assert max(Counter(copies["task"].to_pylist()).values()) < len(copies) / 3
+
+
 def test_draws_follow_the_hypergeometric_law(spark):
     def draws(good, bad, taken, times):
         numbers = (F.lit(number).cast("long") for number in (good, bad, taken))
