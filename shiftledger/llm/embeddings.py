@@ -95,8 +95,10 @@ def _links(nodes: DataFrame, search: Search) -> DataFrame:
     tiles = into_tiles_across_cliques(members, ["dimension", "band", "bucket"], search.part_rows, len(centres))
     gathered = tiles.repartition(tasks, "tile").groupBy("tile")
     in_doubt = gathered.applyInArrow(lambda tile: matcher.screen(tile), tiles.schema)
-    fetched = in_doubt.join(vectors, "node").repartition(tasks, "tile").groupBy("tile")
-    links = fetched.applyInArrow(lambda tile: matcher.confirm(tile), "node long, links long, root long")
+    # Vectors travel at their stored precision, which is often half the size.
+    fetched = in_doubt.join(nodes.select(*vectors.columns), "node").repartition(tasks, "tile")
+    widened = fetched.withColumn("vector", F.col("vector").cast("array<double>")).groupBy("tile")
+    links = widened.applyInArrow(lambda tile: matcher.confirm(tile), "node long, links long, root long")
     return links.union(_links_within_cliques(codes, vectors)) if centres else links
 
 

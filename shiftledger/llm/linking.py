@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.operators.graphs import connected_components
 from shiftledger.operators.joins import join_on_values
+from shiftledger.session import materialize
 
 
 def into_tiles(members: DataFrame, bucket: Sequence[str], part_rows: int) -> DataFrame:
@@ -18,22 +19,22 @@ def into_tiles(members: DataFrame, bucket: Sequence[str], part_rows: int) -> Dat
     A bucket is cut by a hash of ``node`` into as many parts as it needs, and every two parts ``low`` and ``high``
     make a tile. Each row also gets its own ``part``. Nodes that are alone in their bucket have nobody to meet.
     """
-    sizes = members.groupBy(*bucket).count().where("count > 1")
-    parts = sizes.select(*bucket, F.ceil(F.col("count") / part_rows).alias("parts"))
-    paired = (
-        join_on_values(members, parts, bucket, "inner")
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    return _as_tiles(paired, bucket, members.columns)
+    shared = _buckets_over(1, members, bucket, part_rows)
+    return _pair_all_parts(join_on_values(members, shared, bucket, "inner"), bucket, members.columns)
 
 
 def into_tiles_across_cliques(members: DataFrame, bucket: Sequence[str], part_rows: int, cliques: int) -> DataFrame:
     """Like ``into_tiles``, except that two nodes with the same ``clique`` from 1 to ``cliques`` never meet.
 
     Clique 0 stands for none. The work for a clique then grows with its size and not with the square of it.
+
+    This is meant for buckets that are nearly all filled, so a lone node gets a tile too. Only the overfull buckets
+    and those with a clique are looked up. They are written first, so that Spark knows their size and, as long as
+    they are few, tiles the members without shuffling them.
     """
-    loose = into_tiles(members.where("clique = 0"), bucket, part_rows)
+    unbound = members.where("clique = 0")
+    overfull = materialize(_buckets_over(part_rows, unbound, bucket, part_rows))
+    loose = _pair_all_parts(join_on_values(unbound, overfull, bucket).fillna({"parts": 1}), bucket, members.columns)
     if not cliques:
         return loose
 
@@ -43,7 +44,7 @@ def into_tiles_across_cliques(members: DataFrame, bucket: Sequence[str], part_ro
     parts_by_clique = F.map_from_entries(F.collect_list(F.struct("clique", F.ceil(F.col("count") / part_rows))))
     parts = members.groupBy(*bucket, "clique").count().groupBy(*bucket).agg(parts_by_clique.alias("parts"))
     paired = (
-        join_on_values(members, parts.where(F.size("parts") > 1), bucket, "inner")
+        join_on_values(members, materialize(parts.where(F.size("parts") > 1)), bucket, "inner")
         .withColumn("part", part("clique", F.pmod(F.xxhash64("node"), F.col("parts")[F.col("clique")])))
         .select("*", F.explode("parts").alias("other_clique", "other_parts"))
         .where("other_clique != clique")
@@ -53,6 +54,17 @@ def into_tiles_across_cliques(members: DataFrame, bucket: Sequence[str], part_ro
     return loose.union(_as_tiles(paired, bucket, members.columns))
 
 
+def _buckets_over(rows: int, members: DataFrame, bucket: Sequence[str], part_rows: int) -> DataFrame:
+    """The buckets with more than so many ``rows``, and the number of ``parts`` that each needs."""
+    sizes = members.groupBy(*bucket).count().where(F.col("count") > rows)
+    return sizes.select(*bucket, F.ceil(F.col("count") / part_rows).alias("parts"))
+
+
+def _pair_all_parts(sized: DataFrame, bucket: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    parted = sized.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    return _as_tiles(parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), bucket, columns)
+
+
 def _as_tiles(paired: DataFrame, bucket: Sequence[str], columns: Sequence[str]) -> DataFrame:
     tile = F.struct(*bucket, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     return paired.select(tile.alias("tile"), "part", *(name for name in columns if name not in bucket))

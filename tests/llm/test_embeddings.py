@@ -1,3 +1,4 @@
+import itertools
 import math
 from collections import Counter
 
@@ -7,8 +8,9 @@ import pytest
 
 from shiftledger.llm.binary_codes import Quantizer, bucket_keys, choose_bands, standard_error
 from shiftledger.llm.embeddings import Search, group_embeddings
+from shiftledger.llm.linking import into_tiles_across_cliques
 from tests.llm.corpora import lowest_reachable
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def units(random, count, dimension=64):
@@ -74,6 +76,20 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     assert sizes == {(39_999, True, 1): 1, (39_999, False, 39_999): 1, (0, True, 300): 1}
 
 
+def test_tiling_shuffles_no_member_and_lets_every_pair_outside_a_clique_meet_once(spark):
+    rows = [(node, min(node // 5, 3), node % 3 * (node >= 30)) for node in range(60)] + [(60, 9, 0)]
+    tiles = into_tiles_across_cliques(spark.createDataFrame(rows, ["node", "bucket", "clique"]), ["bucket"], 8, 2)
+    assert "hashpartitioning" not in plan_of(tiles)
+
+    met = Counter(
+        (one.node, other.node)
+        for one, other in itertools.combinations(sorted(tiles.collect(), key=lambda row: row.node), 2)
+        if one.tile == other.tile and {one.part, other.part} == {one.tile.low, one.tile.high}
+    )
+    neighbours = ((one, other) for one, other in itertools.combinations(rows, 2) if one[1] == other[1])
+    assert met == {(one[0], other[0]): 1 for one, other in neighbours if not one[2] == other[2] > 0}
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (None, [6e300, 8e300]), (21, [3e-300, 4e-300])]
