@@ -96,6 +96,11 @@ class Store:
         """The five tables that the daily run maintains."""
         return [*map(self.history, FEEDS), *map(self.merged, FEEDS), self.report]
 
+    def gather_recent_loads(self, feed: Feed) -> None:
+        """Keep the folders few in both tables that loading a feed appends to."""
+        for table in (self.history(feed), self.quarantine(feed)):
+            table.gather_recent_loads()
+
     def register(self, database: str) -> list[str]:
         """Name the five main tables in Spark's session catalog, as views that always show the current rows."""
         for table in self.core_tables():

@@ -320,8 +320,11 @@ class History(Table):
         recent = [number for number in numbers[1:] if number > last - span]
         if len(recent) < 2:
             return
-        draft = self._staging.new_draft()
-        self.layout.write(self.since(recent[0] - 1), f"{draft}/load_no={last}")
+        draft, rows = self._staging.new_draft(), self.since(recent[0] - 1)
+        if self.layout:
+            self.layout.write(rows, f"{draft}/load_no={last}")
+        else:
+            rows.hint("rebalance").write.parquet(f"{draft}/load_no={last}")
         self._describe(f"{draft}/load_no={last}", self._description())
         self._before_publish(self, "gather")
         self._staging.swap_entries(draft, [f"load_no={number}" for number in recent[:-1]])

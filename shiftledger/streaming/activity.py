@@ -112,6 +112,7 @@ def _start_counting(
         seen = store.growing_table(f"{table.name}_seen", actions.schema, Layout("action_day", "month"))
         seen.append(unseen_rows(actions, seen.read(distinct_days(actions, "action_day")), ["digest"]))
         Derivation(table, ("action_day", group), {seen: ("action_day", group)}, totals).catch_up()
+        seen.gather_recent_loads()
 
     columns = table.read().columns
     return start_stream(store, table.name, raw, count, every)

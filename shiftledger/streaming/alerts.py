@@ -57,6 +57,7 @@ def start_punch_alerts(store: Store, raw: DataFrame, *, every: str | None = None
         known = stored_candidates(versions, batch, punched, value_columns(punched))
         versions.append(first_arrivals(punched, known, overtaking=True))
         alerts.catch_up()
+        versions.gather_recent_loads()
 
     return start_stream(store, "punch_alerts", raw, update, every)
 

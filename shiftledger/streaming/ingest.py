@@ -37,7 +37,7 @@ def load_micro_batch(store: Store, feed: Feed, raw: DataFrame, *, exact_order: b
     batch = inspect_batch(feed, raw, live_cutoff(store, feed))
     steps = [partial(_append_in_stream_order, exact_order=exact_order), partial(quarantine_malformed, stable_seq=True)]
     appended, _ = side_by_side(store.spark, lambda step: step(store, batch), steps)
-    store.history(feed).gather_recent_loads()
+    store.gather_recent_loads(feed)
     return appended
 
 

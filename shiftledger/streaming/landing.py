@@ -66,8 +66,9 @@ def start_landing(store: Store, files: DataFrame, *, every: str | None = None) -
         sheets = decoded.join(numbers, ["file_id", "kind"])
         load_exports(store, {feed: export_rows(feed, sheets) for feed in FEEDS})
         append_once(file_ledger(store), ledger_entries(sheets), ["file_id", "kind"])
+        file_ledger(store).gather_recent_loads()
         for feed in FEEDS:
-            store.history(feed).gather_recent_loads()
+            store.gather_recent_loads(feed)
 
     return start_stream(store, "landing", files, load, every)
 

@@ -1,16 +1,26 @@
-"""A history that a stream keeps appending to stays a few folders."""
+"""A table that a stream keeps appending to stays a few folders."""
 
 from datetime import date
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
 
 from shiftledger.feeds import CLOCKINGS
 from shiftledger.sources.staging import Files
+from shiftledger.sources.table import History
+from shiftledger.streaming import activity, alerts
+from shiftledger.streaming.ingest import load_micro_batch
+from shiftledger.streaming.runner import replay_as_streams
 from tests.builders import frame
 from tests.support import data_files, rows_of
 
 
+@pytest.fixture
+def every_third_load(monkeypatch):
+    monkeypatch.setattr(History, "gather_recent_loads", partialmethod(History.gather_recent_loads, fan_in=3))
+
+
 def append(spark, history, number):
     history.append(frame(spark, "clock_history", {"seq": number, "work_date": date(2024, number, 1)}), {"at": number})
 
@@ -45,3 +55,27 @@ def test_a_gathering_that_fails_leaves_every_load_in_place(spark, store, monkeyp
     with pytest.raises(OSError):
         history.gather_recent_loads(fan_in=3)
     assert rows_of(spark.read.parquet(history.location), "load_no", "seq") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_a_quarantine_is_gathered_into_one_file(spark, store, every_third_load):
+    for seq in (1, 2, 3):
+        malformed = frame(spark, "clock_export", {"seq": seq, "work_date": "31/02/25"})
+        load_micro_batch(store, CLOCKINGS, malformed, exact_order=False)
+    quarantine = store.quarantine(CLOCKINGS)
+    assert folders(quarantine) == ["load_no=1", "load_no=3"]
+    assert len(data_files(f"{quarantine.location}/load_no=3")) == 1
+    assert rows_of(quarantine.read(), "seq") == [(1,), (2,), (3,)]
+
+
+def test_seen_actions_are_gathered_and_still_count_once(spark, store, every_third_load):
+    export = frame(spark, "audit_export", {"actor": "M1"}, {"actor": "M2"}, {"actor": "M3"}, {"actor": "M2"})
+    replay_as_streams([export], lambda raw: activity.start_hourly_actions(store, raw), deliveries=4)
+    assert folders(store.growing_table("hourly_actions_seen")) == ["load_no=1", "load_no=3", "load_no=4"]
+    assert rows_of(activity.hourly_actions(store).read(), "actions") == [(3,)]
+
+
+def test_punch_versions_are_gathered(spark, store, every_third_load):
+    export = frame(spark, "clock_export", *({"clockings": punch} for punch in ("08:00", "08:05", "08:10")))
+    replay_as_streams([export], lambda raw: alerts.start_punch_alerts(store, raw))
+    assert folders(alerts.punch_versions(store)) == ["load_no=1", "load_no=3"]
+    assert rows_of(alerts.open_alerts(store).read(), "clockings", "versions") == [("0810", 3)]
