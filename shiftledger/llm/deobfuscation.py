@@ -40,7 +40,7 @@ _HISTORIES = _SYMBOLS ** (_ORDER - 1)
 
 _SPAN_CHARS = 200
 _LATTICE_CHARS = 100_000
-BLOCK_BYTES = 12 * 2**20
+BLOCK_BYTES = 4 * 2**20
 
 
 def _symbol(character: str) -> int:
