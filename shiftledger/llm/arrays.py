@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some runs laid end to end starts, followed by where the last one ends."""
@@ -93,11 +95,30 @@ def map_texts(
     def by_block(*columns: pa.Array) -> pa.Array:
         arguments = [*(column.cast(pa.string()) for column in columns[:count]), *columns[count:]]
         parts = blocks(sum(map(byte_lengths, columns[:count])), block_bytes)
-        return pa.concat_arrays([compute(*(argument[part] for argument in arguments)) for part in parts])
+        results = pa.concat_arrays([compute(*(argument[part] for argument in arguments)) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(by_block, result_type)(*map(valid_text, texts), *beside)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep every step's peak."""
+    pa.default_memory_pool().release_unused()
+    # This also trims the heap that numpy and the tokenizers share.
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(step: BatchStep) -> BatchStep:
+    """``step`` for ``mapInArrow``, followed by ``release_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
 def valid_text(text: Column) -> Column:
     """``text`` as Arrow needs it: valid UTF-8, and empty in place of null."""
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))

@@ -42,7 +42,7 @@ def tokenize_pieces(
     definition = Path(tokenizer_path or tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("long"), arrays.valid_text(F.col("text")).alias("text"))
     encode = partial(_pieces, definition=definition, capacity=capacity, end_id=end_id)
-    return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(arrays.releasing(encode), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:

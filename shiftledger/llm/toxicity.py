@@ -103,8 +103,9 @@ def _telling_cues(examples: DataFrame, characters: CharacterModel, max_cues: int
     toxic, clean = F.sum("toxic"), F.sum("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
     evidence = 2 * (toxic * F.log(toxic / all_toxic / share) + clean * F.zeroifnull(F.log(clean / all_clean / share)))
+    frequencies = arrays.releasing(partial(_cue_frequencies, characters=characters))
     chosen = (
-        examples.mapInArrow(partial(_cue_frequencies, characters=characters), "cue string, toxic long, clean long")
+        examples.mapInArrow(frequencies, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(evidence.alias("evidence"), (toxic / all_toxic >= clean / all_clean * _LEAST_LIFT).alias("is_lifted"))
         .where(F.col("is_lifted") & (F.col("evidence") >= _LEAST_EVIDENCE))
