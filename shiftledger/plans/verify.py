@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.feeds import FEEDS
-from shiftledger.functions.columns import row_hash
+from shiftledger.operators.changes import differing_days
 from shiftledger.plans.daily import rebuild_derived
 from shiftledger.plans.incremental import derivations
 from shiftledger.plans.load import load_exports
@@ -21,22 +21,6 @@ from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
 
 
-def differing_days(stored: DataFrame, expected: DataFrame, day: str) -> DataFrame:
-    """The days on which two tables differ, with the number of rows that each has on them.
-
-    Each side is reduced to a count and a sum of row hashes per day, so no row of either is shuffled.
-    """
-    sides = {"stored_rows": (stored, 1), "expected_rows": (expected, -1)}
-    checksum = row_hash(stored.columns).cast("decimal(28,0)")
-    weighed = [
-        rows.select(F.col(day).alias("work_date"), F.lit(sign).alias("sign"), (checksum * sign).alias("checksum"))
-        for rows, sign in sides.values()
-    ]
-    counts = [F.count_if(F.col("sign") == sign).alias(name) for name, (_, sign) in sides.items()]
-    days = reduce(DataFrame.union, weighed).groupBy("work_date").agg(*counts, F.sum("checksum").alias("balance"))
-    return days.where("balance != 0 or stored_rows != expected_rows").drop("balance")
-
-
 def outdated_days(store: Store, lookup: DataFrame) -> DataFrame:
     """Each day on which a merged table or the report differs from what a full run would write."""
 
