@@ -115,8 +115,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         edges = materialize(_without_dead_ends(edges))
         pieces = materialize(_lowest_both_ways(edges).toDF("node", "piece"))
-        starting = edges.join(pieces.toDF("source", "piece"), "source")
-        inside = materialize(starting.join(pieces.toDF("target", "piece"), ["target", "piece"]))
+        starting = edges.join(_shuffled(pieces.toDF("source", "piece")), "source")
+        inside = materialize(starting.join(_shuffled(pieces.toDF("target", "piece")), ["target", "piece"]))
 
         settled = F.col("piece.upstream") == F.col("piece.downstream")
         found.append(inside.where(settled).select(*ends, "piece.upstream"))
@@ -124,10 +124,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return materialize(reduce(DataFrame.union, found))
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Rule out a broadcast join, which would send the graph through the driver once in every pass."""
+    return side.hint("merge")
+
+
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     entered, left = edges.select(F.col("target").alias("source")), edges.select(F.col("source").alias("target"))
-    continued = join_on_values(edges, left.distinct(), ["target"], "left_semi")
-    return join_on_values(continued, entered.distinct(), ["source"], "left_semi")
+    continued = join_on_values(edges, _shuffled(left.distinct()), ["target"], "left_semi")
+    return join_on_values(continued, _shuffled(entered.distinct()), ["source"], "left_semi")
 
 
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:
@@ -140,7 +145,7 @@ def _lowest_both_ways(edges: DataFrame) -> DataFrame:
     while True:
         shortcuts = labels.select("forward", "lowest.node", "node")
         givers = labels.selectExpr("forward", "node as giver", "lowest")
-        offers = flows.union(shortcuts).join(givers, ["forward", "giver"]).drop("giver")
+        offers = flows.union(shortcuts).join(_shuffled(givers), ["forward", "giver"]).drop("giver")
         known = labels.withColumn("before", F.col("lowest")).unionByName(offers, allowMissingColumns=True)
         labels = materialize(known.groupBy("forward", "node").agg(lowest, fell))
         if labels.where("fell").isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
+from shiftledger.operators.graphs import strong_components
 from shiftledger.plans import incremental, restate, sql
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
@@ -87,3 +88,9 @@ def test_a_new_calendar_gathers_only_the_appended_rows(spark, awkward_tables, ov
     weeks = restate.change_fiscal_year_start(spark, awkward_tables)
     assert_matches_sql(weeks, sql.CHANGE_FISCAL_YEAR_START, awkward_tables)
     assert writes.regathered() == ["audits", "clockings"]
+
+
+def test_the_search_for_rings_broadcasts_nothing(spark, writes):
+    edges = spark.sql("select * from values (1, 2), (2, 1), (2, 3) as edges(source, target)")
+    assert set(bag(strong_components(edges).select("source", "target"))) == {(1, 2), (2, 1)}
+    assert writes and not any("Broadcast" in plan for _, plan in writes)
