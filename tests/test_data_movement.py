@@ -8,10 +8,10 @@ from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
-from shiftledger.plans import incremental, restate, sql
+from shiftledger.plans import drill, incremental, restate, sql
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
-from tests.builders import write_tables
+from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, workbook, write_tables
 from tests.support import assert_matches_sql, bag, plan_of
 
 
@@ -94,3 +94,28 @@ def test_the_search_for_rings_broadcasts_nothing(spark, writes):
     edges = spark.sql("select * from values (1, 2), (2, 1), (2, 3) as edges(source, target)")
     assert set(bag(strong_components(edges).select("source", "target"))) == {(1, 2), (2, 1)}
     assert writes and not any("Broadcast" in plan for _, plan in writes)
+
+
+@pytest.fixture
+def one_day(tmp_path) -> str:
+    """A made-up staff day, stored twice, for which each export and each workbook brings one new row."""
+    audit = ["08/04/24", "10 Apr 2024, 09:00:00", "M2", "Ash Lee [7]", "Add", None, "1200"]
+    clocking = ["Ash Lee", "7", "Ops", "P1", "08/04/24", "09:00", None]
+    return write_tables(
+        tmp_path / "tables",
+        audit_history=[{}, {}],
+        clock_history=[{}, {}],
+        audit_export=[{"actor": "M2"}],
+        clock_export=[{"clockings": "09:00"}],
+        manager_paths=[{}],
+        landing_files=[
+            {"file_name": "__audit__.xlsx", "file_bytes": workbook(AUDIT_HEADERS, audit)},
+            {"file_name": "__clock__.xlsx", "file_bytes": workbook(CLOCK_HEADERS, clocking)},
+        ],
+    )
+
+
+def test_a_restarted_run_gathers_only_the_appended_rows(spark, one_day, writes):
+    counts = dict(drill.daily_run_restart(spark, one_day).select("table_name", "row_count").collect())
+    assert counts == {"audits": 2, "clockings": 2, "audits_cleaned": 2, "clockings_cleaned": 1, "joined": 2}
+    assert writes.regathered() == ["audits", "audits", "clockings"]
