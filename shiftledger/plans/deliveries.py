@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.cleaning import clean_export
-from shiftledger.operators.dedup import distinct_rows
-from shiftledger.operators.joins import KeySet, join_on_values, key_code
+from shiftledger.operators.dedup import distinct_in_place
+from shiftledger.operators.joins import KeySet, join_on_values, key_code, key_sieve
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.report import report_from_histories
 from shiftledger.plans.history import HistoryNotes, append_once
@@ -60,8 +60,9 @@ def load_traceably(store: Store, feed: Feed, raw: DataFrame, cutoff: date = CUTO
     cleaned = clean_export(feed, batch.raw, batch.cutoff, keep=["export_id"])
     if deliveries.exists():
         cleaned = join_on_values(cleaned, deliveries.read().select("export_id").distinct(), ["export_id"], "left_anti")
-    arrivals = materialize(distinct_rows(cleaned).withColumnRenamed("seq", "export_seq"))
-    deliveries.append(number_rows(arrivals, ["export_id", "export_seq"], "seq", start=start), {"next_seq": next_seq})
+    arrivals = materialize(distinct_in_place(cleaned).withColumnRenamed("seq", "export_seq"))
+    placed = number_rows(arrivals, ["export_id", "export_seq"], "seq", start=start)
+    deliveries.append(placed, {"next_seq": next_seq}, gather=False)
     quarantine_malformed(store, batch, stable_seq=True)
 
     rows = deliveries.read(batch.days).where(F.col("seq") >= notes.next_seq).select("seq", *_values(feed))
@@ -112,15 +113,19 @@ def _withdraw_from(store: Store, feed: Feed, exports: DataFrame) -> None:
     history, deliveries, values = store.history(feed), store.deliveries(feed), _values(feed)
     if not deliveries.exists():
         return
-    faulty = exports.where(F.col("kind") == feed.kind).select("export_id")
+    faulty = F.broadcast(exports.where(F.col("kind") == feed.kind).select("export_id"))
     # Two-digit years allow for one century of days at most.
     days = deliveries.read().join(faulty, "export_id", "left_semi").agg(F.collect_set(feed.day)).first()[0]
     if not days:
         return
 
     delivered, arrival = deliveries.read(days), F.struct("seq", "export_seq", "export_id")
-    brought = delivered.join(faulty, "export_id", "left_semi").join(history.read(days), "seq", "left_semi")
-    sound = delivered.join(faulty, "export_id", "left_anti").groupBy(*values).agg(F.min(arrival).alias("kept"))
+    withdrawn = delivered.join(faulty, "export_id", "left_semi")
+    size = withdrawn.count()
+    places, alike = (key_sieve(withdrawn.select(key_code(withdrawn, keys)), size) for keys in (["seq"], values))
+    brought = withdrawn.join(places.keep(history.read(days), ["seq"]), "seq", "left_semi")
+    remaining = alike.keep(delivered, values).join(faulty, "export_id", "left_anti")
+    sound = remaining.groupBy(*values).agg(F.min(arrival).alias("kept"))
     affected = materialize(join_on_values(brought, sound, values))
 
     if not affected.isEmpty():
@@ -130,9 +135,11 @@ def _withdraw_from(store: Store, feed: Feed, exports: DataFrame) -> None:
         )
         append_once(withdrawals(store, feed), listed.toDF(*WITHDRAWALS.names), WITHDRAWALS.names)
         moved = feed.derive(affected.where(F.col("kept").isNotNull()).select("kept.seq", *values))
-        others = history.read().join(affected.select("seq"), "seq", "left_anti")
-        history.replace(others.unionByName(moved, allowMissingColumns=True), history.notes)
-    deliveries.replace(deliveries.read().join(faulty, "export_id", "left_anti"), deliveries.notes)
+        stored = history.read()
+        cleared = places.keep(stored, ["seq"]).join(affected.select("seq"), "seq", "left_anti")
+        others = places.drop(stored, ["seq"]).unionByName(cleared)
+        history.replace(others.unionByName(moved, allowMissingColumns=True), history.notes, gather=False)
+    deliveries.replace(deliveries.read().join(faulty, "export_id", "left_anti"), deliveries.notes, gather=False)
 
 
 def _values(feed: Feed) -> list[str]:

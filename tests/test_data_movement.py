@@ -8,7 +8,7 @@ from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
-from shiftledger.plans import drill, incremental, restate, sql
+from shiftledger.plans import deliveries, drill, incremental, restate, sql
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
 from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, workbook, write_tables
@@ -119,3 +119,9 @@ def test_a_restarted_run_gathers_only_the_appended_rows(spark, one_day, writes):
     counts = dict(drill.daily_run_restart(spark, one_day).select("table_name", "row_count").collect())
     assert counts == {"audits": 2, "clockings": 2, "audits_cleaned": 2, "clockings_cleaned": 1, "joined": 2}
     assert writes.regathered() == ["audits", "audits", "clockings"]
+
+
+def test_a_withdrawal_leaves_the_other_rows_where_they_lie(spark, awkward_tables, overfull_filters, writes):
+    rows = deliveries.withdraw_exports(spark, awkward_tables)
+    assert_matches_sql(rows, sql.WITHDRAW_EXPORTS, awkward_tables)
+    assert writes.regathered() == []
