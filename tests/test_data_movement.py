@@ -125,3 +125,9 @@ def test_a_withdrawal_leaves_the_other_rows_where_they_lie(spark, awkward_tables
     rows = deliveries.withdraw_exports(spark, awkward_tables)
     assert_matches_sql(rows, sql.WITHDRAW_EXPORTS, awkward_tables)
     assert writes.regathered() == []
+
+
+def test_a_refreshed_report_is_written_where_it_lies(spark, one_day, writes):
+    rows = incremental.refresh_report_changes(spark, one_day)
+    assert_matches_sql(rows, sql.REFRESH_REPORT_CHANGES, one_day)
+    assert writes.regathered() == []
