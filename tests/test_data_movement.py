@@ -11,6 +11,8 @@ from shiftledger.operators.graphs import strong_components
 from shiftledger.plans import deliveries, drill, incremental, restate, sql
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
+from shiftledger.streaming import merged
+from shiftledger.streaming.sql import STREAM_ATTENDANCE_REPORT
 from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, workbook, write_tables
 from tests.support import assert_matches_sql, bag, plan_of
 
@@ -131,3 +133,9 @@ def test_a_refreshed_report_is_written_where_it_lies(spark, one_day, writes):
     rows = incremental.refresh_report_changes(spark, one_day)
     assert_matches_sql(rows, sql.REFRESH_REPORT_CHANGES, one_day)
     assert writes.regathered() == []
+
+
+def test_a_streamed_report_is_written_where_it_lies(spark, one_day, writes):
+    rows = merged.stream_attendance_report(spark, one_day)
+    assert_matches_sql(rows, STREAM_ATTENDANCE_REPORT, one_day)
+    assert writes.regathered() == []
