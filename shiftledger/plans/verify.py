@@ -13,23 +13,29 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import FEEDS
 from shiftledger.operators.changes import differing_days
+from shiftledger.operators.report import crowded_staff_days, join_report
 from shiftledger.plans.daily import rebuild_derived
-from shiftledger.plans.incremental import derivations
 from shiftledger.plans.load import load_exports
-from shiftledger.plans.refresh import Derivation
+from shiftledger.session import materialize, side_by_side
 from shiftledger.sources.dataset import Dataset
 from shiftledger.sources.store import Store
+from shiftledger.sources.table import Table
 
 
 def outdated_days(store: Store, lookup: DataFrame) -> DataFrame:
-    """Each day on which a merged table or the report differs from what a full run would write."""
+    """Each day on which a merged table or the report differs from what a full run would write.
 
-    def check(derivation: Derivation) -> DataFrame:
-        table = derivation.target
-        days = differing_days(table.read(), derivation.all_rows(), table.layout.column)
+    As in such a run, each history is merged once, and the report is joined from the outcome.
+    """
+
+    def check(table: Table, expected: DataFrame) -> DataFrame:
+        days = differing_days(table.read(), expected, table.layout.column)
         return days.select(F.lit(table.name).alias("table_name"), "*")
 
-    return reduce(DataFrame.union, map(check, derivations(store, lookup)))
+    histories = {feed: store.history(feed).read() for feed in FEEDS}
+    merged = side_by_side(store.spark, lambda feed: materialize(feed.merge(histories[feed])), FEEDS)
+    report = join_report(*merged, lookup, crowded_staff_days(*histories.values()))
+    return reduce(DataFrame.union, map(check, [*map(store.merged, FEEDS), store.report], [*merged, report]))
 
 
 def days_outdated_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

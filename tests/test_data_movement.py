@@ -8,7 +8,7 @@ from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
-from shiftledger.plans import deliveries, drill, incremental, restate, sql
+from shiftledger.plans import deliveries, drill, incremental, restate, sql, verify
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import merged
@@ -139,3 +139,10 @@ def test_a_streamed_report_is_written_where_it_lies(spark, one_day, writes):
     rows = merged.stream_attendance_report(spark, one_day)
     assert_matches_sql(rows, STREAM_ATTENDANCE_REPORT, one_day)
     assert writes.regathered() == []
+
+
+def test_checking_a_store_shuffles_one_join_and_the_checksums(spark, one_day, writes):
+    rows = verify.days_outdated_by_load(spark, one_day)
+    assert_matches_sql(rows, sql.DAYS_OUTDATED_BY_LOAD, one_day)
+    assert plan_of(rows.select("*")).count(") Exchange\n") <= 5
+    assert writes.regathered() == []
