@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.feeds import AUDITS, CLOCKINGS, FEEDS
 from shiftledger.functions.text import coerce_id, split_subject
+from shiftledger.operators.joins import BROADCAST_CODES
 from shiftledger.plans.daily import built_store
 from shiftledger.plans.deliveries import withdrawals
 from shiftledger.schemas import NUMBER, schema
@@ -61,7 +62,9 @@ def erase_people_gone_before(store: Store, retention_date: date) -> ErasureRepor
         table, person = personal
         rows, is_leaver = table.read(), person == F.col("_leaver")
         if not rows.select(person.alias("_leaver")).distinct().join(leavers, "_leaver", "left_semi").isEmpty():
-            table.tidy(rows.join(leavers, is_leaver, "left_anti"), table.notes)
+            are_few = people <= BROADCAST_CODES
+            staying = rows.join(F.broadcast(leavers) if are_few else leavers, is_leaver, "left_anti")
+            table.tidy(staying, table.notes, gather=not are_few)
 
     people, tables = leavers.count(), _personal_tables(store)
     if people:

@@ -8,7 +8,7 @@ from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
-from shiftledger.plans import deliveries, drill, incremental, restate, sql, verify
+from shiftledger.plans import deliveries, drill, incremental, restate, retention, sql, verify
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import merged
@@ -146,3 +146,9 @@ def test_checking_a_store_shuffles_one_join_and_the_checksums(spark, one_day, wr
     assert_matches_sql(rows, sql.DAYS_OUTDATED_BY_LOAD, one_day)
     assert plan_of(rows.select("*")).count(") Exchange\n") <= 5
     assert writes.regathered() == []
+
+
+def test_erasing_leaves_the_other_rows_where_they_lie(spark, one_day, writes):
+    rows = retention.erase_leavers(spark, one_day)
+    assert_matches_sql(rows, sql.ERASE_LEAVERS, one_day)
+    assert writes.regathered() == []
