@@ -152,3 +152,9 @@ def test_erasing_leaves_the_other_rows_where_they_lie(spark, one_day, writes):
     rows = retention.erase_leavers(spark, one_day)
     assert_matches_sql(rows, sql.ERASE_LEAVERS, one_day)
     assert writes.regathered() == []
+
+
+def test_an_upsert_leaves_the_other_rows_where_they_lie(spark, awkward_tables, overfull_filters, writes):
+    rows = incremental.upsert_clock_days(spark, awkward_tables)
+    assert_matches_sql(rows, sql.UPSERT_CLOCK_DAYS, awkward_tables)
+    assert writes.regathered() == []
