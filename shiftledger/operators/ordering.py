@@ -57,7 +57,8 @@ def with_position(scan: DataFrame, start: int = 0) -> DataFrame:
     rows = scan.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     files = number_rows(rows.select("_file").distinct(), ["_file"], "_file_no", start=0)
     seq = F.col("_file_no") * PLACES_PER_FILE + F.col("_row") + start
-    return rows.join(files, "_file").withColumn("seq", seq).drop("_file", "_file_no", "_row")
+    # One row per file, and the driver has listed those anyway.
+    return rows.join(F.broadcast(files), "_file").withColumn("seq", seq).drop("_file", "_file_no", "_row")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
+from shiftledger.operators.ordering import with_position
 from shiftledger.plans import deliveries, drill, incremental, restate, retention, sql, verify
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
@@ -158,3 +159,10 @@ def test_an_upsert_leaves_the_other_rows_where_they_lie(spark, awkward_tables, o
     rows = incremental.upsert_clock_days(spark, awkward_tables)
     assert_matches_sql(rows, sql.UPSERT_CLOCK_DAYS, awkward_tables)
     assert writes.regathered() == []
+
+
+def test_imported_rows_get_their_places_without_a_shuffle(spark, tmp_path, nothing_measures_small):
+    spark.range(6, numPartitions=2).write.parquet(str(tmp_path / "table"))
+    placed = with_position(spark.read.parquet(str(tmp_path / "table")))
+    assert ") Exchange" not in plan_of(placed)
+    assert [row.id for row in placed.orderBy("seq").collect()] == list(range(6))
