@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shiftledger.feeds import FEEDS, Feed
 from shiftledger.operators.cleaning import clean_export
 from shiftledger.operators.dedup import distinct_in_place
-from shiftledger.operators.joins import KeySet, join_on_values, key_code, key_sieve
+from shiftledger.operators.joins import join_on_values, key_code, key_sieve
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.report import report_from_histories
 from shiftledger.plans.history import HistoryNotes, append_once
@@ -86,7 +86,7 @@ def report_after_load(store: Store, lookup: DataFrame, export_id: int) -> DataFr
         past.append(rows.where(~came_later))
         later.append(rows.where(came_later).select(key_code(rows, feed.staff_day)))
     codes = materialize(reduce(DataFrame.union, later).distinct())
-    touched = KeySet(codes, codes.count())
+    touched = key_sieve(codes, codes.count())
 
     then = materialize(report_from_histories(*past, lookup), wide=True)
     now = report_from_histories(*(touched.keep(rows, feed.staff_day) for feed, rows in stored.items()), lookup)

@@ -166,3 +166,9 @@ def test_imported_rows_get_their_places_without_a_shuffle(spark, tmp_path, nothi
     placed = with_position(spark.read.parquet(str(tmp_path / "table")))
     assert ") Exchange" not in plan_of(placed)
     assert [row.id for row in placed.orderBy("seq").collect()] == list(range(6))
+
+
+def test_a_past_report_gathers_no_stored_table(spark, awkward_tables, overfull_filters, writes):
+    rows = deliveries.report_as_of(spark, awkward_tables)
+    assert_matches_sql(rows, sql.REPORT_AS_OF, awkward_tables)
+    assert writes.regathered() == []
