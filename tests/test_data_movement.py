@@ -9,7 +9,7 @@ from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
 from shiftledger.operators.ordering import with_position
-from shiftledger.plans import deliveries, drill, incremental, restate, retention, sql, verify
+from shiftledger.plans import daily, deliveries, drill, incremental, restate, retention, sql, verify
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import merged
@@ -172,3 +172,9 @@ def test_a_past_report_gathers_no_stored_table(spark, awkward_tables, overfull_f
     rows = deliveries.report_as_of(spark, awkward_tables)
     assert_matches_sql(rows, sql.REPORT_AS_OF, awkward_tables)
     assert writes.regathered() == []
+
+
+def test_a_first_daily_run_gathers_no_stored_table(spark, one_day, writes):
+    rows = daily.daily_run(spark, one_day).select("actor", "clockings")
+    assert bag(rows) == {("M1", "0800 1700\n0900"): 1, ("M2", "0800 1700\n0900"): 1}
+    assert writes.regathered() == []
