@@ -36,11 +36,12 @@ def publish_by_name(store: Store, database: str, lookup_name: str) -> list[str]:
     def publish(feed: Feed) -> tuple[DataFrame, DataFrame]:
         history, merged = adopt_history(store, feed), store.merged(feed)
         rows = by_name(history)
-        merged.replace(feed.merge(rows), built_from([history]))
+        merged.replace(feed.merge(rows), built_from([history]), gather=False)
         return rows, by_name(merged)
 
     stored, merged = zip(*side_by_side(spark, publish, FEEDS))
-    store.report.replace(join_report(*merged, lookup, crowded_staff_days(*stored)), built_from(histories, lookup))
+    report = join_report(*merged, lookup, crowded_staff_days(*stored))
+    store.report.replace(report, built_from(histories, lookup), gather=False)
     store.report.register(database)
     return [table.name for table in store.core_tables()]
 

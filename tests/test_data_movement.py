@@ -9,7 +9,7 @@ from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
 from shiftledger.operators.ordering import with_position
-from shiftledger.plans import backfill, daily, deliveries, drill, incremental, restate, retention, sql, verify
+from shiftledger.plans import backfill, catalog, daily, deliveries, drill, incremental, restate, retention, sql, verify
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import merged
@@ -184,3 +184,9 @@ def test_a_backfill_gathers_no_stored_table(spark, one_day, writes):
     files = backfill.backfill_stray_exports(spark, one_day)
     assert bag(files.select("kind", "rows_appended")) == {("audit", 1): 1, ("clock", 1): 1}
     assert writes.regathered() == []
+
+
+def test_named_tables_are_written_where_they_lie(spark, one_day, writes):
+    rows = catalog.publish_named_tables(spark, one_day)
+    assert_matches_sql(rows, sql.PUBLISH_NAMED_TABLES, one_day)
+    assert writes.regathered() == []
