@@ -17,6 +17,7 @@ from shiftledger.operators.dedup import first_arrivals
 from shiftledger.operators.staff_days import current_versions, punched_versions, stints, worked_days
 from shiftledger.plans.load import inspect_batch, stored_staff_days
 from shiftledger.schemas import FISCAL_WEEK, STAFF_DAY
+from shiftledger.session import task_count
 from shiftledger.sources.dataset import Dataset
 
 STANDARD_WEEK_MINUTES = 40 * 60
@@ -26,6 +27,9 @@ MINIMUM_REST_MINUTES = 11 * 60
 BREAK_DUE_AFTER_MINUTES = 6 * 60
 MINIMUM_BREAK_MINUTES = 20
 
+# A stint takes few bytes in a shuffle but becomes many hourly rows, which Spark cannot foresee.
+CLOCKINGS_PER_TASK = 250_000
+
 # The premium periods in minutes: when the first one of 1970 began, how long each lasts and how often it recurs.
 PREMIUM_PERIODS = {
     "night_minutes": (23 * 60, 7 * 60, MINUTES_PER_DAY),
@@ -137,17 +141,23 @@ def staffing_levels(clockings: DataFrame) -> DataFrame:
     """How many people each organisation group had clocked in during each clock hour, and for how long.
 
     Each stint first learns up to which hour the person's earlier stints have counted them. The hourly rows
-    then need only sums, which are combined before the shuffle, where a distinct count would ship them all.
+    then need only sums, where a distinct count would ship them all. Stints are dealt out by group and calendar day
+    before they are cut into hours, over tasks that grow in number with the history, so each task holds few sums.
     """
-    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
-    last_hour = F.floor((end - 1) / 60)
+    start, end, day, hour = F.col("start"), F.col("end"), F.col("day"), F.col("hour")
+    first_hour, last_hour = F.floor(start / 60), F.floor((end - 1) / 60)
+    hours_of_day = F.sequence(F.greatest(first_hour, day * 24), F.least(last_hour, day * 24 + 23))
+    tasks = max(task_count(clockings.sparkSession), clockings.count() // CLOCKINGS_PER_TASK)
     earlier = Window.partitionBy("staff_no", "organisation_group").orderBy(start)
     hours = (
         stints(clockings)
+        .repartition(tasks, "staff_no", "organisation_group")
         .withColumn("counted_until", F.max(last_hour).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("hour", F.explode(F.sequence(F.floor(start / 60), last_hour)))
+        .withColumn("day", F.explode(F.sequence(F.floor(first_hour / 24), F.floor(last_hour / 24))))
+        .repartition(tasks, "organisation_group", "day")
+        .withColumn("hour", F.explode(hours_of_day))
     )
-    totals = hours.groupBy("organisation_group", "hour").agg(
+    totals = hours.groupBy("organisation_group", "day", "hour").agg(
         F.count_if(F.col("counted_until").isNull() | (hour > F.col("counted_until"))).alias("staff_count"),
         F.sum(F.least(end, hour * 60 + 60) - F.greatest(start, hour * 60)).alias("staff_minutes"),
     )

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shiftledger.analytics import hours
+from shiftledger.analytics.sql import HOURLY_STAFFING
 from shiftledger.feeds import CLOCKINGS
 from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
@@ -190,3 +192,11 @@ def test_named_tables_are_written_where_they_lie(spark, one_day, writes):
     rows = catalog.publish_named_tables(spark, one_day)
     assert_matches_sql(rows, sql.PUBLISH_NAMED_TABLES, one_day)
     assert writes.regathered() == []
+
+
+def test_staffing_is_summed_by_more_tasks_as_the_history_grows(spark, awkward_tables, monkeypatch):
+    clockings = Dataset(spark, awkward_tables).clockings
+    monkeypatch.setattr(hours, "CLOCKINGS_PER_TASK", clockings.count() // 20)
+    levels = hours.staffing_levels(clockings)
+    assert levels.rdd.getNumPartitions() >= 20
+    assert_matches_sql(levels, HOURLY_STAFFING, awkward_tables)
