@@ -11,7 +11,19 @@ from shiftledger.operators import joins, report, skew
 from shiftledger.operators.dedup import distinct_in_place, distinct_rows
 from shiftledger.operators.graphs import strong_components
 from shiftledger.operators.ordering import with_position
-from shiftledger.plans import backfill, catalog, daily, deliveries, drill, incremental, restate, retention, sql, verify
+from shiftledger.plans import (
+    backfill,
+    catalog,
+    daily,
+    deliveries,
+    drill,
+    incremental,
+    replay,
+    restate,
+    retention,
+    sql,
+    verify,
+)
 from shiftledger.plans.load import load_exports
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import merged
@@ -200,3 +212,9 @@ def test_staffing_is_summed_by_more_tasks_as_the_history_grows(spark, awkward_ta
     levels = hours.staffing_levels(clockings)
     assert levels.rdd.getNumPartitions() >= 20
     assert_matches_sql(levels, HOURLY_STAFFING, awkward_tables)
+
+
+def test_a_replay_leaves_the_stored_rows_where_they_lie(spark, one_day, overfull_filters, writes):
+    rows = replay.replay_exports(spark, one_day)
+    assert_matches_sql(rows, sql.REPLAY_EXPORTS, one_day)
+    assert writes.regathered() == []
