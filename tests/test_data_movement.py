@@ -24,11 +24,11 @@ from shiftledger.plans import (
     sql,
     verify,
 )
-from shiftledger.plans.load import load_exports
+from shiftledger.plans.load import compared_columns, inspect_batch, load_exports, stored_candidates
 from shiftledger.sources.dataset import Dataset
 from shiftledger.streaming import merged
 from shiftledger.streaming.sql import STREAM_ATTENDANCE_REPORT
-from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, workbook, write_tables
+from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, frame, workbook, write_tables
 from tests.support import assert_matches_sql, bag, plan_of
 
 
@@ -218,3 +218,12 @@ def test_a_replay_leaves_the_stored_rows_where_they_lie(spark, one_day, overfull
     rows = replay.replay_exports(spark, one_day)
     assert_matches_sql(rows, sql.REPLAY_EXPORTS, one_day)
     assert writes.regathered() == []
+
+
+def test_a_large_batch_is_compared_only_with_the_stored_rows_like_it(spark, store):
+    history = store.history(CLOCKINGS)
+    history.append(frame(spark, "clock_history", *({"staff_no": number} for number in range(40))))
+    raw = frame(spark, "clock_export", *({"staff_no": str(number)} for number in range(30, 50)))
+    batch = inspect_batch(CLOCKINGS, raw)
+    compared = compared_columns(CLOCKINGS, batch.cleaned)
+    assert stored_candidates(history, batch, batch.cleaned, compared).count() == 10
