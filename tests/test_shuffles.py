@@ -6,7 +6,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators import shuffles
+from shiftledger.operators import joins, shuffles
+from shiftledger.operators.changes import row_changes
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.operators.dedup import distinct_rows
 from tests.builders import frame
@@ -19,6 +20,20 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles of a table's plan write when it is computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def audited_staff(spark, count: int) -> tuple[DataFrame, DataFrame]:
     """One made-up audit and one clocking for each of so many people."""
     audits = frame(spark, "audit_history", *({"cascade_id": number} for number in range(count)))
@@ -46,3 +61,12 @@ def test_merges_shuffle_packed_rows_to_more_tasks_as_the_history_grows(spark, mo
         assert columns.isdisjoint({"actor", "staff_name"})
         sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 60 and max(sizes) <= 3
+
+
+def test_rows_that_are_surely_added_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LISTED_CODES", 0)
+    rows = spark.range(999).selectExpr("id", "nullif(string(id % 3), '0') as text")
+    changes = row_changes(rows.where("id < 10"), rows.where("id >= 5"))
+    assert shuffled_rows(changes) < 100
+    expected = [*product(range(5), ["removed"]), *product(range(10, 999), ["added"])]
+    assert bag(changes.select("id", "change_type")) == dict.fromkeys(expected, 1)
