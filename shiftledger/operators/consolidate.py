@@ -25,6 +25,7 @@ from shiftledger.functions.columns import quoted
 from shiftledger.functions.dates import at_midnight, fiscal_columns, parse_action_time
 from shiftledger.functions.text import as_text, coerce_id, has_text
 from shiftledger.operators.dedup import distinct_rows, keep_latest, value_columns
+from shiftledger.operators.shuffles import DaySlices, slice_columns
 from shiftledger.operators.skew import merge_by_key
 from shiftledger.schemas import (
     AUDIT_GROUP,
@@ -47,18 +48,18 @@ _PERSON = ("staff_name", "organisation_group", "payroll_group")
 _SEQ_PER_STRETCH = 2**20
 
 
-def merge_clock_days(history: DataFrame, is_crowd: bool | None = None) -> DataFrame:
+def merge_clock_days(history: DataFrame, is_crowd: bool | None = None, slices: DaySlices | None = None) -> DataFrame:
     """One row per staff member and day; null is a key value like any other.
 
     Repeated rows count once. Name and groups come from the first named row, or else the last row. Distinct
     punch lists, and all comments, are joined in arrival order. Columns beyond the declared ones are dropped.
     """
     versions = history.select(*CLOCK_HISTORY.names)
-    return merge_by_key(versions, STAFF_DAY, _merge_versions, _merge_crowd, is_crowd, "work_date")
+    return merge_by_key(versions, STAFF_DAY, _merge_versions, _merge_crowd, is_crowd, "work_date", slices)
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
-    days = distinct_rows(versions).groupBy(*STAFF_DAY).agg(
+    days = distinct_rows(versions).groupBy(*STAFF_DAY, *slice_columns(versions)).agg(
         first_named(F.struct(*_PERSON), F.col("staff_name"), F.col("seq")).alias("person"),
         in_order("seq", "clockings", "comment_text").alias("versions"),
     )
@@ -70,6 +71,7 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
         "work_date",
         concat_distinct("versions.clockings").alias("clockings"),
         concat_all("versions.comment_text").alias("comment_text"),
+        *slice_columns(versions),
     )
 
 
@@ -99,12 +101,12 @@ def _merge_crowd(versions: DataFrame) -> DataFrame:
     return days.select("*", "person.*").select(*CLOCK_DAYS.names)
 
 
-def merge_audit_groups(history: DataFrame, is_crowd: bool | None = None) -> DataFrame:
+def merge_audit_groups(history: DataFrame, is_crowd: bool | None = None, slices: DaySlices | None = None) -> DataFrame:
     """One row per work day, actor and subject, listing what was changed, newest first.
 
     Rows without a work day or staff id are dropped. Columns beyond the declared ones pass through.
     """
-    merged = merge_by_available_keys(history.drop("row_num", *FISCAL_WEEK), is_crowd).drop("first_seq")
+    merged = merge_by_available_keys(history.drop("row_num", *FISCAL_WEEK), is_crowd, slices).drop("first_seq")
     extras = [quoted(name) for name in merged.columns if name not in AUDIT_GROUPS.names]
     return merged.withColumns(fiscal_columns("item_date")).select(*AUDIT_GROUPS.names, *extras)
 
@@ -135,7 +137,9 @@ def fill_sentinel(rows: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
     return rows.fillna(sentinel)
 
 
-def merge_by_available_keys(audits: DataFrame, is_crowd: bool | None = None) -> DataFrame:
+def merge_by_available_keys(
+    audits: DataFrame, is_crowd: bool | None = None, slices: DaySlices | None = None
+) -> DataFrame:
     """Merge an audit table with any subset of the usual columns; ``first_seq`` is each group's lowest ``seq``.
 
     Null text is a key value, spelt as the sentinel. A row with any other null key is dropped. A table that
@@ -150,8 +154,8 @@ def merge_by_available_keys(audits: DataFrame, is_crowd: bool | None = None) ->
         groups = _AuditGroups(keys, columns)
         shuffle_keys = AUDITED_DAY if set(AUDITED_DAY) <= set(keys) else keys
         loggings = groups.loggings(rows)
-        rows = merge_by_key(loggings, shuffle_keys, groups.merge, groups.merge_crowded, is_crowd, "item_date")
-    return rows.select(*map(quoted, columns), "first_seq")
+        rows = merge_by_key(loggings, shuffle_keys, groups.merge, groups.merge_crowded, is_crowd, "item_date", slices)
+    return rows.select(*map(quoted, columns), "first_seq", *slice_columns(rows))
 
 
 @dataclass(frozen=True)
@@ -177,7 +181,8 @@ class _AuditGroups:
     def merge(self, loggings: DataFrame) -> DataFrame:
         """One row per group."""
         changes = in_order(age(self._acted), "seq", *self._lines.values()).alias("_changes")
-        groups = loggings.groupBy(*map(quoted, self.keys)).agg(changes, *self._unlisted_cells())
+        keys = [*map(quoted, self.keys), *slice_columns(loggings)]
+        groups = loggings.groupBy(*keys).agg(changes, *self._unlisted_cells())
         cells = {name: concat_changes(f"_changes.{line}") for name, line in self._lines.items()}
         return groups.withColumns(cells | {"action_time": at_midnight(self._acted)})
 

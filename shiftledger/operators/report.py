@@ -12,6 +12,7 @@ from shiftledger.functions.text import as_text
 from shiftledger.operators import skew
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.operators.joins import key_code, key_sieve
+from shiftledger.operators.shuffles import DaySlices, slice_columns
 from shiftledger.schemas import AUDIT_GROUPS, AUDITED_DAY, CLOCK_DAYS, REPORT, STAFF_DAY
 from shiftledger.session import materialize, side_by_side, task_count
 
@@ -63,10 +64,17 @@ def join_report(
 
 
 def report_by_day(audits: DataFrame, clockings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """``join_report`` straight from the histories. Clock rows of days without an audit are not even merged."""
-    merges = {merge_audit_groups: audits, merge_clock_days: _on_audited_days(clockings, audits)}
+    """``join_report`` straight from the histories. Clock rows of days without an audit are not even merged.
+
+    Each history is shuffled once, by slices of days, and then merged and matched where it lies. That takes a lookup
+    that can be broadcast and keys of the same types. Otherwise the merged rows are stored and shuffled again.
+    """
+    audited, is_crowded = _on_audited_days(clockings, audits), crowded_staff_days(audits, clockings)
+    if _keys_hash_alike(audits, clockings) and _fits_a_broadcast(lookup):
+        return _crowds_apart(partial(_merged_and_joined, lookup=lookup), audits, audited, is_crowded)
+    merges = {merge_audit_groups: audits, merge_clock_days: audited}
     merged = side_by_side(audits.sparkSession, lambda merge: materialize(merge(merges[merge])), merges)
-    return _crowds_apart(partial(_joined_by_day, lookup=lookup), *merged, crowded_staff_days(audits, clockings))
+    return _crowds_apart(partial(_joined_by_day, lookup=lookup), *merged, is_crowded)
 
 
 def report_from_histories(audits: DataFrame, clockings: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -95,12 +103,26 @@ def _crowds_apart(
 
 def _on_audited_days(clockings: DataFrame, audits: DataFrame) -> DataFrame:
     """Clock rows among which are all those of the audited staff days."""
-    days = as_staff_days(audits.select(*AUDITED_DAY))
-    if days.dtypes != clockings.select(*STAFF_DAY).dtypes:
+    if not _keys_hash_alike(audits, clockings):
         return clockings
+    days = as_staff_days(audits.select(*AUDITED_DAY))
     return key_sieve(days.select(key_code(days, STAFF_DAY)), days.count()).keep(clockings, STAFF_DAY)
 
 
+def _keys_hash_alike(audits: DataFrame, clockings: DataFrame) -> bool:
+    return as_staff_days(audits.select(*AUDITED_DAY)).dtypes == clockings.select(*STAFF_DAY).dtypes
+
+
+def _merged_and_joined(audits: DataFrame, clockings: DataFrame, is_crowd: bool, lookup: DataFrame) -> DataFrame:
+    if is_crowd:
+        return _joined(merge_audit_groups(audits, is_crowd), merge_clock_days(clockings, is_crowd), is_crowd, lookup)
+    audits, clockings = audits.dropna(subset=AUDITED_DAY), clockings.dropna(subset=STAFF_DAY)
+    slices = DaySlices(audits.select("item_date").union(clockings.select("work_date")))
+    groups, clock_days = merge_audit_groups(audits, is_crowd, slices), merge_clock_days(clockings, is_crowd, slices)
+    actions = as_staff_days(groups.select(*_REPORTED, *slice_columns(groups)))
+    return attach_lookup(_matched_in_day_ranges(actions, clock_days), lookup).select(*REPORT.names)
+
+
 def _joined_by_day(audit_groups: DataFrame, clock_days: DataFrame, is_crowd: bool, lookup: DataFrame) -> DataFrame:
     if is_crowd:
         return _joined(audit_groups, clock_days, is_crowd, lookup)
@@ -112,17 +134,18 @@ def _joined_by_day(audit_groups: DataFrame, clock_days: DataFrame, is_crowd: boo
 
 def _matched_in_day_ranges(actions: DataFrame, clock_days: DataFrame) -> DataFrame:
     """``match_staff_days`` of the distinct actions. A join would scatter each day over all tasks; a window does not."""
+    keys = ["work_date", "staff_no", *slice_columns(clock_days)]
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.dropna(subset=STAFF_DAY).select(*STAFF_DAY, F.struct(*rows.drop(*STAFF_DAY).columns).alias(name))
+        return rows.dropna(subset=STAFF_DAY).select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
 
     both = packed(actions, "action").unionByName(packed(clock_days, "clock"), allowMissingColumns=True)
     # The clock row has no action and so comes first. Equal actions become neighbours.
-    day = Window.partitionBy("work_date", "staff_no").orderBy("action")
+    day = Window.partitionBy(*keys).orderBy("action")
     clock = F.first("clock").over(day.rowsBetween(Window.unboundedPreceding, 0))
+    gathered = both if slice_columns(both) else both.repartitionByRange(*keys)
     return (
-        both.repartitionByRange("work_date", "staff_no")
-        .withColumns({"clock": clock, "previous": F.lag("action").over(day)})
+        gathered.withColumns({"clock": clock, "previous": F.lag("action").over(day)})
         .where("clock is not null and action is distinct from previous")
         .select(*STAFF_DAY, "action.*", "clock.*")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from shiftledger.schemas import TEXT
 # A merge holds each row in a hash table and again in a sorter. This many rows fit into a small task.
 ROWS_PER_TASK = 300_000
 
+_SLICE = "_day_slice"
+# Slices reach their tasks by hash, which evens out only over several of them.
+_SLICES_PER_TASK = 8
+_FEWEST_ROWS_PER_SLICE = 10_000
 _BETWEEN_CELLS, _NULL_CELL = "chr(31)", "chr(30)"
 
 
@@ -48,3 +53,37 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     needed = size // ROWS_PER_TASK + 1
     tasks = [needed] if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     return with_packed_text(rows, lambda packed: packed.repartitionByRange(*tasks, *map(quoted, keys)), keys)
+
+
+class DaySlices:
+    """Runs of days with about equally many rows, in which a staff day has the same place whatever table it is in.
+
+    Tables that were gathered by the same slices can be merged, matched and written by day without another shuffle,
+    as long as each step groups by their ``slice_columns`` too. A large day is cut into slices by staff id.
+
+    Args:
+        days: The work day of each row of all the tables. Only a count per calendar day is collected.
+    """
+
+    def __init__(self, days: DataFrame) -> None:
+        sizes = dict(sorted(days.groupBy(F.expr(_day_number(*days.columns))).count().dropna().collect()))
+        size, starts = sum(sizes.values()), accumulate(sizes.values(), initial=0)
+        self._tasks = max(days.sparkSession.sparkContext.defaultParallelism, size // ROWS_PER_TASK + 1)
+        self._rows_per_slice = max(size // (self._tasks * _SLICES_PER_TASK), _FEWEST_ROWS_PER_SLICE)
+        self._spans = ", ".join(f"{day}, array({start}L, {sizes[day]}L)" for day, start in zip(sizes, starts))
+
+    def gather(self, rows: DataFrame, staff_id: str, day: str) -> DataFrame:
+        """Shuffle ``rows`` by their slice, which they keep as a further column."""
+        span = F.expr(f"try_element_at(map({self._spans or '0, array(0L, 1L)'}), {_day_number(day)})")
+        place = f"_span[0] + pmod(xxhash64({quoted(staff_id)}), _span[1])"
+        sliced = rows.withColumn("_span", span).withColumn(_SLICE, F.expr(f"({place}) div {self._rows_per_slice}"))
+        return with_packed_text(sliced.drop("_span"), lambda packed: packed.repartition(self._tasks, _SLICE))
+
+
+def slice_columns(rows: DataFrame) -> list[str]:
+    """The column by which ``DaySlices`` has gathered the rows; none for other rows."""
+    return [name for name in rows.columns if name == _SLICE]
+
+
+def _day_number(day: str) -> str:
+    return f"unix_date(try_cast({quoted(day)} as date))"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import quoted
 from shiftledger.operators import Transform
-from shiftledger.operators.shuffles import in_ranges
+from shiftledger.operators.shuffles import DaySlices, in_ranges
 
 # About this many rows make a key crowded. One with five times as many is overlooked once in 10^22 times.
 CROWD_ROWS = 20_000
@@ -39,6 +39,7 @@ def merge_by_key(
     crowded: Transform,
     is_crowd: bool | None = None,
     leading: str | None = None,
+    slices: DaySlices | None = None,
 ) -> DataFrame:
     """Merge the rows that share ``keys``, in one of two ways that give the same result.
 
@@ -46,9 +47,12 @@ def merge_by_key(
     ``crowded`` gets the rows of crowded keys still spread out, to aggregate them by value before it gathers any.
     A caller that has already told the two apart says by ``is_crowd`` which of them ``rows`` are, and can join the
     result where it lies. For any other, each task gets a range of ``leading``, if that is one of the keys.
+    With ``slices``, the keys are a staff id and a work day, and ordinary rows are gathered by those slices.
     """
 
     def gathered(some: DataFrame) -> DataFrame:
+        if slices:
+            return slices.gather(some, *keys)
         if is_crowd is None and leading in keys:
             return in_ranges(some, list(dict.fromkeys([leading, *keys])), some.count())
         return some.repartition(*map(quoted, keys))

@@ -10,8 +10,11 @@ from shiftledger.operators import joins, shuffles
 from shiftledger.operators.changes import row_changes
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.operators.dedup import distinct_rows
+from shiftledger.operators.report import report_by_day
+from shiftledger.plans import sql
+from shiftledger.sources.dataset import Dataset
 from tests.builders import frame
-from tests.support import bag, plan_of
+from tests.support import assert_matches_sql, bag, plan_of
 
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -70,3 +73,20 @@ def test_rows_that_are_surely_added_are_not_shuffled(spark, monkeypatch):
     assert shuffled_rows(changes) < 100
     expected = [*product(range(5), ["removed"]), *product(range(10, 999), ["added"])]
     assert bag(changes.select("id", "change_type")) == dict.fromkeys(expected, 1)
+
+
+def test_the_report_by_day_shuffles_each_history_once(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(shuffles, "_FEWEST_ROWS_PER_SLICE", 1)
+    data = Dataset(spark, awkward_tables)
+    rows = report_by_day(data.audits, data.clockings, data.manager_paths)
+    assert all(awkward_tables in path for path in rows.inputFiles())
+    assert len([columns for columns in shuffled_columns(rows) if "employee_id" not in columns]) == 2
+    assert_matches_sql(rows, sql.ATTENDANCE_REPORT, awkward_tables)
+
+
+def test_a_large_day_is_reported_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "_FEWEST_ROWS_PER_SLICE", 1)
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 6)
+    rows = report_by_day(*audited_staff(spark, 60), frame(spark, "manager_paths", {}))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 and len(sizes) > 12
