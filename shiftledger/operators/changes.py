@@ -47,8 +47,13 @@ def differing_days(stored: DataFrame, expected: DataFrame, day: str) -> DataFram
 
 
 def keyed_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new version's rows whose key was absent (``inserted``) or had other values (``updated``)."""
+    """The new version's rows whose key was absent (``inserted``) or had other values (``updated``).
+
+    Of the new rows, only those whose key may be an old one are joined.
+    """
+    known, inserted = split_off_unmatched(new, old, keys)
     values = F.struct(*(quoted(name) for name in old.columns if name not in keys))
-    paired = join_on_values(new, old.select(*keys, values.alias("_old")), keys)
+    paired = join_on_values(known, old.select(*keys, values.alias("_old")), keys)
     change_type = F.when(F.col("_old").isNull(), "inserted").otherwise("updated")
-    return paired.where(~F.col("_old").eqNullSafe(values)).withColumn("change_type", change_type).drop("_old")
+    changed = paired.where(~F.col("_old").eqNullSafe(values)).withColumn("change_type", change_type).drop("_old")
+    return changed.union(inserted.withColumn("change_type", F.lit("inserted")))

@@ -3,11 +3,12 @@
 import re
 from itertools import product
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators import joins, shuffles
-from shiftledger.operators.changes import row_changes
+from shiftledger.operators.changes import keyed_changes, row_changes
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.operators.dedup import distinct_rows
 from shiftledger.operators.report import report_by_day
@@ -17,6 +18,13 @@ from tests.builders import frame
 from tests.support import assert_matches_sql, bag, plan_of
 
 
+@pytest.fixture
+def joins_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     """The columns that each shuffle in the plan of ``rows`` carries."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows.select("*")))
@@ -90,3 +98,12 @@ def test_a_large_day_is_reported_by_many_tasks(spark, monkeypatch):
     rows = report_by_day(*audited_staff(spark, 60), frame(spark, "manager_paths", {}))
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60 and len(sizes) > 12
+
+
+def test_rows_of_surely_new_keys_are_not_shuffled(spark, joins_shuffle, monkeypatch):
+    monkeypatch.setattr(joins, "LISTED_CODES", 0)
+    old = spark.range(10).selectExpr("nullif(id, 0) as key", "if(id < 2, 'old', 'same') as text")
+    changes = keyed_changes(old, spark.range(999).selectExpr("nullif(id, 0) as key", "'same' as text"), ["key"])
+    assert shuffled_rows(changes) < 100
+    expected = [*product([None, 1], ["updated"]), *product(range(10, 999), ["inserted"])]
+    assert bag(changes.select("key", "change_type")) == dict.fromkeys(expected, 1)
