@@ -12,7 +12,7 @@ from shiftledger.functions.text import as_text
 from shiftledger.operators import skew
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.operators.joins import key_code, key_sieve
-from shiftledger.operators.shuffles import DaySlices, slice_columns
+from shiftledger.operators.shuffles import DaySlices, in_ranges, slice_columns
 from shiftledger.schemas import AUDIT_GROUPS, AUDITED_DAY, CLOCK_DAYS, REPORT, STAFF_DAY
 from shiftledger.session import materialize, side_by_side, task_count
 
@@ -127,25 +127,31 @@ def _joined_by_day(audit_groups: DataFrame, clock_days: DataFrame, is_crowd: boo
     if is_crowd:
         return _joined(audit_groups, clock_days, is_crowd, lookup)
     actions, clock_days = as_staff_days(audit_groups.select(*_REPORTED)), clock_days.select(*CLOCK_DAYS.names)
+    size = actions.count() + clock_days.count()
     if _fits_a_broadcast(lookup):
-        return attach_lookup(_matched_in_day_ranges(actions, clock_days), lookup).select(*REPORT.names)
-    return _matched_in_day_ranges(attach_lookup(actions, lookup), clock_days).select(*REPORT.names)
+        return attach_lookup(_matched_in_day_ranges(actions, clock_days, size), lookup).select(*REPORT.names)
+    return _matched_in_day_ranges(attach_lookup(actions, lookup), clock_days, size).select(*REPORT.names)
 
 
-def _matched_in_day_ranges(actions: DataFrame, clock_days: DataFrame) -> DataFrame:
-    """``match_staff_days`` of the distinct actions. A join would scatter each day over all tasks; a window does not."""
-    keys = ["work_date", "staff_no", *slice_columns(clock_days)]
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.dropna(subset=STAFF_DAY).select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
+def _matched_in_day_ranges(actions: DataFrame, clock_days: DataFrame, size: int = 0) -> DataFrame:
+    """``match_staff_days`` of the distinct actions. A join would scatter each day over all tasks; a window does not.
 
-    both = packed(actions, "action").unionByName(packed(clock_days, "clock"), allowMissingColumns=True)
+    Unless both tables lie in slices of days already, their ``size`` rows are first gathered in ranges.
+    """
+    keys = ["work_date", "staff_no", *slice_columns(clock_days)]
+    sides = {"action": actions, "clock": clock_days}
+    acted, clocked = (rows.dropna(subset=STAFF_DAY).withColumn("side", F.lit(name)) for name, rows in sides.items())
+    both = acted.unionByName(clocked, allowMissingColumns=True)
+    gathered = both if slice_columns(both) else in_ranges(both, keys, size)
+    cells = [
+        F.when(F.col("side") == name, F.struct(*rows.drop(*keys).columns)).alias(name) for name, rows in sides.items()
+    ]
     # The clock row has no action and so comes first. Equal actions become neighbours.
     day = Window.partitionBy(*keys).orderBy("action")
     clock = F.first("clock").over(day.rowsBetween(Window.unboundedPreceding, 0))
-    gathered = both if slice_columns(both) else both.repartitionByRange(*keys)
     return (
-        gathered.withColumns({"clock": clock, "previous": F.lag("action").over(day)})
+        gathered.select(*keys, *cells)
+        .withColumns({"clock": clock, "previous": F.lag("action").over(day)})
         .where("clock is not null and action is distinct from previous")
         .select(*STAFF_DAY, "action.*", "clock.*")
     )

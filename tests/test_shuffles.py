@@ -11,8 +11,9 @@ from shiftledger.operators import joins, shuffles
 from shiftledger.operators.changes import keyed_changes, row_changes
 from shiftledger.operators.consolidate import merge_audit_groups, merge_clock_days
 from shiftledger.operators.dedup import distinct_rows
-from shiftledger.operators.report import report_by_day
+from shiftledger.operators.report import join_report, report_by_day
 from shiftledger.plans import sql
+from shiftledger.session import materialize
 from shiftledger.sources.dataset import Dataset
 from tests.builders import frame
 from tests.support import assert_matches_sql, bag, plan_of
@@ -107,3 +108,13 @@ def test_rows_of_surely_new_keys_are_not_shuffled(spark, joins_shuffle, monkeypa
     assert shuffled_rows(changes) < 100
     expected = [*product([None, 1], ["updated"]), *product(range(10, 999), ["inserted"])]
     assert bag(changes.select("key", "change_type")) == dict.fromkeys(expected, 1)
+
+
+def test_the_report_is_joined_from_packed_rows_by_more_tasks_as_it_grows(spark, monkeypatch):
+    audits, clockings = audited_staff(spark, 60)
+    merged = materialize(merge_audit_groups(audits)), materialize(merge_clock_days(clockings))
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 6)
+    rows = join_report(*merged, frame(spark, "manager_paths", {}))
+    assert all("_packed" in columns or "employee_id" in columns for columns in shuffled_columns(rows))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 and max(sizes) <= 3
