@@ -35,6 +35,14 @@ def join_on_values(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_while_few(numbers: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast up to ``BROADCAST_CODES`` rows.
+
+    Left to its own estimate, Spark soon shuffles the large side of the join, however narrow this one is.
+    """
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_CODES else numbers
+
+
 def key_code(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A 64-bit hash of the key columns, in which null text counts as the sentinel, as it does in merged audits."""
     types = dict(rows.dtypes)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shiftledger.feeds import AUDITS, CLOCKINGS, FEEDS, Feed
 from shiftledger.operators.cleaning import clean_export
 from shiftledger.operators.dedup import unseen_rows, value_columns
+from shiftledger.operators.joins import broadcast_while_few
 from shiftledger.operators.ordering import number_rows
 from shiftledger.plans.daily import RunOptions, run_on_exports
 from shiftledger.plans.load import inspect_batch, live_cutoff, stored_staff_days
@@ -120,9 +121,9 @@ def delivery_lags(file_store: DataFrame, clockings: DataFrame) -> DataFrame:
 def _numbered_sheets(exports: DataFrame, *order: str) -> DataFrame:
     """Decode the files once, with a ``file_no`` per kind by ``order`` and then name. Only their names are sorted."""
     order = [*order, "file_name", "file_id"]
-    numbers = number_rows(exports.select("kind", *order), order, "file_no", within=["kind"])
-    sheets = sheet_chunks(exports.select("file_id", "kind", "uploaded_at", "file_bytes"))
-    return materialize(sheets.join(numbers, ["file_id", "kind"]))
+    numbers = number_rows(exports.select("kind", *order), order, "file_no", within=["kind"]).drop("file_name")
+    sheets = sheet_chunks(exports.select("file_id", "kind", "file_name", "uploaded_at", "file_bytes"))
+    return materialize(sheets.join(broadcast_while_few(materialize(numbers)), ["file_id", "kind"]))
 
 
 def backfill_stray_exports(spark: SparkSession, data_dir: str, search: Search = WIDE_SEARCH) -> DataFrame:

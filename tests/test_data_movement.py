@@ -227,3 +227,10 @@ def test_a_large_batch_is_compared_only_with_the_stored_rows_like_it(spark, stor
     batch = inspect_batch(CLOCKINGS, raw)
     compared = compared_columns(CLOCKINGS, batch.cleaned)
     assert stored_candidates(history, batch, batch.cleaned, compared).count() == 10
+
+
+def test_a_backfill_numbers_the_decoded_sheets_without_shuffling_them(spark, one_day, nothing_measures_small, writes):
+    files = backfill.backfill_stray_exports(spark, one_day)
+    assert bag(files.select("kind", "rows_kept", "rows_appended")) == {("audit", 1, 1): 1, ("clock", 1, 1): 1}
+    (decoding,) = [plan for _, plan in writes if "MapInArrow" in plan]
+    assert "BroadcastHashJoin" in decoding and "SortMergeJoin" not in decoding
