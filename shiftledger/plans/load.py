@@ -124,14 +124,18 @@ def stored_staff_days(clockings: DataFrame, batch: Batch) -> DataFrame:
     return staff_days.keep(clockings.where(on_days(CLOCKINGS.day, batch.days)), STAFF_DAY)
 
 
-def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mapping, *, overtaking: bool = False) -> int:
-    """Append the distinct ones of the batch's cleaned ``rows`` that the history lacks, and return their number."""
+def lacking_rows(history: History, batch: Batch, rows: DataFrame, *, overtaking: bool = False) -> DataFrame:
+    """The distinct ones of the batch's cleaned ``rows`` that the history lacks, each at its lowest ``seq``."""
     compared = compared_columns(batch.feed, rows)
     stored = stored_candidates(history, batch, rows, compared)
     if compared == value_columns(rows):
-        unseen = first_arrivals(rows, stored, overtaking=overtaking)
-    else:
-        unseen = unseen_rows(distinct_rows(rows), stored, compared)
+        return first_arrivals(rows, stored, overtaking=overtaking)
+    return unseen_rows(distinct_rows(rows), stored, compared)
+
+
+def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mapping, *, overtaking: bool = False) -> int:
+    """Append the distinct ones of the batch's cleaned ``rows`` that the history lacks, and return their number."""
+    unseen = lacking_rows(history, batch, rows, overtaking=overtaking)
     return history.append(batch.feed.derive(unseen), notes)
 
 

@@ -234,3 +234,9 @@ def test_a_backfill_numbers_the_decoded_sheets_without_shuffling_them(spark, one
     assert bag(files.select("kind", "rows_kept", "rows_appended")) == {("audit", 1, 1): 1, ("clock", 1, 1): 1}
     (decoding,) = [plan for _, plan in writes if "MapInArrow" in plan]
     assert "BroadcastHashJoin" in decoding and "SortMergeJoin" not in decoding
+
+
+def test_a_replay_shuffles_its_rows_once_to_compare_and_once_to_number(spark, one_day, nothing_measures_small, writes):
+    assert_matches_sql(replay.replay_exports(spark, one_day), sql.REPLAY_EXPORTS, one_day)
+    numberings = [plan for _, plan in writes if "rangepartitioning(_arrival" in plan]
+    assert [plan.count(") Exchange\n") for plan in numberings] == [2, 2]
