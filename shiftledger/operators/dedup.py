@@ -88,8 +88,12 @@ def first_arrivals(batch: DataFrame, stored: DataFrame, *, overtaking: bool = Fa
     """
     keys = [quoted(name) for name in value_columns(batch)]
     both = batch.unionByName(stored.select(*keys, F.col("seq").alias("_stored")), allowMissingColumns=True)
-    earliest = both.groupBy(*keys).agg(F.min("seq").alias("seq"), F.min("_stored").alias("_stored"))
     wanted = F.col("_stored").isNull()
     if overtaking:
         wanted |= F.col("seq") < F.col("_stored")
-    return earliest.where(wanted).select(*map(quoted, batch.columns))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        values = map(quoted, rows.drop("seq", "_stored").columns)
+        return rows.groupBy(*values).agg(F.min("seq").alias("seq"), F.min("_stored").alias("_stored")).where(wanted)
+
+    return with_packed_text(both, earliest, ["seq", "_stored"]).select(*map(quoted, batch.columns))

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # A batch whose ``seq`` values lie further apart is renumbered, so that it does not use up the 64 bits.
 WIDEST_SEQ_SPAN = 2**48
+# With this many rows for each core, a task's share of a batch is large enough for files of its own.
+LARGE_BATCH_ROWS_PER_CORE = 20_000
 
 
 class MalformedDateError(ValueError):
@@ -136,7 +138,8 @@ def lacking_rows(history: History, batch: Batch, rows: DataFrame, *, overtaking:
 def append_unseen(history: History, batch: Batch, rows: DataFrame, notes: Mapping, *, overtaking: bool = False) -> int:
     """Append the distinct ones of the batch's cleaned ``rows`` that the history lacks, and return their number."""
     unseen = lacking_rows(history, batch, rows, overtaking=overtaking)
-    return history.append(batch.feed.derive(unseen), notes)
+    is_small = batch.rows_kept < LARGE_BATCH_ROWS_PER_CORE * history.spark.sparkContext.defaultParallelism
+    return history.append(batch.feed.derive(unseen), notes, gather=is_small)
 
 
 def adopt_and_append(history: History, batch: Batch, rows: DataFrame, first_new_seq: int, notes: Mapping) -> int:

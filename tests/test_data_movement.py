@@ -18,6 +18,7 @@ from shiftledger.plans import (
     deliveries,
     drill,
     incremental,
+    load,
     replay,
     restate,
     retention,
@@ -26,8 +27,8 @@ from shiftledger.plans import (
 )
 from shiftledger.plans.load import compared_columns, inspect_batch, load_exports, stored_candidates
 from shiftledger.sources.dataset import Dataset
-from shiftledger.streaming import merged
-from shiftledger.streaming.sql import STREAM_ATTENDANCE_REPORT
+from shiftledger.streaming import ingest, merged
+from shiftledger.streaming.sql import STREAM_ATTENDANCE_REPORT, STREAM_INGEST_CLOCKINGS
 from tests.builders import AUDIT_HEADERS, CLOCK_HEADERS, frame, workbook, write_tables
 from tests.support import assert_matches_sql, bag, plan_of
 
@@ -240,3 +241,10 @@ def test_a_replay_shuffles_its_rows_once_to_compare_and_once_to_number(spark, on
     assert_matches_sql(replay.replay_exports(spark, one_day), sql.REPLAY_EXPORTS, one_day)
     numberings = [plan for _, plan in writes if "rangepartitioning(_arrival" in plan]
     assert [plan.count(") Exchange\n") for plan in numberings] == [2, 2]
+
+
+def test_a_large_streamed_batch_is_shuffled_once(spark, awkward_tables, writes, monkeypatch):
+    monkeypatch.setattr(load, "LARGE_BATCH_ROWS_PER_CORE", 0)
+    assert_matches_sql(ingest.stream_ingest_clockings(spark, awkward_tables), STREAM_INGEST_CLOCKINGS, awkward_tables)
+    loads = [plan for path, plan in writes if "_staging/clockings/" in path]
+    assert [plan.count(") Exchange\n") for plan in loads] == [1, 1, 1]
